@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings. The library works with any session, and leaves its settings as they were."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,7 +18,20 @@ SETTINGS = {
 def create_session(app_name: str = "orderlake") -> SparkSession:
     """Get or start a session; whatever the cluster has configured wins over :data:`SETTINGS`."""
     check_type("app_name", app_name, str)
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
     for key, value in SETTINGS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the length of the block, those settings that the session leaves unset."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

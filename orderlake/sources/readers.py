@@ -1,11 +1,13 @@
 """Reading CSV and Parquet files."""
 
+from contextlib import AbstractContextManager
 from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.arguments import check_choice, check_type
+from orderlake.session import preferring
 from orderlake.sources import files
 
 FILE_FORMATS = ("csv", "parquet")
@@ -71,8 +73,15 @@ def read_partitioned(spark: SparkSession, path: str, merge_schema: bool = False)
     sample, _ = next(files.data_files(spark, path), (None, 0))
     if sample is None:
         raise FileNotFoundError(f"no table at {path}")
-    footers = spark.read.options(mergeSchema=merge_schema, recursiveFileLookup=True)
-    stored = footers.parquet(files.literal(path if merge_schema else sample)).schema
     folders = sample.removeprefix(files.qualified(spark, path)).split("/")[:-1]
     parts = [StructField(name.split("=")[0], StringType()) for name in folders if "=" in name]
-    return spark.read.schema(StructType(stored.fields + parts)).parquet(files.literal(path))
+    footers = spark.read.options(mergeSchema=merge_schema, recursiveFileLookup=True)
+    with bulk_listing(spark):
+        stored = footers.parquet(files.literal(path if merge_schema else sample)).schema
+        return spark.read.schema(StructType(stored.fields + parts)).parquet(files.literal(path))
+
+
+def bulk_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark lists many folders with one task per core, not one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

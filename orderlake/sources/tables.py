@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.columns import require_columns
+from orderlake.session import preferring
 from orderlake.sources import files, writers
 from orderlake.sources.readers import read_partitioned
 
@@ -71,11 +72,12 @@ class ParquetTable:
         The rows may be read from this table: Spark writes all new files aside and swaps them in
         only when every task has succeeded. Without ``cluster`` each task writes the rows it has.
         """
-        rows = writers.clustered(self._checked(rows), self.partition_by if cluster else ())
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
+        rows = writers.clustered(self._checked(rows), self.partition_by if cluster else ())
         writer = writers.parquet_writer(rows, self.path, self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        with preferring(self.spark, writers.MANY_FOLDER_SETTINGS):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
 
     def clear_partition(self, partition: Partition, schema: StructType) -> None:
         """Overwrite a partition with one file that has the table's columns and no rows."""

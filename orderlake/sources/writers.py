@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from orderlake.arguments import check_choice, check_type
 from orderlake.schema import DATE_PARTS
+from orderlake.session import preferring
 from orderlake.sources import files
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
 
+# Spark sizes tasks by bytes, but a few late lines for hundreds of days cost a file each. With this
+# such a write is shared among all cores instead of being left to one.
+MANY_FOLDER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "errorifexists", partitioned: bool = False
@@ -44,7 +49,8 @@ def save(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) ->
     if mode == "overwrite":
         refuse_own_source(rows, path)
     writer = parquet_writer(clustered(rows, partition_by), path, partition_by)
-    writer.option("partitionOverwriteMode", "static").mode(mode).save()
+    with preferring(rows.sparkSession, MANY_FOLDER_SETTINGS if partition_by else {}):
+        writer.option("partitionOverwriteMode", "static").mode(mode).save()
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

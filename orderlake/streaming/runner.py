@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderlake.operators.columns import with_source_file
 from orderlake.schema import landed_line_schema
+from orderlake.session import preferring
 from orderlake.sources.workspace import materialized
+from orderlake.sources.writers import MANY_FOLDER_SETTINGS
 
 # No watermark bounds the state, because a line counts however late it comes. Unless the session
 # says otherwise it is therefore kept on disk, and each batch uploads only its changes.
@@ -37,14 +39,8 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.available_now:
             writer = writer.trigger(availableNow=True)
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, _STATE_SETTINGS[key])
+        with preferring(spark, _STATE_SETTINGS | MANY_FOLDER_SETTINGS):
             return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
 
     def start_batches(
         self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
