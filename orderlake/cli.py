@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from orderlake.catalog import QUERIES
 from orderlake.plans import audit, maintenance
+from orderlake.plans.increment import run_increment
 from orderlake.plans.layout import Lake
 from orderlake.plans.run import run_lake
 from orderlake.session import create_session
 from orderlake.sources.writers import write_parquet
+from orderlake.streaming.run import stream_lake
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,13 +35,15 @@ def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     top = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     commands = top.add_subparsers(dest="command", required=True)
-    for name, action in {"run": _run, "audit": _audit, "maintain": _maintain}.items():
+    actions = {"run": _run, "stream": _stream, "audit": _audit, "maintain": _maintain}
+    for name, action in actions.items():
         command = commands.add_parser(name, help=action.__doc__)
         command.add_argument("root", help="the lake's root folder")
         command.set_defaults(action=action)
-    commands.choices["run"].add_argument(
-        "--run-time", type=datetime.fromisoformat, help="in UTC; by default now"
-    )
+    run, stream = commands.choices["run"], commands.choices["stream"]
+    run.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
+    run.add_argument("--incremental", action="store_true", help="load only newly landed files")
+    stream.add_argument("--once", action="store_true", help="stop when all landed files are loaded")
 
     commands.add_parser("list", help="List the packaged queries.")
     query = commands.add_parser("query", help=_query.__doc__)
@@ -52,7 +56,15 @@ def parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry the landing files through bronze and silver to the golden tables."""
-    run_lake(spark, arguments.root, arguments.run_time or datetime.now(timezone.utc))
+    run = run_increment if arguments.incremental else run_lake
+    run(spark, arguments.root, arguments.run_time or datetime.now(timezone.utc))
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Append landing files to bronze, silver and golden sales as they arrive."""
+    running = stream_lake(spark, arguments.root, f"{arguments.root}/checkpoints", arguments.once)
+    while running:
+        running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import in_span
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.lines import distinct_lines, typed
+from orderlake.lines import distinct_lines, typed_columns
 from orderlake.operators.ranking import with_total_before
 from orderlake.operators.recency import RECENCY_DAYS, is_recent
 from orderlake.periods import Span
@@ -21,7 +21,7 @@ def order_recency(lines: DataFrame, as_of: date, days: Sequence[int] = RECENCY_D
     """Per customer the distinct orders, rather than lines, within each threshold and in total."""
     day = F.col("order_date")
     orders = (
-        lines.select("customer_id", "order_id", typed("order_date"))
+        typed_columns(lines, "customer_id", "order_id", "order_date")
         .groupBy("customer_id", "order_id")
         .agg(F.max(day).alias("latest"), F.max(F.when(day <= as_of, day)).alias("latest_past"))
     )
@@ -66,7 +66,7 @@ def cohort_retention(lines: DataFrame, span: Span) -> DataFrame:
     cohort = F.array_min("months").alias("cohort_month")
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     active = (
-        lines.select("customer_id", typed("order_date"))
+        typed_columns(lines, "customer_id", "order_date")
         .filter(F.isnotnull("customer_id") & in_span("order_date", span))
         .groupBy("customer_id")
         .agg(months)

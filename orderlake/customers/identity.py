@@ -18,7 +18,8 @@ def identity_clusters(lines: DataFrame) -> DataFrame:
     """
     known = lines.filter(~is_blank(F.col("customer_id")))
     name_key = F.translate(F.lower("customer_name"), _SPACES, "")
-    addresses = known.withColumn("name_key", name_key).filter("name_key != '' AND postal_code != ''")
+    named = known.withColumn("name_key", name_key)
+    addresses = named.filter("name_key != '' AND postal_code != ''")
     links = link_by_shared_key(addresses, "customer_id", ["name_key", "postal_code"])
     members = connected_components(links).toDF("customer_id", "cluster_id")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.lines import distinct_lines, typed
+from orderlake.lines import distinct_lines, typed_columns
 from orderlake.operators.dedup import latest_per_key
 from orderlake.schema import CUSTOMER_ATTRIBUTES, CUSTOMER_KEY
 
@@ -30,7 +30,8 @@ def master_records(lines: DataFrame) -> DataFrame:
 def attribute_periods(lines: DataFrame) -> DataFrame:
     """The periods in which each customer's attributes stayed the same, without gaps or overlaps."""
     day = ["customer_id", "valid_from"]
-    dated = lines.select(*CUSTOMER_KEY, typed("order_date").alias("valid_from"), "file_id")
+    dated = typed_columns(lines, *CUSTOMER_KEY, "order_date", "file_id")
+    dated = dated.withColumnRenamed("order_date", "valid_from")
     states = latest_per_key(dated.dropna(subset=day), day, ["file_id", *CUSTOMER_ATTRIBUTES])
 
     # Even the busiest customer has one row per calendar day at most in these windows.

@@ -24,8 +24,8 @@ def split_lines(content: Column) -> Column:
 
 def first_line(content: Column) -> Column:
     """The first element of :func:`split_lines`, without splitting the rest."""
-    line = F.substring_index(F.substring_index(content, "\r\n", 1), "\n", 1)
-    return without_byte_order_mark(line)
+    text = without_byte_order_mark(content)
+    return F.substring_index(F.substring_index(text, "\r\n", 1), "\n", 1)
 
 
 def split_fields(line: Column) -> Column:

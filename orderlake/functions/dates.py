@@ -1,13 +1,15 @@
 """Dates as the exports write them, and the folder values cut from them."""
 
-from datetime import datetime, timezone
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlake.functions.text import null_if_empty, token
-from orderlake.periods import Span
+from orderlake.periods import Span, in_utc
 
+_DIGITS = r"\A[0-9]+\z"
 _YEAR = "((?!0000)[0-9]{4})"
 _STRICT_DATE = rf"\A[0-9]{{2}}/[0-9]{{2}}/{_YEAR}\z"
 _SLASHED_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}\z"
@@ -27,7 +29,7 @@ def strict_date(text: Column) -> Column:
 
     The result depends on neither the session's time zone, ANSI mode nor parser policy.
     """
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    reordered = F.concat_ws("-", *_parts_by_position(text).values())
     return F.when(text.rlike(_STRICT_DATE), reordered.try_cast("date"))
 
 
@@ -49,10 +51,23 @@ def raw_date_parts(text: Column) -> dict[str, Column]:
     return {part: null_if_empty(token(text, "/", place)) for part, place in places.items()}
 
 
-def padded_digits(piece: Column, width: int) -> Column:
-    """A piece that is all digits, with leading zeros up to the width; null for any other."""
-    padded = F.lpad(piece, F.greatest(F.length(piece), F.lit(width)), "0")
-    return F.when(piece.rlike(r"\A[0-9]+\z"), padded)
+def padded_parts(parts: Mapping[str, Column]) -> dict[str, Column]:
+    """The date parts that are all digits, month and day with at least two; null for any other."""
+
+    def padded(part: str, piece: Column) -> Column:
+        two_digits = F.when(F.length(piece) == 1, F.concat(F.lit("0"), piece)).otherwise(piece)
+        return F.when(piece.rlike(_DIGITS), piece if part == "year" else two_digits)
+
+    return {part: padded(part, piece) for part, piece in parts.items()}
+
+
+def padded_date_parts(text: Column) -> dict[str, Column]:
+    """The :func:`padded_parts` of a date text. One of the usual shape is just cut by position."""
+    is_usual, by_position = text.rlike(_STRICT_DATE), _parts_by_position(text)
+    return {
+        part: F.when(is_usual, by_position[part]).otherwise(piece)
+        for part, piece in padded_parts(raw_date_parts(text)).items()
+    }
 
 
 def in_span(day: Column | str, span: Span) -> Column:
@@ -66,7 +81,9 @@ def each_day(span: Span) -> Column:
 
 
 def utc_timestamp(moment: datetime) -> Column:
-    """The moment as a timestamp without zone that means UTC; a naive moment is taken as UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    """The moment as a timestamp without zone that means UTC."""
+    return F.lit(in_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _parts_by_position(text: Column) -> dict[str, Column]:
+    return {"year": text.substr(7, 4), "month": text.substr(4, 2), "day": text.substr(1, 2)}

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# Ways in which tills dress up an amount: its shape and the plain number in it. A comma before three
+# digits may separate thousands, so no reading takes it.
+_READINGS = {
+    "decimal_comma": (r"\A([+-]?[0-9]+),([0-9]{1,2})\z", "$1.$2"),
+    "currency_sign": (r"\A\p{Sc} ?([+-]?[0-9]+(?:\.[0-9]+)?)\z", "$1"),
+    "net_suffix": (r"\A([+-]?[0-9]+(?:\.[0-9]+)?) net\z", "$1"),
+}
+
 # From narrow to wide: each type holds every value of the types before it.
 TYPE_LADDER = ("int", "bigint", "double", "string")
 
@@ -22,14 +30,23 @@ def finite_number(text: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
+def amount_readings(text: Column) -> dict[str, Column]:
+    """The amount that each lenient reading gives, or null; outer spaces are ignored."""
+    bare = F.trim(text)
+    return {
+        name: F.when(bare.rlike(shape), finite_number(F.regexp_replace(bare, shape, form)))
+        for name, (shape, form) in _READINGS.items()
+    }
+
+
 def narrowest_type(text: Column) -> Column:
     """The index in :data:`TYPE_LADDER` of the first type that holds this text's value."""
     integer = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
     return (
-        F.when(integer.try_cast("int").isNotNull(), TYPE_LADDER.index("int"))
+        F.when(finite_number(text).isNull(), TYPE_LADDER.index("string"))
+        .when(integer.try_cast("int").isNotNull(), TYPE_LADDER.index("int"))
         .when(integer.isNotNull(), TYPE_LADDER.index("bigint"))
-        .when(finite_number(text).isNotNull(), TYPE_LADDER.index("double"))
-        .otherwise(TYPE_LADDER.index("string"))
+        .otherwise(TYPE_LADDER.index("double"))
     )
 
 

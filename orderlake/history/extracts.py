@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import in_span, strict_date
+from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.text import labels_where
-from orderlake.lines import latest_lines
+from orderlake.lines import latest_lines, typed
 from orderlake.operators.delta import narrowed_to, surplus_rows
 from orderlake.periods import Span
 from orderlake.schema import FIELDS, TEXT_FIELDS
@@ -24,11 +25,6 @@ def change_feed(current: DataFrame, following: DataFrame, restated: Span) -> Dat
 
     A line that it lacks counts as deleted only if it was ordered in the restated span.
     """
-
-    def versions(extract: DataFrame, name: str) -> DataFrame:
-        latest = latest_lines(extract.select(*FIELDS, "file_id"))
-        return latest.select("row_id", F.struct(*TEXT_FIELDS).alias(name))
-
     old, new = F.col("old"), F.col("new")
     change_type = (
         F.when(old.isNull(), "insert")
@@ -37,8 +33,7 @@ def change_feed(current: DataFrame, following: DataFrame, restated: Span) -> Dat
     )
     differing = labels_where({name: ~old[name].eqNullSafe(new[name]) for name in TEXT_FIELDS})
     return (
-        versions(current, "old")
-        .join(versions(following, "new"), "row_id", "full")
+        _paired_versions(current, following)
         .withColumn("change_type", change_type)
         .dropna(subset="change_type")
         .select(
@@ -48,3 +43,37 @@ def change_feed(current: DataFrame, following: DataFrame, restated: Span) -> Dat
             F.when(F.col("change_type") == "update", differing).alias("changed_columns"),
         )
     )
+
+
+def restated_sales(current: DataFrame, following: DataFrame, restated: Span) -> DataFrame:
+    """Per order month the lines and amount before and after the :func:`change_feed` is applied.
+
+    It shows which months' reported figures the following extract changes, and by how much.
+    """
+    old, new = F.col("old"), F.col("new")
+    is_restated = in_span(strict_date(old["order_date"]), restated).eqNullSafe(True)
+    states = F.array(old, F.coalesce(new, F.when(~is_restated, old)))
+    lines = (
+        _paired_versions(current, following)
+        .select(F.posexplode(states).alias("is_after", "line"))
+        .dropna(subset="line")
+        .select(F.col("is_after").cast("boolean"), "line.order_date", "line.sales")
+    )
+    sides = {"before": ~F.col("is_after"), "after": F.col("is_after")}
+    counts = [F.count_if(on_side).alias(f"lines_{side}") for side, on_side in sides.items()]
+    amounts = [
+        sum_or_zero(F.when(on_side, typed("sales"))).alias(f"amount_{side}")
+        for side, on_side in sides.items()
+    ]
+    month = F.trunc(typed("order_date"), "month").alias("order_month")
+    return lines.groupBy(month).agg(*counts, *amounts)
+
+
+def _paired_versions(current: DataFrame, following: DataFrame) -> DataFrame:
+    """Per ``row_id`` its newest fields in either extract, as ``old`` and ``new``."""
+
+    def versions(extract: DataFrame, name: str) -> DataFrame:
+        latest = latest_lines(extract.select(*FIELDS, "file_id"))
+        return latest.select("row_id", F.struct(*TEXT_FIELDS).alias(name))
+
+    return versions(current, "old").join(versions(following, "new"), "row_id", "full")

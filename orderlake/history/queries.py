@@ -49,3 +49,10 @@ def extract_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     current = read_table(spark, data_dir, "order_lines")
     following = read_table(spark, data_dir, "order_lines_next")
     return extracts.change_feed(current, following, RESTATED_SPAN)
+
+
+def sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's lines and amount before and after the next extract is applied."""
+    current = read_table(spark, data_dir, "order_lines")
+    following = read_table(spark, data_dir, "order_lines_next")
+    return extracts.restated_sales(current, following, RESTATED_SPAN)

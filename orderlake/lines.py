@@ -6,14 +6,14 @@ Raw lines have the export's fields under their clean names, still as text, and a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import padded_digits, raw_date_parts, strict_date
+from orderlake.functions.dates import padded_date_parts, padded_parts, strict_date
+from orderlake.functions.keys import FINGERPRINT, fingerprint
 from orderlake.functions.numbers import finite_number
-from orderlake.operators.columns import rename_columns, require_columns
-from orderlake.operators.dedup import latest_per_key, once_per_fingerprint, with_fingerprint
+from orderlake.operators.columns import rename_columns, require_columns, with_costly_column
+from orderlake.operators.dedup import latest_per_key
 from orderlake.schema import DATE_PARTS, LINE_VERSION, ORDER_HEADER
 
 _PARSERS = {"order_date": strict_date, "ship_date": strict_date, "sales": finite_number}
-_PART_WIDTHS = {"year": 1, "month": 2, "day": 2}
 _HEADER_NAMES = {"ship_date": "shipment_date", "ship_mode": "shipment_mode"}
 
 
@@ -23,28 +23,42 @@ def typed(name: str) -> Column:
     return parse(F.col(name)).alias(name) if parse else F.col(name)
 
 
-def with_date_parts(lines: DataFrame, date_column: str = "order_date") -> DataFrame:
-    """Add ``year``, ``month`` and ``day`` as the text of the order date spells them."""
-    return lines.withColumns(raw_date_parts(F.col(date_column)))
-
-
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Parse dates and amounts, and reduce the date parts to padded digits. No row is dropped.
 
     The parts come from the text and not the parsed date, so ``8/1/2024`` is filed under its day
-    although it has no valid date.
+    although it has no valid date. Lines from bronze bring them along.
     """
-    if not set(DATE_PARTS) <= set(lines.columns):
-        lines = with_date_parts(lines)
-    parts = {part: padded_digits(F.col(part), width) for part, width in _PART_WIDTHS.items()}
+    if set(DATE_PARTS) <= set(lines.columns):
+        parts = padded_parts({part: F.col(part) for part in DATE_PARTS})
+    else:
+        parts = padded_date_parts(F.col("order_date"))
     values = {name: typed(name) for name in lines.columns if name in _PARSERS}
     return lines.withColumns(values | parts)
 
 
+def typed_columns(lines: DataFrame, *columns: str | Column) -> DataFrame:
+    """Some columns of the raw lines; those given by name come :func:`typed`.
+
+    Each value is parsed once, however many filters go on to use it.
+    """
+    chosen = []
+    for column in columns:
+        if isinstance(column, str) and column in _PARSERS:
+            lines = with_costly_column(lines, f"_typed_{column}", typed(column))
+            column = F.col(f"_typed_{column}").alias(column)
+        chosen.append(column)
+    return lines.select(*chosen)
+
+
 def distinct_lines(lines: DataFrame, *columns: str | Column) -> DataFrame:
-    """Some columns of the distinct raw lines; those given by name come :func:`typed`."""
-    chosen = [typed(column) if isinstance(column, str) else column for column in columns]
-    return once_per_fingerprint(with_fingerprint(lines), chosen)
+    """:func:`typed_columns` of the distinct raw lines.
+
+    Lines are told apart by their fingerprint, so a report that needs three columns shuffles those
+    three and sixteen bytes instead of every column.
+    """
+    marked = typed_columns(lines, *columns, *fingerprint(lines.columns))
+    return marked.distinct().drop(*FINGERPRINT)
 
 
 def latest_lines(lines: DataFrame) -> DataFrame:

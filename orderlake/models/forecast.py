@@ -31,7 +31,8 @@ def forecast_sales(lines: DataFrame, learning: Span, horizon_days: int) -> DataF
     training = series.dropna(subset="relative")
     curve = F.lit(1.0)
     if not training.isEmpty():
-        curve = F.exp(fit_linear_predictor(training, relative, _calendar_terms(learning), "poisson"))
+        terms = _calendar_terms(learning)
+        curve = F.exp(fit_linear_predictor(training, relative, terms, "poisson"))
 
     age = F.datediff(F.lit(learning.last), "order_date")
 
@@ -52,7 +53,7 @@ def _daily_series(lines: DataFrame, learning: Span, horizon_days: int) -> DataFr
     """Gapless daily totals; ``mean`` and ``relative`` know nothing of the forecast days."""
     span = Span(learning.first, learning.last + timedelta(horizon_days))
     is_learnt = F.col("order_date") <= learning.last
-    totals = (
+    totals = materialize(
         distinct_lines(lines.dropna(subset="category"), "category", "order_date", "sales")
         .filter(in_span("order_date", span))
         .groupBy("category", "order_date")
@@ -64,7 +65,8 @@ def _daily_series(lines: DataFrame, learning: Span, horizon_days: int) -> DataFr
     relative = F.try_divide(known, F.col("mean"))
     return (
         fill_days(totals, ["category"], "order_date", span)
-        .withColumns({"mean": F.avg(known).over(category), "seen": F.sum("learnt_lines").over(category)})
+        .withColumn("mean", F.avg(known).over(category))
+        .withColumn("seen", F.sum("learnt_lines").over(category))
         .filter("seen > 0")
         .withColumn("relative", F.when(relative > SPIKE_FACTOR, SPIKE_FACTOR).otherwise(relative))
     )

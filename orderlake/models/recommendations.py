@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import in_span
-from orderlake.lines import typed
+from orderlake.lines import typed_columns
 from orderlake.operators.dedup import latest_per_key
 from orderlake.operators.ranking import top_per_group, with_total_before
 from orderlake.operators.skew import look_up
@@ -26,7 +26,7 @@ def recommend_products(lines: DataFrame, held_out: Span, limit: int) -> DataFram
     ``bought_later`` tells whether the customer bought the product in that span.
     """
     pair = ["customer_id", "product_id"]
-    rows = lines.dropna(subset=pair).select(*pair, "sub_category", typed("order_date"))
+    rows = typed_columns(lines.dropna(subset=pair), *pair, "sub_category", "order_date")
     is_learnt = F.col("order_date") < held_out.first
     purchases = materialize(
         rows.groupBy(*pair).agg(
@@ -60,7 +60,8 @@ def _shelves(owned: DataFrame, learnt_rows: DataFrame) -> DataFrame:
     names = F.array_distinct(F.array("sub_category", F.lit(None)))
     stocked = products.select("product_id", "count", F.explode(names).alias("shelf"))
 
-    placed = with_total_before(stocked, ["shelf"], [F.desc("count"), "product_id"], F.lit(1), "place")
+    by_buyers = [F.desc("count"), "product_id"]
+    placed = with_total_before(stocked, ["shelf"], by_buyers, F.lit(1), "place")
     totals = placed.groupBy("shelf").agg(F.sum("count").alias("total"))
     return look_up(placed, totals, ["shelf"], "inner").select(
         "shelf",

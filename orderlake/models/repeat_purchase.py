@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.lines import typed
+from orderlake.lines import typed_columns
 from orderlake.models.linear import fit_linear_predictor
 from orderlake.sources.workspace import materialize
 
@@ -36,7 +36,7 @@ def repeat_probabilities(lines: DataFrame, cut_off: date, horizon_days: int) ->
 
 def _snapshots(lines: DataFrame, dates: list[date], horizon_days: int) -> DataFrame:
     """Per date and customer known by then: its order days before, and whether one followed."""
-    order_days = lines.select("customer_id", typed("order_date")).dropna().distinct()
+    order_days = typed_columns(lines, "customer_id", "order_date").dropna().distinct()
     age = F.datediff("asked_on", "order_date")
     past_age = F.when(age > 0, age)
     return (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.lines import typed
+from orderlake.lines import typed_columns
 from orderlake.operators.skew import look_up
 from orderlake.reports.shipping import MAX_LEAD_DAYS, lead_days
 from orderlake.sources.workspace import materialize
@@ -21,7 +21,7 @@ def predict_shipping_days(lines: DataFrame, cut_off: date) -> DataFrame:
     then ship each add, in turn, the median of what is still unexplained. Medians minimise the
     absolute error and ignore stuck parcels; a rare or unseen value adds nothing.
     """
-    shipments = lines.select(*map(typed, SHIPMENT)).distinct()
+    shipments = materialize(typed_columns(lines, *SHIPMENT).dropna(subset="order_date").distinct())
     shipments = shipments.withColumns(
         {"actual_days": lead_days("order_date", "ship_date"), "weekday": F.weekday("order_date")}
     )
@@ -29,16 +29,17 @@ def predict_shipping_days(lines: DataFrame, cut_off: date) -> DataFrame:
     # Training needs only how often each lead occurs, so a median never sees a row per shipment.
     cells = shipments.filter(is_example).groupBy("ship_mode", "city", "weekday", "actual_days")
     cells = materialize(cells.count())
-    targets = shipments.filter(F.isnotnull("order_date") & ~is_example)
+    targets = shipments.filter(~is_example)
 
     estimate = F.col("estimate")
     overall = F.lit(cells.agg(_median(F.col("actual_days"))).first()[0] or 0.0)
     cells, targets = (rows.withColumn("estimate", overall) for rows in (cells, targets))
     due_weekday = F.pmod(F.col("weekday") + F.floor(estimate), F.lit(7))
+    unexplained = F.col("actual_days") - estimate
     for factor in (F.lower(F.trim("ship_mode")), F.lower(F.trim("city")), due_weekday):
         effects = materialize(
             cells.groupBy(factor.alias("level"))
-            .agg(_median(F.col("actual_days") - estimate).alias("effect"), F.sum("count").alias("n"))
+            .agg(_median(unexplained).alias("effect"), F.sum("count").alias("n"))
             .filter(F.col("n") >= MIN_EXAMPLES)
             .drop("n")
         )

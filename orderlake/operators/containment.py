@@ -39,7 +39,8 @@ def first_supersets(members: DataFrame, element: Sequence[str]) -> DataFrame:
 
 def _next_bounds(probes: DataFrame, holders: DataFrame, element: Sequence[str]) -> DataFrame:
     """Per probing set, the highest of its elements' next holders, and whether all agree on it."""
-    marks = holders.select(*element, F.col("set_id").alias("bound"), F.col("set_id").alias("holder"))
+    holder = F.col("set_id")
+    marks = holders.select(*element, holder.alias("bound"), holder.alias("holder"))
     # An element has at most two rows per set here, however often the sets repeat it.
     from_bound_on = Window.partitionBy(*element).orderBy(F.desc_nulls_last("bound"))
     return (

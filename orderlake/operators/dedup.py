@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import FINGERPRINT, fingerprint
+from orderlake.functions.keys import fingerprint
 from orderlake.functions.names import quoted
 from orderlake.operators.columns import require_columns
 
@@ -39,15 +39,6 @@ def with_fingerprint(rows: DataFrame, columns: Sequence[str] | None = None) -> D
     return rows.select("*", *fingerprint(columns or rows.columns))
 
 
-def once_per_fingerprint(rows: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """These columns, once for every distinct row that :func:`with_fingerprint` has marked.
-
-    A report that needs three columns of the distinct rows then shuffles those three and sixteen
-    bytes, instead of every column.
-    """
-    return rows.select(*columns, *FINGERPRINT).distinct().drop(*FINGERPRINT)
-
-
 def _one_row_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
     keys = [quoted(name) for name in keys]
     chosen = rows.groupBy(*keys).agg(choice.alias("_chosen")).select(*keys, "_chosen.*")

@@ -54,5 +54,5 @@ def _extended(occurrences: DataFrame) -> DataFrame:
 
 
 def _with_items_left(extended: DataFrame) -> DataFrame:
-    later = F.slice("later", F.col("place") + 2, F.size("later"))
-    return extended.filter(F.col("place") + 1 < F.size("later")).select("items", later.alias("later"))
+    later = F.slice("later", F.col("place") + 2, F.size("later")).alias("later")
+    return extended.filter(F.col("place") + 1 < F.size("later")).select("items", later)

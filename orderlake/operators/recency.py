@@ -34,8 +34,6 @@ def recency_counts(
     column that tells how many each stands for.
     """
     stands_for = F.col(weight) if weight else F.lit(1)
-    recent = [
-        F.sum(F.when(is_recent(date_column, as_of, n), stands_for).otherwise(0)).alias(count_name(n))
-        for n in days
-    ]
+    within = {n: F.when(is_recent(date_column, as_of, n), stands_for).otherwise(0) for n in days}
+    recent = [F.sum(counted).alias(count_name(n)) for n, counted in within.items()]
     return rows.groupBy(*keys).agg(*recent, F.sum(stands_for).alias(TOTAL_COUNT))

@@ -5,7 +5,7 @@ any past run can be repeated.
 """
 
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,11 @@ class Span:
         return Span(self.first - timedelta(days), self.last)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The moment in UTC and without a zone; one that has no zone is taken to be in UTC."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 RUN_TIME = datetime(2025, 1, 1, 6)
 RUN_DATE = RUN_TIME.date()
 NEXT_RUN_TIME = datetime(2025, 1, 8, 6)

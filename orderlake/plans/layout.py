@@ -12,19 +12,25 @@ from orderlake.sources.tables import ParquetTable
 
 @dataclass(frozen=True)
 class Lake:
-    """The landing folder and the four tables. Build one directly to spread them over stores."""
+    """The landing folder and the four tables. Build one directly to spread them over stores.
+
+    ``ledger`` is where incremental runs record the files that they have loaded.
+    """
 
     landing: str
     bronze: ParquetTable
     silver: ParquetTable
     golden_sales: ParquetTable
     golden_customer: ParquetTable
+    ledger: ParquetTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "Lake":
-        """The standard layout under a root folder."""
+    def at(cls, spark: SparkSession, root: "str | Lake") -> "Lake":
+        """The standard layout under a root folder; a lake is returned as it is."""
         check_type("spark", spark, SparkSession)
-        check_type("root", root, str)
+        check_type("root", root, str, Lake)
+        if isinstance(root, Lake):
+            return root
         root = files.qualified(spark, root).rstrip("/")
         return cls(
             landing=f"{root}/landing",
@@ -32,6 +38,7 @@ class Lake:
             silver=ParquetTable(spark, f"{root}/silver/sales_dataset", DATE_PARTS),
             golden_sales=ParquetTable(spark, f"{root}/golden/sales", DATE_PARTS),
             golden_customer=ParquetTable(spark, f"{root}/golden/customer"),
+            ledger=ParquetTable(spark, f"{root}/bronze/loaded_files"),
         )
 
     @property

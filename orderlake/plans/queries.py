@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from orderlake.lines import order_headers, typed_lines
 from orderlake.operators.columns import snake_case_columns
 from orderlake.operators.skew import look_up
-from orderlake.periods import NEXT_RUN_TIME, RESTATED_SPAN, RUN_DATE, RUN_TIME
+from orderlake.periods import NEXT_RUN_TIME, RESTATED_SPAN, RUN_TIME
 from orderlake.plans import audit, bronze, golden_customer, golden_sales, maintenance, silver
+from orderlake.plans.increment import run_increment
 from orderlake.plans.layout import Lake
 from orderlake.plans.restore import (
     new_lake,
@@ -25,10 +26,14 @@ from orderlake.plans.restore import (
 )
 from orderlake.plans.run import run_lake
 from orderlake.schema import DATE_PARTS, FIELDS, GOLDEN_SALES_SCHEMA, ORDER_HEADER, PROVENANCE
+from orderlake.sources.landing import write_landing
 from orderlake.sources.readers import read_table
 from orderlake.sources.tables import ParquetTable, SnapshotTable
 from orderlake.sources.workspace import materialize, new_folder
 
+# The archived extracts, with the time of the run that finds each.
+_EXTRACTS = {"order_lines": RUN_TIME, "order_lines_next": NEXT_RUN_TIME}
+
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the landing files to both golden tables, and measure the four stored tables."""
@@ -42,8 +47,7 @@ def lake_layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after a first run, a rerun on the same files and a run on the next extract."""
-    root = new_folder(spark, "lake")
-    lake = Lake.at(spark, root)
+    lake = new_lake(spark)
     schedule = [
         (RUN_TIME, "order_lines"),
         (RUN_TIME + timedelta(days=1), None),
@@ -53,13 +57,22 @@ def lake_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for run_no, (run_time, delivery) in enumerate(schedule, start=1):
         if delivery:
             restore_landing(lake, data_dir, delivery)
-        run_lake(spark, root, run_time)
+        run_lake(spark, lake, run_time)
         sizes = audit.table_summary(lake, run_time).drop("order_ids", "customer_ids")
         # Measured now, because the next run replaces the files.
         measured.append(materialize(sizes.select(F.lit(run_no).alias("run_no"), "*")))
     return reduce(DataFrame.unionByName, measured)
 
 
+def lake_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the current extract, then only the files of the next one, and measure the tables."""
+    lake = new_lake(spark)
+    for name, run_time in _EXTRACTS.items():
+        write_landing(read_table(spark, data_dir, name), f"{lake.landing}/{run_time.date()}")
+        run_increment(spark, lake, run_time)
+    return audit.table_summary(lake, NEXT_RUN_TIME)
+
+
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing CSV files into bronze, losing neither rows nor characters."""
     lake = new_lake(spark)
@@ -86,8 +99,8 @@ def partition_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an extract that has gained a column, and read old and new files as one table."""
     table = _silver_by_day(spark, data_dir)
-    table.append(silver.to_silver(read_extract(spark, data_dir, "order_lines_next"), NEXT_RUN_TIME))
-    stored = table.read(merge_schema=True)
+    extract = read_extract(spark, data_dir, "order_lines_next")
+    stored = silver.append_extract(extract, table, NEXT_RUN_TIME)
     return stored.select("row_id", "order_id", "order_date", "file_id", "discount")
 
 
@@ -104,7 +117,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next extract into a silver table that holds one row per line."""
     table = new_lake(spark).silver
     unkeyed = ParquetTable(spark, new_folder(spark, "unkeyed"))
-    for name, run_time in (("order_lines", RUN_TIME), ("order_lines_next", NEXT_RUN_TIME)):
+    for name, run_time in _EXTRACTS.items():
         silver.upsert_lines(read_extract(spark, data_dir, name), table, unkeyed, run_time)
     return silver.upsert_outcome(table.read(), NEXT_RUN_TIME).select(*FIELDS, "file_id", "action")
 
@@ -177,8 +190,9 @@ def golden_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     """Count the current extract, then move a week on from the stored state and the next one."""
     state = golden_customer.CountState.at(spark, new_folder(spark, "customer-state"))
     counts = new_lake(spark).golden_customer
-    for name, run_date in (("order_lines", RUN_DATE), ("order_lines_next", NEXT_RUN_TIME.date())):
-        golden_customer.advance_counts(read_table(spark, data_dir, name), state, counts, run_date)
+    for name, run_time in _EXTRACTS.items():
+        extract = read_table(spark, data_dir, name)
+        golden_customer.advance_counts(extract, state, counts, run_time.date())
     return counts.read()
 
 
@@ -194,11 +208,10 @@ def golden_customer_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lake_after_run(spark: SparkSession, data_dir: str) -> Lake:
-    root = new_folder(spark, "lake")
-    lake = Lake.at(spark, root)
+    lake = new_lake(spark)
     restore_landing(lake, data_dir)
     restore_golden_sales(lake, data_dir)
-    run_lake(spark, root, RUN_TIME)
+    run_lake(spark, lake, RUN_TIME)
     return lake
 
 

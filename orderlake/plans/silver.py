@@ -37,6 +37,16 @@ def load_silver(bronze: ParquetTable, silver: ParquetTable, run_time: datetime)
     return write_logged("silver", rows, silver.overwrite)
 
 
+def append_extract(extract: DataFrame, silver: ParquetTable, run_time: datetime) -> DataFrame:
+    """Add a raw extract's lines in new files, and return silver with the columns of all its files.
+
+    The extract may have gained columns, which are then null in the older rows.
+    """
+    incoming = to_silver(extract, run_time)
+    silver.append(incoming)
+    return silver.read(merge_schema=True).unionByName(incoming.limit(0), allowMissingColumns=True)
+
+
 def read_quarter(silver: ParquetTable, year: int, quarter: int) -> DataFrame:
     """The lines filed under a calendar quarter. No other folder's files are opened."""
     if quarter not in range(1, 5):
@@ -82,9 +92,7 @@ def upsert_lines(
     ``action`` tells whether there was one. Lines without an id are added to ``unkeyed``.
     """
     without_id = extract.filter(F.col("row_id").isNull())
-    set_aside = unkeyed.read(merge_schema=True) if unkeyed.exists() else without_id.limit(0)
-    set_aside = set_aside.unionByName(without_id.limit(0), allowMissingColumns=True)
-    unkeyed.append(new_rows(without_id, set_aside))
+    unkeyed.append(new_rows(without_id, unkeyed.read_as(without_id.schema)))
 
     incoming = with_run_time(typed_lines(latest_lines(extract)), run_time)
     if not silver.exists():

@@ -1,7 +1,12 @@
 WITH counts AS (
-    SELECT column_name, v, count(*) AS n
-    FROM (SELECT * EXCLUDE (row_id, file_id) FROM order_lines)
-    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+    SELECT column_name, v, sum(weight)::BIGINT AS n
+    FROM (
+        SELECT * EXCLUDE (row_id, file_id), 1 AS weight FROM order_lines
+        -- A row of nulls that counts for nothing, so that an empty table still names its columns.
+        UNION ALL BY NAME
+        SELECT 0 AS weight
+    )
+    UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (weight))))
     GROUP BY ALL
 )
 SELECT column_name,

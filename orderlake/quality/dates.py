@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import date_readings
-from orderlake.lines import distinct_lines, typed, typed_lines
+from orderlake.lines import distinct_lines, typed_lines
 from orderlake.operators.calendar import fill_days
 from orderlake.periods import Span
 from orderlake.schema import DATE_PARTS
@@ -14,20 +13,6 @@ OVERSIZE_FACTOR = 3
 VOLUME_TOLERANCE = 2
 
 
-def repair_order_dates(lines: DataFrame) -> DataFrame:
-    """Each line whose order date strict parsing loses, with the first lenient reading that fits."""
-    text = F.col("order_date")
-    lost = lines.filter(text.isNotNull() & typed("order_date").isNull())
-    readings = date_readings(text)
-    names = [F.when(day.isNotNull(), name) for name, day in readings.items()]
-    return distinct_lines(lost, "row_id", "file_id", text).withColumns(
-        {
-            "reading": F.coalesce(*names, F.lit("none")),
-            "repaired_date": F.coalesce(*readings.values()),
-        }
-    )
-
-
 def partition_sizes(lines: DataFrame) -> DataFrame:
     """The lines in each day folder of silver, and whether it is far larger than the median one."""
     # Counting by date text first leaves only a few hundred texts to be parsed.

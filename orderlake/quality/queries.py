@@ -5,16 +5,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.periods import REPORTING_SPAN, Span
-from orderlake.quality import dates, deliveries, values
-from orderlake.schema import TEXT_FIELDS
+from orderlake.plans.restore import new_lake, restore_landing
+from orderlake.quality import dates, deliveries, inference, repairs, values
+from orderlake.schema import CUSTOMER_ATTRIBUTES, TEXT_FIELDS
 from orderlake.sources.readers import read_table
 
+# The free text by which the golden tables tell their rows apart.
+GROUPED_TEXT = ("ship_mode", "city", *CUSTOMER_ATTRIBUTES)
+
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every text field of the landed lines before its schema is trusted."""
     return values.profile_text_columns(read_table(spark, data_dir, "order_lines"), TEXT_FIELDS)
 
 
+def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types that inference finds in the landing CSV files, and the values they would alter."""
+    lake = new_lake(spark)
+    restore_landing(lake, data_dir)
+    return inference.inference_effects(spark, lake.landing)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the rare spellings that split golden rows to the usual spelling of the same value."""
+    return values.rare_spellings(read_table(spark, data_dir, "order_lines"), GROUPED_TEXT)
+
+
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on header values, and so get several golden rows."""
     return values.conflicting_orders(read_table(spark, data_dir, "order_lines"))
@@ -22,7 +38,12 @@ def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the order dates that strict parsing loses."""
-    return dates.repair_order_dates(read_table(spark, data_dir, "order_lines"))
+    return repairs.repair_order_dates(read_table(spark, data_dir, "order_lines"))
+
+
+def amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the amounts that strict parsing leaves out of every total."""
+    return repairs.repair_amounts(read_table(spark, data_dir, "order_lines"))
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.keys import FINGERPRINT, hash64
 from orderlake.functions.names import quoted
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.lines import distinct_lines
+from orderlake.operators.dedup import with_fingerprint
 from orderlake.operators.skew import look_up
 from orderlake.sources.workspace import materialize
 
@@ -26,14 +27,13 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One scan counts the values of all columns; every figure is then exact from those counts.
     """
-    cells = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("index", "value"))
     # With these, a table without rows still gives a row per column.
     placeholders = rows.sparkSession.range(0, len(columns), 1, 1).selectExpr("int(id) AS index")
-    counts = cells.groupBy("index", "value").count().unionByName(placeholders, True)
+    counts = _value_counts(rows, columns).unionByName(placeholders, allowMissingColumns=True)
 
     value, count = F.col("value"), F.col("count")
     is_padded = value.startswith(" ") | value.endswith(" ")
-    top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("fewer"), value)))
+    top = _commonest()
     profile = counts.groupBy("index").agg(
         F.get(F.lit(list(columns)), "index").alias("column_name"),
         sum_or_zero(F.when(value.isNull(), count)).alias("null_count"),
@@ -47,17 +47,55 @@ def profile_text_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.drop("index")
 
 
+def rare_spellings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a commoner one only in case or outer spaces, mapped to it.
+
+    The lake compares text exactly, so each such value splits a customer or an order header in two.
+    """
+    counts = _value_counts(rows, columns).dropna().withColumn("folded", F.lower(F.trim("value")))
+    alike = ["index", "folded"]
+    usual = counts.groupBy(*alike).agg(_commonest()["value"].alias("usual_value"))
+    return (
+        look_up(counts, usual, alike, "inner")
+        .filter("value != usual_value")
+        .select(
+            F.get(F.lit(list(columns)), "index").alias("column_name"),
+            F.col("value").alias("raw_value"),
+            "usual_value",
+            F.col("count").alias("row_count"),
+        )
+    )
+
+
 def conflicting_orders(lines: DataFrame) -> DataFrame:
     """The orders whose lines differ in a header field, with the number of values of each.
 
-    Null counts as a value. The five distinct counts are made only for orders known to conflict.
+    Null counts as a value. A first pass keeps just two hashes per order to find the few that
+    conflict, and only their lines are made distinct and counted.
     """
-    raw = distinct_lines(lines.dropna(subset="order_id"), "order_id", *map(F.col, _SHARED_FIELDS))
-    variants = materialize(raw.groupBy("order_id", *_SHARED_FIELDS).count())
-    conflicting = variants.groupBy("order_id").count().filter("count > 1").select("order_id")
-    value_counts = [F.count_distinct(F.array(field)).alias(n) for field, n in _SHARED_FIELDS.items()]
+    keyed = lines.dropna(subset="order_id")
+    conflicting = (
+        keyed.select("order_id", hash64(_SHARED_FIELDS).alias("variant"))
+        .groupBy("order_id")
+        .agg((F.min("variant") != F.max("variant")).alias("conflicts"))
+        .filter("conflicts")
+    )
+    marked = with_fingerprint(keyed).select("order_id", *_SHARED_FIELDS, *FINGERPRINT)
+    counts = [F.count_distinct(F.array(field)).alias(n) for field, n in _SHARED_FIELDS.items()]
     return (
-        look_up(variants, conflicting, ["order_id"], "left_semi")
+        look_up(marked, materialize(conflicting), ["order_id"], "left_semi")
+        .distinct()
         .groupBy("order_id")
-        .agg(F.sum("count").alias("line_count"), *value_counts)
+        .agg(F.count("*").alias("line_count"), *counts)
     )
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` in the column with each ``index``, from one scan."""
+    cells = rows.select(F.posexplode(F.array(*map(quoted, columns))).alias("index", "value"))
+    return cells.groupBy("index", "value").count()
+
+
+def _commonest() -> Column:
+    """Of some value counts, the highest as ``fewer``, negated, and the lowest ``value`` with it."""
+    return F.min(F.when(F.isnotnull("value"), F.struct((-F.col("count")).alias("fewer"), "value")))

@@ -12,6 +12,8 @@ SETTINGS = {
     # Adaptive execution is what splits heavy keys in joins and oversized days in writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Such a piece becomes one file, and Parquet is several times smaller than shuffled rows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 

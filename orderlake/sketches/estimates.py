@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import in_span
 from orderlake.functions.keys import hash64
 from orderlake.functions.names import quoted
-from orderlake.lines import distinct_lines, order_headers, typed, typed_lines
+from orderlake.lines import distinct_lines, order_headers, typed_columns, typed_lines
 from orderlake.operators.calendar import fill_days
 from orderlake.operators.delta import copies_on_each_side
 from orderlake.operators.recency import RECENCY_DAYS, is_recent
@@ -38,7 +38,7 @@ def active_customers(lines: DataFrame, span: Span, days: Sequence[int] = RECENCY
         return F.hll_sketch_estimate(F.hll_union_agg(within, True))
 
     estimates = (
-        lines.select("customer_id", typed("order_date"))
+        typed_columns(lines, "customer_id", "order_date")
         .filter(F.isnotnull("customer_id") & in_span("order_date", span.extended_back(reach)))
         .groupBy("order_date")
         .agg(sketch)

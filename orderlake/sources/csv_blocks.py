@@ -1,0 +1,80 @@
+"""Reading CSV files whose quoted fields may hold line breaks, with many tasks to a file.
+
+Spark's CSV reader takes such fields only by giving each file to a single task. Here the files are
+read as splittable text. A record that spans lines starts at a line with an odd number of quotes
+and ends at the next such line, so counting those lines from the top of the file tells which lines
+belong together. Only they are grouped; all others are records as they stand.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from orderlake.functions.csv_text import split_fields, unquote, without_byte_order_mark
+from orderlake.sources.readers import CSV_DIALECT
+
+# A block this large that lies wholly inside one field means that a quote was never closed.
+MAX_FIELD_BYTES = 16 << 20
+
+
+def parse_in_blocks(text: DataFrame, schema: StructType) -> DataFrame:
+    """The records and their ``file_path``, from a scan of CSV files as lines that end at LF.
+
+    The job fails on a file whose header differs from the schema or whose quotes don't balance,
+    since going on would shift columns or run records together.
+    """
+    value = F.col("value")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    columns = ("file_path", record.alias("record"), "is_header")
+
+    lines = _with_odd_lines_before(text)
+    stands_alone = (F.col("odd") == 0) & (F.col("odd_before") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
+    spanning = (
+        lines.filter(~stands_alone)
+        .groupBy("file_path", F.floor(F.col("odd_before") / 2))
+        .agg(F.array_join(pieces, "\n").alias("value"), F.max("is_header").alias("is_header"))
+        .filter(F.when(split_fields(record).isNull(), _refuse("quotes")).otherwise(True))
+    )
+    records = lines.filter(stands_alone).select(*columns).unionByName(spanning.select(*columns))
+
+    names = F.transform(split_fields(without_byte_order_mark(F.lower("record"))), unquote)
+    is_data = (
+        F.when(~F.col("is_header"), F.col("record") != "")
+        .when(names == F.lit([name.lower() for name in schema.names]), False)
+        .otherwise(_refuse("header"))
+    )
+    fields = F.from_csv("record", schema.toDDL(), CSV_DIALECT).alias("fields")
+    return records.filter(is_data).select(fields, "file_path").select("fields.*", "file_path")
+
+
+def _with_odd_lines_before(text: DataFrame) -> DataFrame:
+    """Count the earlier lines of the file with an odd number of quotes, block by block."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = text.select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        (quotes % 2).alias("odd"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    in_block = Window.partitionBy("file_path", "block").orderBy("position")
+    offset = F.sum("odd").over(in_file) - F.col("odd")
+    is_runaway = (offset % 2 == 1) & (F.col("odd") == 0) & (F.col("bytes") > MAX_FIELD_BYTES)
+    offsets = (
+        lines.groupBy("file_path", "block")
+        .agg(F.sum("odd").alias("odd"), F.sum(F.octet_length("value")).alias("bytes"))
+        .withColumn("offset", F.when(is_runaway, _refuse("quotes")).otherwise(offset))
+        .drop("odd", "bytes")
+    )
+    return lines.join(offsets, ["file_path", "block"]).withColumns(
+        {
+            "odd_before": F.col("offset") + F.sum("odd").over(in_block) - F.col("odd"),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+
+
+def _refuse(part: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"bad CSV {part} in "), F.col("file_path")))

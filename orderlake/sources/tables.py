@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.columns import require_columns
 from orderlake.session import preferring
 from orderlake.sources import files, writers
-from orderlake.sources.readers import read_partitioned
+from orderlake.sources.readers import bulk_listing, read_partitioned
 
 Partition = Sequence[str | None]
 
@@ -56,13 +56,21 @@ class ParquetTable:
             return no_rows(self.spark, schema)
         return require_columns(self.read(), schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def read_as(self, schema: StructType) -> DataFrame:
+        """These columns, null in the files that lack one; no rows if the table doesn't exist."""
+        if not self.exists():
+            return no_rows(self.spark, schema)
+        with bulk_listing(self.spark):
+            stored = self.spark.read.schema(schema).parquet(files.literal(self.path))
+        return require_columns(stored, schema.names)
+
+    def append(self, rows: DataFrame, counter: Observation | None = None) -> None:
         """Add rows in new files. To a partitioned table, no rows add no data file."""
-        writers.save(self._checked(rows), self.path, "append", self.partition_by)
+        writers.save(self._checked(rows), self.path, "append", self.partition_by, counter)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, counter: Observation | None = None) -> None:
         """Replace the whole table by rows that are not read from it."""
-        writers.save(self._checked(rows), self.path, "overwrite", self.partition_by)
+        writers.save(self._checked(rows), self.path, "overwrite", self.partition_by, counter)
         if not self.exists():
             self.clear_partition([None] * len(self.partition_by), rows.schema)
 

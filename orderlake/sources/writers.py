@@ -5,7 +5,8 @@ import secrets
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.arguments import check_choice, check_type
 from orderlake.schema import DATE_PARTS
@@ -44,11 +45,24 @@ def write_parquet(
     save(rows, path, mode, DATE_PARTS if partitioned and dated else ())
 
 
-def save(rows: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> None:
-    """Write rows in few, evenly sized files per folder; ``overwrite`` replaces every folder."""
+def save(
+    rows: DataFrame,
+    path: str,
+    mode: str,
+    partition_by: Sequence[str],
+    counter: Observation | None = None,
+) -> None:
+    """Write rows in few, evenly sized files per folder; ``overwrite`` replaces every folder.
+
+    A ``counter`` gets the number of ``rows``. The writing tasks count them, so it costs no extra
+    pass, and stays exact when an earlier stage has to be redone.
+    """
     if mode == "overwrite":
         refuse_own_source(rows, path)
-    writer = parquet_writer(clustered(rows, partition_by), path, partition_by)
+    rows = clustered(rows, partition_by)
+    if counter is not None:
+        rows = rows.observe(counter, F.count("*").alias("rows"))
+    writer = parquet_writer(rows, path, partition_by)
     with preferring(rows.sparkSession, MANY_FOLDER_SETTINGS if partition_by else {}):
         writer.option("partitionOverwriteMode", "static").mode(mode).save()
 
@@ -81,6 +95,8 @@ def store_options(spark: SparkSession, path: str) -> dict[str, str]:
 
 def refuse_own_source(rows: DataFrame, path: str) -> None:
     """Raise ``ValueError`` if the rows are read from the path: overwriting would destroy them."""
+    if not files.exists(rows.sparkSession, path):
+        return
     target = _comparable(files.qualified_uri(rows.sparkSession, path))
     if any(_comparable(source).startswith(target) for source in rows.inputFiles()):
         raise ValueError(f"refusing to overwrite {path}, which the rows are read from")

@@ -21,13 +21,14 @@ from orderlake.schema import CUSTOMER_KEY, LINE_VERSION
 from orderlake.sources.tables import ParquetTable
 from orderlake.streaming.runner import StreamRun
 
-BUCKETS = 16
+CUSTOMER_BUCKETS = 16
 # Neighbouring row ids share a bucket, so that a batch of new lines touches only a few.
+LINE_BUCKETS = 1_024
 ROW_IDS_PER_BLOCK = 65_536
 
 
 def stream_customer_counts(
-    lines: DataFrame, folder: str, run_date: date, run: StreamRun, buckets: int = BUCKETS
+    lines: DataFrame, folder: str, run_date: date, run: StreamRun, buckets: int = CUSTOMER_BUCKETS
 ) -> StreamingQuery:
     """Keep each customer's recency counts, as of a fixed date, up to date."""
     table = ParquetTable(lines.sparkSession, folder, ("bucket",))
@@ -56,7 +57,7 @@ def stream_daily_totals(lines: DataFrame, folder: str, run: StreamRun) -> Stream
 
 
 def stream_latest_lines(
-    lines: DataFrame, folder: str, run: StreamRun, buckets: int = BUCKETS
+    lines: DataFrame, folder: str, run: StreamRun, buckets: int = LINE_BUCKETS
 ) -> StreamingQuery:
     """Keep the newest version of every line with a ``row_id``, in whatever order they arrive."""
     table = ParquetTable(lines.sparkSession, folder, ("bucket",))

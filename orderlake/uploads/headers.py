@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import first_line
-from orderlake.functions.text import null_if_empty
 from orderlake.schema import FIELDS, PROVENANCE
 from orderlake.uploads.parsing import with_header
 
@@ -27,7 +25,7 @@ def header_status() -> Column:
     """The first thing that is wrong with the header of an upload, or ``ok``."""
     names = F.col("clean_names")
     return (
-        F.when(null_if_empty(first_line(F.col("content"))).isNull(), "empty")
+        F.when(F.isnull("header_line"), "empty")
         .when(names.isNull(), "malformed")
         .when(F.size(F.array_distinct(names)) < F.size(names), "collision")
         .when(F.size(_missing_names()) > 0, "missing_columns")

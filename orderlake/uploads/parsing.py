@@ -18,10 +18,23 @@ LINES_PER_BLOCK = 2_000
 
 
 def with_header(uploads: DataFrame) -> DataFrame:
-    """Add line 1 as ``raw_names`` and ``clean_names``; null if it is absent, empty or malformed."""
-    fields = split_fields(null_if_empty(first_line(F.col("content"))))
-    named = with_costly_column(uploads, "raw_names", F.transform(fields, unquote))
-    return with_costly_column(named, "clean_names", F.transform("raw_names", snake_case_text))
+    """Add line 1 as ``header_line``, and its fields as ``raw_names`` and ``clean_names``.
+
+    All are null if the line is absent or empty, and the names also if it is malformed.
+    """
+
+    def names(line: str) -> Column:
+        return F.transform(split_fields(F.col(line)), unquote)
+
+    steps = {
+        "header_line": null_if_empty(first_line(F.col("content"))),
+        "raw_names": names("header_line"),
+        "_clean_line": snake_case_text(F.col("header_line")),
+        "clean_names": names("_clean_line"),
+    }
+    for name, value in steps.items():
+        uploads = with_costly_column(uploads, name, value)
+    return uploads.drop("_clean_line")
 
 
 def split_uploads(

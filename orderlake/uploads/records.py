@@ -61,8 +61,8 @@ def salvage_lines(uploads: DataFrame) -> DataFrame:
     broken = _defective_lines(layouts, "places").filter("line_no > 1")
     parsed = with_costly_column(broken, "parsed", _parse_leniently(max(last_place, 0) + 1))
     by_place = F.transform("places", lambda place: F.get("values", place))
-    recovered = parsed.withColumn("values", F.expr("array(parsed.*)")).withColumn("values", by_place)
-    return recovered.select(
+    in_file_order = parsed.withColumn("values", F.expr("array(parsed.*)"))
+    return in_file_order.withColumn("values", by_place).select(
         "upload_id",
         "line_no",
         "reason",
