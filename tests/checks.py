@@ -3,10 +3,13 @@
 import math
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orderlake.duckdb_sql import with_shared_views
 from tests.samples import SCHEMAS
 
 SPARK_TYPES = {
@@ -28,6 +31,12 @@ def duckdb_on(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a DuckDB statement over the archived tables and the shared views."""
+    with duckdb_on(data_dir) as database:
+        return database.sql(with_shared_views(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Same column names, types and rows in any order; doubles may differ in their last digits."""
     with duckdb_on(data_dir) as database:
@@ -48,14 +57,23 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def failing(rows: DataFrame, fatal: Column) -> DataFrame:
+    """The same rows, but the task that meets a fatal one fails."""
+    return rows.filter(F.when(fatal, F.raise_error("made-up failure")).otherwise(True))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that computing the rows ends up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 def local_path(uri: str) -> Path:
-    return Path(uri.removeprefix("file:"))
+    return Path(unquote(uri.removeprefix("file:")))
 
 
 def stored_files(uri: str, pattern: str = "*.parquet") -> dict[str, int]:

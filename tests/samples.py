@@ -1,5 +1,6 @@
 """Small inputs for the tests. Every name, order and corrupted file here is made up for them."""
 
+import csv
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.schema import DATE_PARTS, RAW_HEADER, TEXT_FIELDS
+from orderlake.schema import DATE_PARTS, RAW_HEADER, RAW_NAMES, TEXT_FIELDS
 
 MOMENT = pa.timestamp("us")
 LINES = pa.schema(
@@ -87,10 +88,8 @@ def stored_header(**changes) -> dict:
 
 
 def uploads(*contents: str | None) -> list[dict]:
-    return [
-        {"upload_id": n, "file_name": "till.csv", "landed_at": datetime(2025, 1, 1), "content": text}
-        for n, text in enumerate(contents, start=1)
-    ]
+    arrival = {"file_name": "till.csv", "landed_at": datetime(2025, 1, 1)}
+    return [arrival | {"upload_id": n, "content": text} for n, text in enumerate(contents, start=1)]
 
 
 def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
@@ -108,6 +107,15 @@ def frame(spark: SparkSession, names: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=names.split()))
 
 
+def land(landing: str, file_name: str, rows: list[dict]) -> None:
+    """Deliver raw lines as a CSV export, the way the source system would."""
+    folder = Path(landing.removeprefix("file:"))
+    folder.mkdir(parents=True, exist_ok=True)
+    fields = [name for name in RAW_NAMES if name in rows[0]]
+    with open(folder / file_name, "w", encoding="utf-8", newline="") as export:
+        csv.DictWriter(export, fields, extrasaction="ignore").writerows([RAW_NAMES, *rows])
+
+
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), path)
 

@@ -1,17 +1,22 @@
 """Every packaged query against the DuckDB statement beside it."""
 
+import re
+
 import pytest
 
 from orderlake.catalog import QUERIES
 from orderlake.duckdb_sql import has_sql, sql_for
-from tests.checks import assert_matches_sql
+from tests.checks import assert_matches_sql, physical_plan
 
 EXACT = [name for name, query in QUERIES.items() if has_sql(query)]
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 def check(spark, name: str, data_dir: str) -> None:
     query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, sql_for(query), data_dir)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
 
 @pytest.mark.parametrize("name", EXACT)
