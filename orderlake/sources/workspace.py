@@ -11,6 +11,7 @@ from orderlake.sources import files
 from orderlake.sources.writers import store_options
 
 _SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = f"orderlake-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,36 +23,34 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/orderlake/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in a folder that this application makes, and that goes when it ends."""
+    parent = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    store, location = files.locate(spark, parent)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that is removed when the application ends.
+    """Compute the rows once, into a table that lasts as long as the application.
 
     Unlike a cache, the table outlives any executor. Unlike ``checkpoint()``, it is columnar and
     tells the planner its true size, which is what Spark checks before it broadcasts a join side.
     """
-    spark = rows.sparkSession
-    path = _write_intermediate(rows)
-    store, location = files.locate(spark, path)
-    store.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_write_intermediate(rows))
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """:func:`materialize` for long-lived applications: the table goes when the block ends.
-
-    The rows are read back through ``spark``, which need not be the session that computed them.
-    """
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for long-lived applications: the table goes when the block ends."""
+    spark = rows.sparkSession
     path = _write_intermediate(rows)
     try:
         yield spark.read.schema(rows.schema).parquet(path)

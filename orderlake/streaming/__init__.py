@@ -1 +1,6 @@
-"""The lake's layers, kept up to date by Structured Streaming."""
+"""The lake's layers, kept up to date by Structured Streaming.
+
+A line counts however late it comes, so no watermark could bound a state store, which would end up
+holding a key for every line on the executors. These streams keep what they must remember in
+partitioned tables instead, of which a batch reads only the folders that it can match.
+"""

@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.keys import FINGERPRINT
+from orderlake.functions.keys import FINGERPRINT, fingerprint
 from orderlake.functions.numbers import sum_or_zero
 from orderlake.lines import typed
-from orderlake.operators.dedup import with_fingerprint
-from orderlake.operators.merge import add_once, merge_latest
+from orderlake.operators.merge import add_once, merge_latest, stored_beside
 from orderlake.operators.recency import recency_counts
 from orderlake.schema import CUSTOMER_KEY, LINE_VERSION
 from orderlake.sources.tables import ParquetTable
-from orderlake.streaming.runner import StreamRun
+from orderlake.sources.workspace import materialized
+from orderlake.streaming.runner import Store, StreamRun
 
 CUSTOMER_BUCKETS = 16
-# Neighbouring row ids share a bucket, so that a batch of new lines touches only a few.
+# Neighbouring ids share a folder, so that a batch of new lines or deliveries touches only a few.
 LINE_BUCKETS = 1_024
 ROW_IDS_PER_BLOCK = 65_536
+FILE_IDS_PER_BLOCK = 32
 
 
 def stream_customer_counts(
@@ -33,12 +34,12 @@ def stream_customer_counts(
     """Keep each customer's recency counts, as of a fixed date, up to date."""
     table = ParquetTable(lines.sparkSession, folder, ("bucket",))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        counts = recency_counts(batch, CUSTOMER_KEY, run_date)
+    def store(new: DataFrame, batch_id: int) -> None:
+        counts = recency_counts(new, CUSTOMER_KEY, run_date)
         bucket = _bucket(F.xxhash64(*CUSTOMER_KEY), buckets)
         add_once(table, counts.withColumn("bucket", bucket), CUSTOMER_KEY, batch_id)
 
-    return run.start_batches(first_arrivals(lines, [*CUSTOMER_KEY, "order_date"]), "update", store)
+    return _start_on_new_lines(lines, [*CUSTOMER_KEY, "order_date"], run, store)
 
 
 def stream_daily_totals(lines: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
@@ -46,14 +47,14 @@ def stream_daily_totals(lines: DataFrame, folder: str, run: StreamRun) -> Stream
     table = ParquetTable(lines.sparkSession, folder, ("order_month",))
     keys = ["order_date", "country"]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*keys).agg(
+    def store(new: DataFrame, batch_id: int) -> None:
+        totals = new.groupBy(*keys).agg(
             F.count("*").alias("line_count"), sum_or_zero("sales").alias("amount")
         )
         month = F.col("order_date").cast("string").substr(1, 7)
         add_once(table, totals.withColumn("order_month", month), keys, batch_id)
 
-    return run.start_batches(first_arrivals(lines, [*keys, "sales"]), "update", store)
+    return _start_on_new_lines(lines, [*keys, "sales"], run, store)
 
 
 def stream_latest_lines(
@@ -67,24 +68,32 @@ def stream_latest_lines(
 
     block = F.expr(f"row_id div {ROW_IDS_PER_BLOCK}")
     keyed = lines.dropna(subset="row_id").withColumn("bucket", _bucket(block, buckets))
-    return run.start_batches(keyed, "append", store)
+    return run.start_batches(keyed, store)
 
 
-def first_arrivals(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Typed columns of each distinct line, in the batch that first brings it; for update mode.
+def _start_on_new_lines(
+    lines: DataFrame, columns: Sequence[str], run: StreamRun, store: Store
+) -> StreamingQuery:
+    """Give ``store`` typed columns of each distinct line, in the batch that first brings it.
 
-    ``dropDuplicates`` would shuffle every copy of a line to the one task that holds its state.
-    An aggregation merges the copies first, and a line is new while all its sightings have the
-    same batch time.
+    The fingerprints of past lines lie beside the checkpoint. A repeat has the ``file_id`` of its
+    original, so a batch reads only those of its own and neighbouring deliveries.
     """
-    marked = with_fingerprint(lines.drop("file_path"))
-    return (
-        marked.select(*FINGERPRINT, *map(typed, columns), F.current_timestamp().alias("seen_at"))
-        .groupBy(*FINGERPRINT, *columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .filter("is_new")
-        .select(*columns)
-    )
+    seen = ParquetTable(lines.sparkSession, f"{run.checkpoint}/seen_lines", ("deliveries",))
+    deliveries = F.expr(f"string(file_id div {FILE_IDS_PER_BLOCK}) AS deliveries")
+    identity = [*fingerprint(lines.drop("file_path").columns), deliveries]
+    remembered = [*FINGERPRINT, "batch_id", "deliveries"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        arrived = batch.select(*map(typed, columns), *identity, number)
+        earlier = stored_beside(seen, arrived.select(remembered)).filter(f"batch_id < {batch_id}")
+        unseen = arrived.dropDuplicates(FINGERPRINT).join(earlier, list(FINGERPRINT), "anti")
+        with materialized(unseen) as new:
+            store(new, batch_id)
+            seen.append(new.select(remembered))
+
+    return run.start_batches(lines, handle)
 
 
 def _bucket(number: Column, buckets: int) -> Column:

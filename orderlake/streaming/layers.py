@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.keys import FINGERPRINT
 from orderlake.lines import order_headers, typed_lines
-from orderlake.operators.columns import with_run_time
-from orderlake.operators.dedup import latest_per_key, with_fingerprint
-from orderlake.operators.delta import narrowed_to
+from orderlake.operators.columns import require_columns, with_run_time
+from orderlake.operators.dedup import with_fingerprint
+from orderlake.operators.merge import stored_beside
 from orderlake.plans.bronze import to_bronze
 from orderlake.plans.golden_sales import append_headers, missing_headers
 from orderlake.schema import DATE_PARTS, RAW_NAMES
@@ -42,17 +42,14 @@ def stream_to_silver(lines: DataFrame, silver: ParquetTable, run: StreamRun) ->
     repeat is filed under the same day, a batch reads just that from its own days' folders.
     """
     fields = lines.drop("file_id", "file_path").columns
-    rows = typed_lines(with_fingerprint(lines.drop("file_id"), fields))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        marks = batch.select(*FINGERPRINT, *DATE_PARTS)
-        stored = narrowed_to(silver.read_or_empty(marks.schema), marks, DATE_PARTS)
-        # In this order a small batch is the side that Spark can broadcast, both times.
-        repeats = stored.join(marks.select(*FINGERPRINT).distinct(), list(FINGERPRINT), "semi")
-        once = latest_per_key(batch, FINGERPRINT, ["file_path"])
-        silver.append(once.join(repeats, list(FINGERPRINT), "anti").select(batch.columns))
+        marked = with_fingerprint(batch, fields)
+        stored = stored_beside(silver, typed_lines(marked).select(*FINGERPRINT, *DATE_PARTS))
+        unseen = marked.dropDuplicates(FINGERPRINT).join(stored, list(FINGERPRINT), "anti")
+        silver.append(typed_lines(require_columns(unseen, marked.columns)))
 
-    return run.start_batches(with_run_time(rows, batch_time()), "append", store)
+    return run.start_batches(with_run_time(lines.drop("file_id"), batch_time()), store)
 
 
 def stream_to_golden_sales(
@@ -64,8 +61,10 @@ def stream_to_golden_sales(
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        new = missing_headers(batch.drop("execution_datetime"), golden)
-        append_headers(new, golden, source, batch.select("execution_datetime").first()[0])
+        first = batch.select("execution_datetime").first()
+        if first is not None:
+            new = missing_headers(batch.drop("execution_datetime"), golden)
+            append_headers(new, golden, source, first.execution_datetime)
 
     headers = with_run_time(order_headers(typed_lines(lines)), batch_time())
-    return run.start_batches(headers, "append", store)
+    return run.start_batches(headers, store)

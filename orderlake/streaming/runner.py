@@ -10,17 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderlake.operators.columns import with_source_file
 from orderlake.schema import landed_line_schema
 from orderlake.session import preferring
-from orderlake.sources.workspace import materialized
 from orderlake.sources.writers import MANY_FOLDER_SETTINGS
 
-# No watermark bounds the state, because a line counts however late it comes. Unless the session
-# says otherwise it is therefore kept on disk, and each batch uploads only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+Store = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -39,26 +31,12 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.available_now:
             writer = writer.trigger(availableNow=True)
-        with preferring(spark, _STATE_SETTINGS | MANY_FOLDER_SETTINGS):
+        with preferring(spark, MANY_FOLDER_SETTINGS):
             return writer.start()
 
-    def start_batches(
-        self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Start a query that gives each batch with rows, and its id, to ``store`` at least once.
-
-        The batch is written down first. That runs its stateful steps once, and lets ``store``
-        work in the caller's session, where adaptive execution splits heavy keys; Spark turns
-        it off in the session of a stateful stream.
-        """
-        spark = rows.sparkSession
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with materialized(batch, spark) as written:
-                if not written.isEmpty():
-                    store(written, batch_id)
-
-        return self.start(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+    def start_batches(self, rows: DataFrame, store: Store) -> StreamingQuery:
+        """Start a query that gives each batch and its id to ``store``; after a crash, once more."""
+        return self.start(rows.sparkSession, rows.writeStream.foreachBatch(store))
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:

@@ -7,11 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 
-# Test jobs are too short to gain from the optimising compiler, and Hadoop starts a process for
-# every file that it creates on a local disk.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m" + (
-    " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
-)
+# Hadoop starts a process for every file and folder that it creates on a local disk.
+CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +16,8 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.driver.extraJavaOptions", CHEAP_PROCESSES)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -51,6 +49,12 @@ def empty_tables(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(test_data, odd_tables, empty_tables) -> dict[str, str]:
+    """The three kinds of input that queries are checked on."""
+    return {"archived": str(test_data / "sf0.001"), "odd": odd_tables, "empty": empty_tables}
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -1,6 +1,7 @@
-"""Every packaged query against the DuckDB statement beside it."""
+"""Every packaged query with an exact result against the DuckDB statement beside it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +9,6 @@ from orderlake.catalog import QUERIES
 from orderlake.duckdb_sql import has_sql, sql_for
 from tests.checks import assert_matches_sql, physical_plan
 
-EXACT = [name for name, query in QUERIES.items() if has_sql(query)]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
@@ -19,16 +19,17 @@ def check(spark, name: str, data_dir: str) -> None:
     assert not UNSCALABLE_STEPS.search(physical_plan(result))
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_archived_tables(spark, test_data, name):
-    check(spark, name, str(test_data / "sf0.001"))
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The checks of all selected tests, run several at a time since each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, kind): pool.submit(check, spark, name, folders[kind]) for name, kind in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_rows(spark, odd_tables, name):
-    check(spark, name, odd_tables)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_no_rows(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("tables", ["archived", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if has_sql(query)])
+def test_query_matches_its_statement(checks, name, tables):
+    checks[name, tables].result()

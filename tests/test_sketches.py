@@ -13,10 +13,9 @@ from orderlake.sketches.estimates import QUANTILES
 from tests.checks import sql_rows
 
 
-@pytest.fixture(params=["archived", "odd", "empty"])
-def data_dir(request, test_data, odd_tables, empty_tables) -> str:
-    folders = {"archived": str(test_data / "sf0.1"), "odd": odd_tables, "empty": empty_tables}
-    return folders[request.param]
+@pytest.fixture(params=["large", "odd", "empty"])
+def data_dir(request, test_data, folders) -> str:
+    return (folders | {"large": str(test_data / "sf0.1")})[request.param]
 
 
 def test_active_customers(spark, data_dir):

@@ -178,7 +178,7 @@ def test_merge_keeps_the_newest_version_and_other_folders(spark, tmp_path):
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     shared = local_path(shared_folder(spark))
     assert local_path(materialize(spark.range(3)).inputFiles()[0]).is_relative_to(shared)
-    with materialized(spark.range(3), spark) as rows:
+    with materialized(spark.range(3)) as rows:
         written = local_path(rows.inputFiles()[0])
         assert rows.count() == 3
     assert shared.exists() and not written.parent.exists()
