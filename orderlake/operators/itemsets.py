@@ -9,8 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.skew import spread
 from orderlake.sources.workspace import materialize
 
+ITEMS_PER_PIECE = 16
+
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The sets of two to ``max_size`` items that lie in at least ``min_baskets`` baskets.
@@ -36,7 +39,7 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
         .filter(F.size("later") > 1)
         .select(F.slice("later", 1, 0).alias("items"), "later")
     )
-    occurrences = _with_items_left(_extended(baskets))
+    occurrences = _with_items_left(_single_items(baskets))
     levels = []
     for size in range(2, max_size + 1):
         candidates = _extended(occurrences)
@@ -47,6 +50,16 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     return reduce(DataFrame.unionByName, levels)
 
 
+def _single_items(baskets: DataFrame) -> DataFrame:
+    """Each item as a set of one. A large basket is first dealt out, a few items to a piece."""
+    is_large = F.size("later") > ITEMS_PER_PIECE
+    starts = F.explode(F.sequence(F.lit(1), F.size("later"), F.lit(ITEMS_PER_PIECE)))
+    from_start = F.slice("later", F.col("start"), F.size("later")).alias("later")
+    pieces = baskets.filter(is_large).withColumn("start", starts).select("items", from_start)
+    dealt = baskets.filter(~is_large).unionByName(spread(pieces, ["later"]))
+    return _extended(dealt).filter(F.col("place") < ITEMS_PER_PIECE)
+
+
 def _extended(occurrences: DataFrame) -> DataFrame:
     """Each set with one more of the items that follow it in its basket."""
     stepped = occurrences.select("*", F.posexplode("later").alias("place", "item"))

@@ -86,7 +86,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored bronze into silver: repeats dropped, names cleaned, values typed."""
     lake = new_lake(spark)
     restore_bronze(lake, data_dir, RUN_TIME)
-    silver.load_silver(lake.bronze, lake.silver, RUN_TIME)
+    silver.load_silver(lake.bronze, lake.silver, RUN_TIME, merge_schema=False)
     return lake.silver.read().select(*FIELDS, "file_id", *DATE_PARTS)
 
 

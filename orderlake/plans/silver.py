@@ -31,9 +31,14 @@ def to_silver(bronze: DataFrame, run_time: datetime, ignore: Sequence[str] = ())
     return with_run_time(typed_lines(drop_repeats(lines, [*ignore, "file_path"])), run_time)
 
 
-def load_silver(bronze: ParquetTable, silver: ParquetTable, run_time: datetime) -> int:
-    """Rebuild silver from stored bronze; ``file_path`` names the bronze file of each row."""
-    rows = to_silver(with_source_file(bronze.read()), run_time)
+def load_silver(
+    bronze: ParquetTable, silver: ParquetTable, run_time: datetime, merge_schema: bool = True
+) -> int:
+    """Rebuild silver from stored bronze; ``file_path`` names the bronze file of each row.
+
+    Turn ``merge_schema`` off only if all of bronze's files have the same columns.
+    """
+    rows = to_silver(with_source_file(bronze.read(merge_schema)), run_time)
     return write_logged("silver", rows, silver.overwrite)
 
 

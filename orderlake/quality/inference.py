@@ -1,36 +1,35 @@
 """What type inference would do to the landed exports, which the lake reads as text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.names import quoted
-from orderlake.sources import files
-from orderlake.sources.landing import read_landing
-from orderlake.sources.readers import bulk_listing, read_files
+from orderlake.functions.numbers import TYPE_LADDER, narrowest_type
+from orderlake.operators.columns import with_costly_column
 
 
-def inference_effects(spark: SparkSession, landing: str) -> DataFrame:
-    """Per column the type that Spark infers from all files, and the values it would spell anew.
+def inference_effects(records: DataFrame) -> DataFrame:
+    """Per column the narrowest type that holds all its values, and how many it would spell anew.
 
-    A postal code inferred as a number, say, loses its leading zeros.
+    A postal code inferred as a number, say, loses its leading zeros. Spark's own inference finds
+    the same number types, but can't split files whose fields may hold line breaks.
     """
-    records = read_landing(spark, landing).drop("file_path", "file_id")
-    with bulk_listing(spark):
-        inferred = read_files(
-            spark, "csv", files.literal(landing), header=True, infer_schema=True, multi_line=True
-        )
-    types = dict(inferred.dtypes)
+    names, declared_types = map(list, zip(*records.dtypes))
+    texts = F.array(*[F.col(quoted(name)).cast("string") for name in names])
+    text, rung = F.col("text"), F.col("rung")
+    cells = records.select(F.posexplode(texts).alias("index", "text"))
+    cells = with_costly_column(cells, "rung", F.when(text.isNotNull(), narrowest_type(text)))
 
-    def effect(name: str, declared: str) -> Column:
-        text = F.col(quoted(name)).cast("string")
-        survives = text.try_cast(types[name]).cast("string").eqNullSafe(text)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(declared).alias("declared_type"),
-            F.lit(types[name]).alias("inferred_type"),
-            F.count(text).alias("filled_values"),
-            F.count_if(~survives).alias("altered_values"),
-        )
+    def altered_by(data_type: str) -> Column:
+        fits = rung <= TYPE_LADDER.index(data_type)
+        return F.count_if(fits & (text.try_cast(data_type).cast("string") != text))
 
-    effects = F.array(*[effect(name, declared) for name, declared in records.dtypes])
-    return records.agg(effects.alias("effects")).select(F.inline_outer("effects"))
+    widest = F.coalesce(F.max(rung), F.lit(TYPE_LADDER.index("string")))
+    effects = cells.groupBy("index").agg(
+        F.get(F.lit(names), "index").alias("column_name"),
+        F.get(F.lit(declared_types), "index").alias("declared_type"),
+        F.get(F.lit(list(TYPE_LADDER)), widest).alias("inferred_type"),
+        F.count(text).alias("filled_values"),
+        F.get(F.array(*map(altered_by, TYPE_LADDER)), widest).alias("altered_values"),
+    )
+    return effects.drop("index")

@@ -8,6 +8,7 @@ from orderlake.periods import REPORTING_SPAN, Span
 from orderlake.plans.restore import new_lake, restore_landing
 from orderlake.quality import dates, deliveries, inference, repairs, values
 from orderlake.schema import CUSTOMER_ATTRIBUTES, TEXT_FIELDS
+from orderlake.sources.landing import read_landing
 from orderlake.sources.readers import read_table
 
 # The free text by which the golden tables tell their rows apart.
@@ -23,7 +24,8 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that inference finds in the landing CSV files, and the values they would alter."""
     lake = new_lake(spark)
     restore_landing(lake, data_dir)
-    return inference.inference_effects(spark, lake.landing)
+    records = read_landing(spark, lake.landing)
+    return inference.inference_effects(records.drop("file_path", "file_id"))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from orderlake.quality.inference import inference_effects
 from orderlake.quality.queries import landing_type_inference
 from orderlake.schema import FIELDS, RAW_HEADER
 from orderlake.sources.landing import SINGLE_TASK_BYTES, list_exports, read_landing, write_landing
+from orderlake.sources.readers import read_files
 from tests.checks import bag
 from tests.samples import ODD_VALUES, line, odd_rows, table
 
@@ -84,12 +85,16 @@ def test_missing_exports_and_reserved_names_are_refused(spark, tmp_path):
 def test_inference_looks_at_all_files_and_reports_lost_zeros(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Row ID,Postal Code,Sales,City\n1,007,1.5,1\n2,,2.50,2\n")
     (tmp_path / "b.csv").write_text('Row ID,Postal Code,Sales,City\n3,120,3.5,"Ely\nNorth"\n')
-    assert inference_effects(spark, str(tmp_path)).collect() == [
-        ("Row ID", "bigint", "int", 3, 0),
+    effects = inference_effects(read_landing(spark, str(tmp_path)).drop("file_path", "file_id"))
+    assert sorted(effects.collect()) == [
+        ("City", "string", "string", 3, 0),
         ("Postal Code", "string", "int", 2, 1),
+        ("Row ID", "bigint", "int", 3, 0),
         ("Sales", "string", "double", 3, 1),
-        ("City", "string", "string", 3, 0),
     ]
+    options = {"header": True, "infer_schema": True, "multi_line": True}
+    by_spark = read_files(spark, "csv", str(tmp_path), **options)
+    assert bag(effects, "column_name", "inferred_type") == Counter(by_spark.dtypes)
 
 
 def test_inference_on_odd_rows_counts_every_value(spark, odd_tables):

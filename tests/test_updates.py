@@ -46,6 +46,14 @@ def test_silver_refuses_to_replace_its_own_bronze(spark, target):
     assert target.read().count() == 1
 
 
+def test_silver_keeps_a_column_that_only_some_bronze_files_have(spark, target, aside):
+    newer = extract(spark, [line(2, discount="0.1")], "order_lines_next")
+    for lines in (extract(spark, [line(1)]), newer.drop("city")):
+        target.append(bronze.to_bronze(lines, RUN_TIME))
+    silver.load_silver(target, aside, RUN_TIME)
+    assert bag(aside.read(), "city", "discount") == Counter([("Ely", None), (None, "0.1")])
+
+
 def test_silver_can_drop_repeats_across_deliveries(spark):
     lines = extract(spark, [line(file_id=2), line(file_id=1)])
     assert silver.to_silver(lines, RUN_TIME).count() == 2
