@@ -47,8 +47,7 @@ def date_readings(text: Column) -> dict[str, Column]:
 
 def raw_date_parts(text: Column) -> dict[str, Column]:
     """Year, month and day as a ``day/month/year`` text spells them; null if missing or empty."""
-    places = {"year": 2, "month": 1, "day": 0}
-    return {part: null_if_empty(token(text, "/", place)) for part, place in places.items()}
+    return {part: null_if_empty(piece) for part, piece in _parts_by_slashes(text).items()}
 
 
 def padded_parts(parts: Mapping[str, Column]) -> dict[str, Column]:
@@ -66,7 +65,7 @@ def padded_date_parts(text: Column) -> dict[str, Column]:
     is_usual, by_position = text.rlike(_STRICT_DATE), _parts_by_position(text)
     return {
         part: F.when(is_usual, by_position[part]).otherwise(piece)
-        for part, piece in padded_parts(raw_date_parts(text)).items()
+        for part, piece in padded_parts(_parts_by_slashes(text)).items()
     }
 
 
@@ -85,5 +84,9 @@ def utc_timestamp(moment: datetime) -> Column:
     return F.lit(in_utc(moment).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _parts_by_slashes(text: Column) -> dict[str, Column]:
+    return {"year": token(text, "/", 2), "month": token(text, "/", 1), "day": token(text, "/", 0)}
+
+
 def _parts_by_position(text: Column) -> dict[str, Column]:
     return {"year": text.substr(7, 4), "month": text.substr(4, 2), "day": text.substr(1, 2)}

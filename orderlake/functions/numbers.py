@@ -42,9 +42,11 @@ def amount_readings(text: Column) -> dict[str, Column]:
 def narrowest_type(text: Column) -> Column:
     """The index in :data:`TYPE_LADDER` of the first type that holds this text's value."""
     integer = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    # Whatever can start a number sorts before a colon, which spares most words the pattern.
+    is_text = (text >= ":") | finite_number(text).isNull()
     return (
-        F.when(finite_number(text).isNull(), TYPE_LADDER.index("string"))
-        .when(integer.try_cast("int").isNotNull(), TYPE_LADDER.index("int"))
+        F.when(is_text, TYPE_LADDER.index("string"))
+        .when(integer.between(-(2**31), 2**31 - 1), TYPE_LADDER.index("int"))
         .when(integer.isNotNull(), TYPE_LADDER.index("bigint"))
         .otherwise(TYPE_LADDER.index("double"))
     )

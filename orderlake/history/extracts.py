@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import in_span, strict_date
 from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.text import labels_where
-from orderlake.lines import latest_lines, typed
+from orderlake.lines import latest_lines, typed_columns
+from orderlake.operators.columns import with_costly_column
 from orderlake.operators.delta import narrowed_to, surplus_rows
 from orderlake.periods import Span
 from orderlake.schema import FIELDS, TEXT_FIELDS
@@ -33,8 +34,7 @@ def change_feed(current: DataFrame, following: DataFrame, restated: Span) -> Dat
     )
     differing = labels_where({name: ~old[name].eqNullSafe(new[name]) for name in TEXT_FIELDS})
     return (
-        _paired_versions(current, following)
-        .withColumn("change_type", change_type)
+        with_costly_column(_paired_versions(current, following), "change_type", change_type)
         .dropna(subset="change_type")
         .select(
             "row_id",
@@ -59,13 +59,14 @@ def restated_sales(current: DataFrame, following: DataFrame, restated: Span) ->
         .dropna(subset="line")
         .select(F.col("is_after").cast("boolean"), "line.order_date", "line.sales")
     )
+    lines = typed_columns(lines, "is_after", "order_date", "sales")
     sides = {"before": ~F.col("is_after"), "after": F.col("is_after")}
     counts = [F.count_if(on_side).alias(f"lines_{side}") for side, on_side in sides.items()]
     amounts = [
-        sum_or_zero(F.when(on_side, typed("sales"))).alias(f"amount_{side}")
+        sum_or_zero(F.when(on_side, F.col("sales"))).alias(f"amount_{side}")
         for side, on_side in sides.items()
     ]
-    month = F.trunc(typed("order_date"), "month").alias("order_month")
+    month = F.trunc("order_date", "month").alias("order_month")
     return lines.groupBy(month).agg(*counts, *amounts)
 
 

@@ -15,7 +15,7 @@ def state_as_of(history: DataFrame, moment: datetime) -> DataFrame:
     known = history.dropna(subset="order_id").select(*ORDER_HEADER, "execution_datetime")
     known = known.filter(F.col("execution_datetime") <= utc_timestamp(moment))
     latest = known.groupBy("order_id").agg(F.max("execution_datetime").alias("execution_datetime"))
-    return look_up(known, latest, ["order_id", "execution_datetime"], "left_semi").distinct()
+    return look_up(known.distinct(), latest, ["order_id", "execution_datetime"], "left_semi")
 
 
 def version_periods(history: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from orderlake.periods import Span
 def fill_days(totals: DataFrame, keys: Sequence[str], day: str, span: Span) -> DataFrame:
     """One row per key and day of the span, with 0 in every other column where totals had none.
 
-    Rows dated outside the span or not at all add no figures, but their key gets a series.
+    Rows dated outside the span or not at all add no figures, but their key gets a series. With
+    keys, ``totals`` is read twice.
     """
     groups = totals.select(*keys).distinct() if keys else totals.sparkSession.range(0, 1, 1, 1)
     every_day = groups.select(*keys, each_day(span).alias(day))

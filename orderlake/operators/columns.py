@@ -55,4 +55,4 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies an ordinary column's expression into every filter that mentions it. It can't do
     so for the output of a generator, which here yields exactly one row.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

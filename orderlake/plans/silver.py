@@ -10,7 +10,12 @@ from orderlake.functions.dates import in_span, utc_timestamp
 from orderlake.functions.keys import is_among
 from orderlake.functions.text import is_blank, labels_where
 from orderlake.lines import latest_lines, typed, typed_lines
-from orderlake.operators.columns import snake_case_columns, with_run_time, with_source_file
+from orderlake.operators.columns import (
+    snake_case_columns,
+    with_costly_column,
+    with_run_time,
+    with_source_file,
+)
 from orderlake.operators.dedup import drop_repeats
 from orderlake.operators.delta import narrowed_to, new_rows
 from orderlake.operators.merge import replace_rows
@@ -82,7 +87,7 @@ def load_checked_silver(
 
     Copies of a line share its fate, so the lines are parted first and each is shuffled once.
     """
-    checked = lines.withColumn("reasons", failed_checks())
+    checked = with_costly_column(lines, "reasons", failed_checks())
     failing = drop_repeats(checked.filter("reasons != ''"), ["file_path"])
     quarantine.overwrite(with_run_time(failing, run_time))
     silver.overwrite(to_silver(checked.filter("reasons = ''").drop("reasons"), run_time))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import FINGERPRINT, hash64
+from orderlake.functions.keys import hash64
 from orderlake.functions.names import quoted
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.operators.dedup import with_fingerprint
+from orderlake.lines import distinct_lines
 from orderlake.operators.skew import look_up
 from orderlake.sources.workspace import materialize
 
@@ -71,7 +71,7 @@ def conflicting_orders(lines: DataFrame) -> DataFrame:
     """The orders whose lines differ in a header field, with the number of values of each.
 
     Null counts as a value. A first pass keeps just two hashes per order to find the few that
-    conflict, and only their lines are made distinct and counted.
+    conflict, and the five distinct counts are made only for those.
     """
     keyed = lines.dropna(subset="order_id")
     conflicting = (
@@ -80,11 +80,10 @@ def conflicting_orders(lines: DataFrame) -> DataFrame:
         .agg((F.min("variant") != F.max("variant")).alias("conflicts"))
         .filter("conflicts")
     )
-    marked = with_fingerprint(keyed).select("order_id", *_SHARED_FIELDS, *FINGERPRINT)
+    raw = distinct_lines(keyed, "order_id", *map(F.col, _SHARED_FIELDS))
     counts = [F.count_distinct(F.array(field)).alias(n) for field, n in _SHARED_FIELDS.items()]
     return (
-        look_up(marked, materialize(conflicting), ["order_id"], "left_semi")
-        .distinct()
+        look_up(raw, materialize(conflicting), ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), *counts)
     )

@@ -13,13 +13,14 @@ from orderlake.operators.calendar import fill_days
 from orderlake.operators.ranking import top_per_group
 from orderlake.operators.recency import RECENCY_DAYS, is_recent
 from orderlake.periods import Span
+from orderlake.sources.workspace import materialize
 
 MART_KEYS = ("country", "segment", "category")
 
 
 def trailing_sales(lines: DataFrame, span: Span, days: Sequence[int] = RECENCY_DAYS) -> DataFrame:
     """Per product group and day of the span: that day's sales, and those since N days before."""
-    daily = (
+    daily = materialize(
         distinct_lines(lines, "sub_category", "order_date", "sales")
         .groupBy("sub_category", "order_date")
         .agg(F.count("*").alias("line_count"), F.sum("sales").alias("amount"))

@@ -15,12 +15,17 @@ SETTINGS = {
     # Such a piece becomes one file, and Parquet is several times smaller than shuffled rows.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def create_session(app_name: str = "orderlake") -> SparkSession:
     """Get or start a session; whatever the cluster has configured wins over :data:`SETTINGS`."""
     check_type("app_name", app_name, str)
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", False).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS).getOrCreate()
     for key, value in SETTINGS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark

@@ -22,7 +22,7 @@ from tests.samples import line, table
 
 @pytest.fixture(scope="module")
 def archive(test_data) -> str:
-    """Tables large enough to judge accuracy on."""
+    """Tables large enough to measure accuracy on."""
     return str(test_data / "sf0.1")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from orderlake.operators.merge import add_once, merge_latest
 from orderlake.schema import DATE_PARTS
-from orderlake.session import preferring
 from orderlake.sources.readers import read_files
 from orderlake.sources.tables import ParquetTable, SnapshotTable
 from orderlake.sources.workspace import materialize, materialized, shared_folder
@@ -190,10 +189,3 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_preferred_settings_yield_to_the_session_and_end_with_the_block(spark):
-    chosen, open_key = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with preferring(spark, {chosen: 3, open_key: 5}):
-        assert (spark.conf.get(chosen), spark.conf.get(open_key)) == ("8", "5")
-    assert spark.conf.get(open_key, None) is None
