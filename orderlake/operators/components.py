@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import look_up
-from orderlake.sources.workspace import materialize
+from orderlake.sources.workspace import materialize, supersede
 
 
 def link_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     edges = materialize(downward.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        edges = supersede(_small_star(_large_star(edges)).distinct(), edges)
     return edges
 
 

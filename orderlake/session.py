@@ -1,5 +1,7 @@
 """Session settings. The library works with any session, and leaves its settings as they were."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +23,10 @@ _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks rely on each session's preferred settings.
+_OPEN_BLOCKS: Counter[tuple[str, str]] = Counter()
+_LOCK = threading.Lock()
+
 
 def create_session(app_name: str = "orderlake") -> SparkSession:
     """Get or start a session; whatever the cluster has configured wins over :data:`SETTINGS`."""
@@ -33,12 +39,27 @@ def create_session(app_name: str = "orderlake") -> SparkSession:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    """Apply, for the length of the block, those settings that the session leaves unset.
+
+    Use it only for settings that change no result. Blocks may overlap in several threads: a
+    setting stays until the last block that asked for it ends.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    held = []
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        with _LOCK:
+            for key, value in settings.items():
+                if spark.conf.get(key, None) is None:
+                    spark.conf.set(key, value)
+                elif (session, key) not in _OPEN_BLOCKS:
+                    continue
+                _OPEN_BLOCKS[session, key] += 1
+                held.append(key)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _LOCK:
+            for key in held:
+                _OPEN_BLOCKS[session, key] -= 1
+                if not _OPEN_BLOCKS[session, key]:
+                    del _OPEN_BLOCKS[session, key]
+                    spark.conf.unset(key)

@@ -36,6 +36,16 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fails if the path is taken."""
+    store, location = locate(spark, path)
+    stream = store.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     store, location = locate(spark, pattern)

@@ -4,14 +4,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.session import preferring
 from orderlake.sources import files
 from orderlake.sources.writers import store_options
 
 _SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = f"orderlake-{uuid.uuid4().hex}"
+_OWN_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# Once a table is written, nothing reads the shuffles that led to it, so executors can drop them.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,27 +45,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a table that lasts as long as the application.
+    """Compute the rows once, into a table that lasts until :func:`discard` or the application ends.
 
     Unlike a cache, the table outlives any executor. Unlike ``checkpoint()``, it is columnar and
     tells the planner its true size, which is what Spark checks before it broadcasts a join side.
     """
-    return rows.sparkSession.read.schema(rows.schema).parquet(_write_intermediate(rows))
+    spark = rows.sparkSession
+    path = new_folder(spark, "intermediate")
+    with preferring(spark, _FREE_SHUFFLES):
+        rows.write.options(**store_options(spark, path)).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _OWN_TABLES[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned; nothing may read them afterwards."""
+    for table in tables:
+        store, location = files.locate(table.sparkSession, _OWN_TABLES.pop(table))
+        store.delete(location, True)
+
+
+def supersede(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """:func:`materialize` the rows, then :func:`discard` the tables that they were made from."""
+    successor = materialize(rows)
+    discard(*tables)
+    return successor
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for long-lived applications: the table goes when the block ends."""
-    spark = rows.sparkSession
-    path = _write_intermediate(rows)
+    table = materialize(rows)
     try:
-        yield spark.read.schema(rows.schema).parquet(path)
+        yield table
     finally:
-        store, location = files.locate(spark, path)
-        store.delete(location, True)
-
-
-def _write_intermediate(rows: DataFrame) -> str:
-    path = new_folder(rows.sparkSession, "intermediate")
-    rows.write.options(**store_options(rows.sparkSession, path)).parquet(path)
-    return path
+        discard(table)
