@@ -12,9 +12,14 @@ def has_sql(query: Callable) -> bool:
     return _sql_file(query).exists()
 
 
-def sql_for(query: Callable) -> str:
+def statement_for(query: Callable) -> str:
     """The statement in the ``.sql`` file of the query's name, beside its code."""
-    return with_shared_views(_sql_file(query).read_text(encoding="utf-8"))
+    return _sql_file(query).read_text(encoding="utf-8")
+
+
+def sql_for(query: Callable) -> str:
+    """:func:`statement_for` the query, with the shared views that it may use."""
+    return with_shared_views(statement_for(query))
 
 
 def with_shared_views(statement: str) -> str:
