@@ -106,12 +106,14 @@ def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
         F.coalesce("source_id", "doc_id"),
         F.coalesce("source_anchor", "anchor"),
     )
+    # The set drops the matches of repeated rows, but not equal matches under different hashes.
+    distinct = F.collect_set(F.struct("signature", match.alias("match")))["match"]
     # A document's matches are fewer than its words, however many others share them.
     matches = (
         windows.join(leaders, "signature", "left")
         .filter("source_id < doc_id OR again")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_set(match)).alias("matches"))
+        .agg(F.flatten(distinct).alias("matches"))
     )
     overlaid = map_batches(matches, partial(_overlaid, rules=rules), _CANDIDATE_SCHEMA)
     return supersede(overlaid.filter("size(candidates) + size(familiar) > 0"), windows, leaders)
