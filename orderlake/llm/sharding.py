@@ -114,18 +114,19 @@ def balanced_owners(
         return min(range(shards), key=lambda shard: (loads[shard], len(held[shard])))
 
     def best_move(light: int) -> tuple[int, int] | None:
-        """The heaviest shard that can narrow its gap to ``light``, and its slot nearest to half."""
+        """The heaviest shard that can narrow its gap to ``light``, and its most fitting slot."""
         for heavy in sorted(range(shards), key=loads.__getitem__, reverse=True):
             gap, offers = loads[heavy] - loads[light], held[heavy]
-            if gap <= allowed_gap:
+            if gap <= tolerance * mean:
                 break
-            middle = bisect_left(offers, (gap / 2,))
+            ideal = min(abs(loads[heavy] - mean), mean - loads[light], gap / 2)
+            middle = bisect_left(offers, (ideal,))
             near = [at for at in (middle - 1, middle) if 0 <= at < len(offers)]
             if useful := [at for at in near if 0 < offers[at][0] < gap]:
-                return heavy, min(useful, key=lambda at: abs(offers[at][0] - gap / 2))
+                return heavy, min(useful, key=lambda at: abs(offers[at][0] - ideal))
         return None
 
-    allowed_gap = tolerance * sum(sizes) / shards
+    mean = sum(sizes) / shards
     largest_first = sorted(range(len(sizes)), key=lambda slot: -sizes[slot])
     for slot in sorted(largest_first, key=lambda slot: owners[slot] >= shards):
         place((sizes[slot], slot), owners[slot] if owners[slot] < shards else lightest())
