@@ -8,9 +8,11 @@ from orderlake.functions.numbers import sum_or_zero
 from orderlake.functions.text import labels_where
 from orderlake.lines import latest_lines, typed_columns
 from orderlake.operators.columns import with_costly_column
-from orderlake.operators.delta import narrowed_to, surplus_rows
+from orderlake.operators.delta import surplus_rows
+from orderlake.operators.skew import look_up
 from orderlake.periods import Span
 from orderlake.schema import FIELDS, TEXT_FIELDS
+from orderlake.sources.workspace import materialize
 
 
 def added_rows(current: DataFrame, following: DataFrame) -> DataFrame:
@@ -18,7 +20,8 @@ def added_rows(current: DataFrame, following: DataFrame) -> DataFrame:
 
     An extract covers few order dates, so most current rows are ruled out before the shuffle.
     """
-    return surplus_rows(following.select(*FIELDS), narrowed_to(current, following, ["order_date"]))
+    dates = materialize(following.select("order_date").distinct())
+    return surplus_rows(following.select(*FIELDS), look_up(current, dates, ["order_date"], "semi"))
 
 
 def change_feed(current: DataFrame, following: DataFrame, restated: Span) -> DataFrame:

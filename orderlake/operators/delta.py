@@ -1,16 +1,12 @@
 """Differences between two tables. Columns are matched by name, and null equals null."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.keys import is_among
 from orderlake.functions.names import quoted
 from orderlake.operators.columns import require_columns
 from orderlake.operators.skew import spread
 
-MAX_FILTER_VALUES = 20_000
 COPIES_PER_BLOCK = 100_000
 
 
@@ -47,15 +43,3 @@ def surplus_rows(new: DataFrame, old: DataFrame, block: int = COPIES_PER_BLOCK)
     copies = F.sequence(F.lit(1), F.least(F.lit(block), surplus - F.col("_done")))
     repeated = spread(blocks, [*new.columns, "_done"]).withColumn("_copy", F.explode(copies))
     return require_columns(repeated, new.columns)
-
-
-def narrowed_to(
-    table: DataFrame, batch: DataFrame, columns: Sequence[str], limit: int = MAX_FILTER_VALUES
-) -> DataFrame:
-    """Leave out rows of a table that no row of the batch can equal in these text columns.
-
-    The batch's values become a literal filter, so on partition columns whole folders are skipped.
-    If the batch has more than ``limit`` combinations, the table is returned whole instead.
-    """
-    combinations = require_columns(batch, columns).distinct().limit(limit + 1).collect()
-    return table if len(combinations) > limit else table.filter(is_among(columns, combinations))

@@ -1,9 +1,15 @@
 """Questions about paths, asked through Hadoop so that they work on any store Spark can read."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.session import preferring
+
+# What Spark's binaryFile source tells about a file.
+LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def locate(spark: SparkSession, path: str):
@@ -36,20 +42,69 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file; fails if the path is taken."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a small file; without ``overwrite`` that fails if the path is taken."""
     store, location = locate(spark, path)
-    stream = store.create(location, False)
+    stream = _without_checksums(store).create(location, overwrite)
     try:
         stream.write(content)
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, or nothing if it is missing."""
+    store, location = locate(spark, path)
+    if not store.exists(location):
+        return ""
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     store, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in store.globStatus(location) or ()]
+    if not (found := store.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\0", _java_list(spark, paths)).split("\0")
+
+
+def existing(spark: SparkSession, paths: Collection[str]) -> list[str]:
+    """Those of these :func:`qualified` paths that exist, by one listing of each parent folder."""
+    parents = {path.rpartition("/")[0] for path in paths}
+    children = (path for parent in parents for path in matching(spark, f"{literal(parent)}/*"))
+    return sorted(set(paths).intersection(children))
+
+
+def reads_under(rows: DataFrame, path: str) -> bool:
+    """Whether the rows come from a file at or under the path. The file names stay in the JVM."""
+    spark = rows.sparkSession
+    ordered = getattr(spark._jvm, "java.util.TreeSet")(_java_list(spark, rows._jdf.inputFiles()))
+    uri = qualified_uri(spark, path).rstrip("/")
+    # A URI without a host is spelt with one slash or with three.
+    spellings = {re.sub(r"^(\w+):(?:///|/(?!/))", rf"\1:{lead}", uri) for lead in ("/", "///")}
+    return any(
+        ordered.contains(name) or (ordered.ceiling(f"{name}/") or "").startswith(f"{name}/")
+        for name in spellings
+    )
+
+
+def reads_name_with(rows: DataFrame, text: str) -> bool:
+    """Whether the path of any file behind the rows holds the text. The names stay in the JVM."""
+    pattern = getattr(rows.sparkSession._jvm, "java.util.regex.Pattern")
+    holds = pattern.compile(text, pattern.LITERAL).asPredicate()
+    return _java_list(rows.sparkSession, rows._jdf.inputFiles()).removeIf(holds)
+
+
+def bulk_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark lists many folders with one task per core, not one per folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def literal(path: str) -> str:
@@ -76,3 +131,17 @@ def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
 
     if store.exists(location):
         yield from walk(location)
+
+
+def _java_list(spark: SparkSession, array):
+    """A Java array as a list, by a fixed number of calls however long it is."""
+    jvm, size = spark._jvm, len(array)
+    objects = spark.sparkContext._gateway.new_array(jvm.Object, size)
+    jvm.System.arraycopy(array, 0, objects, 0, size)
+    return getattr(jvm, "java.util.ArrayList")(getattr(jvm, "java.util.Arrays").asList(objects))
+
+
+def _without_checksums(store):
+    """A mounted disk keeps checksums in a second file, which a crash could leave out of step."""
+    is_checked = store.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem")
+    return store.getRawFileSystem() if is_checked else store

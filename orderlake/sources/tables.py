@@ -1,38 +1,44 @@
 """Handles on the Parquet folders that jobs read and maintain.
 
-Each table expects one writer at a time.
+A table is used by one job at a time. Its files are only ever removed by Spark's own overwrite.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlake.functions.names import quoted
 from orderlake.operators.columns import require_columns
 from orderlake.session import preferring
-from orderlake.sources import files, writers
-from orderlake.sources.readers import bulk_listing, read_partitioned
+from orderlake.sources import files, folders, writers
+from orderlake.sources.folders import LONG_VALUES, Partition
 
-Partition = Sequence[str | None]
-
-# How Spark spells partition values in folder names: its word for null, and what it escapes.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+FILE_NUMBER = "_file_number"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
+def empty_folder(spark: SparkSession, path: str) -> None:
+    """Overwrite a folder with nothing, which leaves neither a data file nor a mark of success."""
+    nothing = spark.range(0).withColumn("folder", F.col("id")).limit(0)
+    writer = writers.parquet_writer(nothing, path, ["folder"]).mode("overwrite")
+    writer.options(partitionOverwriteMode="static", **{writers.MARK_SUCCESS: False}).save()
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A folder of Parquet files, with one level of subfolders for each partition column."""
+    """A folder of Parquet files, with one level of subfolders for each partition column.
+
+    Partition values are read back as text, exactly as they were written and whatever their length.
+    """
 
     spark: SparkSession
     path: str
@@ -40,11 +46,13 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether the folder holds a data file; leftovers of a stopped write don't count."""
-        return any(files.data_files(self.spark, self.path))
+        return self._first_file() is not None
 
-    def read(self, merge_schema: bool = False) -> DataFrame:
-        """The rows stored now, partition values as text; later writes are not picked up."""
-        return read_partitioned(self.spark, self.path, merge_schema)
+    def read(self) -> DataFrame:
+        """The rows stored now, with the columns of all files; later writes are not picked up."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self._scan([self.path], self._stored_schema([self.path]))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """These columns of the table, or no rows if it doesn't exist yet.
@@ -60,50 +68,170 @@ class ParquetTable:
         """These columns, null in the files that lack one; no rows if the table doesn't exist."""
         if not self.exists():
             return no_rows(self.spark, schema)
-        with bulk_listing(self.spark):
-            stored = self.spark.read.schema(schema).parquet(files.literal(self.path))
-        return require_columns(stored, schema.names)
+        return require_columns(self._scan([self.path], schema), schema.names)
+
+    def read_partitions(self, partitions: Iterable[Partition], schema: StructType) -> DataFrame:
+        """The rows in these folders, which may be outer ones. No other is listed or opened.
+
+        The rows have the columns of all the files there, and it is an error if those of the schema
+        aren't among them. Without any file there are no rows, of just that schema.
+        """
+        self._finish_swap()
+        root, columns = files.qualified(self.spark, self.path), self.partition_by
+        wanted = {f"{root}/{folders.folder_path(columns, each)}".rstrip("/") for each in partitions}
+        paths = files.existing(self.spark, wanted)
+        if not any(file for path in paths for file in files.data_files(self.spark, path)):
+            return no_rows(self.spark, schema)
+        stored = self._scan(paths, self._stored_schema(paths))
+        require_columns(stored, schema.names)
+        return stored
+
+    def read_beside(self, batch: DataFrame) -> DataFrame:
+        """:meth:`read_partitions` for the folders that a batch of rows falls into."""
+        if not self.exists():
+            return no_rows(self.spark, batch.schema)
+        return self.read_partitions(self.partitions_of(batch), batch.schema)
+
+    def partitions(self) -> list[Partition]:
+        """The stored partitions, from folder names alone."""
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions")
+        self._finish_swap()
+        pattern = "/".join([files.literal(self.path), *(f"{c}=*" for c in self.partition_by)])
+        found = files.matching(self.spark, pattern)
+        return [folders.partition_at(path, len(self.partition_by)) for path in found]
+
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The folders that the rows belong in, which is all of them that is collected."""
+        filed = self.to_stored(require_columns(rows, self.partition_by).distinct())
+        return [tuple(row) for row in filed.drop(LONG_VALUES.name).collect()]
+
+    def to_stored(self, rows: DataFrame) -> DataFrame:
+        """The rows in the form that the files hold, for writers other than this class."""
+        require_columns(rows, self.partition_by)
+        return folders.with_folder_values(rows, self.partition_by)
 
     def append(self, rows: DataFrame, counter: Observation | None = None) -> None:
         """Add rows in new files. To a partitioned table, no rows add no data file."""
-        writers.save(self._checked(rows), self.path, "append", self.partition_by, counter)
+        self._finish_swap()
+        writers.save(self.to_stored(rows), self.path, "append", self.partition_by, counter)
 
-    def overwrite(self, rows: DataFrame, counter: Observation | None = None) -> None:
-        """Replace the whole table by rows that are not read from it."""
-        writers.save(self._checked(rows), self.path, "overwrite", self.partition_by, counter)
-        if not self.exists():
-            self.clear_partition([None] * len(self.partition_by), rows.schema)
+    def overwrite(
+        self, rows: DataFrame, counter: Observation | None = None, cluster: bool = True
+    ) -> None:
+        """Rebuild the table from rows that are not read from it; a failure may leave no table.
+
+        Turn ``cluster`` off if each task already holds the rows of few folders.
+        """
+        self._finish_swap()
+        self._overwrite(self.to_stored(rows), counter, cluster)
 
-    def replace_partitions(self, rows: DataFrame, cluster: bool = True) -> None:
-        """Replace the partitions that occur in the rows and leave the others untouched.
+    def replace(self, rows: DataFrame, counter: Observation | None = None) -> None:
+        """Replace the whole table, all or nothing, like :meth:`replace_partitions`."""
+        if counter is not None:
+            rows = rows.observe(counter, F.count("*").alias("rows"))
+        self._swap(self.to_stored(rows), whole=True, emptied=[])
 
-        The rows may be read from this table: Spark writes all new files aside and swaps them in
-        only when every task has succeeded. Without ``cluster`` each task writes the rows it has.
+    def replace_partitions(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
+        """Replace the partitions that occur in the rows, empty some more, and touch no other.
+
+        The rows may be read from this table. They are written aside and the swap is recorded before
+        it begins, so a failure leaves either the old table or a swap that the next use finishes.
+        If the rows have a :data:`FILE_NUMBER`, a partition gets one file for each of its numbers.
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        rows = writers.clustered(self._checked(rows), self.partition_by if cluster else ())
-        writer = writers.parquet_writer(rows, self.path, self.partition_by)
-        with preferring(self.spark, writers.MANY_FOLDER_SETTINGS):
-            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        self._swap(self.to_stored(rows), whole=False, emptied=list(emptied))
+
+    def overwrite_partition(self, partition: Partition, rows: DataFrame) -> None:
+        """Replace one folder, which may be an outer one, by rows without its columns."""
+        self._finish_swap()
+        inner = self.partition_by[len(partition) :]
+        outer = dict(zip(self.partition_by, map(F.lit, partition)))
+        stored = self.to_stored(rows.withColumns(outer)).drop(*outer)
+        writers.save(stored, self._folder(partition), "overwrite", inner)
 
     def clear_partition(self, partition: Partition, schema: StructType) -> None:
         """Overwrite a partition with one file that has the table's columns and no rows."""
-        folders = map(_folder_name, self.partition_by, partition)
         empty = no_rows(self.spark, schema).drop(*self.partition_by)
-        writers.save(empty, "/".join([self.path, *folders]), "overwrite", ())
-
-    def partitions_of(self, stored: DataFrame) -> set[Partition]:
-        """The partitions behind a :meth:`read` of this table, from file names alone."""
-        depth = len(self.partition_by)
-        return {
-            tuple(_folder_value(unquote(name)) for name in uri.split("/")[-depth - 1 : -1])
-            for uri in stored.inputFiles()
-        }
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.partition_by)
-        return rows
+        writers.save(empty, self._folder(partition), "overwrite", ())
+
+    def swap_in(self, stored: DataFrame, whole: bool, emptied: Sequence[Partition]) -> None:
+        """Carry out a recorded swap. Doing so again, after any part of it, has the same result."""
+        if whole:
+            self._overwrite(stored)
+            return
+        if FILE_NUMBER in stored.columns:
+            rows = stored.repartition(*self.partition_by, FILE_NUMBER).drop(FILE_NUMBER)
+        else:
+            rows = writers.clustered(stored, self.partition_by)
+        writer = writers.parquet_writer(rows, self.path, self.partition_by)
+        with preferring(self.spark, writers.MANY_FOLDER_SETTINGS):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save()
+        # Spark replaces only folders that get rows, so each of the others takes a small write.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda partition: self.clear_partition(partition, rows.schema), emptied))
+
+    def _overwrite(
+        self, stored: DataFrame, counter: Observation | None = None, cluster: bool = True
+    ) -> None:
+        writers.save(stored, self.path, "overwrite", self.partition_by, counter, cluster)
+        if not any(files.data_files(self.spark, self.path)):
+            self.clear_partition([None] * len(self.partition_by), stored.schema)
+
+    def _swap(self, stored: DataFrame, **change) -> None:
+        self._finish_swap()
+        writers.save(stored, self._aside("rows"), "overwrite", ())
+        record = json.dumps({"schema": stored.schema.jsonValue(), **change}) + "\n"
+        files.write_bytes(self.spark, self._aside("due"), record.encode(), overwrite=True)
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        record = files.read_text(self.spark, self._aside("due"))
+        # A record that was cut short belongs to a swap that never began.
+        if not record.endswith("\n"):
+            return
+        change = json.loads(record)
+        reader = self.spark.read.schema(StructType.fromJson(change.pop("schema")))
+        self.swap_in(reader.parquet(files.literal(self._aside("rows"))), **change)
+        files.write_bytes(self.spark, self._aside("due"), b"", overwrite=True)
+        empty_folder(self.spark, self._aside("rows"))
+
+    def _aside(self, name: str) -> str:
+        parent, slash, own = self.path.rstrip("/").rpartition("/")
+        return f"{parent}{slash}_{own}_swap/{name}"
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{folders.folder_path(self.partition_by, partition)}"
+
+    def _first_file(self) -> str | None:
+        self._finish_swap()
+        return next((path for path, _ in files.data_files(self.spark, self.path)), None)
+
+    def _folder_columns(self) -> Sequence[str]:
+        """The declared partition columns, or else those that the stored folders show."""
+        if self.partition_by:
+            return self.partition_by
+        inside = self._first_file().removeprefix(files.qualified(self.spark, self.path))
+        return [name.split("=")[0] for name in inside.split("/")[:-1] if "=" in name]
+
+    def _stored_schema(self, paths: Sequence[str]) -> StructType:
+        footers = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        with files.bulk_listing(self.spark):
+            return footers.parquet(*map(files.literal, paths)).schema
+
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Left to itself, Spark would infer the folders' types and turn the month 03 into 3."""
+        parts = self._folder_columns()
+        fields = [field for field in schema if field.name not in (*parts, LONG_VALUES.name)]
+        fields += [LONG_VALUES, *(StructField(part, StringType()) for part in parts)]
+        reader = self.spark.read.schema(StructType(fields)).option("basePath", self.path)
+        with files.bulk_listing(self.spark):
+            stored = reader.parquet(*map(files.literal, paths))
+        # Spark can't prune folders by restored values, so those are used only where needed.
+        if files.reads_name_with(stored, f"={folders.STAND_IN}"):
+            return folders.with_true_values(stored, parts)
+        return stored.select(*[quoted(field.name) for field in fields if field != LONG_VALUES])
 
 
 @dataclass(frozen=True)
@@ -122,12 +250,13 @@ class SnapshotTable:
         markers = files.matching(self.spark, f"{files.literal(self.path)}/v[0-9]*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("v")) for marker in markers)
 
-    def read(self, *versions: int) -> DataFrame:
-        """The rows of the given versions, by default of the latest."""
-        chosen = versions or self.versions()[-1:]
-        if not chosen:
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default of the latest."""
+        if version is None:
+            version = max(self.versions(), default=None)
+        if version is None:
             raise FileNotFoundError(f"no complete version at {self.path}")
-        return self.spark.read.parquet(*[files.literal(self._folder(each)) for each in chosen])
+        return self.spark.read.parquet(files.literal(self._folder(version)))
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Store rows as the given version, by default as the next."""
@@ -136,17 +265,7 @@ class SnapshotTable:
         folder = self._folder(version)
         writers.refuse_own_source(rows, folder)
         writer = writers.parquet_writer(rows, folder, ()).mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save()
+        writer.option(writers.MARK_SUCCESS, True).save()
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"
-
-
-def _folder_name(column: str, value: str | None) -> str:
-    escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value or _NULL_FOLDER)
-    return f"{column}={escaped}"
-
-
-def _folder_value(name: str) -> str | None:
-    value = name.partition("=")[2]
-    return None if value == _NULL_FOLDER else unquote(value)

@@ -3,7 +3,6 @@
 import logging
 import secrets
 from collections.abc import Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from orderlake.sources import files
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("append", "overwrite", "ignore", "errorifexists")
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # Spark sizes tasks by bytes, but a few late lines for hundreds of days cost a file each. With this
 # such a write is shared among all cores instead of being left to one.
@@ -51,15 +51,17 @@ def save(
     mode: str,
     partition_by: Sequence[str],
     counter: Observation | None = None,
+    cluster: bool = True,
 ) -> None:
     """Write rows in few, evenly sized files per folder; ``overwrite`` replaces every folder.
 
     A ``counter`` gets the number of ``rows``. The writing tasks count them, so it costs no extra
-    pass, and stays exact when an earlier stage has to be redone.
+    pass, and stays exact when an earlier stage has to be redone. Without ``cluster`` each task
+    writes the rows that it has.
     """
     if mode == "overwrite":
         refuse_own_source(rows, path)
-    rows = clustered(rows, partition_by)
+    rows = clustered(rows, partition_by if cluster else ())
     if counter is not None:
         rows = rows.observe(counter, F.count("*").alias("rows"))
     writer = parquet_writer(rows, path, partition_by)
@@ -95,13 +97,5 @@ def store_options(spark: SparkSession, path: str) -> dict[str, str]:
 
 def refuse_own_source(rows: DataFrame, path: str) -> None:
     """Raise ``ValueError`` if the rows are read from the path: overwriting would destroy them."""
-    if not files.exists(rows.sparkSession, path):
-        return
-    target = _comparable(files.qualified_uri(rows.sparkSession, path))
-    if any(_comparable(source).startswith(target) for source in rows.inputFiles()):
+    if files.exists(rows.sparkSession, path) and files.reads_under(rows, path):
         raise ValueError(f"refusing to overwrite {path}, which the rows are read from")
-
-
-def _comparable(uri: str) -> str:
-    scheme, host, path, _, _ = urlsplit(uri)
-    return f"{scheme}://{host}{path.rstrip('/')}/"
