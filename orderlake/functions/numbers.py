@@ -30,6 +30,11 @@ def finite_number(text: Column) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
+def whole_number(text: Column) -> Column:
+    """The text as a 64-bit integer, or null unless it is just digits with an optional sign."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+
+
 def amount_readings(text: Column) -> dict[str, Column]:
     """The amount that each lenient reading gives, or null; outer spaces are ignored."""
     bare = F.trim(text)
@@ -41,7 +46,7 @@ def amount_readings(text: Column) -> dict[str, Column]:
 
 def narrowest_type(text: Column) -> Column:
     """The index in :data:`TYPE_LADDER` of the first type that holds this text's value."""
-    integer = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    integer = whole_number(text)
     # Whatever can start a number sorts before a colon, which spares most words the pattern.
     is_text = (text >= ":") | finite_number(text).isNull()
     return (

@@ -10,11 +10,36 @@ from orderlake.sources import files
 from orderlake.sources.tables import ParquetTable
 
 
+@dataclass(frozen=True)
+class LoadState:
+    """What incremental and streamed runs remember.
+
+    ``ledger`` has the deliveries of each finished load, and ``days`` the order days that a delivery
+    has rows in. ``added_counts`` has the lines that each delivery added per customer and day, and
+    ``counts`` their sums after the latest load.
+    """
+
+    ledger: ParquetTable
+    days: ParquetTable
+    added_counts: ParquetTable
+    counts: ParquetTable
+
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str) -> "LoadState":
+        """The state kept under a folder, which need not exist yet."""
+        return cls(
+            ledger=ParquetTable(spark, f"{folder}/ledger"),
+            days=ParquetTable(spark, f"{folder}/days"),
+            added_counts=ParquetTable(spark, f"{folder}/added_counts", ("load_no",)),
+            counts=ParquetTable(spark, f"{folder}/counts", ("load_no",)),
+        )
+
+
 @dataclass(frozen=True)
 class Lake:
     """The landing folder and the four tables. Build one directly to spread them over stores.
 
-    ``ledger`` is where incremental runs record the files that they have loaded.
+    ``quarantine`` holds the landed records that could not be loaded.
     """
 
     landing: str
@@ -22,7 +47,8 @@ class Lake:
     silver: ParquetTable
     golden_sales: ParquetTable
     golden_customer: ParquetTable
-    ledger: ParquetTable
+    quarantine: ParquetTable
+    state: LoadState
 
     @classmethod
     def at(cls, spark: SparkSession, root: "str | Lake") -> "Lake":
@@ -38,7 +64,8 @@ class Lake:
             silver=ParquetTable(spark, f"{root}/silver/sales_dataset", DATE_PARTS),
             golden_sales=ParquetTable(spark, f"{root}/golden/sales", DATE_PARTS),
             golden_customer=ParquetTable(spark, f"{root}/golden/customer"),
-            ledger=ParquetTable(spark, f"{root}/bronze/loaded_files"),
+            quarantine=ParquetTable(spark, f"{root}/bronze/quarantine", ("reason",)),
+            state=LoadState.at(spark, f"{root}/state"),
         )
 
     @property

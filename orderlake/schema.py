@@ -39,7 +39,21 @@ FIELDS = tuple(snake_case(name) for name in RAW_HEADER)
 TEXT_FIELDS = tuple(name for name in FIELDS if name != "row_id")
 RAW_NAMES = {snake_case(name): name for name in RAW_HEADER + OPTIONAL_RAW_HEADER}
 
-# Columns that the lake adds itself, so an export must not bring them.
+# The fields without which a file can't feed the golden tables.
+REQUIRED_FIELDS = (
+    "order_id",
+    "order_date",
+    "ship_date",
+    "ship_mode",
+    "customer_id",
+    "customer_name",
+    "segment",
+    "country",
+    "city",
+    "sales",
+)
+
+# Columns that the lake adds itself.
 PROVENANCE = ("file_path", "execution_datetime")
 DATE_PARTS = ("year", "month", "day")
 

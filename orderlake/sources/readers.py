@@ -1,58 +1,64 @@
 """Reading CSV and Parquet files."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Mapping
 from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.arguments import check_choice, check_type
-from orderlake.session import preferring
-from orderlake.sources import files
+from orderlake.functions.csv_text import CSV_DIALECT, unquote
+from orderlake.functions.numbers import TYPE_LADDER, narrowest_type
+from orderlake.functions.text import null_if_empty
+from orderlake.operators.columns import with_costly_column
+from orderlake.sources.csv_records import csv_records
+from orderlake.sources.workspace import materialize
 
 FILE_FORMATS = ("csv", "parquet")
-
-# Exports double a quote inside a quoted field. With Spark's default, a backslash, a field that
-# holds both a quote and a comma would shift the columns after it.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+CSV_OPTIONS = ("header", "infer_schema")
 
 
 def read_files(
     spark: SparkSession,
     file_format: str,
     path: str,
-    *,
-    header: bool = False,
-    infer_schema: bool = False,
-    multi_line: bool = False,
+    options: Mapping[str, bool] | None = None,
     schema: StructType | None = None,
 ) -> DataFrame:
     """Read the CSV or Parquet files under a path.
 
-    By default CSV fields are text and named by position. ``header`` takes the names from the first
-    line, ``infer_schema`` finds the types in an extra pass, and ``multi_line`` allows line breaks
-    in quoted fields. A ``schema`` replaces all inference, in either format.
+    CSV is read bare, every field as text and named by position, unless the options name both
+    ``header`` and ``infer_schema``. Then the first takes the names from line 1, and the second
+    gives each column the first of int, bigint, double and string that holds all its values. A
+    ``schema`` settles names and types in either format, and needs only ``header`` beside it.
+
+    Quoted fields may hold line breaks, and empty ones are null. A damaged line gives what can be
+    made of it and harms no other. CSV files are read at once, into an intermediate table.
 
     Raises:
         TypeError: if an argument has the wrong type.
-        ValueError: if the format is neither ``csv`` nor ``parquet``.
+        ValueError: if the format or an option is unknown, or the files' headers differ.
     """
     check_type("spark", spark, SparkSession)
     check_type("path", path, str)
-    check_type("header", header, bool)
-    check_type("infer_schema", infer_schema, bool)
-    check_type("multi_line", multi_line, bool)
+    check_type("options", options, Mapping, NoneType)
     check_type("schema", schema, StructType, NoneType)
     check_choice("file_format", file_format, FILE_FORMATS)
+    options = dict(options or {})
+    for name, value in options.items():
+        check_choice("options", name, CSV_OPTIONS)
+        check_type(f"options[{name!r}]", value, bool)
 
-    reader = spark.read.format(file_format)
+    if file_format == "parquet":
+        return spark.read.load(path, "parquet", schema)
     if schema is not None:
-        reader = reader.schema(schema)
-    if file_format == "csv":
-        reader = reader.options(
-            header=header, inferSchema=infer_schema, multiLine=multi_line, **CSV_DIALECT
-        )
-    return reader.load(path)
+        text, _ = _read_csv(spark, path, options.get("header", False), len(schema))
+        return _typed(text, [field.dataType for field in schema]).toDF(*schema.names)
+    if set(options) != set(CSV_OPTIONS):
+        options = dict.fromkeys(CSV_OPTIONS, False)
+    text, names = _read_csv(spark, path, options["header"])
+    return (_typed(text, _inferred_types(text)) if options["infer_schema"] else text).toDF(*names)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,27 +67,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, "parquet", f"{data_dir}/{name}.parquet")
 
 
-def read_partitioned(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a Parquet folder, with the values in its folder names as text.
+def _read_csv(
+    spark: SparkSession, path: str, header: bool, width: int | None = None
+) -> tuple[DataFrame, list[str]]:
+    """The fields as text columns named by position, and the names that they are to have."""
+    with csv_records(spark, [path]) as found:
+        width = width or found.headers.agg(F.max(F.array_size("names"))).first()[0] or 1
+        names = positions = [f"_c{index}" for index in range(width)]
+        records = found.records
+        if header:
+            spellings = found.headers.select("names").distinct().limit(2).collect()
+            if len(spellings) > 1:
+                raise ValueError(f"the files under {path} have different headers")
+            names = spellings and spellings[0].names or positions
+            records = records.filter("line_no > 1")
+
+        layout = ", ".join(f"{position} string" for position in positions)
+        salvaged = F.when(F.isnull("fields"), F.from_csv("text", layout, CSV_DIALECT))
+        values = (
+            F.coalesce(unquote(F.get("fields", index)), F.col("salvaged")[position])
+            for index, position in enumerate(positions)
+        )
+        text = with_costly_column(records, "salvaged", salvaged).select(*map(null_if_empty, values))
+        return materialize(text.toDF(*positions)), names
+
 
-    Left to itself Spark would infer their types and turn the month ``03`` into 3. The other
-    columns come from one file, or from all files with ``merge_schema``.
+def _inferred_types(text: DataFrame) -> list[str]:
+    cells = text.select(F.posexplode(F.array(*text.columns))).dropna()
+    widest = dict(cells.groupBy("pos").agg(F.max(narrowest_type(F.col("col")))).collect())
+    return [TYPE_LADDER[widest.get(index, -1)] for index in range(len(text.columns))]
 
-    Raises:
-        FileNotFoundError: if the folder is missing or holds no data file.
-    """
-    sample, _ = next(files.data_files(spark, path), (None, 0))
-    if sample is None:
-        raise FileNotFoundError(f"no table at {path}")
-    folders = sample.removeprefix(files.qualified(spark, path)).split("/")[:-1]
-    parts = [StructField(name.split("=")[0], StringType()) for name in folders if "=" in name]
-    footers = spark.read.options(mergeSchema=merge_schema, recursiveFileLookup=True)
-    with bulk_listing(spark):
-        stored = footers.parquet(files.literal(path if merge_schema else sample)).schema
-        return spark.read.schema(StructType(stored.fields + parts)).parquet(files.literal(path))
-
-
-def bulk_listing(spark: SparkSession) -> AbstractContextManager:
-    """A block in which Spark lists many folders with one task per core, not one per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+def _typed(text: DataFrame, types: list) -> DataFrame:
+    return text.select(*[F.col(name).try_cast(kind) for name, kind in zip(text.columns, types)])

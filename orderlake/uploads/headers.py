@@ -3,23 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.schema import FIELDS, PROVENANCE
+from orderlake.schema import FIELDS, PROVENANCE, REQUIRED_FIELDS
 from orderlake.uploads.parsing import with_header
 
-# The fields without which an upload can't feed the golden tables.
-REQUIRED_FIELDS = (
-    "order_id",
-    "order_date",
-    "ship_date",
-    "ship_mode",
-    "customer_id",
-    "customer_name",
-    "segment",
-    "country",
-    "city",
-    "sales",
-)
-
 
 def header_status() -> Column:
     """The first thing that is wrong with the header of an upload, or ``ok``."""

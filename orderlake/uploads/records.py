@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.arguments import check_type
+from orderlake.functions.csv_text import CSV_DIALECT
 from orderlake.functions.numbers import TYPE_LADDER, narrowest_type
 from orderlake.operators.columns import with_costly_column
-from orderlake.schema import FIELDS
-from orderlake.sources.readers import CSV_DIALECT
-from orderlake.uploads.headers import REQUIRED_FIELDS, header_status
+from orderlake.schema import FIELDS, REQUIRED_FIELDS
+from orderlake.uploads.headers import header_status
 from orderlake.uploads.parsing import (
     field_index,
     field_value,
