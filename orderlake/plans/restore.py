@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.operators.columns import with_source_file
+from orderlake.lines import typed_lines
+from orderlake.operators.columns import with_run_time, with_source_file
+from orderlake.operators.dedup import drop_repeats
 from orderlake.plans.bronze import to_bronze
 from orderlake.plans.layout import Lake
-from orderlake.plans.silver import to_silver
 from orderlake.schema import RAW_NAMES
 from orderlake.sources.landing import write_landing
 from orderlake.sources.readers import read_table
@@ -38,7 +40,9 @@ def restore_bronze(lake: Lake, data_dir: str, run_time: datetime) -> None:
 
 def restore_silver(silver: ParquetTable, data_dir: str, run_time: datetime) -> None:
     """Store the archived ``order_lines`` as a silver table."""
-    silver.overwrite(to_silver(read_extract(silver.spark, data_dir), run_time))
+    lines = typed_lines(drop_repeats(read_table(silver.spark, data_dir, "order_lines")))
+    source = F.lit(f"{data_dir}/order_lines.parquet")
+    silver.overwrite(with_run_time(lines.withColumn("file_path", source), run_time))
 
 
 def restore_golden_sales(lake: Lake, data_dir: str) -> None:

@@ -2,28 +2,37 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import in_span, utc_timestamp
-from orderlake.functions.keys import is_among
+from orderlake.functions.keys import hash64
+from orderlake.functions.names import quoted
 from orderlake.functions.text import is_blank, labels_where
 from orderlake.lines import latest_lines, typed, typed_lines
 from orderlake.operators.columns import (
+    require_columns,
     snake_case_columns,
     with_costly_column,
     with_run_time,
     with_source_file,
 )
 from orderlake.operators.dedup import drop_repeats
-from orderlake.operators.delta import narrowed_to, new_rows
-from orderlake.operators.merge import replace_rows
+from orderlake.operators.delta import new_rows
+from orderlake.operators.merge import OBSOLETE, replace_rows
+from orderlake.operators.skew import look_up
 from orderlake.periods import Span
 from orderlake.plans.audit import write_logged
-from orderlake.schema import DATE_PARTS
-from orderlake.sources.tables import ParquetTable
-from orderlake.sources.workspace import materialize
+from orderlake.plans.maintenance import file_inventory
+from orderlake.schema import DATE_PARTS, landed_line_schema
+from orderlake.sources import files
+from orderlake.sources.tables import ParquetTable, no_rows
+from orderlake.sources.workspace import discard, materialize, materialized
+
+TASK_BYTES = 128 << 20
 
 
 def to_silver(bronze: DataFrame, run_time: datetime, ignore: Sequence[str] = ()) -> DataFrame:
@@ -37,14 +46,34 @@ def to_silver(bronze: DataFrame, run_time: datetime, ignore: Sequence[str] = ())
 
 
 def load_silver(
-    bronze: ParquetTable, silver: ParquetTable, run_time: datetime, merge_schema: bool = True
+    bronze: ParquetTable, silver: ParquetTable, run_time: datetime, task_bytes: int = TASK_BYTES
 ) -> int:
-    """Rebuild silver from stored bronze; ``file_path`` names the bronze file of each row.
+    """Rebuild silver from stored bronze; ``file_path`` names the bronze file of each row."""
+    rows = silver_by_day(bronze, run_time, task_bytes)
+    return write_logged("silver", rows, partial(silver.overwrite, cluster=False))
+
+
+def silver_by_day(bronze: ParquetTable, run_time: datetime, task_bytes: int) -> DataFrame:
+    """:func:`to_silver` of stored bronze, by one shuffle that also serves the write.
 
-    Turn ``merge_schema`` off only if all of bronze's files have the same columns.
+    Copies of a line lie in the same day, so rows are dealt out by day. A day that has more than
+    ``task_bytes`` in bronze is split by a hash of the row, into as many pieces as it takes.
     """
-    rows = to_silver(with_source_file(bronze.read(merge_schema)), run_time)
-    return write_logged("silver", rows, silver.overwrite)
+    lines = snake_case_columns(with_source_file(bronze.read())).drop("execution_datetime")
+    compared = [name for name in lines.columns if name not in ("file_path", *DATE_PARTS)]
+    dealt = lines.withColumns({"_hash": hash64(compared), "_piece": F.lit(0)})
+    if files.total_bytes(bronze.spark, bronze.path) > task_bytes:
+        pieces = F.ceil(F.col("bytes") / task_bytes).alias("_pieces")
+        heavy = file_inventory(bronze).select(*DATE_PARTS, pieces).filter("_pieces > 1")
+        dealt = look_up(dealt, materialize(heavy), DATE_PARTS, "left")
+        dealt = dealt.withColumn("_piece", F.pmod("_hash", "_pieces"))
+
+    copies = Window.partitionBy(*DATE_PARTS, "_piece", "_hash", *map(quoted, compared))
+    numbered = dealt.repartition(*DATE_PARTS, "_piece").withColumn(
+        "_copy", F.row_number().over(copies.orderBy("file_path"))
+    )
+    distinct = require_columns(numbered.filter("_copy = 1"), lines.columns)
+    return with_run_time(typed_lines(distinct), run_time)
 
 
 def append_extract(extract: DataFrame, silver: ParquetTable, run_time: datetime) -> DataFrame:
@@ -54,15 +83,21 @@ def append_extract(extract: DataFrame, silver: ParquetTable, run_time: datetime)
     """
     incoming = to_silver(extract, run_time)
     silver.append(incoming)
-    return silver.read(merge_schema=True).unionByName(incoming.limit(0), allowMissingColumns=True)
+    return silver.read().unionByName(incoming.limit(0), allowMissingColumns=True)
 
 
 def read_quarter(silver: ParquetTable, year: int, quarter: int) -> DataFrame:
-    """The lines filed under a calendar quarter. No other folder's files are opened."""
+    """The lines filed under a calendar quarter. No other folder is listed or opened."""
     if quarter not in range(1, 5):
         raise ValueError(f"quarter must be from 1 to 4; got {quarter}")
     months = [f"{month:02d}" for month in range(3 * quarter - 2, 3 * quarter + 1)]
-    return silver.read().filter((F.col("year") == str(year)) & F.col("month").isin(months))
+    if not files.exists(silver.spark, silver.path):
+        raise FileNotFoundError(f"no table at {silver.path}")
+    standard = typed_lines(no_rows(silver.spark, landed_line_schema()))
+    needed = standard.select(*DATE_PARTS).schema
+    stored = silver.read_partitions(product([str(year)], months), needed)
+    # A quarter without files can't tell its columns, and gets those of a standard export.
+    return standard if stored.columns == needed.names else stored
 
 
 def failed_checks() -> Column:
@@ -110,8 +145,8 @@ def upsert_lines(
         return
 
     incoming = materialize(incoming)
-    stored = silver.read(merge_schema=True)
-    matches = materialize(stored.select("row_id", *DATE_PARTS).join(incoming, "row_id", "semi"))
+    places = silver.read_as(incoming.select("row_id", *DATE_PARTS).schema)
+    matches = materialize(places.join(incoming, "row_id", "semi"))
 
     def with_match(rows: DataFrame, name: str) -> DataFrame:
         flags = matches.select("row_id", F.lit(True).alias(name)).distinct()
@@ -120,9 +155,10 @@ def upsert_lines(
     action = F.when(F.col("action"), "replaced").otherwise("inserted")
     replace_rows(
         silver,
-        with_match(narrowed_to(stored, matches, DATE_PARTS), "obsolete"),
+        with_match(silver.read_beside(matches), OBSOLETE),
         with_match(incoming, "action").withColumn("action", action),
     )
+    discard(incoming, matches)
 
 
 def upsert_outcome(stored: DataFrame, run_time: datetime) -> DataFrame:
@@ -137,13 +173,11 @@ def restate_span(extract: DataFrame, silver: ParquetTable, span: Span, run_time:
     Undated lines stay even where they are filed under a day of the span. Rows stored by an earlier
     attempt with the same ``run_time`` are replaced as well, so the job can be restarted.
     """
-    incoming = materialize(to_silver(extract, run_time))
     days = (span.first + timedelta(offset) for offset in range(span.days))
-    is_restated_day = is_among(DATE_PARTS, [day.isoformat().split("-") for day in days])
-
-    stored = silver.read(merge_schema=True)
-    other_days = narrowed_to(stored.filter(~is_restated_day), incoming, DATE_PARTS)
+    restated = [day.isoformat().split("-") for day in days]
     is_retried = F.col("execution_datetime") == utc_timestamp(run_time)
     obsolete = F.coalesce(in_span("order_date", span) | is_retried, F.lit(False))
-    concerned = stored.filter(is_restated_day).unionByName(other_days)
-    replace_rows(silver, concerned.withColumn("obsolete", obsolete), incoming)
+    with materialized(to_silver(extract, run_time)) as incoming:
+        needed = incoming.select("order_date", "execution_datetime", *DATE_PARTS).schema
+        stored = silver.read_partitions([*restated, *silver.partitions_of(incoming)], needed)
+        replace_rows(silver, stored.withColumn(OBSOLETE, obsolete), incoming)

@@ -1,43 +1,54 @@
 """Streams that keep one current row per key in a stored table.
 
-All take a stream of raw lines with their ``file_path``. A batch rewrites only the folders that
-hold its keys. A table belongs with its checkpoint, and its number of buckets must never change.
+All take a stream of raw lines with their ``file_path``. A batch writes only its own keys or
+months, however large the table has grown. A table belongs with its checkpoint.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.keys import FINGERPRINT, fingerprint
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.lines import typed
-from orderlake.operators.merge import add_once, merge_latest, stored_beside
+from orderlake.lines import latest_lines, typed
+from orderlake.operators.merge import add_once
 from orderlake.operators.recency import recency_counts
-from orderlake.schema import CUSTOMER_KEY, LINE_VERSION
+from orderlake.schema import CUSTOMER_KEY
+from orderlake.sources.layered import LayeredTable
 from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import materialized
 from orderlake.streaming.runner import Store, StreamRun
 
-CUSTOMER_BUCKETS = 16
-# Neighbouring ids share a folder, so that a batch of new lines or deliveries touches only a few.
-LINE_BUCKETS = 1_024
-ROW_IDS_PER_BLOCK = 65_536
+# Neighbouring deliveries share a folder of fingerprints, so that a batch touches only a few.
 FILE_IDS_PER_BLOCK = 32
 
 
+def customer_counts_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The table that :func:`stream_customer_counts` keeps: one row per customer."""
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in rows.drop(*CUSTOMER_KEY).columns]
+        return rows.groupBy(*CUSTOMER_KEY).agg(*sums)
+
+    return LayeredTable(spark, folder, added_up)
+
+
+def latest_lines_table(spark: SparkSession, folder: str) -> LayeredTable:
+    """The table that :func:`stream_latest_lines` keeps: one row per ``row_id``."""
+    return LayeredTable(spark, folder, latest_lines)
+
+
 def stream_customer_counts(
-    lines: DataFrame, folder: str, run_date: date, run: StreamRun, buckets: int = CUSTOMER_BUCKETS
+    lines: DataFrame, folder: str, run_date: date, run: StreamRun
 ) -> StreamingQuery:
     """Keep each customer's recency counts, as of a fixed date, up to date."""
-    table = ParquetTable(lines.sparkSession, folder, ("bucket",))
+    table = customer_counts_table(lines.sparkSession, folder)
 
     def store(new: DataFrame, batch_id: int) -> None:
-        counts = recency_counts(new, CUSTOMER_KEY, run_date)
-        bucket = _bucket(F.xxhash64(*CUSTOMER_KEY), buckets)
-        add_once(table, counts.withColumn("bucket", bucket), CUSTOMER_KEY, batch_id)
+        table.add(recency_counts(new, CUSTOMER_KEY, run_date), batch_id)
 
     return _start_on_new_lines(lines, [*CUSTOMER_KEY, "order_date"], run, store)
 
@@ -57,18 +68,10 @@ def stream_daily_totals(lines: DataFrame, folder: str, run: StreamRun) -> Stream
     return _start_on_new_lines(lines, [*keys, "sales"], run, store)
 
 
-def stream_latest_lines(
-    lines: DataFrame, folder: str, run: StreamRun, buckets: int = LINE_BUCKETS
-) -> StreamingQuery:
+def stream_latest_lines(lines: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Keep the newest version of every line with a ``row_id``, in whatever order they arrive."""
-    table = ParquetTable(lines.sparkSession, folder, ("bucket",))
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(table, batch, ["row_id"], LINE_VERSION)
-
-    block = F.expr(f"row_id div {ROW_IDS_PER_BLOCK}")
-    keyed = lines.dropna(subset="row_id").withColumn("bucket", _bucket(block, buckets))
-    return run.start_batches(keyed, store)
+    table = latest_lines_table(lines.sparkSession, folder)
+    return run.start_batches(lines, lambda batch, number: table.add(latest_lines(batch), number))
 
 
 def _start_on_new_lines(
@@ -86,15 +89,11 @@ def _start_on_new_lines(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("long").alias("batch_id")
-        arrived = batch.select(*map(typed, columns), *identity, number)
-        earlier = stored_beside(seen, arrived.select(remembered)).filter(f"batch_id < {batch_id}")
-        unseen = arrived.dropDuplicates(FINGERPRINT).join(earlier, list(FINGERPRINT), "anti")
-        with materialized(unseen) as new:
+        marked = batch.select(*map(typed, columns), *identity, number)
+        with materialized(marked.dropDuplicates(FINGERPRINT)) as arrived:
+            earlier = seen.read_beside(arrived.select(remembered)).filter(f"batch_id < {batch_id}")
+            new = arrived.join(earlier, list(FINGERPRINT), "anti")
             store(new, batch_id)
             seen.append(new.select(remembered))
 
     return run.start_batches(lines, handle)
-
-
-def _bucket(number: Column, buckets: int) -> Column:
-    return F.pmod(number, F.lit(buckets)).cast("string")

@@ -10,7 +10,6 @@ from orderlake.functions.keys import FINGERPRINT
 from orderlake.lines import order_headers, typed_lines
 from orderlake.operators.columns import require_columns, with_run_time
 from orderlake.operators.dedup import with_fingerprint
-from orderlake.operators.merge import stored_beside
 from orderlake.plans.bronze import to_bronze
 from orderlake.plans.golden_sales import append_headers, missing_headers
 from orderlake.schema import DATE_PARTS, RAW_NAMES
@@ -27,7 +26,7 @@ def stream_to_bronze(lines: DataFrame, bronze: ParquetTable, run: StreamRun) ->
     """
     rows = to_bronze(lines.withColumnsRenamed(RAW_NAMES), batch_time())
     writer = (
-        clustered(rows, bronze.partition_by)
+        clustered(bronze.to_stored(rows), bronze.partition_by)
         .writeStream.format("parquet")
         .partitionBy(*bronze.partition_by)
         .options(path=bronze.path, **store_options(bronze.spark, bronze.path))
@@ -45,7 +44,7 @@ def stream_to_silver(lines: DataFrame, silver: ParquetTable, run: StreamRun) ->
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         marked = with_fingerprint(batch, fields)
-        stored = stored_beside(silver, typed_lines(marked).select(*FINGERPRINT, *DATE_PARTS))
+        stored = silver.read_beside(typed_lines(marked).select(*FINGERPRINT, *DATE_PARTS))
         unseen = marked.dropDuplicates(FINGERPRINT).join(stored, list(FINGERPRINT), "anti")
         silver.append(typed_lines(require_columns(unseen, marked.columns)))
 
