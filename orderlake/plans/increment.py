@@ -1,78 +1,180 @@
-"""The incremental run: only the files that landed since the last run pass through the layers.
+"""The incremental run: only the deliveries that are new or changed pass through the layers.
 
-It ends in the same rows as a full run on the whole landing folder, but rewrites nothing: repeats
-are judged within a delivery, so a new delivery can only add to bronze, silver and golden sales.
+It ends in the same bronze, silver and golden customer as a full run on the whole landing folder.
+Repeats are judged within a delivery, so a load removes what its deliveries left before, whether
+under an older content or in a stopped attempt, and adds their rows. A delivery that has left the
+landing folder stays in the lake, so loaded files may be archived.
 """
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections import Counter
+from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.arguments import check_type
-from orderlake.functions.dates import utc_timestamp
+from orderlake.functions.dates import padded_parts
 from orderlake.lines import order_headers
 from orderlake.operators.columns import with_source_file
-from orderlake.operators.delta import narrowed_to, surplus_rows
-from orderlake.plans.audit import write_logged
-from orderlake.plans.bronze import to_bronze
-from orderlake.plans.golden_customer import refresh_golden_customer
-from orderlake.plans.golden_sales import append_headers, missing_headers
-from orderlake.plans.layout import Lake
-from orderlake.plans.run import run_lake
+from orderlake.operators.delta import new_rows
+from orderlake.operators.merge import OBSOLETE, replace_rows
+from orderlake.periods import in_utc
+from orderlake.plans.audit import Write, write_logged
+from orderlake.plans.bronze import store_landed, to_bronze
+from orderlake.plans.golden_customer import daily_counts, store_golden_customer
+from orderlake.plans.golden_sales import append_headers
+from orderlake.plans.layout import Lake, LoadState
 from orderlake.plans.silver import to_silver
+from orderlake.schema import DATE_PARTS
 from orderlake.sources.landing import list_exports, read_landing
-from orderlake.sources.tables import ParquetTable
-from orderlake.sources.workspace import materialize
+from orderlake.sources.tables import ParquetTable, no_rows
+from orderlake.sources.workspace import materialized
 
+DELIVERIES_PER_LOAD = 10_000
 
-def run_increment(spark: SparkSession, root: str | Lake, run_time: datetime) -> dict[str, int]:
-    """Load the landed files that the lake's ledger lacks, and return the rows written per table.
+_LEDGER_COLUMNS = "file_id long, content_mark long, load_no int, run_date date"
+_COUNT_COLUMNS = (
+    "customer_id string, customer_name string, segment string, country string,"
+    " order_date date, lines long"
+)
 
-    The first run is a full one. After it, the files that land between two runs must share a
-    header, which may have more columns than earlier ones. Files enter the ledger last, and rows
-    that are stored already are never added again, so a failed run is simply run again.
+
+def run_increment(
+    spark: SparkSession,
+    root: str | Lake,
+    run_time: datetime,
+    deliveries_per_load: int = DELIVERIES_PER_LOAD,
+) -> dict[str, int]:
+    """Load what has landed or changed since the last run, and return the rows written per table.
+
+    The first run, and the first after a full run, rebuilds bronze and silver. A delivery has
+    changed if the names, sizes or times of its files have. Deliveries enter the ledger last, so a
+    failed run is simply run again. Spark's reader takes its files as a list, so a backlog is worked
+    off in loads of ``deliveries_per_load``. Runs can't go back to an earlier day.
     """
     check_type("run_time", run_time, datetime)
     lake = Lake.at(spark, root)
-    landed = list_exports(spark, lake.landing)
-    arrivals = materialize(landed.join(lake.ledger.read_as(landed.schema), landed.columns, "anti"))
-    if not lake.ledger.exists():
-        written = run_lake(spark, lake, run_time)
-    else:
-        written = dict.fromkeys(lake.tables, 0) | _append_arrivals(lake, arrivals, run_time)
-        customers = refresh_golden_customer(lake.silver, lake.golden_customer, run_time)
-        written["golden_customer"] = customers
-    lake.ledger.append(arrivals)
-    return written
+    written = load_changed(lake, list_exports(spark, lake.landing), run_time, deliveries_per_load)
+    if not written and (load_no := _last_load(lake.state, in_utc(run_time).date())):
+        written["golden_customer"] = _publish_customers(lake, load_no, run_time)
+    return {name: written[name] for name in lake.tables}
 
 
-def _append_arrivals(lake: Lake, arrivals: DataFrame, run_time: datetime) -> dict[str, int]:
-    # One row per new file, whose paths Spark's reader needs in a list anyway.
-    exports = arrivals.collect()
-    if not exports:
-        return {}
-    is_arrival = F.col("file_id").isin({export.file_id for export in exports})
-    stamp = {"execution_datetime": utc_timestamp(run_time)}
+def load_changed(
+    lake: Lake, exports: DataFrame, run_time: datetime, limit: int = DELIVERIES_PER_LOAD
+) -> Counter:
+    """Load those of the listed deliveries whose files the ledger doesn't know as they are now."""
+    state, written = lake.state, Counter()
+    with materialized(exports) as listing:
+        content_mark = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        landed = listing.groupBy("file_id").agg(content_mark.alias("content_mark"))
+        while True:
+            load_no = _last_load(state, in_utc(run_time).date()) + 1
+            latest = F.max_by("content_mark", "load_no").alias("loaded")
+            known = _ledger(state).groupBy("file_id").agg(latest, F.max("load_no").alias("by"))
+            due = landed.join(known, "file_id", "left").filter("NOT content_mark <=> loaded")
+            with materialized(due.orderBy("file_id").limit(limit)) as due:
+                chosen = listing.join(due, "file_id").select("path", "file_id", "by").collect()
+                if chosen:
+                    written.update(_load(lake, chosen, load_no, run_time))
+                    written["golden_customer"] = _publish_customers(lake, load_no, run_time)
+                    _record(state, due, load_no, in_utc(run_time).date())
+            if len({export.file_id for export in chosen}) < limit:
+                return written
 
-    def stored(table: ParquetTable, rows: DataFrame) -> DataFrame:
-        return narrowed_to(table.read_as(rows.schema), rows, table.partition_by).filter(is_arrival)
 
-    def append(layer: str, rows: DataFrame, provenance: Mapping[str, Column]) -> int:
-        table = lake.tables[layer]
-        leftovers = stored(table, rows)
-        if not leftovers.isEmpty():
-            rows = surplus_rows(rows.drop(*provenance), leftovers).withColumns(provenance)
-        return write_logged(layer, rows, table.append)
+def _load(lake: Lake, exports: list, load_no: int, run_time: datetime) -> dict[str, int]:
+    """Carry the files through the layers, each built from the stored one before it."""
+    state, is_first = lake.state, load_no == 1
+    is_due = F.expr(f"file_id IN ({', '.join({f'{export.file_id}L' for export in exports})})")
 
-    records = read_landing(arrivals.sparkSession, [export.path for export in exports])
-    raw = materialize(to_bronze(records, run_time))
-    written = {"bronze": append("bronze", raw, stamp)}
+    def writer(table: ParquetTable, earlier: Callable[[], DataFrame]) -> Write:
+        """How to store the deliveries' rows, once those among the ``earlier`` rows are gone."""
+        if is_first:
+            return table.overwrite
+        replace_rows(table, earlier().withColumn(OBSOLETE, is_due))
+        return table.append
 
-    typed = materialize(to_silver(with_source_file(stored(lake.bronze, raw)), run_time))
-    written["silver"] = append("silver", typed, stamp | {"file_path": F.lit(lake.bronze.path)})
+    with read_landing(lake.bronze.spark, [export.path for export in exports]) as landed:
+        days = to_bronze(landed.sound, run_time).select("file_id", *DATE_PARTS).distinct()
+        earlier = state.days.read_as(days.schema).filter(is_due)
+        into_bronze = writer(lake.bronze, lambda: lake.bronze.read_beside(earlier))
+        into_silver = writer(lake.silver, lambda: lake.silver.read_beside(_padded(earlier)))
+        # The days are recorded first, so that the rows of a stopped load can be found again.
+        (state.days.overwrite if is_first else state.days.append)(days)
+        days = state.days.read_as(days.schema).filter(is_due)
+        into_quarantine = writer(lake.quarantine, lake.quarantine.read)
+        written = {"bronze": store_landed(landed, into_bronze, into_quarantine, run_time)}
+        records = no_rows(lake.bronze.spark, to_bronze(landed.sound, run_time).schema)
 
-    new = missing_headers(order_headers(typed), lake.golden_sales)
+    if written["bronze"]:
+        records = with_source_file(lake.bronze.read_beside(days)).filter(is_due)
+    lines = to_silver(records, run_time)
+    written["silver"] = write_logged("silver", lines, into_silver)
+
+    folders = lake.silver.partitions_of(_padded(days))
+    lines = lake.silver.read_partitions(folders, lines.schema).filter(is_due)
+    headers = order_headers(lines)
+    new = new_rows(headers, lake.golden_sales.read_partitions(folders, headers.schema))
     written["golden_sales"] = append_headers(new, lake.golden_sales, lake.silver.path, run_time)
+
+    replaced = {export.by for export in exports} - {None}
+    _count_customers(state, lines, is_due, replaced, load_no, in_utc(run_time).date())
     return written
+
+
+def _count_customers(
+    state: LoadState, lines: DataFrame, is_due: Column, replaced: set[int], load_no: int, day: date
+) -> None:
+    """Store the last load's counts, less what the deliveries added before, plus their lines."""
+
+    def store(table: ParquetTable, rows: DataFrame) -> None:
+        if load_no == 1:
+            table.overwrite(rows.withColumn("load_no", F.lit(load_no)), cluster=False)
+        else:
+            table.overwrite_partition([str(load_no)], rows)
+
+    added = daily_counts(lines.withColumn("lines", F.lit(1)), day, "file_id")
+    store(state.added_counts, added.sortWithinPartitions("file_id"))
+    counts = _counts_of(state.counts, load_no - 1).union(_counts_of(state.added_counts, load_no))
+    if replaced:
+        undone = state.added_counts.read_partitions([[str(n)] for n in replaced], added.schema)
+        undone = undone.filter(is_due).withColumn("lines", -F.col("lines"))
+        counts = counts.union(undone.select(counts.columns))
+    store(state.counts, daily_counts(counts, day).filter("lines != 0"))
+
+
+def _counts_of(table: ParquetTable, load_no: int) -> DataFrame:
+    schema = StructType.fromDDL(_COUNT_COLUMNS)
+    return table.read_partitions([[str(load_no)]], schema).select(schema.names)
+
+
+def _publish_customers(lake: Lake, load_no: int, run_time: datetime) -> int:
+    counts = _counts_of(lake.state.counts, load_no)
+    return store_golden_customer(counts, lake.silver.path, lake.golden_customer, run_time, "lines")
+
+
+def _record(state: LoadState, due: DataFrame, load_no: int, day: date) -> None:
+    """Enter the load in the ledger, by a single file, and give up the counts before it."""
+    entry = {"load_no": F.lit(load_no), "run_date": F.lit(day)}
+    state.ledger.append(due.select("file_id", "content_mark").withColumns(entry).coalesce(1))
+    if load_no > 1:
+        state.counts.clear_partition([str(load_no - 1)], StructType.fromDDL(_COUNT_COLUMNS))
+
+
+def _ledger(state: LoadState) -> DataFrame:
+    return state.ledger.read_as(StructType.fromDDL(_LEDGER_COLUMNS))
+
+
+def _last_load(state: LoadState, day: date) -> int:
+    load_no, last_day = _ledger(state).agg(F.max("load_no"), F.max("run_date")).first()
+    if last_day is not None and last_day > day:
+        raise ValueError(f"the lake was already loaded on {last_day}; a full run can go back")
+    return load_no or 0
+
+
+def _padded(days: DataFrame) -> DataFrame:
+    """Bronze's days as silver files them."""
+    return days.withColumns(padded_parts({part: F.col(part) for part in DATE_PARTS}))

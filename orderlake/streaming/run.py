@@ -1,32 +1,35 @@
-"""The continuous run: from the files that arrive in the landing folder to golden sales."""
+"""The continuous run: from the files that arrive in the landing folder to both golden tables."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.columns import snake_case_columns
+from orderlake.plans.increment import DELIVERIES_PER_LOAD, load_changed
 from orderlake.plans.layout import Lake
-from orderlake.sources.landing import stream_landing
-from orderlake.streaming import layers
+from orderlake.sources.landing import list_exports, watch_exports
 from orderlake.streaming.runner import StreamRun
 
 
 def stream_lake(
-    spark: SparkSession, root: str | Lake, checkpoints: str, available_now: bool = False
-) -> list[StreamingQuery]:
-    """Start the streams into bronze, silver and golden sales, and return them.
+    spark: SparkSession,
+    root: str | Lake,
+    run: StreamRun,
+    run_time: datetime | None = None,
+    files_per_batch: int = DELIVERIES_PER_LOAD,
+) -> StreamingQuery:
+    """Start the stream that carries each batch of landed files through all layers.
 
-    The columns are those of an export that has landed already. Give a streamed lake a root of its
-    own: batch runs can't share its bronze folder, and its silver drops repeats across files too.
+    Only bronze is fed from the files; silver is fed from stored bronze, and both golden tables from
+    stored silver. Each batch is an incremental load, recorded in the same ledger, so a replayed
+    batch changes nothing. Without a ``run_time`` every batch has its own. Spark notices a file name
+    only once: one that is sent again is picked up by an incremental run between two streams.
     """
     lake = Lake.at(spark, root)
-    records = stream_landing(spark, lake.landing)
-    lines = snake_case_columns(records)
 
-    def run(layer: str) -> StreamRun:
-        return StreamRun(f"{checkpoints}/{layer}", available_now)
+    def store(arrived: DataFrame, _batch_id: int) -> None:
+        # A delivery is always loaded whole, even if its parts arrive in different batches.
+        exports = list_exports(arrived.sparkSession, lake.landing).join(arrived, "file_id", "semi")
+        load_changed(lake, exports, run_time or datetime.now(timezone.utc))
 
-    return [
-        layers.stream_to_bronze(records, lake.bronze, run("bronze")),
-        layers.stream_to_silver(lines, lake.silver, run("silver")),
-        layers.stream_to_golden_sales(lines, lake.golden_sales, lake.landing, run("golden_sales")),
-    ]
+    return run.start_batches(watch_exports(spark, lake.landing, files_per_batch), store)
