@@ -10,16 +10,19 @@ from orderlake.models.linear import fit_linear_predictor
 from orderlake.sources.workspace import materialize
 
 LOOK_BACK_DAYS = (30, 90, 180)
-TRAINING_PERIODS = 3
 
 
-def repeat_probabilities(lines: DataFrame, cut_off: date, horizon_days: int) -> DataFrame:
+def repeat_probabilities(
+    lines: DataFrame, cut_off: date, horizon_days: int, training_periods: int = 3
+) -> DataFrame:
     """Each known customer's probability of ordering within the horizon, and whether it did.
 
     A logistic regression learns from the same question put at earlier dates, whose horizons all
     end before the cut-off. Nothing from the cut-off on reaches a probability.
+    ``training_periods`` is the number of those dates, and so bounds the labelled rows: at most
+    that many for each customer.
     """
-    dates = [cut_off - timedelta(horizon_days * back) for back in range(TRAINING_PERIODS + 1)]
+    dates = [cut_off - timedelta(horizon_days * back) for back in range(training_periods + 1)]
     snapshots = materialize(_snapshots(lines, dates, horizon_days))
     training = snapshots.filter(F.col("asked_on") < cut_off)
 

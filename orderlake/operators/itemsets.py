@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import spread
-from orderlake.sources.workspace import materialize
+from orderlake.sources.workspace import discard, materialize, supersede
 
 ITEMS_PER_PIECE = 16
 
@@ -40,13 +40,14 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
         .select(F.slice("later", 1, 0).alias("items"), "later")
     )
     occurrences = _with_items_left(_single_items(baskets))
-    levels = []
+    levels, stored = [], baskets
     for size in range(2, max_size + 1):
         candidates = _extended(occurrences)
         levels.append(frequent(candidates, "items"))
         if size < max_size:
             kept = candidates.join(levels[-1], "items", "left_semi")
-            occurrences = materialize(_with_items_left(kept))
+            occurrences = stored = supersede(_with_items_left(kept), stored)
+    discard(stored)
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -21,6 +21,8 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The square root of a million tasks: how many sketches either level of a merge then meets.
+SKETCH_GROUPS = 1_000
 
 
 def active_customers(lines: DataFrame, span: Span, days: Sequence[int] = RECENCY_DAYS) -> DataFrame:
@@ -67,13 +69,22 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) ->
     """The values that hold at least this share of all rows in one of the text columns.
 
     None with under half that share is reported. One scan fills a frequent-items sketch per column,
-    sized so that a count is off by under a tenth of the share, and no key is shuffled.
+    sized so that a count is off by under a tenth of the share, and no key is shuffled. Sketches are
+    merged in two levels, so that no task meets those of all others.
     """
     top, tracked = math.ceil(2 / share) + 1, math.ceil(40 / share)
-    sketches = [F.expr(f"approx_top_k({quoted(name)}, {top}, {tracked})") for name in columns]
-    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*sketches))
+
+    def sketch(function: str, name: str) -> str:
+        return f"approx_top_k_{function}({quoted(name)}, {tracked})"
+
+    grouped = rows.withColumn("_group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("_group")
+    filled = [F.expr(sketch("accumulate", name)).alias(name) for name in columns]
+    tops = [F.expr(f"approx_top_k_estimate({sketch('combine', name)}, {top})") for name in columns]
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*tops))
     return (
-        rows.agg(F.count("*").alias("all_rows"), by_column.alias("by_column"))
+        grouped.agg(F.count("*").alias("_rows"), *filled)
+        .groupBy(F.lit(True))
+        .agg(F.sum("_rows").alias("all_rows"), by_column.alias("by_column"))
         .select("all_rows", F.explode("by_column").alias("column_name", "top"))
         .select("all_rows", "column_name", F.inline("top").alias("key_value", "estimated_rows"))
         .filter(F.col("estimated_rows") >= 0.75 * share * F.col("all_rows"))
