@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.catalog import QUERIES
+from orderlake.periods import in_utc
 from orderlake.plans import audit, maintenance
+from orderlake.plans.erasure import erase_lapsed_customers
 from orderlake.plans.increment import run_increment
 from orderlake.plans.layout import Lake
 from orderlake.plans.run import run_lake
 from orderlake.session import create_session
 from orderlake.sources.writers import write_parquet
 from orderlake.streaming.run import stream_lake
+from orderlake.streaming.runner import StreamRun
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,13 +38,14 @@ def parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     top = argparse.ArgumentParser(prog="orderlake", description=__doc__)
     commands = top.add_subparsers(dest="command", required=True)
-    actions = {"run": _run, "stream": _stream, "audit": _audit, "maintain": _maintain}
-    for name, action in actions.items():
-        command = commands.add_parser(name, help=action.__doc__)
+    for action in (_run, _stream, _audit, _maintain, _erase):
+        command = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.add_argument("root", help="the lake's root folder")
         command.set_defaults(action=action)
-    run, stream = commands.choices["run"], commands.choices["stream"]
-    run.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; by default now")
+    run, stream, erase = (commands.choices[name] for name in ("run", "stream", "erase"))
+    for command in (run, stream, erase):
+        command.add_argument("--run-time", type=datetime.fromisoformat, help="UTC; by default now")
+    erase.add_argument("--retention-days", type=int, required=True, help="since the last order")
     run.add_argument("--incremental", action="store_true", help="load only newly landed files")
     stream.add_argument("--once", action="store_true", help="stop when all landed files are loaded")
 
@@ -61,10 +65,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Append landing files to bronze, silver and golden sales as they arrive."""
-    running = stream_lake(spark, arguments.root, f"{arguments.root}/checkpoints", arguments.once)
-    while running:
-        running = [query for query in running if not query.awaitTermination(timeout=1)]
+    """Carry landing files through all layers as they arrive."""
+    run = StreamRun(f"{arguments.root}/checkpoint", arguments.once)
+    stream_lake(spark, arguments.root, run, arguments.run_time).awaitTermination()
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Delete lapsed customers and their orders from all tables."""
+    run_date = in_utc(arguments.run_time or datetime.now(timezone.utc)).date()
+    erase_lapsed_customers(Lake.at(spark, arguments.root), run_date, arguments.retention_days)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:

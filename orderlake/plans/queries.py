@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from orderlake.lines import order_headers, typed_lines
 from orderlake.operators.columns import snake_case_columns
 from orderlake.operators.skew import look_up
-from orderlake.periods import NEXT_RUN_TIME, RESTATED_SPAN, RUN_TIME
-from orderlake.plans import audit, bronze, golden_customer, golden_sales, maintenance, silver
+from orderlake.periods import NEXT_RUN_TIME, RESTATED_SPAN, RUN_DATE, RUN_TIME
+from orderlake.plans import audit, bronze, golden_customer, golden_sales, maintenance, silver, star
+from orderlake.plans.erasure import erase_lapsed_customers
 from orderlake.plans.increment import run_increment
 from orderlake.plans.layout import Lake
 from orderlake.plans.restore import (
@@ -26,9 +27,9 @@ from orderlake.plans.restore import (
 )
 from orderlake.plans.run import run_lake
 from orderlake.schema import DATE_PARTS, FIELDS, GOLDEN_SALES_SCHEMA, ORDER_HEADER, PROVENANCE
-from orderlake.sources.landing import write_landing
+from orderlake.sources.landing import land_uploads, write_landing
 from orderlake.sources.readers import read_table
-from orderlake.sources.tables import ParquetTable, SnapshotTable
+from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import materialize, new_folder
 
 # The archived extracts, with the time of the run that finds each.
@@ -73,20 +74,40 @@ def lake_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.table_summary(lake, NEXT_RUN_TIME)
 
 
+def lake_customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the customers without an order for a year, and count each partition's rows."""
+    lake = _lake_after_run(spark, data_dir)
+    before = materialize(audit.partition_sizes(lake, "rows_before"))
+    erase_lapsed_customers(lake, RUN_DATE, retention_days=365)
+    after = audit.partition_sizes(lake, "rows_after")
+    return look_up(before, after, ["table_name", *DATE_PARTS], "left").fillna({"rows_after": 0})
+
+
 def landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing CSV files into bronze, losing neither rows nor characters."""
     lake = new_lake(spark)
     restore_landing(lake, data_dir)
-    bronze.load_bronze(lake.landing, lake.bronze, RUN_TIME)
+    bronze.load_bronze(lake.landing, lake.bronze, lake.quarantine, RUN_TIME)
     stored = snake_case_columns(lake.bronze.read())
     return stored.select(*FIELDS, "file_id", "execution_datetime", *DATE_PARTS)
 
 
+def landing_lenient_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the branch shops' damaged files as a run would, and show bronze and its quarantine."""
+    lake = new_lake(spark)
+    land_uploads(read_table(spark, data_dir, "csv_uploads"), lake.landing)
+    bronze.load_bronze(lake.landing, lake.bronze, lake.quarantine, RUN_TIME)
+    loaded = snake_case_columns(lake.bronze.read()).select("file_id", *FIELDS, *DATE_PARTS)
+    rejected = lake.quarantine.read().select("file_id", "reason", "raw_text")
+    both = loaded.unionByName(rejected, allowMissingColumns=True)
+    return both.withColumnRenamed("file_id", "upload_id")
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn stored bronze into silver: repeats dropped, names cleaned, values typed."""
     lake = new_lake(spark)
     restore_bronze(lake, data_dir, RUN_TIME)
-    silver.load_silver(lake.bronze, lake.silver, RUN_TIME, merge_schema=False)
+    silver.load_silver(lake.bronze, lake.silver, RUN_TIME)
     return lake.silver.read().select(*FIELDS, "file_id", *DATE_PARTS)
 
 
@@ -162,12 +183,23 @@ def golden_sales_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current lines into a table with one row per order, started from the history."""
-    table = SnapshotTable(spark, new_folder(spark, "orders"))
+    orders = golden_sales.orders_table(spark, new_folder(spark, "orders"))
     history = read_table(spark, data_dir, "order_history")
-    table.publish(golden_sales.current_orders(history, "execution_datetime"))
+    golden_sales.merge_orders(golden_sales.current_orders(history, "execution_datetime"), orders)
     headers = order_headers(typed_lines(read_table(spark, data_dir, "order_lines")), "file_id")
-    golden_sales.merge_orders(golden_sales.current_orders(headers, "file_id"), table)
-    return table.read()
+    golden_sales.merge_orders(golden_sales.current_orders(headers, "file_id"), orders)
+    return golden_sales.merge_outcome(orders)
+
+
+def golden_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver as facts and dimensions before and after a merge, and join them up again."""
+    table = new_lake(spark).silver
+    unkeyed = ParquetTable(spark, new_folder(spark, "unkeyed"))
+    schema = star.StarSchema.at(spark, new_folder(spark, "star"))
+    for name, run_time in _EXTRACTS.items():
+        silver.upsert_lines(read_extract(spark, data_dir, name), table, unkeyed, run_time)
+        star.load_star(table, schema, run_time)
+    return star.facts_with_members(schema, NEXT_RUN_TIME)
 
 
 def golden_sales_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +214,7 @@ def golden_sales_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFra
 def golden_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the golden customer table from stored silver."""
     golden = new_lake(spark).golden_customer
-    golden_customer.refresh_golden_customer(_silver_in_bulk(spark, data_dir), golden, RUN_TIME)
+    golden_customer.refresh_golden_customer(_silver_by_day(spark, data_dir), golden, RUN_TIME)
     return golden.read().drop(*PROVENANCE)
 
 
@@ -221,14 +253,7 @@ def _silver_by_day(spark: SparkSession, data_dir: str) -> ParquetTable:
     return table
 
 
-def _silver_in_bulk(spark: SparkSession, data_dir: str) -> ParquetTable:
-    """Silver without day folders, for jobs that read all of it once."""
-    table = ParquetTable(spark, new_folder(spark, "silver"))
-    restore_silver(table, data_dir, RUN_TIME)
-    return table
-
-
 def _golden_sales_after_load(lake: Lake, data_dir: str) -> DataFrame:
     golden = lake.golden_sales
-    golden_sales.load_golden_sales(_silver_in_bulk(golden.spark, data_dir), golden, RUN_TIME)
+    golden_sales.load_golden_sales(_silver_by_day(golden.spark, data_dir), golden, RUN_TIME)
     return golden.read_or_empty(GOLDEN_SALES_SCHEMA).select(*ORDER_HEADER, "execution_datetime")

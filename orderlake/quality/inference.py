@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.names import quoted
-from orderlake.functions.numbers import TYPE_LADDER, narrowest_type
+from orderlake.functions.numbers import TYPE_LADDER, narrowest_type, sum_or_zero
 from orderlake.operators.columns import with_costly_column
 
 
@@ -33,3 +33,32 @@ def inference_effects(records: DataFrame) -> DataFrame:
         F.get(F.array(*map(altered_by, TYPE_LADDER)), widest).alias("altered_values"),
     )
     return effects.drop("index")
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Per column its position, name and type, its rows, nulls and distinct values, and its text.
+
+    ``text_length`` sums the code points of a text column, and is null for other types. Values are
+    counted before they are shuffled, so a frequent one costs little. No rows describe no column.
+    """
+    names, types = map(list, zip(*rows.dtypes))
+    columns = [F.col(quoted(name)) for name in names]
+    # Adding zero makes the two zeros of a double one.
+    typed = [value + 0 if kind == "double" else value for value, kind in zip(columns, types)]
+    cells = rows.select(F.posexplode(F.array(*[value.cast("string") for value in typed])))
+    value, uses, data_type = F.col("col"), F.col("count"), F.get(F.lit(types), "pos")
+    return (
+        cells.groupBy("pos", "col")
+        .count()
+        .groupBy("pos")
+        .agg(
+            (F.col("pos") + 1).alias("position"),
+            F.get(F.lit(names), "pos").alias("column_name"),
+            data_type.alias("data_type"),
+            F.sum(uses).alias("row_count"),
+            sum_or_zero(F.when(value.isNull(), uses)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.when(data_type == "string", sum_or_zero(F.length(value) * uses)).alias("text_length"),
+        )
+        .drop("pos")
+    )

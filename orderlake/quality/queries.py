@@ -1,15 +1,18 @@
 """The quality checks, run on a folder of archived tables."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.periods import REPORTING_SPAN, Span
 from orderlake.plans.restore import new_lake, restore_landing
 from orderlake.quality import dates, deliveries, inference, repairs, values
 from orderlake.schema import CUSTOMER_ATTRIBUTES, TEXT_FIELDS
-from orderlake.sources.landing import read_landing
-from orderlake.sources.readers import read_table
+from orderlake.sources.landing import read_landing, write_landing
+from orderlake.sources.readers import read_files, read_table
+from orderlake.sources.workspace import materialize, new_folder
 
 # The free text by which the golden tables tell their rows apart.
 GROUPED_TEXT = ("ship_mode", "city", *CUSTOMER_ATTRIBUTES)
@@ -24,8 +27,23 @@ def landing_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that inference finds in the landing CSV files, and the values they would alter."""
     lake = new_lake(spark)
     restore_landing(lake, data_dir)
-    records = read_landing(spark, lake.landing)
-    return inference.inference_effects(records.drop("file_path", "file_id"))
+    with read_landing(spark, lake.landing) as landed:
+        return materialize(inference.inference_effects(landed.sound.drop("file_path", "file_id")))
+
+
+def csv_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe what the general reader makes of each extract's CSV files, bare and inferring."""
+    modes = {"bare": None, "inferred": {"header": True, "infer_schema": True}}
+    described = []
+    for name in ("order_lines", "order_lines_next"):
+        lines, folder = read_table(spark, data_dir, name), new_folder(spark, "exports")
+        write_landing(lines, folder)
+        for mode, options in modes.items():
+            columns = inference.describe_columns(read_files(spark, "csv", folder, options))
+            labels = (F.lit(name).alias("source_table"), F.lit(mode).alias("read_mode"))
+            # Without lines there is no delivery, only the header that marks the folder as written.
+            described.append(columns.select(*labels, "*").filter(F.lit(not lines.isEmpty())))
+    return reduce(DataFrame.unionByName, described)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
