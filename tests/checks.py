@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.duckdb_sql import with_shared_views
+from orderlake.sources.tables import ParquetTable
 from tests.samples import SCHEMAS
 
 SPARK_TYPES = {
@@ -23,6 +24,14 @@ SPARK_TYPES = {
 }
 
 
+class StoppingTable(ParquetTable):
+    """A table whose append stores one row and then fails."""
+
+    def append(self, rows, counter=None):
+        super().append(rows.limit(1), counter)
+        raise OSError("made-up loss of the store")
+
+
 def duckdb_on(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory database with the archived tables as views."""
     database = duckdb.connect()
@@ -82,6 +91,14 @@ def stored_files(uri: str, pattern: str = "*.parquet") -> dict[str, int]:
     return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob(pattern)}
 
 
+def corrupt(uri: str, pattern: str) -> None:
+    """Make any job fail that opens a matching file. The damage is made up for the test."""
+    damaged = list(local_path(uri).glob(pattern))
+    assert damaged
+    for file in damaged:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -134,6 +134,7 @@ ODD_VALUES = {
         *["30/12/2024 00:00", "30/12/2024\n", "12/30/2024", "31/02/2024", "01/01/0000"],
         *["123/012/24", "01/01/1900", "31/12/2099", "30/09/2023", "29/02/2024", "30/11/2024"],
         *["01/12/2024", "02/12/2024", "17/12/2024", "26/12/2024", "27/12/2024", "01/01/2025"],
+        *["01/01/" + "2" * 300, "%" * 81 + "/1/2024"],
     ],
     "ship_date": [None, "", "tbd", "01/12/2024", "31/12/2024"],
     "ship_mode": [None, "", "regular", "Express"],
@@ -173,6 +174,8 @@ ODD_UPLOADS = [
     "a,b,c,d,e,f,g\n+007,2147483648,9223372036854775808, 1 ,1e999,,1.\n"
     '-2147483648,1,1,1,1,"",x\n',
     "only\n\n1\n",
+    "\r\n".join([CSV_HEADER, CSV_RECORD.replace("Jar,", '"two\r\n\r\nlines",'), f"A{CSV_RECORD}"]),
+    "\n".join([CSV_HEADER, CSV_RECORD.replace("Jar,", f'"\n{CSV_RECORD}\n",'), CSV_RECORD, "\r"]),
 ]
 
 

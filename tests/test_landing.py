@@ -1,5 +1,7 @@
 """The landing folder. Every export here, sound or corrupted, is made up for the test."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,92 +10,131 @@ from orderlake.operators.columns import snake_case_columns
 from orderlake.quality.inference import inference_effects
 from orderlake.quality.queries import landing_type_inference
 from orderlake.schema import FIELDS, RAW_HEADER
-from orderlake.sources.landing import SINGLE_TASK_BYTES, list_exports, read_landing, write_landing
+from orderlake.sources.csv_records import csv_records
+from orderlake.sources.landing import list_exports, read_landing, write_landing
 from orderlake.sources.readers import read_files
-from tests.checks import bag
-from tests.samples import ODD_VALUES, line, odd_rows, table
-
-both_readers = pytest.mark.parametrize("limit", [SINGLE_TASK_BYTES, 1], ids=["whole", "in_blocks"])
+from tests.checks import bag, local_path
+from tests.samples import CSV_HEADER, CSV_RECORD, ODD_VALUES, line, odd_rows, table
+
+FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+
+
+def plain_records(content: str) -> list[tuple[int, str]]:
+    """Read a file downwards: each record with the number of its first line."""
+    pieces = re.findall(r"[^\n]*\n|[^\n]+", content.removeprefix("\N{BYTE ORDER MARK}"))
+    sound = re.compile(",".join([FIELD] * (pieces[0].count(",") + 1)))
+
+    def text(first: int, last: int) -> str:
+        return re.sub(r"\r?\n\Z", "", "".join(pieces[first : last + 1]))
+
+    records, first = [], 0
+    while first < len(pieces):
+        ends = (last for last in range(first, len(pieces)) if sound.fullmatch(text(first, last)))
+        last = next(ends, first)
+        records += [(first + 1, text(first, last))] if text(first, last) else []
+        first = last + 1
+    return records
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "300"])
+def test_records_are_those_of_reading_downwards(spark, settings, tmp_path, split_bytes):
+    pick = random.Random(1)
+    lines = ["a,b", "a", "", '"a', 'a,"b', 'b"', 'a",b', '"']
+    lines += ['a","b', 'a","b', '"a","b"', 'a""b', 'a"b']
+    contents = {}
+    for number in range(12):
+        endings = [["\n"], ["\r\n"], ["\n", "\r\n"]][number % 3]
+        body = "".join(pick.choice(endings) + pick.choice(lines) for _ in range(150))
+        mark = pick.choice(["", "\N{BYTE ORDER MARK}"])
+        contents[f"{number}.csv"] = f"{mark}x,y{body}" + pick.choice(["", "\r", "\n", "\n\r"])
+    contents["chain.csv"] = 'x,y\n"' + '\n","' * 5 + '\na,"' + '\n",""' * 3 + '\n,"' * 250
+    contents["long.csv"] = 'x,y\na,"open\n' + "a,b\n" * 200 + 'closed"\na,"never closed\na,b'
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+
+    limits = {"maxPartitionBytes": split_bytes, "openCostInBytes": "0"}
+    settings({f"spark.sql.files.{name}": value for name, value in limits.items()})
+    with csv_records(spark, [str(tmp_path)]) as found:
+        records = found.records.collect()
+    assert Counter((local_path(r.file_path).name, r.line_no, r.text) for r in records) == Counter(
+        (name, *record) for name, content in contents.items() for record in plain_records(content)
+    )
+    assert found.count == len(records)
 
 
-@both_readers
-def test_every_character_survives_the_round_trip(spark, settings, tmp_path, limit):
+def test_every_character_survives_the_round_trip(spark, settings, tmp_path):
     texts = [*ODD_VALUES["product_name"], "\n", '"\n"', "a\n\n" * 400, "#note", "\\"]
     rows = [line(n, product_name=text, sales=text) for n, text in enumerate(texts * 5)]
     rows += odd_rows()["order_lines"][:60]
     write_landing(table(spark, "order_lines", rows), str(tmp_path))
 
-    settings({"spark.sql.files.maxPartitionBytes": "700"})
-    landed = snake_case_columns(read_landing(spark, str(tmp_path), limit))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
     columns = (*FIELDS, "file_id")
     expected = Counter(tuple(None if row[c] == "" else row[c] for c in columns) for row in rows)
-    assert bag(landed, *columns) == expected
-
-
-@both_readers
-def test_marks_line_ends_and_short_records(spark, tmp_path, limit):
-    text = '\N{BYTE ORDER MARK}Row ID,Order Date,Note\r\n1,a,"x\r\ny"\r\n\r\n2,b\r\n3,c, z '
-    (tmp_path / "export [1].csv").write_bytes(text.encode())
+    with read_landing(spark, str(tmp_path)) as landed:
+        assert bag(snake_case_columns(landed.sound), *columns) == expected
+        assert landed.count == len(rows)
+
+
+def test_a_damaged_line_is_rejected_alone(spark, tmp_path):
+    damaged = {
+        '1,"open': "bad_quotes",
+        CSV_RECORD.replace("Jar,", '12" pan,'): "bad_quotes",
+        f"{CSV_RECORD},surplus": "too_many_fields",
+        "1,SO-1": "too_few_fields",
+        f"A1{CSV_RECORD}": "bad_row_id",
+        f"{2**63}{CSV_RECORD}": "bad_row_id",
+    }
+    records = [CSV_HEADER, *(text for bad in damaged for text in (bad, CSV_RECORD))]
+    (tmp_path / "export [1].csv").write_bytes("\n".join(records).encode())
+    (tmp_path / "windows.csv").write_bytes("\r\n".join(records).encode())
     (tmp_path / "empty.csv").touch()
-    landed = read_landing(spark, str(tmp_path), limit)
-    assert bag(landed, "Row ID", "Order Date", "Note") == Counter(
-        [(1, "a", "x\r\ny"), (2, "b", None), (3, "c", " z ")]
-    )
-
-
-@both_readers
-def test_files_with_different_headers_fail_rather_than_shift(spark, tmp_path, limit):
-    (tmp_path / "a.csv").write_text("City,Order Date\nEly,01/01/2024\n")
-    (tmp_path / "b.csv").write_text("Order Date,City\n01/01/2024,Ely\n")
-    with pytest.raises(Exception, match="CSV header"):
-        read_landing(spark, str(tmp_path), limit).collect()
-
-
-@pytest.mark.parametrize("last", ['14" pan', "never closed"])
-def test_stray_quotes_fail_rather_than_join_records(spark, tmp_path, last):
-    (tmp_path / "a.csv").write_text(f'Row ID,Note\n1,12" pan\n2,lid\n3,{last}\n')
-    with pytest.raises(Exception, match="bad CSV quotes in .*a.csv"):
-        read_landing(spark, str(tmp_path), single_task_bytes=1).collect()
+    with read_landing(spark, str(tmp_path)) as landed:
+        assert bag(landed.sound, "Row ID", "Sales") == {(1, "9"): 12}
+        assert bag(landed.rejected, "raw_text", "reason") == dict.fromkeys(damaged.items(), 2)
+        assert landed.count == 24
 
 
-def test_an_open_quote_cannot_gather_a_whole_file(spark, settings, monkeypatch, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "700"})
-    monkeypatch.setattr("orderlake.sources.csv_blocks.MAX_FIELD_BYTES", 100)
-    (tmp_path / "a.csv").write_text('Row ID,Note\n1,"open\n' + "2,lid\n" * 500 + '3,pan"\n')
-    with pytest.raises(Exception, match="bad CSV quotes"):
-        read_landing(spark, str(tmp_path), single_task_bytes=1).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    backwards = (",".join(text.split(",")[:0:-1]) for text in (CSV_HEADER.upper(), CSV_RECORD))
+    wider = f"{CSV_HEADER},Discount,File Path,Till No\n{CSV_RECORD},0.1,x,7"
+    (tmp_path / "a.csv").write_text("\n".join(backwards))
+    (tmp_path / "b.csv").write_text(wider)
+    (tmp_path / "c.csv").write_text("City,Order Date\nEly,01/01/2024\n")
+    with read_landing(spark, str(tmp_path)) as landed:
+        found = bag(landed.sound, "Row ID", "City", "Discount", "source_file_path", "till_no")
+        assert found == Counter([(None, "Ely", None, None, None), (1, "Ely", "0.1", "x", "7")])
+        assert bag(landed.rejected, "line_no", "reason") == {(n, "bad_header"): 1 for n in (1, 2)}
 
 
 def test_each_file_is_a_delivery_unless_its_folder_names_one(spark, tmp_path):
     (tmp_path / "file_id=7").mkdir()
     for name in ("a b.csv", "c.csv", "file_id=7/part-1.csv", "file_id=7/part-2.csv"):
-        (tmp_path / name).write_text("Order Date\n01/01/2024\n")
-    deliveries = bag(read_landing(spark, str(tmp_path)), "file_id")
+        (tmp_path / name).write_text(f"{CSV_HEADER}\n{CSV_RECORD}\n")
+    with read_landing(spark, str(tmp_path)) as landed:
+        deliveries = bag(landed.sound, "file_id")
     assert len(deliveries) == 3 and deliveries[(7,)] == 2
     assert bag(list_exports(spark, str(tmp_path)), "file_id") == deliveries
 
 
-def test_missing_exports_and_reserved_names_are_refused(spark, tmp_path):
+def test_missing_exports_are_refused(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
-        with pytest.raises(FileNotFoundError, match="no export"):
-            read_landing(spark, str(folder))
-    (tmp_path / "a.csv").write_text("Order Date,File Path\n01/01/2024,x\n")
-    with pytest.raises(ValueError, match="reserved column names: File Path"):
-        read_landing(spark, str(tmp_path))
+        with pytest.raises(FileNotFoundError, match="no export"), read_landing(spark, str(folder)):
+            pass
 
 
 def test_inference_looks_at_all_files_and_reports_lost_zeros(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Row ID,Postal Code,Sales,City\n1,007,1.5,1\n2,,2.50,2\n")
     (tmp_path / "b.csv").write_text('Row ID,Postal Code,Sales,City\n3,120,3.5,"Ely\nNorth"\n')
-    effects = inference_effects(read_landing(spark, str(tmp_path)).drop("file_path", "file_id"))
+    text = read_files(spark, "csv", str(tmp_path), {"header": True, "infer_schema": False})
+    effects = inference_effects(text)
     assert sorted(effects.collect()) == [
         ("City", "string", "string", 3, 0),
         ("Postal Code", "string", "int", 2, 1),
-        ("Row ID", "bigint", "int", 3, 0),
+        ("Row ID", "string", "int", 3, 0),
         ("Sales", "string", "double", 3, 1),
     ]
-    options = {"header": True, "infer_schema": True, "multi_line": True}
-    by_spark = read_files(spark, "csv", str(tmp_path), **options)
+    by_spark = spark.read.csv(str(tmp_path), header=True, inferSchema=True, multiLine=True)
     assert bag(effects, "column_name", "inferred_type") == Counter(by_spark.dtypes)
 
 

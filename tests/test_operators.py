@@ -13,7 +13,7 @@ from orderlake.operators.columns import rename_columns, require_columns, snake_c
 from orderlake.operators.components import connected_components, link_by_shared_key
 from orderlake.operators.containment import first_supersets
 from orderlake.operators.dedup import drop_repeats, latest_per_key
-from orderlake.operators.delta import narrowed_to, new_rows, surplus_rows
+from orderlake.operators.delta import new_rows, surplus_rows
 from orderlake.operators.itemsets import frequent_itemsets
 from orderlake.operators.ranking import top_per_group, with_total_before
 from orderlake.operators.recency import recency_counts
@@ -61,13 +61,6 @@ def test_surplus_in_blocks_equals_except_all(spark):
     assert bag(surplus_rows(new, old, block=3)) == bag(new.exceptAll(old))
 
 
-def test_narrowing_gives_way_to_the_whole_table_beyond_its_limit(spark):
-    table = frame(spark, "day", [("01",), ("02",), ("03",), (None,)])
-    batch = frame(spark, "day", [("02",), (None,)])
-    assert set(bag(narrowed_to(table, batch, ["day"]))) == {("02",), (None,)}
-    assert bag(narrowed_to(table, batch, ["day"], limit=1)) == bag(table)
-
-
 def test_recency_counts_future_days_everywhere_and_null_only_in_total(spark):
     today = date(2020, 1, 10)
     days = [today - timedelta(age) for age in (0, 5, 6, 15, 30, 31, -3)] + [None]

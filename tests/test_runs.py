@@ -5,13 +5,16 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
+from orderlake.plans.audit import column_audit
+from orderlake.plans.erasure import erase_lapsed_customers
 from orderlake.plans.increment import run_increment
 from orderlake.plans.layout import Lake
 from orderlake.plans.run import run_lake
 from orderlake.sources.tables import ParquetTable
-from tests.checks import bag, local_path, stored_files
+from tests.checks import StoppingTable, bag, corrupt, local_path, stored_files
 from tests.samples import land, line
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 1, day, 6) for day in (6, 7, 8))
@@ -26,14 +29,6 @@ SECOND = [
 ]
 
 
-class StoppingTable(ParquetTable):
-    """A table whose append stores one row and then fails."""
-
-    def append(self, rows, counter=None):
-        super().append(rows.limit(1), counter)
-        raise OSError("made-up loss of the store")
-
-
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     lake = Lake.at(spark, str(tmp_path / "the lake"))
@@ -93,17 +88,29 @@ def test_the_run_date_is_the_one_in_utc(spark, lake):
     assert found == {(datetime(2025, 1, 4, 23), 2): 1}
 
 
-def test_missing_or_mismatched_exports_leave_bronze_as_it_was(spark, lake):
+def test_missing_exports_leave_bronze_as_it_was(spark, lake):
     run_lake(spark, lake, MONDAY)
     before = stored_files(lake.bronze.path)
     with pytest.raises(FileNotFoundError):
         run_lake(spark, replace(lake, landing=f"{lake.landing}-gone"), TUESDAY)
-    (local_path(lake.landing) / "other.csv").write_text("Order Date,City\n01/01/2024,Ely\n")
-    with pytest.raises(Exception, match="CSV header"):
-        run_lake(spark, lake, TUESDAY)
     assert stored_files(lake.bronze.path) == before
 
 
+@pytest.mark.parametrize("run", [run_lake, run_increment])
+def test_mixed_headers_long_dates_and_damage_all_load(spark, lake, run):
+    years = ["1" * 81, "2" * 300]
+    newer = [line(9, order_date=f"01/01/{year}", discount="0.25") for year in years]
+    land(lake.landing, "newer.csv", newer)
+    (local_path(lake.landing) / "other.csv").write_text("Order Date,City\n01/01/2024,Ely\n")
+    run(spark, lake, MONDAY)
+
+    assert bag(lake.quarantine.read(), "reason") == {("bad_header",): 2}
+    for layer in (lake.bronze, lake.silver, lake.golden_sales):
+        assert set(bag(layer.read(), "year")) == {(year,) for year in ("2024", *years)}
+    discounts = column_audit(lake).filter("lower(column_name) = 'discount'")
+    assert bag(discounts, "table_name", "null_count") == Counter([("bronze", 4), ("silver", 3)])
+
+
 def test_an_unreadable_history_stops_the_run_instead_of_being_loaded_again(spark, lake):
     folder = local_path(lake.golden_sales.path) / "year=2024/month=12/day=30"
     folder.mkdir(parents=True)
@@ -140,14 +147,67 @@ def test_increments_add_files_and_rewrite_none(spark, lake):
     written = run_increment(spark, lake, WEDNESDAY)
     assert written == {"bronze": 6, "silver": 5, "golden_sales": 3, "golden_customer": 2}
     assert before.items() < stored_files(lake.silver.path).items()
-    assert bag(lake.silver.read(merge_schema=True), "discount") == {(None,): 3, ("0.25",): 5}
+    assert bag(lake.silver.read(), "discount") == {(None,): 3, ("0.25",): 5}
 
 
-def test_an_export_that_has_grown_adds_only_its_new_rows(spark, lake):
+def test_a_file_sent_again_replaces_its_rows_and_opens_no_other_day(spark, lake, tmp_path):
+    land(lake.landing, "march.csv", [line(7, order_date="01/03/2024")])
+    land(lake.landing, "second.csv", [*SECOND, line("A17")])
+    run_increment(spark, lake, MONDAY, deliveries_per_load=2)
+    [march] = local_path(lake.silver.path).glob("*/month=03/*/*.parquet")
+    sound = march.read_bytes()
+    corrupt(lake.silver.path, "*/month=03/*/*.parquet")
+
+    land(lake.landing, "first.csv", [*FIRST, line(9)])
+    land(lake.landing, "second.csv", [line(4, order_id="SO-3", customer_name="Ann Ray")])
+    run_increment(spark, lake, WEDNESDAY)
+    march.write_bytes(sound)
+
+    rebuilt = replace(Lake.at(spark, str(tmp_path / "rebuilt")), landing=lake.landing)
+    run_lake(spark, rebuilt, WEDNESDAY)
+    found, wanted = contents(lake), contents(rebuilt)
+    assert found.pop("golden_sales") > wanted.pop("golden_sales")
+    assert found == wanted and lake.quarantine.read().isEmpty()
+    with pytest.raises(ValueError, match="already loaded"):
+        run_increment(spark, lake, MONDAY)
+
+
+def test_an_increment_after_a_full_run_doubles_nothing(spark, lake):
+    run_increment(spark, lake, MONDAY)
+    land(lake.landing, "second.csv", SECOND)
+    run_lake(spark, lake, TUESDAY)
+    after_full_run = contents(lake)
+    run_increment(spark, lake, TUESDAY)
+    assert contents(lake) == after_full_run
+
+
+def test_erasure_survives_a_stop_and_leaves_no_copy(spark, lake, tmp_path):
+    class Stopping(ParquetTable):
+        def clear_partition(self, partition, schema):
+            raise OSError("made-up stop in the middle of a swap")
+
+    gone = {"customer_id": "CU-GONE", "order_id": "SO-GONE"}
+    old = [
+        line(10, order_date="06/01/2024", **gone),
+        line(11, order_date=None, **gone),
+        line(12, order_date="05/01/2024", customer_id="CU-GONE", order_id="SO-SHARED"),
+        line(13, order_date="05/01/2024", customer_id=" ", order_id="SO-SHARED"),
+        line(14, order_date="07/01/2024", customer_id="CU-EDGE", order_id="SO-EDGE"),
+    ]
+    land(lake.landing, "old.csv", old)
+    run_increment(spark, lake, MONDAY)
+    december = stored_files(f"{lake.silver.path}/year=2024/month=12")
+
+    faulty = replace(lake, silver=Stopping(**vars(lake.silver)))
+    with pytest.raises(OSError, match="made-up"):
+        erase_lapsed_customers(faulty, MONDAY.date(), 365)
+    erase_lapsed_customers(lake, MONDAY.date(), 365)
+    assert set(bag(lake.silver.read(), "row_id")) == {(n,) for n in (1, 2, 3, 13, 14)}
+    assert ("SO-SHARED",) in bag(lake.golden_sales.read(), "order_id")
+    assert stored_files(f"{lake.silver.path}/year=2024/month=12") == december
     run_increment(spark, lake, MONDAY)
-    land(lake.landing, "first.csv", [*FIRST, line(1), line(9)])
-    written = run_increment(spark, lake, TUESDAY)
-    assert written == {"bronze": 2, "silver": 1, "golden_sales": 0, "golden_customer": 1}
+    for file in tmp_path.rglob("*.parquet"):
+        assert "GONE" not in str(pq.ParquetFile(file).read().to_pylist())
 
 
 def test_an_increment_that_stops_in_every_layer_still_ends_like_a_full_run(spark, lake, tmp_path):

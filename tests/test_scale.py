@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.catalog import QUERIES
+from orderlake.operators.components import connected_components
 from orderlake.operators.ranking import top_per_group
 from orderlake.operators.skew import look_up
-from orderlake.plans.golden_sales import missing_headers
-from orderlake.plans.silver import read_quarter
+from orderlake.periods import RUN_TIME
+from orderlake.plans.bronze import to_bronze
+from orderlake.plans.golden_sales import load_golden_sales, missing_headers
+from orderlake.plans.silver import load_silver, read_quarter, silver_by_day, to_silver
 from orderlake.schema import DATE_PARTS, ORDER_HEADER
 from orderlake.sources.tables import ParquetTable
-from tests.checks import final_plan, local_path, stored_files
-from tests.samples import stored_header, table
+from orderlake.sources.workspace import shared_folder
+from tests.checks import bag, corrupt, final_plan, local_path, stored_files
+from tests.samples import extract, line, stored_header, table
 
 # Thresholds under which a few thousand rows behave as terabytes do.
 SMALL_LIMITS = {
@@ -40,23 +44,53 @@ def history(spark, tmp_path):
     return golden
 
 
-def spoil_july(golden: ParquetTable) -> None:
-    """Make any job fail that goes on to open a file of July."""
-    [file] = local_path(golden.path).glob("*/month=07/*/*.parquet")
-    file.write_bytes(bytes(file.stat().st_size))
-
-
 def test_a_quarter_opens_only_its_own_folders(history):
+    corrupt(history.path, "*/month=*[!2]/*/*.parquet")
     quarter = read_quarter(history, 2024, 1)
-    spoil_july(history)
-    assert [row.month for row in quarter.collect()] == ["02"]
+    assert [row.month for row in quarter.collect()] == ["02"] and len(quarter.inputFiles()) == 1
+    assert read_quarter(history, 2024, 4).isEmpty()
 
 
-def test_a_batch_opens_only_the_history_of_its_own_days(spark, history):
-    rows = [stored_header(month=month) for month in ("02", "03", None)]
+def test_a_batch_opens_only_the_history_of_its_own_days_however_many(spark, history):
+    corrupt(history.path, "*/month=07/*/*.parquet")
+    rows = [stored_header(month=month) for month in ("02", None)]
+    rows += [stored_header(month="03", day=str(day)) for day in range(25_000)]
     missing = missing_headers(table(spark, "order_history", rows).select(*ORDER_HEADER), history)
-    spoil_july(history)
-    assert [row.month for row in missing.collect()] == ["03"]
+    assert bag(missing, "month") == {("03",): 25_000}
+
+
+@pytest.mark.parametrize("month", ["12", "01"], ids=["same_day", "other_day"])
+def test_a_history_that_lacks_a_header_column_fails_the_load(spark, tmp_path, month):
+    silver, golden = (ParquetTable(spark, str(tmp_path / n), DATE_PARTS) for n in ("s", "g"))
+    silver.overwrite(to_silver(extract(spark, [line()]), RUN_TIME))
+    golden.append(table(spark, "order_history", [stored_header(month=month)]).drop("city"))
+    with pytest.raises(ValueError, match="missing columns: city"):
+        load_golden_sales(silver, golden, RUN_TIME)
+
+
+def test_silver_takes_one_shuffle_and_splits_a_heavy_day(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    bronze, silver = (ParquetTable(spark, str(tmp_path / n), DATE_PARTS) for n in ("b", "s"))
+    rows = [line(n % 20_000) for n in range(25_000)] + [line(1, order_date="01/03/2024")] * 2
+    bronze.overwrite(to_bronze(extract(spark, rows), RUN_TIME))
+
+    plan = final_plan(silver_by_day(bronze, RUN_TIME, task_bytes=10_000))
+    assert "SortAggregate" not in plan and len(re.findall(r"\bExchange ", plan)) == 1
+    assert load_silver(bronze, silver, RUN_TIME, task_bytes=10_000) == 20_001
+    assert len(stored_files(f"{silver.path}/year=2024/month=12")) > 3
+    assert len(stored_files(f"{silver.path}/year=2024/month=03")) == 1
+    sources = {local_path(path) for (path,) in bag(silver.read(), "file_path")}
+    assert sources == set(map(local_path, bronze.read().inputFiles()))
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    def tables() -> set:
+        return set(local_path(shared_folder(spark)).glob("*/intermediate-*"))
+
+    before = tables()
+    chain = spark.range(20).select(F.col("id").alias("root"), (F.col("id") + 1).alias("node"))
+    assert set(bag(connected_components(chain), "root")) == {(0,)}
+    assert len(tables() - before) == 1
 
 
 def test_a_heavy_key_is_split_in_a_look_up(skewed):

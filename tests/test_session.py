@@ -1,5 +1,7 @@
 """The library's settings never override those of the session."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from orderlake.session import create_session, preferring
@@ -13,6 +15,16 @@ def test_preferred_settings_end_with_the_block(spark):
     assert spark.conf.get(LEFT_OPEN, None) is None
 
 
+def test_overlapping_blocks_keep_each_others_settings(spark):
+    first, second = ExitStack(), ExitStack()
+    for job in (first, second):
+        job.enter_context(preferring(spark, {LEFT_OPEN: 5}))
+    first.close()
+    assert spark.conf.get(LEFT_OPEN, None) == "5"
+    second.close()
+    assert spark.conf.get(LEFT_OPEN, None) is None
+
+
 def test_a_created_session_gets_only_the_settings_that_it_lacks(spark, monkeypatch):
     monkeypatch.setattr("orderlake.session.SETTINGS", {CHOSEN: "3", LEFT_OPEN: "5"})
     try:

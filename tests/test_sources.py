@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.operators.merge import add_once, merge_latest
+from orderlake.operators.merge import OBSOLETE, add_once, replace_rows
 from orderlake.schema import DATE_PARTS
+from orderlake.sources.layered import LayeredTable
 from orderlake.sources.readers import read_files
 from orderlake.sources.tables import ParquetTable, SnapshotTable
 from orderlake.sources.workspace import materialize, materialized, shared_folder
@@ -34,12 +35,22 @@ def test_csv_is_read_bare_with_header_or_with_inferred_types(spark, tmp_path):
     bare = read_files(spark, "csv", str(tmp_path))
     assert bare.dtypes == [("_c0", "string"), ("_c1", "string"), ("_c2", "string")]
     assert bare.count() == 2
-    named = read_files(spark, "csv", str(tmp_path), header=True)
-    assert named.first().asDict() == {"id": "2", "name": 'Say "hi", ok', "sales": "14.62"}
-    inferred = read_files(spark, "csv", str(tmp_path), header=True, infer_schema=True)
+    assert bag(read_files(spark, "csv", str(tmp_path), {"header": True})) == bag(bare)
+    inferred = read_files(spark, "csv", str(tmp_path), {"header": True, "infer_schema": True})
     assert inferred.dtypes == [("id", "int"), ("name", "string"), ("sales", "double")]
-    schema = StructType.fromDDL("id long, name string, sales string")
-    assert read_files(spark, "csv", str(tmp_path), header=True, schema=schema).schema == schema
+    assert bag(inferred) == {(2, 'Say "hi", ok', 14.62): 1}
+
+
+def test_a_damaged_csv_line_harms_no_other(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "a.csv").write_text('id,name\n1,"open\n2,lid\n3,12" pan\n4\n')
+    schema = StructType.fromDDL("id long, name string")
+    rows = read_files(spark, "csv", str(tmp_path), {"header": True}, schema)
+    assert rows.schema == schema
+    assert bag(rows) == Counter([(1, "open"), (2, "lid"), (3, '12" pan'), (4, None)])
+    (tmp_path / "b.csv").write_text("name,id\nlid,5\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_files(spark, "csv", str(tmp_path), {"header": True}, schema)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +60,8 @@ def test_csv_is_read_bare_with_header_or_with_inferred_types(spark, tmp_path):
         ({"file_format": None}, TypeError),
         ({"spark": "local"}, TypeError),
         ({"path": 7}, TypeError),
-        ({"header": "yes"}, TypeError),
+        ({"options": {"header": "yes"}}, TypeError),
+        ({"options": {"heading": True}}, ValueError),
         ({"schema": "id int"}, TypeError),
     ],
 )
@@ -93,10 +105,22 @@ def test_partition_values_come_back_as_written(dated, table):
     table.overwrite(dated.repartition(4).unionAll(dated))
     stored = table.read()
     assert bag(stored) == bag(dated) + bag(dated)
-    assert table.partitions_of(stored) == set(bag(dated, *DATE_PARTS))
+    days = set(bag(dated, *DATE_PARTS))
+    assert set(table.partitions()) == set(table.partitions_of(stored)) == days
     assert len(stored_files(table.path)) == 2
 
 
+def test_values_that_cannot_name_a_folder_come_back_as_written(spark, table):
+    values = ["%" * 80, "9" * 81, "é" * 300, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
+    rows = frame(spark, "id year month day", [(n, "2024", v, v) for n, v in enumerate(values)])
+    table.overwrite(rows)
+    assert bag(table.read()) == bag(rows)
+    one = rows.filter("id = 2")
+    assert bag(table.read_beside(one)) == bag(one)
+    replace_rows(table, table.read().withColumn(OBSOLETE, F.col("id") == 2))
+    assert bag(table.read()) == bag(rows) - bag(one)
+
+
 def test_overwrite_leaves_no_stale_partition_whatever_the_session_says(dated, table, settings):
     settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     table.overwrite(dated)
@@ -139,11 +163,25 @@ def test_failed_replacement_keeps_the_old_files(dated, table):
     table.append(dated)
     before = stored_files(table.path)
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace_partitions(failing(table.read(), F.col("id") == 2), cluster=False)
+        table.replace_partitions(failing(table.read(), F.col("id") == 2))
     assert before.items() <= stored_files(table.path).items()
     assert bag(table.read()) == bag(dated)
 
 
+def test_a_swap_that_stops_after_its_delete_is_finished_by_the_next_use(dated, table):
+    class Stopping(ParquetTable):
+        def swap_in(self, stored, whole, emptied):
+            shutil.rmtree(f"{self.path}/year=2024")
+            raise OSError("made-up stop between the delete and the rename")
+
+    table.append(dated)
+    changed = table.read().filter("id = 1").withColumn("id", F.col("id") + 10)
+    with pytest.raises(OSError, match="made-up"):
+        Stopping(**vars(table)).replace_partitions(changed)
+    assert bag(table.read(), "id") == Counter([(11,), (2,)])
+    assert len(stored_files(str(local_path(table.path).parent))) == 2
+
+
 def test_failed_snapshot_leaves_the_earlier_version_in_force(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -165,13 +203,21 @@ def test_a_batch_that_comes_again_adds_only_what_it_missed(spark, tmp_path):
     assert bag(totals.read(), "key", "amount") == Counter([("a", 2), (None, 20)])
 
 
-def test_merge_keeps_the_newest_version_and_other_folders(spark, tmp_path):
-    latest = ParquetTable(spark, str(tmp_path), ("bucket",))
-    merge_latest(latest, frame(spark, "id at bucket", [(1, 5, "0"), (2, 5, "1")]), ["id"], ["at"])
-    untouched = stored_files(f"{tmp_path}/bucket=1")
-    merge_latest(latest, frame(spark, "id at bucket", [(1, 4, "0"), (3, 1, "0")]), ["id"], ["at"])
-    assert bag(latest.read(), "id", "at") == Counter([(1, 5), (2, 5), (3, 1)])
-    assert stored_files(f"{tmp_path}/bucket=1") == untouched
+def test_layers_are_merged_only_with_those_that_they_outweigh(spark, tmp_path):
+    total = F.sum("n").alias("n")
+    totals = LayeredTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(total))
+    totals.add(spark.range(0, 100_000, 1, 1).withColumn("n", F.xxhash64("id") % 1000), 0)
+    [base] = totals.layers()
+    untouched = stored_files(base.folder)
+    small = frame(spark, "id n", [(-1, 1)])
+    for batch in (1, 2, 2, 3, 4, 5, 6):
+        totals.add(small, batch)
+    with pytest.raises(Exception, match="made-up failure"):
+        totals.add(failing(small.repartition(1), F.col("n") == 1), 7)
+
+    assert bag(totals.read().filter("id < 0")) == {(-1, 6): 1}
+    assert [layer[:2] for layer in totals.layers()] == [(0, 0), (1, 4), (5, 5), (6, 6)]
+    assert stored_files(base.folder) == untouched and len(stored_files(str(tmp_path))) == 4
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -1,14 +1,16 @@
 """The streams: across batches and restarts, and when a batch is replayed after a crash."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from orderlake.periods import RUN_DATE
+from orderlake.periods import RUN_DATE, RUN_TIME
 from orderlake.plans.layout import Lake
+from orderlake.plans.run import run_lake
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import shared_folder
@@ -17,6 +19,7 @@ from orderlake.streaming.run import stream_lake
 from orderlake.streaming.runner import StreamRun, stream_lines
 from tests.checks import bag, stored_files
 from tests.samples import land, line, stored_header, table, write_rows
+from tests.test_runs import contents
 
 EARLY = [line(1), line(1), line(2, order_date="31/12/2099", file_id=5, sales="1")]
 # A repeat, the same line in another file, an older version of a line and an undated line.
@@ -80,9 +83,9 @@ def test_golden_sales_gets_unseen_headers_and_no_scratch_piles_up(spark, play, t
     assert stored_files(shared_folder(spark)) == scratch
 
 
-def test_customer_counts_take_each_distinct_line_once(play, target):
+def test_customer_counts_take_each_distinct_line_once(spark, play, target):
     play(lambda lines, run: current.stream_customer_counts(lines, target.path, RUN_DATE, run))
-    assert bag(target.read().drop("bucket", "batch_id")) == {
+    assert bag(current.customer_counts_table(spark, target.path).read()) == {
         ("CU-1", "Ann Lee", "Home", "Avia", 3, 3, 3, 5): 1
     }
 
@@ -99,16 +102,43 @@ def test_a_far_future_day_does_not_shut_out_late_lines(play, target):
     )
 
 
-def test_an_older_version_never_replaces_a_newer(play, target):
+def test_an_older_version_never_replaces_a_newer(spark, play, target):
     play(lambda lines, run: current.stream_latest_lines(lines, target.path, run))
-    assert bag(target.read(), "row_id", "file_id") == Counter([(1, 2), (2, 5)])
+    latest = current.latest_lines_table(spark, target.path).read()
+    assert bag(latest, "row_id", "file_id") == Counter([(1, 2), (2, 5)])
 
 
-def test_landed_exports_stream_through_the_lake(spark, tmp_path):
+@pytest.mark.parametrize("stream", ["customers", "lines"])
+def test_a_small_batch_writes_only_its_own_rows_to_a_large_table(spark, tmp_path, target, stream):
+    inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "checkpoint"), available_now=True)
+    inbox.mkdir()
+    for size in (500, 5000, 1):
+        before = stored_files(target.path)
+        rows = [line(n, customer_id=str(n), file_id=size) for n in range(size)]
+        write_rows(inbox / f"{size}.parquet", "order_lines", rows)
+        lines = stream_lines(spark, str(inbox))
+        if stream == "lines":
+            current.stream_latest_lines(lines, target.path, run).awaitTermination()
+        else:
+            current.stream_customer_counts(lines, target.path, RUN_DATE, run).awaitTermination()
+        after = stored_files(target.path)
+        added = [f"{target.path}/{name}" for name in after.keys() - before.keys()]
+        assert before.items() <= after.items() and spark.read.parquet(*added).count() == size
+
+
+def test_landed_exports_stream_through_the_lake_like_a_full_run(spark, tmp_path):
     lake = Lake.at(spark, str(tmp_path / "lake"))
+    run = StreamRun(str(tmp_path / "checkpoint"), available_now=True)
     for name, rows in (("early.csv", EARLY), ("late.csv", LATE)):
         land(lake.landing, name, rows)
-        for query in stream_lake(spark, lake, str(tmp_path / "checkpoints"), available_now=True):
-            query.awaitTermination()
-    sizes = [layer.read().count() for layer in (lake.bronze, lake.silver, lake.golden_sales)]
-    assert sizes == [7, 4, 4]
+        stream_lake(spark, lake, run, RUN_TIME).awaitTermination()
+    rebuilt = replace(Lake.at(spark, str(tmp_path / "rebuilt")), landing=lake.landing)
+    run_lake(spark, rebuilt, RUN_TIME)
+    assert contents(lake) == contents(rebuilt)
+
+    before = stored_files(str(tmp_path / "lake"))
+    for record in Path(run.checkpoint, "commits").glob("*1*"):
+        record.unlink()
+    replay = stream_lake(spark, lake, run, RUN_TIME)
+    replay.awaitTermination()
+    assert replay.lastProgress.batchId == 1 and stored_files(str(tmp_path / "lake")) == before

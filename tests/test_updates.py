@@ -4,12 +4,13 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.periods import NEXT_RUN_TIME, RESTATED_SPAN, RUN_TIME
 from orderlake.plans import bronze, golden_customer, golden_sales, maintenance, silver
 from orderlake.schema import DATE_PARTS
-from orderlake.sources.tables import ParquetTable, SnapshotTable
-from tests.checks import bag, stored_files
+from orderlake.sources.tables import ParquetTable
+from tests.checks import StoppingTable, bag, corrupt, failing, stored_files
 from tests.samples import extract, line, stored_header, table
 
 MARCH = "year=2024/month=03"
@@ -39,6 +40,25 @@ def test_incremental_ingest_loads_each_listed_file_once(spark, listing, target,
     assert bag(bronze.loaded_files(target, aside)) == Counter([(1, 1, 2), (2, 2, 1), (3, 2, 0)])
 
 
+def test_an_ingest_that_stopped_adds_only_what_is_missing(spark, listing, target, aside):
+    rows = [line(1), line(1), line(2, order_date=None), line(file_id=2)]
+    lines = table(spark, "order_lines", rows)
+    with pytest.raises(OSError, match="made-up"):
+        bronze.ingest_new_files(lines, listing, StoppingTable(**vars(target)), aside, 1, RUN_TIME)
+    assert target.read().count() == 1 and bronze.loaded_files(target, aside).isEmpty()
+    bronze.ingest_new_files(lines, listing, target, aside, 1, RUN_TIME)
+    assert bag(target.read(), "Row ID", "file_id") == bag(lines, "row_id", "file_id")
+
+
+def test_a_failed_customer_refresh_leaves_the_old_table(spark, target, aside):
+    target.overwrite(silver.to_silver(extract(spark, [line(1), line(2)]), RUN_TIME))
+    golden_customer.refresh_golden_customer(target, aside, RUN_TIME)
+    before = bag(aside.read())
+    with pytest.raises(Exception, match="made-up failure"):
+        aside.replace(failing(aside.read(), F.col("country") == "Avia"))
+    assert bag(aside.read()) == before
+
+
 def test_silver_refuses_to_replace_its_own_bronze(spark, target):
     target.overwrite(bronze.to_bronze(extract(spark, [line()]), RUN_TIME))
     with pytest.raises(ValueError, match="refusing to overwrite"):
@@ -75,7 +95,7 @@ def test_upsert_moves_a_redated_line_and_spares_other_folders(spark, target, asi
     new = extract(spark, [line(2, discount="0.1"), line(3), line(None)], "order_lines_next")
     for _ in range(2):
         silver.upsert_lines(new, target, aside, NEXT_RUN_TIME)
-        assert bag(target.read(merge_schema=True), "row_id", "month", "discount") == Counter(
+        assert bag(target.read(), "row_id", "month", "discount") == Counter(
             [(1, "03", None), (2, "12", "0.1"), (3, "12", None)]
         )
     assert stored_files(f"{target.path}/{MARCH}") == march
@@ -103,17 +123,28 @@ def test_catch_up_resumes_with_the_report_of_an_unbroken_run(spark, listing, tar
     assert bag(report) == Counter([(date(2024, 1, 1), 1, 1, 1), (date(2024, 10, 1), 3, 2, 3)])
 
 
-def test_merging_orders_keeps_each_earlier_version(spark, tmp_path):
+def test_merging_orders_writes_only_the_source(spark, tmp_path):
     def merge(*headers: dict) -> None:
         history = table(spark, "order_history", list(headers))
         golden_sales.merge_orders(golden_sales.current_orders(history, "path_file"), orders)
 
-    orders = SnapshotTable(spark, str(tmp_path))
+    orders = golden_sales.orders_table(spark, str(tmp_path))
     merge(*[stored_header(order_id=name) for name in "abc"])
+    before = stored_files(str(tmp_path))
     merge(stored_header(order_id="b", city=None), *[stored_header(order_id=n) for n in "cd"])
-    actions = dict(orders.read().select("order_id", "action").collect())
+    actions = dict(golden_sales.merge_outcome(orders).select("order_id", "action").collect())
     assert actions == {"a": "kept", "b": "updated", "c": "unchanged", "d": "inserted"}
-    assert bag(orders.read(1), "city") == {("Ely",): 3}
+    assert bag(orders.read(), "city") == {("Ely",): 3, (None,): 1}
+    assert before.items() < stored_files(str(tmp_path)).items()
+    assert orders.unresolved().count() == 6
+
+
+def test_repair_keeps_a_column_that_only_some_files_have(spark, target):
+    history = table(spark, "order_history", [stored_header()] * 2)
+    target.append(history)
+    target.append(history.withColumns({"order_id": F.lit("SO-2"), "note": F.lit("kept")}))
+    maintenance.repair_repeated_headers(target)
+    assert bag(target.read(), "order_id", "note") == Counter([("SO-1", None), ("SO-2", "kept")])
 
 
 def test_repair_rewrites_only_folders_with_repeats(spark, target):
@@ -162,6 +193,16 @@ def test_counts_advance_once_per_date_and_never_backwards(spark, tmp_path, aside
         advance(2, line(4))
 
 
+def test_counts_advance_without_opening_other_ranges_of_ids(spark, tmp_path, aside):
+    state = golden_customer.CountState.at(spark, str(tmp_path / "state"))
+    old = [line(row_id) for row_id in (-1, 63, 64, *range(2**20, 11 * 2**20, 2**20))]
+    golden_customer.advance_counts(table(spark, "order_lines", old), state, aside, date(2025, 1, 1))
+    corrupt(state.line_ids.path, "*/id_range=[1-9]/*.parquet")
+    new = table(spark, "order_lines", [line(row_id) for row_id in (-1, -2, 63, 64, 65, None)])
+    golden_customer.advance_counts(new, state, aside, date(2025, 1, 8))
+    assert aside.read().first()[-1] == len(old) + 2
+
+
 def test_one_backfilled_snapshot_can_be_made_again_alone(spark, listing, tmp_path):
     april, folder = datetime(2024, 4, 1, 6), str(tmp_path)
     lines = table(spark, "order_lines", [line(1), line(2, file_id=2), line(3, file_id=3)])
