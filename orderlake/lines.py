@@ -13,6 +13,9 @@ from orderlake.operators.columns import rename_columns, require_columns, with_co
 from orderlake.operators.dedup import latest_per_key
 from orderlake.schema import DATE_PARTS, LINE_VERSION, ORDER_HEADER
 
+# The columns of a typed line that make up its order's header.
+HEADER_FIELDS = ("order_id", "order_date", "ship_date", "ship_mode", "city", *DATE_PARTS)
+
 _PARSERS = {"order_date": strict_date, "ship_date": strict_date, "sales": finite_number}
 _HEADER_NAMES = {"ship_date": "shipment_date", "ship_mode": "shipment_mode"}
 

@@ -7,7 +7,6 @@ landing folder stays in the lake, so loaded files may be archived.
 """
 
 from collections import Counter
-from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,27 +89,27 @@ def _load(lake: Lake, exports: list, load_no: int, run_time: datetime) -> dict[s
     state, is_first = lake.state, load_no == 1
     is_due = F.expr(f"file_id IN ({', '.join({f'{export.file_id}L' for export in exports})})")
 
-    def writer(table: ParquetTable, earlier: Callable[[], DataFrame]) -> Write:
-        """How to store the deliveries' rows, once those among the ``earlier`` rows are gone."""
+    def writer(table: ParquetTable, days: DataFrame | None = None) -> Write:
+        """How to store the deliveries' rows, once their earlier ones on these days are gone."""
         if is_first:
             return table.overwrite
-        replace_rows(table, earlier().withColumn(OBSOLETE, is_due))
+        stored = table.read() if days is None else table.read_beside(days, all_columns=True)
+        replace_rows(table, stored.withColumn(OBSOLETE, is_due))
         return table.append
 
     with read_landing(lake.bronze.spark, [export.path for export in exports]) as landed:
         days = to_bronze(landed.sound, run_time).select("file_id", *DATE_PARTS).distinct()
         earlier = state.days.read_as(days.schema).filter(is_due)
-        into_bronze = writer(lake.bronze, lambda: lake.bronze.read_beside(earlier))
-        into_silver = writer(lake.silver, lambda: lake.silver.read_beside(_padded(earlier)))
+        into_bronze = writer(lake.bronze, earlier)
+        into_silver = writer(lake.silver, _padded(earlier))
         # The days are recorded first, so that the rows of a stopped load can be found again.
         (state.days.overwrite if is_first else state.days.append)(days)
         days = state.days.read_as(days.schema).filter(is_due)
-        into_quarantine = writer(lake.quarantine, lake.quarantine.read)
-        written = {"bronze": store_landed(landed, into_bronze, into_quarantine, run_time)}
+        written = {"bronze": store_landed(landed, into_bronze, writer(lake.quarantine), run_time)}
         records = no_rows(lake.bronze.spark, to_bronze(landed.sound, run_time).schema)
 
     if written["bronze"]:
-        records = with_source_file(lake.bronze.read_beside(days)).filter(is_due)
+        records = with_source_file(lake.bronze.read_beside(days, all_columns=True)).filter(is_due)
     lines = to_silver(records, run_time)
     written["silver"] = write_logged("silver", lines, into_silver)
 
@@ -147,8 +146,7 @@ def _count_customers(
 
 
 def _counts_of(table: ParquetTable, load_no: int) -> DataFrame:
-    schema = StructType.fromDDL(_COUNT_COLUMNS)
-    return table.read_partitions([[str(load_no)]], schema).select(schema.names)
+    return table.read_partitions([[str(load_no)]], StructType.fromDDL(_COUNT_COLUMNS))
 
 
 def _publish_customers(lake: Lake, load_no: int, run_time: datetime) -> int:

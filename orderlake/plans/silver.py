@@ -93,11 +93,9 @@ def read_quarter(silver: ParquetTable, year: int, quarter: int) -> DataFrame:
     months = [f"{month:02d}" for month in range(3 * quarter - 2, 3 * quarter + 1)]
     if not files.exists(silver.spark, silver.path):
         raise FileNotFoundError(f"no table at {silver.path}")
-    standard = typed_lines(no_rows(silver.spark, landed_line_schema()))
-    needed = standard.select(*DATE_PARTS).schema
-    stored = silver.read_partitions(product([str(year)], months), needed)
     # A quarter without files can't tell its columns, and gets those of a standard export.
-    return standard if stored.columns == needed.names else stored
+    standard = typed_lines(no_rows(silver.spark, landed_line_schema()))
+    return silver.read_partitions(product([str(year)], months), standard.schema, all_columns=True)
 
 
 def failed_checks() -> Column:
@@ -155,7 +153,7 @@ def upsert_lines(
     action = F.when(F.col("action"), "replaced").otherwise("inserted")
     replace_rows(
         silver,
-        with_match(silver.read_beside(matches), OBSOLETE),
+        with_match(silver.read_beside(matches, all_columns=True), OBSOLETE),
         with_match(incoming, "action").withColumn("action", action),
     )
     discard(incoming, matches)
@@ -178,6 +176,6 @@ def restate_span(extract: DataFrame, silver: ParquetTable, span: Span, run_time:
     is_retried = F.col("execution_datetime") == utc_timestamp(run_time)
     obsolete = F.coalesce(in_span("order_date", span) | is_retried, F.lit(False))
     with materialized(to_silver(extract, run_time)) as incoming:
-        needed = incoming.select("order_date", "execution_datetime", *DATE_PARTS).schema
-        stored = silver.read_partitions([*restated, *silver.partitions_of(incoming)], needed)
+        concerned = [*restated, *silver.partitions_of(incoming)]
+        stored = silver.read_partitions(concerned, incoming.schema, all_columns=True)
         replace_rows(silver, stored.withColumn(OBSOLETE, obsolete), incoming)

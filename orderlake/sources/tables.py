@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from orderlake.functions.names import quoted
 from orderlake.operators.columns import require_columns
@@ -48,11 +48,14 @@ class ParquetTable:
         """Whether the folder holds a data file; leftovers of a stopped write don't count."""
         return self._first_file() is not None
 
-    def read(self) -> DataFrame:
-        """The rows stored now, with the columns of all files; later writes are not picked up."""
-        if not self.exists():
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored now; later writes are not picked up.
+
+        They have the columns of all files, or else just the given ones, which must all exist.
+        """
+        if (sample := self._first_file()) is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan([self.path], self._stored_schema([self.path]))
+        return self._read([self.path], sample, columns)
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """These columns of the table, or no rows if it doesn't exist yet.
@@ -60,9 +63,7 @@ class ParquetTable:
         A table that is unreadable or lacks a column raises, since taking it for empty would
         make an incremental job load everything again.
         """
-        if not self.exists():
-            return no_rows(self.spark, schema)
-        return require_columns(self.read(), schema.names)
+        return self.read(schema.names) if self.exists() else no_rows(self.spark, schema)
 
     def read_as(self, schema: StructType) -> DataFrame:
         """These columns, null in the files that lack one; no rows if the table doesn't exist."""
@@ -70,27 +71,32 @@ class ParquetTable:
             return no_rows(self.spark, schema)
         return require_columns(self._scan([self.path], schema), schema.names)
 
-    def read_partitions(self, partitions: Iterable[Partition], schema: StructType) -> DataFrame:
-        """The rows in these folders, which may be outer ones. No other is listed or opened.
+    def read_partitions(
+        self, partitions: Iterable[Partition], schema: StructType, all_columns: bool = False
+    ) -> DataFrame:
+        """:meth:`read_or_empty` for some folders, outer ones too. No other is listed or opened.
 
-        The rows have the columns of all the files there, and it is an error if those of the schema
-        aren't among them. Without any file there are no rows, of just that schema.
+        With ``all_columns``, any stored rows have those of all files there instead of the schema's.
         """
         self._finish_swap()
         root, columns = files.qualified(self.spark, self.path), self.partition_by
         wanted = {f"{root}/{folders.folder_path(columns, each)}".rstrip("/") for each in partitions}
         paths = files.existing(self.spark, wanted)
-        if not any(file for path in paths for file in files.data_files(self.spark, path)):
+        stored = (file for path in paths for file, _ in files.data_files(self.spark, path))
+        if (sample := next(stored, None)) is None:
             return no_rows(self.spark, schema)
-        stored = self._scan(paths, self._stored_schema(paths))
-        require_columns(stored, schema.names)
-        return stored
+        return self._read(paths, sample, None if all_columns else schema.names)
 
-    def read_beside(self, batch: DataFrame) -> DataFrame:
+    def read_beside(self, batch: DataFrame, all_columns: bool = False) -> DataFrame:
         """:meth:`read_partitions` for the folders that a batch of rows falls into."""
         if not self.exists():
             return no_rows(self.spark, batch.schema)
-        return self.read_partitions(self.partitions_of(batch), batch.schema)
+        return self.read_partitions(self.partitions_of(batch), batch.schema, all_columns)
+
+    def column_types(self) -> dict[str, DataType]:
+        """The columns of one stored file with their types; none if there is no file."""
+        sample = self._first_file()
+        return {f.name: f.dataType for f in self._stored_schema([sample])} if sample else {}
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, from folder names alone."""
@@ -215,6 +221,15 @@ class ParquetTable:
         inside = self._first_file().removeprefix(files.qualified(self.spark, self.path))
         return [name.split("=")[0] for name in inside.split("/")[:-1] if "=" in name]
 
+    def _read(self, paths: Sequence[str], sample: str, columns: Sequence[str] | None) -> DataFrame:
+        """Scan the paths. All footers are read unless one sample file has the wanted columns."""
+        if columns is None:
+            return self._scan(paths, self._stored_schema(paths))
+        schema = self._stored_schema([sample])
+        if not set(columns) <= {*schema.names, *self._folder_columns()}:
+            schema = self._stored_schema(paths)
+        return require_columns(self._scan(paths, schema), columns)
+
     def _stored_schema(self, paths: Sequence[str]) -> StructType:
         footers = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
         with files.bulk_listing(self.spark):

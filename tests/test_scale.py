@@ -104,7 +104,7 @@ def test_a_heavy_folder_is_written_by_several_tasks(spark, skewed, tmp_path):
     assert len(stored_files(f"{tmp_path}/key=0")) > 4
 
     # Spark splits whole shuffle partitions, so a folder that shares the heavy one's is split too.
-    partitions = dict(rows.selectExpr("key", "pmod(hash(key), 32)").distinct().collect())
+    partitions = dict(rows.selectExpr("key", "pmod(hash(string(key)), 32)").distinct().collect())
     light = [key for key, partition in partitions.items() if partition != partitions[0]]
     assert {len(stored_files(f"{tmp_path}/key={key}")) for key in light} == {1}
 
