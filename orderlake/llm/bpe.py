@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from orderlake.llm.batches import Columns, map_batches
 from orderlake.llm.corpus import keyed_texts
 from orderlake.llm.merge_tree import MergeRules
-from orderlake.llm.pieces import ID_TYPE, PieceCache, binary_array, concatenated, flat_bytes
+from orderlake.llm.pieces import ID_TYPE, PieceCache, concatenated, flat_bytes, packed_ids
 
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
@@ -95,10 +95,7 @@ class BytePairCodec:
         starts_word = np.ones(256, bool)
         starts_word[[*_SPACE_STARTS, *(token.encode()[0] for token in self._special)]] = False
         spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._cache.encode(binary_array(data, cuts), cuts.searchsorted(offsets))
+        return self._cache.encode(data, offsets, spaces[starts_word[data[spaces + 1]]])
 
     def decode(self, ids: pa.BinaryArray) -> list[str]:
         """The text of each value's ids."""
@@ -135,8 +132,7 @@ class BytePairCodec:
         symbols = self._letter_ids[np.frombuffer("".join(words).encode("utf-16-le"), "<u2")]
         ids, offsets = self._rules.apply(symbols, np.fromiter(map(len, words), np.int64))
         ids[offsets[list(special_ids)]] = list(special_ids.values())
-        encoded = binary_array(ids.astype(ID_TYPE), offsets[piece_ends])
-        return encoded.to_numpy(zero_copy_only=False).tolist()
+        return packed_ids(ids, offsets[piece_ends])
 
 
 def _byte_letters() -> dict[int, int]:

@@ -44,6 +44,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """The ids between each two offsets, as bytes."""
+    return binary_array(ids.astype(ID_TYPE), offsets).to_numpy(zero_copy_only=False).tolist()
+
+
 def concatenated(parts: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
     """Join the parts between each two offsets into one value."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parts), b"")
@@ -61,9 +66,12 @@ class PieceCache:
         self._capacity = capacity
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, pieces: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
-        """The ids of each text, whose pieces lie between two offsets."""
-        coded = pieces.dictionary_encode()
+    def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+        """The ids of the texts that :func:`flat_bytes` gave, whose pieces start at ``cuts``."""
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[cuts] = is_border[offsets] = True
+        borders = np.flatnonzero(is_border)
+        coded = binary_array(data, borders).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         new = [index for index, known in enumerate(ids) if known is None]
@@ -74,4 +82,5 @@ class PieceCache:
                 self._known[distinct[index]] = made
         if len(self._known) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
-        return concatenated(pa.array(ids, pa.binary()).take(coded.indices), offsets)
+        in_order = pa.array(ids, pa.binary()).take(coded.indices)
+        return concatenated(in_order, borders.searchsorted(offsets))

@@ -7,21 +7,19 @@ writes and commits the files, so a task that is redone leaves no second copy.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orderlake.llm.batches import Columns, map_partitions
 from orderlake.llm.corpus import keyed_texts
-from orderlake.llm.pieces import ID_TYPE, PieceCache, binary_array, flat_bytes
+from orderlake.llm.library_encoder import LibraryEncoder
+from orderlake.llm.pieces import ID_TYPE, binary_array, flat_bytes
 from orderlake.llm.wavelet import WaveletMatrix
 from orderlake.operators.ranking import with_total_before
 from orderlake.sources import files
@@ -33,7 +31,6 @@ _SHARD_SCHEMA = (
     "shard long, n_tokens long, doc_ids array<long>, lengths array<long>, planes array<binary>"
 )
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-_TEXTS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -56,10 +53,10 @@ class TokenStore:
         Every row is stored, repeated ones too, and ends in ``end_id``; a null or empty text is just
         that. Rows without an id come last, and equal ids in the order of a hash of their texts.
         No other column is read. A shard ends with the document that fills ``shard_tokens``, so a
-        very long one is never cut. ``by_word`` encodes each distinct word once, and is right only
-        for tokenizers that drop white space. The folder must not hold a store yet.
+        very long one is never cut. :class:`LibraryEncoder` explains ``by_word``. The folder must
+        not hold a store yet.
         """
-        encoder = self.spark.sparkContext.broadcast(_Encoder(tokenizer_file, by_word))
+        encoder = self.spark.sparkContext.broadcast(LibraryEncoder(tokenizer_file, by_word))
         order = [F.col("doc_id").asc_nulls_last(), F.col("text_hash")]
         ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
 
@@ -140,40 +137,6 @@ class _Shard:
         return np.full(len(offsets), self.number), offsets
 
 
-class _Encoder:
-    """A tokenizer that travels as text, and is built once in each worker."""
-
-    def __init__(self, tokenizer_file: str, by_word: bool):
-        self._spec = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = by_word
-
-    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
-        if not self._by_word:
-            return self._encode_texts([text.decode(errors="replace") for text in texts.to_pylist()])
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        pieces = words.values.view(pa.binary())
-        return self._cache.encode(pieces, words.offsets.to_numpy()).to_pylist()
-
-    @cached_property
-    def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_texts)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def _encode_texts(self, texts: list[str]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in encode(texts[start : start + _TEXTS_AT_ONCE])
-        ]
-
-
 def _filled(documents: Iterator[tuple[int, bytes]], shard_tokens: int) -> Iterator[list]:
     shard, tokens = [], 0
     for doc_id, ids in documents:

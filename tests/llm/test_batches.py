@@ -43,7 +43,7 @@ def test_piece_cache_encodes_a_piece_once_until_it_is_full():
 
     cache = PieceCache(encode, capacity=4)
     for letters in ("abab", "bcde", "ae"):
-        pieces = pa.array([letter.encode() for letter in letters])
-        encoded = cache.encode(pieces, np.array([0, 0, len(letters)]))
+        data = np.frombuffer(letters.encode(), np.uint8)
+        encoded = cache.encode(data, np.array([0, 0, len(letters)]), np.arange(len(letters)))
         assert encoded.to_pylist() == [b"", letters.upper().encode()]
     assert asked == list("abcdee")

@@ -17,8 +17,9 @@ from tests.checks import bag, physical_plan
 from tests.llm.corpora import odd_rows
 
 AWKWARD_PARTS = [
-    *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　", "\x00"),
-    *("'s", "'ll", "'", "a", "The", "é", "é", "ß", "Σ", "あ", "42", "!", "\N{GRINNING FACE}"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00"),
+    *("'s", "'ll", "'", "a", "The", "é", "e\u0301", "ß", "Σ", "あ", "42", "!", "\N{GRINNING FACE}"),
+    *(".", ",", "?", ":", "\u0130", "\u0338", "\u0344", "\u0316", "\u0f73", "\u1100\u1161"),
     *("<|endoftext|>", "<|startoftext|>", "<|", "<"),
 ]
 awkward_texts = st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=3)).map("".join)

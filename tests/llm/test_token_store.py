@@ -5,16 +5,21 @@ from functools import cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as search_settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from orderlake.llm.library_encoder import LibraryEncoder
 from orderlake.llm.pieces import tokenizer_path
 from orderlake.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, stored_token_ids
 from orderlake.llm.token_store import TokenStore
 from orderlake.llm.wavelet import WaveletMatrix
 from tests.checks import bag, stored_files
 from tests.llm.corpora import documents, odd_rows
-from tests.llm.test_bpe import AWKWARD_PARTS
+from tests.llm.test_bpe import AWKWARD_PARTS, awkward_texts
 
 
 @cache
@@ -26,6 +31,11 @@ def library_ids(text: str | None, name: str = WORD_TOKENIZER) -> list[int]:
     return [*library(name).encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@cache
+def word_encoder() -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_path(WORD_TOKENIZER), by_word=True)
+
+
 def read_back(store: TokenStore) -> list[tuple]:
     """The id, position and tokens of each stored document, in stored order."""
     rows = store.with_positions(store.documents()).collect()
@@ -48,6 +58,19 @@ def test_matrix_answers_like_the_plain_array(length, vocabulary):
         assert [at for some in matrix.occurrences(token) for at in some.tolist()] == expected
 
 
+@search_settings(max_examples=1500, deadline=None, database=None)
+@given(st.lists(awkward_texts, min_size=1, max_size=4))
+def test_encoding_by_word_equals_encoding_whole_texts(texts):
+    encoded = word_encoder().encode(pa.array([text.encode() for text in texts], pa.binary()))
+    found = [[*np.frombuffer(ids, "<u4").tolist(), 1] for ids in encoded]
+    assert found == list(map(library_ids, texts))
+
+
+def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        LibraryEncoder(tokenizer_path(BYTE_TOKENIZER), by_word=True)
+
+
 def test_digests_of_the_stored_documents(spark, corpus_dir, corpus):
     encoded = [library_ids(text) for text in corpus.values()]
     starts = accumulate(map(len, encoded), initial=0)
