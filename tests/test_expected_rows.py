@@ -171,3 +171,187 @@ def test_loaded_and_quarantined_records_add_up(run):
             (2, None, None, "bad_header", "1,2"),
         ]
     )
+
+
+def test_a_rollup_tells_its_own_nulls_from_real_ones(run):
+    lines = [line(segment=None), line(order_date="02/01/2024"), line(order_date=None)]
+    rollup = run("recency_rollup", order_lines=lines).filter("within_days IN (90, 365)")
+    assert bag(rollup, "group_level", "segment", "within_days", "line_count") == Counter(
+        [
+            *[("segment", None, days, 1) for days in (90, 365)],
+            ("segment", "Home", 90, 0),
+            ("segment", "Home", 365, 1),
+            *[(level, None, 90, 1) for level in ("country", "all")],
+            *[(level, None, 365, 2) for level in ("country", "all")],
+        ]
+    )
+
+
+def test_a_trailing_sum_reaches_back_before_the_span(run):
+    days = run("daily_sales_trailing", order_lines=[line(order_date="30/09/2023")])
+    reached = days.filter("amount_last_5_days != 0")
+    assert bag(reached, "order_date", "amount", "amount_last_5_days") == Counter(
+        (date(2023, 10, day), 0.0, 12.5) for day in range(1, 6)
+    )
+
+
+def test_a_product_set_needs_three_baskets(run):
+    baskets = ["abc", "abc", "aabd", "d"]
+    lines = [line(order_id=str(n), product_id=p) for n, held in enumerate(baskets) for p in held]
+    assert bag(run("frequent_product_sets", order_lines=lines)) == {("a,b", 2, 3, 0.75): 1}
+
+
+def test_ids_of_one_person_are_linked_through_a_chain(run):
+    seen = [("c", "Ann Lee", "1"), ("b", "ANNLEE", "1"), ("b", "Ann Ray", "2")]
+    seen += [("a", "annray", "2"), ("d", "Ann Lee", ""), ("e", "Ann Lee", ""), (" ", "Ann Lee", "1")]
+    lines = [line(customer_id=i, customer_name=name, postal_code=code) for i, name, code in seen]
+    assert bag(run("customer_identity_clusters", order_lines=lines)) == Counter(
+        [*((name, "a", 3) for name in "abc"), ("d", "d", 1), ("e", "e", 1)]
+    )
+
+
+def test_orders_count_once_and_a_future_one_is_not_the_last(run):
+    orders = [("a", "27/12/2024"), ("a", "01/01/2020"), ("b", "26/12/2024"), ("c", "09/01/2025")]
+    lines = [line(order_id=name, order_date=text) for name, text in [*orders, ("d", None)]]
+    assert bag(run("customer_distinct_order_recency", order_lines=lines)) == {
+        ("CU-1", 2, 3, 3, 4, date(2024, 12, 27)): 1
+    }
+
+
+def test_the_next_extract_adds_its_surplus_copies(run):
+    old = [line(1, order_date=None), line(2), line(2), line(3, city="")]
+    new = [*[line(1, order_date=None, file_id=2)] * 3, line(2), line(3, city=None)]
+    added = run("extract_multiset_difference", order_lines=old, order_lines_next=new)
+    assert bag(added, "row_id") == {(1,): 2, (3,): 1}
+
+
+def test_a_restatement_corrects_and_cancels(run):
+    old = [line(1, order_date="01/05/2024"), line(2, order_date="01/05/2024"), line(3)]
+    new = [line(1, order_date="01/05/2024", sales="1")]
+    assert bag(run("sales_restatement", order_lines=old, order_lines_next=new)) == Counter(
+        [(date(2024, 5, 1), 2, 2, 25.0, 13.5), (date(2024, 12, 1), 1, 0, 12.5, 0.0)]
+    )
+
+
+LISTING = [{"file_id": 2, "file_name": "two.csv", "landed_at": datetime(2024, 12, 31, 23)}]
+COPIES = [line(1, file_id=2), line(1, file_id=2), line(1, file_id=5), line(2, file_id=5)]
+
+
+def test_a_header_is_traced_to_its_files(run):
+    [header] = run("golden_sales_lineage", order_lines=COPIES, landing_files=LISTING).collect()
+    assert header[-5:] == (4, 2, 2, 5, "two.csv")
+
+
+def test_copies_are_counted_across_files(run):
+    distinct = run("dedup_across_files", order_lines=COPIES)
+    assert bag(distinct, "row_id", "first_file_id", "file_count", "copies") == Counter(
+        [(1, 2, 2, 3), (2, 5, 1, 1)]
+    )
+
+
+def test_stored_headers_are_superseded_or_gone(run):
+    history = [*HISTORY, stored_header(order_id=None, city="Lost")]
+    lines = [line(), line(order_id=None, city="New")]
+    found = run("golden_sales_reconciliation", order_lines=lines, order_history=history)
+    assert bag(found, "city", "status") == Counter(
+        [("Rye", "superseded"), ("Ayr", "superseded"), ("Lost", "gone"), ("New", "not_loaded")]
+    )
+
+
+def test_a_run_that_appended_again_shows_its_repeats(run):
+    assert bag(run("golden_sales_run_audit", order_history=HISTORY)) == Counter(
+        [(MAY, 2, 2, 0, 1, 2), (JUNE, 2, 0, 2, 1, 4), (AUGUST, 1, 1, 0, 1, 5)]
+    )
+
+
+def test_a_partition_is_oversized_beyond_three_times_the_median(run):
+    dates = [*["08/01/2024"] * 7, "8/1/2024", "n/a", "09/01/2024"]
+    lines = [line(n, order_date=text) for n, text in enumerate(dates)]
+    assert bag(run("partition_inventory", order_lines=lines)) == Counter(
+        [
+            ("2024", "01", "08", 8, 1, 0.8, True),
+            ("2024", "01", "09", 1, 0, 0.1, False),
+            (None, None, None, 1, 1, 0.1, False),
+        ]
+    )
+
+
+def test_dates_are_repaired_by_the_first_reading_that_fits(run):
+    repairs = [
+        (" 2/1/2024 10:30 ", "day_first", date(2024, 1, 2)),
+        ("2024-2-29", "iso", date(2024, 2, 29)),
+        ("01/13/2024", "month_first", date(2024, 1, 13)),
+        ("31/02/2024", "none", None),
+    ]
+    lines = [line(), *(line(order_date=text) for text, _, _ in repairs)]
+    found = run("order_date_repair", order_lines=lines)
+    assert bag(found, "order_date", "reading", "repaired_date") == Counter(repairs)
+
+
+def test_amounts_are_repaired_unless_they_are_ambiguous(run):
+    repairs = [("1,5", "decimal_comma", 1.5), ("$2", "currency_sign", 2), ("1,250", "none", None)]
+    lines = [line(), *(line(sales=text) for text, _, _ in repairs)]
+    found = run("amount_repair", order_lines=lines)
+    assert bag(found, "sales", "reading", "repaired_amount") == Counter(repairs)
+
+
+CITIES = [line(city=city) for city in ("Ely", "Ely", "ELY ", None)]
+
+
+def test_null_and_spelling_make_an_order_conflict(run):
+    conflicts = run("order_header_conflicts", order_lines=[*CITIES, line(order_id="SO-2")])
+    assert bag(conflicts) == {("SO-1", 3, 1, 1, 1, 3, 1): 1}
+
+
+def test_a_rare_spelling_maps_to_the_usual_one(run):
+    assert bag(run("spelling_variants", order_lines=CITIES)) == {("city", "ELY ", "Ely", 1): 1}
+
+
+def test_a_profile_counts_repeats(run):
+    city = run("column_profile", order_lines=CITIES).filter("column_name = 'city'")
+    assert bag(city) == {("city", 1, 1, 2, 3, 4, "Ely", 2): 1}
+
+
+def test_delays_can_be_negative_and_need_a_listed_file(run):
+    lines = [*COPIES, line(order_date="02/01/2025", file_id=2)]
+    delays = run("late_arrival_report", order_lines=lines, landing_files=LISTING)
+    assert bag(delays) == Counter([(-2, 1, 1, 0.5), (1, 1, 1, 1.0)])
+
+
+def test_a_day_is_held_against_the_same_weekday_of_four_weeks(run):
+    volumes = {1: 9, 8: 2, 15: 4, 22: 0, 29: 1, 30: 1}
+    dates = [f"{day:02}/10/2023" for day in Counter(volumes).elements()]
+    lines = [line(n, order_date=text) for n, text in enumerate(dates)]
+    days = sorted(run("daily_volume_check", order_lines=lines).collect())
+    assert [day[1:] for day in days[:3]] == [(1, 3.0, "low"), (1, 0.0, "high"), (0, 0.0, "ok")]
+
+
+TILLS = uploads(f'{CSV_HEADER}\n"open\n{CSV_RECORD}\n\n1,2', "File-Path,file path\n+07,1e3", '"')
+
+
+@pytest.mark.parametrize(
+    "name, columns, expected",
+    [
+        ("csv_header_validation", "status", [("ok",), ("collision",), ("malformed",)]),
+        ("csv_header_ingest", "upload_id line_no city", [(1, 3, "Ely")]),
+        (
+            "csv_malformed_quarantine",
+            "upload_id line_no reason",
+            [(1, 2, "bad_quotes"), (1, 5, "too_few_fields"), (3, 1, "bad_header")],
+        ),
+        (
+            "csv_bare_read",
+            "line_no _c1",
+            [(1, "Order ID"), (3, "SO-1"), (5, "2"), (1, "file path"), (2, "1e3")],
+        ),
+    ],
+)
+def test_uploads_are_judged_line_by_line(run, name, columns, expected):
+    assert bag(run(name, csv_uploads=TILLS), *columns.split()) == Counter(expected)
+
+
+def test_an_upload_shows_its_clashing_names_and_its_types(run):
+    names = run("column_name_normalisation", csv_uploads=TILLS).filter("upload_id = 2")
+    assert bag(names, "clean_name", "collides", "reserved") == {("file_path", True, True): 2}
+    types = run("csv_type_inference", csv_uploads=TILLS).filter("upload_id = 2")
+    assert bag(types, "position", "data_type") == Counter([(1, "int"), (2, "double")])

@@ -54,6 +54,9 @@ def test_a_failed_customer_refresh_leaves_the_old_table(spark, target, aside):
     target.overwrite(silver.to_silver(extract(spark, [line(1), line(2)]), RUN_TIME))
     golden_customer.refresh_golden_customer(target, aside, RUN_TIME)
     before = bag(aside.read())
+    with pytest.raises(Exception, match="made-up failure"):
+        lines = failing(target.read(), F.col("row_id") == 2)
+        golden_customer.store_golden_customer(lines, target.path, aside, NEXT_RUN_TIME)
     with pytest.raises(Exception, match="made-up failure"):
         aside.replace(failing(aside.read(), F.col("country") == "Avia"))
     assert bag(aside.read()) == before
