@@ -72,7 +72,7 @@ def _read_csv(
 ) -> tuple[DataFrame, list[str]]:
     """The fields as text columns named by position, and the names that they are to have."""
     with csv_records(spark, [path]) as found:
-        width = width or found.headers.agg(F.max(F.array_size("names"))).first()[0] or 1
+        width = width or _widest(found.headers, "names") or _widest(found.records, "fields") or 1
         names = positions = [f"_c{index}" for index in range(width)]
         records = found.records
         if header:
@@ -92,6 +92,10 @@ def _read_csv(
         return materialize(text.toDF(*positions)), names
 
 
+def _widest(rows: DataFrame, array: str) -> int | None:
+    return rows.agg(F.max(F.array_size(array))).first()[0]
+
+
 def _inferred_types(text: DataFrame) -> list[str]:
     cells = text.select(F.posexplode(F.array(*text.columns))).dropna()
     widest = dict(cells.groupBy("pos").agg(F.max(narrowest_type(F.col("col")))).collect())
