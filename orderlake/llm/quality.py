@@ -113,7 +113,10 @@ class QualityModel:
 def co_train(views: DataFrame, training: CoTraining) -> QualityModel | None:
     """Train on rows with both views and a ``label``, which is -1 where it is unknown."""
     labelled = views.filter(F.col("label") != _UNLABELLED)
-    sample = labelled.orderBy(F.xxhash64(*KEY), *VIEWS).limit(training.calibration_rows)
+    # Few rows draw so low a lot, so what the tasks send doesn't grow with their number.
+    lot = F.pmod(F.xxhash64(*KEY), F.lit(2**53)) / 2**53
+    drawn = labelled.filter(lot * labelled.count() < 2 * training.calibration_rows)
+    sample = drawn.orderBy(lot, *VIEWS).limit(training.calibration_rows)
     sample = sample.select("label", *VIEWS).collect()
     labels = np.array([row.label for row in sample])
     if len(set(labels)) < 2:
