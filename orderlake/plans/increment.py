@@ -8,6 +8,7 @@ landing folder stays in the lake, so loaded files may be archived.
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from orderlake.plans.bronze import store_landed, to_bronze
 from orderlake.plans.golden_customer import daily_counts, store_golden_customer
 from orderlake.plans.golden_sales import append_headers
 from orderlake.plans.layout import Lake, LoadState
-from orderlake.plans.silver import to_silver
+from orderlake.plans.silver import silver_by_day
 from orderlake.schema import DATE_PARTS
 from orderlake.sources.landing import list_exports, read_landing
 from orderlake.sources.tables import ParquetTable, no_rows
@@ -33,6 +34,7 @@ from orderlake.sources.workspace import materialized
 
 DELIVERIES_PER_LOAD = 10_000
 
+_LINES_PER_TASK = 5_000_000
 _LEDGER_COLUMNS = "file_id long, content_mark long, load_no int, run_date date"
 _COUNT_COLUMNS = (
     "customer_id string, customer_name string, segment string, country string,"
@@ -98,7 +100,7 @@ def _load(lake: Lake, exports: list, load_no: int, run_time: datetime) -> dict[s
         return table.append
 
     with read_landing(lake.bronze.spark, [export.path for export in exports]) as landed:
-        days = to_bronze(landed.sound, run_time).select("file_id", *DATE_PARTS).distinct()
+        days = to_bronze(landed.sound, run_time).groupBy("file_id", *DATE_PARTS).count()
         earlier = state.days.read_as(days.schema).filter(is_due)
         into_bronze = writer(lake.bronze, earlier)
         into_silver = writer(lake.silver, _padded(earlier))
@@ -110,8 +112,10 @@ def _load(lake: Lake, exports: list, load_no: int, run_time: datetime) -> dict[s
 
     if written["bronze"]:
         records = with_source_file(lake.bronze.read_beside(days, all_columns=True)).filter(is_due)
-    lines = to_silver(records, run_time)
-    written["silver"] = write_logged("silver", lines, into_silver)
+    pieces = F.ceil(F.sum("count") / _LINES_PER_TASK).alias("pieces")
+    with materialized(days.groupBy(*DATE_PARTS).agg(pieces).filter("pieces > 1")) as heavy:
+        lines = silver_by_day(records, heavy, run_time)
+        written["silver"] = write_logged("silver", lines, partial(into_silver, cluster=False))
 
     folders = lake.silver.partitions_of(_padded(days))
     lines = lake.silver.read_partitions(folders, lines.schema).filter(is_due)

@@ -49,23 +49,30 @@ def load_silver(
     bronze: ParquetTable, silver: ParquetTable, run_time: datetime, task_bytes: int = TASK_BYTES
 ) -> int:
     """Rebuild silver from stored bronze; ``file_path`` names the bronze file of each row."""
-    rows = silver_by_day(bronze, run_time, task_bytes)
+    records = with_source_file(bronze.read())
+    rows = silver_by_day(records, heavy_days(bronze, task_bytes), run_time)
     return write_logged("silver", rows, partial(silver.overwrite, cluster=False))
 
 
-def silver_by_day(bronze: ParquetTable, run_time: datetime, task_bytes: int) -> DataFrame:
-    """:func:`to_silver` of stored bronze, by one shuffle that also serves the write.
+def heavy_days(bronze: ParquetTable, task_bytes: int) -> DataFrame | None:
+    """The days with more bytes than one task should take, and the ``pieces`` that they need."""
+    if files.total_bytes(bronze.spark, bronze.path) <= task_bytes:
+        return None
+    pieces = F.ceil(F.col("bytes") / task_bytes).alias("pieces")
+    return materialize(file_inventory(bronze).select(*DATE_PARTS, pieces).filter("pieces > 1"))
 
-    Copies of a line lie in the same day, so rows are dealt out by day. A day that has more than
-    ``task_bytes`` in bronze is split by a hash of the row, into as many pieces as it takes.
+
+def silver_by_day(bronze: DataFrame, heavy: DataFrame | None, run_time: datetime) -> DataFrame:
+    """:func:`to_silver` of stored bronze rows, by one shuffle that also serves the write.
+
+    Copies of a line lie in the same day, so rows are dealt out by day. Any :func:`heavy_days` are
+    split by a hash of the row.
     """
-    lines = snake_case_columns(with_source_file(bronze.read())).drop("execution_datetime")
+    lines = snake_case_columns(bronze).drop("execution_datetime")
     compared = [name for name in lines.columns if name not in ("file_path", *DATE_PARTS)]
     dealt = lines.withColumns({"_hash": hash64(compared), "_piece": F.lit(0)})
-    if files.total_bytes(bronze.spark, bronze.path) > task_bytes:
-        pieces = F.ceil(F.col("bytes") / task_bytes).alias("_pieces")
-        heavy = file_inventory(bronze).select(*DATE_PARTS, pieces).filter("_pieces > 1")
-        dealt = look_up(dealt, materialize(heavy), DATE_PARTS, "left")
+    if heavy is not None:
+        dealt = look_up(dealt, heavy.withColumnRenamed("pieces", "_pieces"), DATE_PARTS, "left")
         dealt = dealt.withColumn("_piece", F.pmod("_hash", "_pieces"))
 
     copies = Window.partitionBy(*DATE_PARTS, "_piece", "_hash", *map(quoted, compared))

@@ -117,19 +117,21 @@ class ParquetTable:
         require_columns(rows, self.partition_by)
         return folders.with_folder_values(rows, self.partition_by)
 
-    def append(self, rows: DataFrame, counter: Observation | None = None) -> None:
-        """Add rows in new files. To a partitioned table, no rows add no data file."""
-        self._finish_swap()
-        writers.save(self.to_stored(rows), self.path, "append", self.partition_by, counter)
-
-    def overwrite(
+    def append(
         self, rows: DataFrame, counter: Observation | None = None, cluster: bool = True
     ) -> None:
-        """Rebuild the table from rows that are not read from it; a failure may leave no table.
+        """Add rows in new files. To a partitioned table, no rows add no data file.
 
         Turn ``cluster`` off if each task already holds the rows of few folders.
         """
         self._finish_swap()
+        writers.save(self.to_stored(rows), self.path, "append", self.partition_by, counter, cluster)
+
+    def overwrite(
+        self, rows: DataFrame, counter: Observation | None = None, cluster: bool = True
+    ) -> None:
+        """Rebuild the table from rows that are not read from it; a failure may leave no table."""
+        self._finish_swap()
         self._overwrite(self.to_stored(rows), counter, cluster)
 
     def replace(self, rows: DataFrame, counter: Observation | None = None) -> None:

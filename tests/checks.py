@@ -27,8 +27,8 @@ SPARK_TYPES = {
 class StoppingTable(ParquetTable):
     """A table whose append stores one row and then fails."""
 
-    def append(self, rows, counter=None):
-        super().append(rows.limit(1), counter)
+    def append(self, rows, counter=None, cluster=True):
+        super().append(rows.limit(1), counter, cluster)
         raise OSError("made-up loss of the store")
 
 

@@ -203,7 +203,8 @@ def test_a_product_set_needs_three_baskets(run):
 
 def test_ids_of_one_person_are_linked_through_a_chain(run):
     seen = [("c", "Ann Lee", "1"), ("b", "ANNLEE", "1"), ("b", "Ann Ray", "2")]
-    seen += [("a", "annray", "2"), ("d", "Ann Lee", ""), ("e", "Ann Lee", ""), (" ", "Ann Lee", "1")]
+    seen += [("a", "annray", "2"), ("d", "Ann Lee", ""), ("e", "Ann Lee", "")]
+    seen += [(" ", "Ann Lee", "1")]
     lines = [line(customer_id=i, customer_name=name, postal_code=code) for i, name, code in seen]
     assert bag(run("customer_identity_clusters", order_lines=lines)) == Counter(
         [*((name, "a", 3) for name in "abc"), ("d", "d", 1), ("e", "e", 1)]

@@ -12,11 +12,12 @@ from orderlake.operators.skew import look_up
 from orderlake.periods import RUN_TIME
 from orderlake.plans.bronze import to_bronze
 from orderlake.plans.golden_sales import load_golden_sales, missing_headers
-from orderlake.plans.silver import load_silver, read_quarter, silver_by_day, to_silver
+from orderlake.plans.silver import load_silver, read_quarter, to_silver
 from orderlake.schema import DATE_PARTS, ORDER_HEADER
+from orderlake.sources import writers
 from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import shared_folder
-from tests.checks import bag, corrupt, final_plan, local_path, stored_files
+from tests.checks import bag, corrupt, final_plan, local_path, physical_plan, stored_files
 from tests.samples import extract, line, stored_header, table
 
 # Thresholds under which a few thousand rows behave as terabytes do.
@@ -68,15 +69,22 @@ def test_a_history_that_lacks_a_header_column_fails_the_load(spark, tmp_path, mo
         load_golden_sales(silver, golden, RUN_TIME)
 
 
-def test_silver_takes_one_shuffle_and_splits_a_heavy_day(spark, settings, tmp_path):
+def test_silver_takes_one_shuffle_and_splits_a_heavy_day(spark, settings, monkeypatch, tmp_path):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     bronze, silver = (ParquetTable(spark, str(tmp_path / n), DATE_PARTS) for n in ("b", "s"))
     rows = [line(n % 20_000) for n in range(25_000)] + [line(1, order_date="01/03/2024")] * 2
     bronze.overwrite(to_bronze(extract(spark, rows), RUN_TIME))
 
-    plan = final_plan(silver_by_day(bronze, RUN_TIME, task_bytes=10_000))
-    assert "SortAggregate" not in plan and len(re.findall(r"\bExchange ", plan)) == 1
+    written, writer = {}, writers.parquet_writer
+
+    def recording(rows, path, partition_by):
+        written[path] = rows
+        return writer(rows, path, partition_by)
+
+    monkeypatch.setattr(writers, "parquet_writer", recording)
     assert load_silver(bronze, silver, RUN_TIME, task_bytes=10_000) == 20_001
+    plan = physical_plan(written[silver.path])
+    assert "SortAggregate" not in plan and len(re.findall(r"\bExchange ", plan)) == 1
     assert len(stored_files(f"{silver.path}/year=2024/month=12")) > 3
     assert len(stored_files(f"{silver.path}/year=2024/month=03")) == 1
     sources = {local_path(path) for (path,) in bag(silver.read(), "file_path")}
