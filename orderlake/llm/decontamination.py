@@ -60,7 +60,7 @@ def find_leaks(
     Returns one row per document and item: the document's key, ``item_id``, and ``start_word``,
     ``end_word``, ``distance`` and ``similarity`` of the most similar window, the first of equals.
     Case and ASCII punctuation don't matter. Null texts are empty, an item with fewer words than a
-    shingle matches nothing, and neither does a document shorter than the item. Repeated rows on
+    shingle matches nothing, and a document shorter than an item is one window. Repeated rows on
     either side add nothing, null ids are carried along, and no other column is read.
 
     The benchmark is broadcast in parts of ``index_bytes`` of text plus one item. Each part takes
@@ -148,18 +148,20 @@ class BenchmarkIndex:
         known = np.zeros_like(weights)
         known[sieved[hits]] = weights[sieved[hits]]
         for size in np.unique(self._sizes[entries]).tolist():
+            width = min(size, len(shingles))
             # No window can be more similar to an item than its share of known shingles allows.
-            share = window_sums(known, size) / window_sums(weights, size)
+            share = window_sums(known, width) / window_sums(weights, width)
             starts = np.flatnonzero(share >= rules.min_similarity)
             for distance, start, item in self._candidates(shingles, weights, starts, size):
                 if best.get(item, (0,))[0] < 1:
-                    window = shingles[start : start + size], weights[start : start + size]
-                    rating = _similarity(window, self._items[item][1:]), -start, size, distance
+                    window = shingles[start : start + width], weights[start : start + width]
+                    end = start + width + rules.shingle_words - 1
+                    rating = _similarity(window, self._items[item][1:]), -start, end, distance
                     best[item] = max(best.get(item, rating), rating)
         return [
-            (self._items[item][0], -back, -back + size + rules.shingle_words - 1, distance, score)
-            for item, (score, back, size, distance) in best.items()
-            if score >= rules.min_similarity
+            (self._items[item][0], -earliness, end, distance, similarity)
+            for item, (similarity, earliness, end, distance) in best.items()
+            if similarity >= rules.min_similarity
         ]
 
     def within_radius(self, fingerprints: np.ndarray, size: int) -> np.ndarray:
@@ -174,10 +176,11 @@ class BenchmarkIndex:
         self, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, size: int
     ) -> Iterator[tuple[int, int, int]]:
         """Distance, start and item for these windows, a stretch of the text at a time."""
+        width = min(size, len(shingles))
         while len(starts):
             some, starts = np.split(starts, [starts.searchsorted(starts[0] + _WINDOWS_AT_ONCE)])
-            stretch = slice(some[0], some[-1] + size)
-            fingerprints = _simhashes(shingles[stretch], weights[stretch], size)[some - some[0]]
+            stretch = slice(some[0], some[-1] + width)
+            fingerprints = _simhashes(shingles[stretch], weights[stretch], width)[some - some[0]]
             close = self.within_radius(fingerprints, size)
             close[:, 1] = some[close[:, 1]]
             yield from sorted(set(map(tuple, close.tolist())))

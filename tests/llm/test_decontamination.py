@@ -43,7 +43,7 @@ def simhash(some: list[tuple]) -> int:
 
 
 def windows(text: list[tuple], size: int) -> list[list[tuple]]:
-    return [text[at : at + size] for at in range(len(text) - size + 1)]
+    return [text[at : at + size] for at in range(max(len(text) - size, 0) + 1)]
 
 
 @pytest.mark.parametrize("radius", [0, 7, 8, 15, 20])
@@ -92,17 +92,19 @@ def test_reworded_items_are_found_whatever_the_parts_of_the_benchmark(spark, ind
         " ".join([*long[:40], "changed", *long[41:], *words(3, 6)]),
         " ".join([*long[:40], *words(60, 7)]),
         " ".join(reversed(long)),
+        " ".join(long[:-2]),
     ]
     docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, items)
     leaks = find_leaks(docs, benchmark, index_bytes=index_bytes)
     assert bag(leaks, "doc_id", "item_id", "start_word", "end_word") == Counter(
-        [(0, 2, 7, 19), (0, 4, 7, 19), (1, 1, 0, 80)]
+        [(0, 2, 7, 19), (0, 4, 7, 19), (1, 1, 0, 80), (4, 1, 0, 78)]
     )
 
 
 def test_odd_rows(spark, odd_docs):
     tail = " ".join(odd_rows()[-1][1].split()[-20:])
-    items = [(1, tail), (1, tail), (None, "The same id with another text."), (2, None), (3, "no id")]
+    items = [(1, tail), (1, tail), (2, None), (3, "no id")]
+    items.append((None, "The same id with another text."))
     benchmark = with_clashing_columns(benchmark_of(spark, items))
     report = contamination_report(odd_docs, benchmark).collect()
     assert len(report) == len(odd_rows())
