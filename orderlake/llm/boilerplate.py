@@ -35,7 +35,7 @@ _BLOCK_ELEMENTS = frozenset(
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, the ``host`` of its ``url`` and the visible ``lines`` of its ``html``.
+    """Each ``page_id``, the ``host`` of its ``url`` and the visible ``lines`` of its ``html``.
 
     The host is in lower case and without port or ``www.``, and null if the URL has none. Lines
     have single spaces and are never empty; null HTML has none. No other column is read.
@@ -54,7 +54,7 @@ def url_host(url: Column) -> Column:
 def drop_boilerplate(
     pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
 ) -> DataFrame:
-    """Drop from :func:`page_lines` each line that is on more than ``max_ratio`` of its host's pages.
+    """Drop from :func:`page_lines` each line that is on over ``max_ratio`` of its host's pages.
 
     A line exactly at the ratio stays. So does one on fewer than ``min_pages``, or a small site
     would lose everything. The default ratio is low because banners and footers take turns.

@@ -76,7 +76,9 @@ class BytePairCodec:
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
-        self._rules = MergeRules((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
+        self._rules = MergeRules(
+            (vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs
+        )
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
 
         letters = _byte_letters()

@@ -35,7 +35,7 @@ class CartesianForest:
         self._tie_breaks = (positions.astype(np.uint32) * _SCATTER).astype(np.uint64)
 
     def windows(self, hashes: np.ndarray, width: int) -> CompactWindows:
-        """Descend all trees a level at a time. Each passage of ``width`` tokens is in one window."""
+        """Descend all trees level by level. Each passage of ``width`` tokens is in one window."""
         keys = np.append(hashes & _HIGH_BITS | self._tie_breaks, _HIGH_BITS)
         text = np.arange(len(self._offsets) - 1)
         spans = np.column_stack([self._offsets[:-1], self._offsets[1:]])

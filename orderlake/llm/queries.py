@@ -99,7 +99,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's text without the lines that its site repeats."""
-    return boilerplate.drop_boilerplate(boilerplate.page_lines(read_table(spark, data_dir, "pages")))
+    pages = boilerplate.page_lines(read_table(spark, data_dir, "pages"))
+    return boilerplate.drop_boilerplate(pages)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

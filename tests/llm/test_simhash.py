@@ -58,7 +58,9 @@ def clustered_fingerprints(seed: int) -> list[int]:
     return sorted({0, 2**64 - 1, *values, *(pick.getrandbits(64) for _ in range(100))})
 
 
-@pytest.mark.parametrize("text", ["", " ", "One", "ÉA b\tC", "a b c d", "a b c d e", "x " * 70_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " ", "One", "ÉA b\tC", "a b c d", "a b c d e", "x " * 70_000], ids=len
+)
 def test_fingerprint_follows_its_definition(text):
     assert fingerprint(text.encode(), 4) == plain_fingerprint(text)
 

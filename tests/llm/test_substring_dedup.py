@@ -73,7 +73,8 @@ def test_near_and_exact_passages_go_and_all_else_stays(spark):
         5: f"{prose(80, 8)} " * 3,
         6: " ".join(word if at % 10 else "other" for at, word in enumerate(passage)),
     }
-    found = {row.doc_id: row for row in remove_repeated_passages(documents(spark, texts.items())).collect()}
+    cleaned = remove_repeated_passages(documents(spark, texts.items()))
+    found = {row.doc_id: row for row in cleaned.collect()}
     assert found[2][1:] == ("Before\nafter  it", 50, [(1, 51)], [1])
     assert found[3].removed_words >= 200 and "changed" not in found[3].text
     assert found[3].text.startswith(prose(30, 4)) and found[3].text.endswith(prose(30, 5))

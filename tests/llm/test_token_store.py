@@ -47,7 +47,8 @@ def read_back(store: TokenStore) -> list[tuple]:
 @pytest.mark.parametrize("vocabulary", [1, 5, 256, 50_000, 2**32])
 def test_matrix_answers_like_the_plain_array(length, vocabulary):
     pick = np.random.default_rng(length)
-    ids = np.where(pick.random(length) < 0.5, vocabulary - 1, pick.integers(vocabulary, size=length))
+    ids = pick.integers(vocabulary, size=length)
+    ids[pick.random(length) < 0.5] = vocabulary - 1
     matrix = WaveletMatrix.from_bytes(WaveletMatrix.of(ids).to_bytes(), length)
     assert np.array_equal(matrix.to_array(), ids)
     positions = np.arange(length)[:: 1 + length // 1000]
