@@ -3,17 +3,20 @@
 A *start* is the number of a passage's first word. Ranges of starts include both ends.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from orderlake.llm.hashing import expand_ranges, mixed, shingle_hashes, window_sums
 
 BLOCK_WORDS = 64
 
+_PASSAGES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -84,60 +87,89 @@ def join_intervals(doc_id: int, matches: np.ndarray, rules: PassageRules) -> tup
 
 
 class Excerpt:
-    """The shingles of those blocks of a text that were fetched."""
+    """Those blocks of a text that were fetched.
+
+    ``starts`` are those of the passages that lie wholly in them, in ascending order. ``marks`` has
+    a fingerprint for each, the sum of its shingles' hashes.
+    """
 
     def __init__(self, blocks: dict[int, bytes], rules: PassageRules):
-        numbers = sorted(blocks)
-        self._rank = {number: rank for rank, number in enumerate(numbers)}
         self._width = rules.width
-        words = b" ".join(map(blocks.get, numbers)).split()
-        self._shingles = shingle_hashes(words, rules.shingle_words)
+        self._origins, self._shingles = [], []
+        for first, last in merged_ranges(zip(blocks, blocks), gap=1):
+            words = b" ".join(map(blocks.get, range(first, last + 1))).split()
+            self._origins.append(first * BLOCK_WORDS)
+            self._shingles.append(shingle_hashes(words, rules.shingle_words))
+        sums = [window_sums(shingles, self._width) for shingles in self._shingles]
+        self.marks = np.concatenate(sums)
+        self.starts = np.concatenate([at + np.arange(len(s)) for at, s in zip(self._origins, sums)])
+
+    def second_marks(self) -> np.ndarray:
+        """Another 64 bits of each fingerprint, for comparisons across a whole corpus."""
+        return np.concatenate([window_sums(mixed(some), self._width) for some in self._shingles])
 
     def between(self, first: int, last: int) -> tuple[int, np.ndarray]:
-        """The first start that exists in a range, and the shingles of the passages from there."""
+        """The first start that can exist in a range, and the shingles from there on."""
         first = max(first, 0)
-        block, within = divmod(first, BLOCK_WORDS)
-        if block not in self._rank:
-            return first, self._shingles[:0]
-        start = self._rank[block] * BLOCK_WORDS + within
-        return first, self._shingles[start : start + last - first + self._width]
+        stretch = max(bisect_right(self._origins, first) - 1, 0)
+        start = first - self._origins[stretch]
+        return first, self._shingles[stretch][start : start + last - first + self._width]
 
 
 def verify(
-    own: Excerpt, sources: dict[int, list[Excerpt]], candidates: list, familiar: list, rules
+    own: Excerpt, sources: list[tuple[int, Excerpt]], candidates: list, familiar: list, rules
 ) -> tuple[list, list]:
-    """Compare a text with its candidate sources.
+    """Compare a text with its candidate sources, given with their ids in ascending order.
 
     Returns its repeated passages ``(source, start word, end word)``, and for the familiar starts
     that no source holds exactly, their passages' two fingerprints with the starts that have them.
     """
-    passages, settled = [], [np.zeros(0, np.int64)]
+    holder = _holders(own.marks, [source.marks for _, source in sources])
+    passages = []
+    # Along a run of starts that one source holds, start minus index and holder stay the same.
+    is_new = np.diff(own.starts - np.arange(len(holder))) | np.diff(holder)
+    for first, after in pairwise([0, *(np.flatnonzero(is_new) + 1).tolist(), len(holder)]):
+        if first < after and holder[first] >= 0:
+            start, end = int(own.starts[first]), int(own.starts[after - 1]) + rules.min_words
+            passages.append((sources[holder[first]][0], start, end))
+
+    is_open = np.zeros(own.starts.max(initial=0) + 1, bool)
+    is_open[own.starts[holder < 0]] = True
+    texts_of = defaultdict(list)
+    for source_id, source in sources:
+        texts_of[source_id].append(source)
     for source_id, shift, first, last in candidates:
         origin, mine = own.between(first, last)
-        for source in sources.get(source_id, ()):
+        asked = is_open[origin : last + 1]
+        for source in texts_of[source_id] if asked.any() else ():
             source_origin, theirs = source.between(first + shift, last + shift)
-            if not _may_be_alike(mine, theirs, rules):
-                continue
-            exact = _among(window_sums(mine, rules.width), window_sums(theirs, rules.width))
-            alike = exact | _alike(mine, theirs, ~exact, origin + shift - source_origin, rules)
-            settled.append(origin + np.flatnonzero(exact))
-            found = _passages(alike, _among(mine, theirs), rules)
-            passages += [(source_id, origin + start, origin + end) for start, end in found]
-
-    settled = np.sort(np.concatenate(settled))
-    unsettled = defaultdict(list)
+            if _may_be_alike(mine, theirs, rules):
+                alike = _alike(mine, theirs, asked, origin + shift - source_origin, rules)
+                found = _passages(alike, _among(mine, theirs), rules)
+                passages += [(source_id, origin + start, origin + end) for start, end in found]
+
+    is_familiar = np.zeros_like(is_open)
     for first, last in familiar:
-        origin, mine = own.between(first, last)
-        is_open = np.ones(max(len(mine) - rules.width + 1, 0), bool)
-        start, end = settled.searchsorted([origin, origin + len(is_open)])
-        is_open[settled[start:end] - origin] = False
-        sums = [window_sums(values, rules.width)[is_open] for values in (mine, mixed(mine))]
-        marks = zip(*(values.view(np.int64).tolist() for values in sums))
-        for mark, start in zip(marks, (origin + np.flatnonzero(is_open)).tolist()):
-            unsettled[mark].append(start)
+        is_familiar[first : last + 1] = True
+    unsettled = defaultdict(list)
+    if (chosen := (is_open & is_familiar)[own.starts]).any():
+        marks = (some[chosen].view(np.int64).tolist() for some in (own.marks, own.second_marks()))
+        for high, low, start in zip(*marks, own.starts[chosen].tolist()):
+            unsettled[high, low].append(start)
     return passages, [(*mark, starts) for mark, starts in unsettled.items()]
 
 
+def _holders(marks: np.ndarray, offers: list[np.ndarray]) -> np.ndarray:
+    """For each fingerprint the number of the first offer that has it, or -1."""
+    offered = np.concatenate([marks[:0], *offers])
+    if not len(offered):
+        return np.full(len(marks), -1)
+    distinct, first = np.unique(offered, return_index=True)
+    found = np.minimum(distinct.searchsorted(marks), len(distinct) - 1)
+    numbers = np.repeat(np.arange(len(offers)), list(map(len, offers)))
+    return np.where(distinct[found] == marks, numbers[first[found]], -1)
+
+
 def _may_be_alike(mine: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> bool:
     """Whether the two share as many shingles as the poorest passage of ``mine`` would need."""
     if min(len(mine), len(theirs)) < rules.width:
@@ -151,13 +183,13 @@ def _alike(
     mine: np.ndarray, theirs: np.ndarray, asked: np.ndarray, shift: int, rules: PassageRules
 ) -> np.ndarray:
     """Whether each asked passage is similar enough to the one that starts ``shift`` later."""
-    mine, theirs = (sliding_window_view(values, rules.width) for values in (mine, theirs))
     starts = np.flatnonzero(asked)
-    starts = starts[(starts + shift >= 0) & (starts + shift < len(theirs))]
+    starts = starts[(starts + shift >= 0) & (starts + shift + rules.width <= len(theirs))]
     alike = np.zeros(len(asked), bool)
-    for begin in range(0, len(starts), 4096):
-        some = starts[begin : begin + 4096]
-        left, right = mine[some], theirs[some + shift]
+    for begin in range(0, len(starts), _PASSAGES_AT_ONCE):
+        some = starts[begin : begin + _PASSAGES_AT_ONCE]
+        places = some[:, None] + np.arange(rules.width)
+        left, right = mine[places], theirs[places + shift]
         union = _distinct(np.hstack([left, right]))
         alike[some] = (_distinct(left) + _distinct(right) - union) / union >= rules.min_similarity
     return alike

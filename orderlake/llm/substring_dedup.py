@@ -125,7 +125,7 @@ def _with_blocks(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -
     def blocks_under(owner: Column, first: Column, last: Column) -> Column:
         ends = (F.greatest(first, F.lit(0)), last + rules.min_words - 1)
         numbers = F.sequence(*[F.floor(end / BLOCK_WORDS).cast("int") for end in ends])
-        return F.transform(numbers, lambda block: F.struct(owner.alias("owner"), block.alias("block")))
+        return F.transform(numbers, lambda at: F.struct(owner.alias("owner"), at.alias("block")))
 
     def own(starts: Column) -> Column:
         return blocks_under(F.col("doc_id"), starts["first"], starts["last"])
@@ -168,16 +168,15 @@ def _windows(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     offsets = np.cumsum([0, *map(len, shingles)])
     forest, shingles = CartesianForest(offsets), np.concatenate(shingles)
 
-    found = []
-    for multiplier in mixed(np.arange(1, rules.hashes + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1):
+    found, seeds = [], np.arange(1, rules.hashes + 1, dtype=np.uint64)
+    for multiplier in mixed(seeds * GOLDEN) | np.uint64(1):
         hashes = shingles * multiplier
         windows = forest.windows(hashes, rules.width)
         found.append([hashes[offsets[windows.text] + windows.anchor].view(np.int64), *windows])
-    signature, text, anchor, first, last = np.concatenate(found, axis=1)
+    found = np.concatenate(found, axis=1)
 
-    order = np.lexsort((signature, text))
-    signature, text, anchor, first, last = (x[order] for x in (signature, text, anchor, first, last))
-    again = np.zeros(len(order), bool)
+    signature, text, anchor, first, last = found[:, np.lexsort(found[:2])]
+    again = np.zeros(len(signature), bool)
     again[1:] = (signature[1:] == signature[:-1]) & (text[1:] == text[:-1])
     return signature, batch["doc_id"].take(text), anchor, anchor - first, last - first + 1, again
 
@@ -203,9 +202,7 @@ def _verdicts(
     for block in blocks:
         texts[block["owner"], block["text_hash"]][block["block"]] = block["words"]
     excerpts = {key: Excerpt(fetched, rules) for key, fetched in texts.items()}
-    sources = defaultdict(list)
-    for (owner, _), excerpt in excerpts.items():
-        sources[owner].append(excerpt)
+    sources = [(key[0], excerpts[key]) for key in sorted(excerpts) if key[0] != doc_id]
     candidates, familiar = ([tuple(x.values()) for x in rows] for rows in (candidates, familiar))
     for (owner, text_hash), excerpt in excerpts.items():
         if owner == doc_id:
