@@ -80,17 +80,6 @@ class ViewModel:
     slope: float
     intercept: float
 
-    @classmethod
-    def fit(cls, counts: np.ndarray, cells: np.ndarray, labels: np.ndarray) -> "ViewModel":
-        """From counts per label and cell, and the cells and labels of some counted documents.
-
-        Each of those is scored with its own share taken out of the counts, as if it were unseen.
-        """
-        good_share = counts[1].sum() / counts.sum()
-        own = labels[:, None]
-        unseen = _evidence(counts[0][cells] - (1 - own), counts[1][cells] - own, good_share)
-        return cls(_evidence(*counts, good_share), *_platt_line(unseen.sum(axis=1), labels))
-
     def log_odds(self, cells: np.ndarray) -> np.ndarray:
         """The log odds that each document is good."""
         return self.slope * self.evidence[cells].sum(axis=1) + self.intercept
@@ -98,10 +87,31 @@ class ViewModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A classifier per view, and the share of good documents among the labelled."""
+    """A classifier per view, the share of good labels, and the weights that blend the views."""
 
     views: Mapping[str, ViewModel]
     prior: float
+    blend: np.ndarray
+
+    @classmethod
+    def fit(cls, counts: np.ndarray, sample: list, labels: np.ndarray) -> "QualityModel":
+        """From counts per view, label and cell, and the cells and labels of some counted documents.
+
+        Each of those is scored with its own share taken out of the counts, as if it were unseen.
+        """
+        views, calibrated, own = {}, [], labels[:, None]
+        prior_odds = np.log(labels.sum() / (1 - labels).sum())
+        for view, (bad, good), cells in zip(VIEWS, counts, sample):
+            good_share = good.sum() / (good + bad).sum()
+            unseen = _evidence(bad[cells] - (1 - own), good[cells] - own, good_share).sum(axis=1)
+            line = _logistic_weights([unseen], labels, start=[0, prior_odds], stiffness=1e-6)
+            # A view that does worse than chance on unseen documents knows nothing.
+            slope, intercept = line if line[0] > 0 else (0, prior_odds)
+            views[view] = ViewModel(_evidence(bad, good, good_share), slope, intercept)
+            calibrated.append(slope * unseen + intercept)
+        # Independent views would just add up, less the prior that each holds. Labels adjust that.
+        blend = _logistic_weights(calibrated, labels, start=[1, 1, -prior_odds], stiffness=0.1)
+        return cls(views, labels.mean(), blend)
 
     def confident_labels(self, view: str, cells: np.ndarray, doubt: float) -> np.ndarray:
         """The labels that one view is sure of."""
@@ -121,7 +131,7 @@ def co_train(views: DataFrame, training: CoTraining) -> QualityModel | None:
     labels = np.array([row.label for row in sample])
     if len(set(labels)) < 2:
         return None
-    cells = {view: np.array([row[view] for row in sample]) for view in VIEWS}
+    cells = [np.array([row[view] for row in sample]) for view in VIEWS]
 
     model = None
     for _ in range(1 + training.exchanges):
@@ -131,8 +141,7 @@ def co_train(views: DataFrame, training: CoTraining) -> QualityModel | None:
         # At most one row per view, label and cell.
         for place, uses in tallies.groupBy("place").sum("uses").collect():
             counts.flat[place] = uses
-        fitted = {view: ViewModel.fit(own, cells[view], labels) for view, own in zip(VIEWS, counts)}
-        model = QualityModel(fitted, labels.mean())
+        model = QualityModel.fit(counts, cells, labels)
     return model
 
 
@@ -152,8 +161,7 @@ def _cell_counts(batch: pa.RecordBatch, teacher: QualityModel | None, doubt: flo
 
 def _scores(batch: pa.RecordBatch, model: QualityModel) -> Columns:
     content, metadata = (model.views[view].log_odds(_cells(batch, view)) for view in VIEWS)
-    # Each calibrated view holds the prior, which must count only once.
-    combined = content + metadata - np.log(model.prior / (1 - model.prior))
+    combined = np.column_stack([content, metadata, np.ones(batch.num_rows)]) @ model.blend
     has_words = batch["has_words"].to_numpy(zero_copy_only=False)
     chances = [_chance(log_odds) * has_words for log_odds in (content, metadata, combined)]
     return batch["doc_id"], batch["text_hash"], *chances
@@ -168,27 +176,33 @@ def _evidence(bad: np.ndarray, good: np.ndarray, good_share: float) -> np.ndarra
     return np.log((good / good_share + 1) / (bad / (1 - good_share) + 1))
 
 
-def _platt_line(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Fit log odds to scores by Newton's method. Platt's softened labels keep the slope finite."""
+def _logistic_weights(
+    scores: list[np.ndarray], labels: np.ndarray, start: list[float], stiffness: float
+) -> np.ndarray:
+    """Weights for the scores and a constant that give log odds, by Newton's method.
+
+    ``stiffness`` holds them near their start, and Platt's softened labels keep them finite.
+    """
     good, bad = labels.sum(), (1 - labels).sum()
     targets = np.where(labels, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([scores, np.ones(len(scores))])
+    inputs = np.column_stack([*scores, np.ones(len(labels))])
 
-    def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, inputs @ line) - targets * (inputs @ line)).sum()
+    def loss(weights: np.ndarray) -> float:
+        misfit = np.logaddexp(0, inputs @ weights) - targets * (inputs @ weights)
+        return misfit.sum() + stiffness / 2 * np.square(weights - start).sum()
 
-    line = flat = np.array([0, np.log(good / bad)])
+    weights = np.array(start, float)
     for _ in range(50):
-        chances = _chance(inputs @ line)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (chances - targets))
-        while loss(line - step) > loss(line):
+        chances = _chance(inputs @ weights)
+        gradient = inputs.T @ (chances - targets) + stiffness * (weights - start)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + stiffness * np.eye(len(start))
+        step = np.linalg.solve(curvature, gradient)
+        while loss(weights - step) > loss(weights):
             step /= 2
-        line = line - step
+        weights = weights - step
         if np.abs(step).max() < 1e-9:
             break
-    # A view that does worse than chance on unseen documents knows nothing.
-    return tuple(line if line[0] > 0 else flat)
+    return weights
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:
