@@ -58,20 +58,25 @@ def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> Da
     With ``once``, only one row stays of those that have the same id and text.
     """
     key, copy = _unused_name(docs, "key"), _unused_name(docs, "copy")
-    rows = docs.withColumn(key, F.struct(*key_columns()))
+    rows = docs.withColumn(key, _joined(*key_columns()))
     if once:
         others = [quoted(name) for name in docs.columns if name != "text"]
         order = F.to_json(F.struct(F.col("text").isNull(), *others))
         rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(order)))
         rows = rows.filter(F.col(copy) == 1)
-    return rows.join(chosen.select(F.struct(*KEY).alias(key)), key, "semi").drop(key, copy)
+    return rows.join(chosen.select(_joined(*KEY).alias(key)), key, "semi").drop(key, copy)
 
 
 def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose key isn't among the rejected, with all their columns unchanged."""
     key = _unused_name(docs, "key")
-    rows = docs.withColumn(key, F.struct(*key_columns()))
-    return rows.join(rejected.select(F.struct(*KEY).alias(key)), key, "anti").drop(key)
+    rows = docs.withColumn(key, _joined(*key_columns()))
+    return rows.join(rejected.select(_joined(*KEY).alias(key)), key, "anti").drop(key)
+
+
+def _joined(*key: Column | str) -> Column:
+    """A key as one value that is never null, so that a window and a join share one shuffle."""
+    return F.concat_ws(":", *key)
 
 
 def _unused_name(rows: DataFrame, name: str) -> str:

@@ -3,9 +3,11 @@ from collections import Counter
 import pytest
 
 from orderlake.duckdb_sql import statement_for
+from orderlake.llm.corpus import keep_documents, keyed_texts
 from orderlake.llm.exact_dedup import content_chunks, drop_exact_duplicates, exact_duplicates
 from orderlake.llm.queries import exact_duplicate_groups
-from tests.checks import bag, duckdb_on
+from orderlake.sources.workspace import materialize
+from tests.checks import bag, duckdb_on, physical_plan
 from tests.llm.corpora import documents, prose
 
 
@@ -64,5 +66,11 @@ def test_odd_rows(odd_docs):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 4, None, -5, 6])
 
 
+def test_applying_decisions_shuffles_the_texts_once(settings, odd_docs):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chosen = materialize(keyed_texts(odd_docs).drop("text"))
+    assert physical_plan(keep_documents(odd_docs, chosen, once=True)).count("Exchange ") == 2
+
+
 def test_no_documents(no_docs):
     assert exact_duplicates(no_docs).isEmpty()
