@@ -7,6 +7,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -15,8 +16,6 @@ from orderlake.llm.hashing import expand_ranges, mixed, shingle_hashes, window_s
 
 BLOCK_WORDS = 64
 
-_PASSAGES_AT_ONCE = 4096
-
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -183,16 +182,13 @@ def _alike(
     mine: np.ndarray, theirs: np.ndarray, asked: np.ndarray, shift: int, rules: PassageRules
 ) -> np.ndarray:
     """Whether each asked passage is similar enough to the one that starts ``shift`` later."""
-    starts = np.flatnonzero(asked)
-    starts = starts[(starts + shift >= 0) & (starts + shift + rules.width <= len(theirs))]
-    alike = np.zeros(len(asked), bool)
-    for begin in range(0, len(starts), _PASSAGES_AT_ONCE):
-        some = starts[begin : begin + _PASSAGES_AT_ONCE]
-        places = some[:, None] + np.arange(rules.width)
-        left, right = mine[places], theirs[places + shift]
-        union = _distinct(np.hstack([left, right]))
-        alike[some] = (_distinct(left) + _distinct(right) - union) / union >= rules.min_similarity
-    return alike
+    places = [np.arange(len(mine)), np.arange(len(theirs)) - shift]
+    distinct = partial(_distinct_per_passage, starts=len(asked), width=rules.width)
+    union = distinct(np.concatenate([mine, theirs]), np.concatenate(places))
+    shared = distinct(mine, places[0]) + distinct(theirs, places[1]) - union
+    partner = np.arange(len(asked)) + shift
+    has_partner = (partner >= 0) & (partner + rules.width <= len(theirs))
+    return asked & has_partner & (shared / np.maximum(union, 1) >= rules.min_similarity)
 
 
 def _passages(alike: np.ndarray, shared: np.ndarray, rules) -> Iterator[tuple[int, int]]:
@@ -210,6 +206,14 @@ def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others.take(others.searchsorted(values), mode="clip") == values
 
 
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+def _distinct_per_passage(
+    shingles: np.ndarray, places: np.ndarray, starts: int, width: int
+) -> np.ndarray:
+    """For each start from 0, how many different shingles have a place in its passage."""
+    order = np.lexsort((places, shingles))
+    shingles, after = shingles[order], places[order] + 1
+    # A shingle counts for the passages that hold it, but not its occurrence before.
+    first, is_repeat = after - width, shingles[1:] == shingles[:-1]
+    np.maximum(first[1:], after[:-1], out=first[1:], where=is_repeat)
+    enters, leaves = (np.bincount(np.maximum(at, 0), minlength=starts) for at in (first, after))
+    return np.cumsum(enters[:starts] - leaves[:starts])

@@ -6,7 +6,7 @@ import pytest
 
 from orderlake.llm.compact_windows import CartesianForest
 from orderlake.llm.hashing import mixed
-from orderlake.llm.passage_matching import PassageRules
+from orderlake.llm.passage_matching import Excerpt, PassageRules, verify
 from orderlake.llm.queries import texts_without_repeated_passages
 from orderlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.checks import bag
@@ -128,3 +128,16 @@ def test_odd_rows(spark, odd_docs):
 
 def test_no_documents(no_docs):
     assert remove_repeated_passages(no_docs).isEmpty()
+
+
+@pytest.mark.parametrize("vocabulary", [4, 30])
+def test_verification_agrees_with_the_jaccard_similarity_of_sets(vocabulary):
+    rules, pick = PassageRules(min_words=12, shingle_words=1), random.Random(vocabulary)
+    for seed in range(200):
+        source = [word.encode() for word in words(12, seed, vocabulary)]
+        own = [pick.choice([word] * 7 + [b"other", source[0]]) for word in source]
+        own[0], own[-1] = source[0], source[-1]
+        mine, theirs = (Excerpt({0: b" ".join(text)}, rules) for text in (own, [b"x", *source]))
+        passages, _ = verify(mine, [(7, theirs)], [(7, 1, -11, 0)], [], rules)
+        is_alike = len(set(own) & set(source)) / len(set(own) | set(source)) >= 0.8
+        assert passages == [(7, 0, 12)] * is_alike
