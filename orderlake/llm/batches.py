@@ -8,7 +8,8 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +61,20 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_batches(rows, run, schema)
 
 
+def filter_batches(
+    rows: DataFrame, columns: Sequence[Column], keeps: Callable[[pa.RecordBatch], Iterable[bool]]
+) -> DataFrame:
+    """The rows that ``keeps`` says yes to. It is shown batches of just these columns."""
+    _supply_package(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_kept(shown: pa.Array) -> pa.Array:
+        pieces = _slices(pa.RecordBatch.from_struct_array(shown))
+        return pa.array([kept for piece in pieces for kept in keeps(piece)], pa.bool_())
+
+    return rows.filter(is_kept(F.struct(*columns)))
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         yield from _slices(batch.slice(0, batch.num_rows // 2))

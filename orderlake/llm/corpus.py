@@ -67,13 +67,6 @@ def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> Da
     return rows.join(chosen.select(_joined(*KEY).alias(key)), key, "semi").drop(key, copy)
 
 
-def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key isn't among the rejected, with all their columns unchanged."""
-    key = _unused_name(docs, "key")
-    rows = docs.withColumn(key, _joined(*key_columns()))
-    return rows.join(rejected.select(_joined(*KEY).alias(key)), key, "anti").drop(key)
-
-
 def _joined(*key: Column | str) -> Column:
     """A key as one value that is never null, so that a window and a join share one shuffle."""
     return F.concat_ws(":", *key)

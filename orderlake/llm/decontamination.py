@@ -14,14 +14,15 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import map_rows
-from orderlake.llm.corpus import KEY, KEY_SCHEMA, drop_documents, keyed_texts, text_bytes
+from orderlake.llm.batches import filter_batches, map_rows
+from orderlake.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, text_bytes
 from orderlake.llm.hashing import bit_rows, find_all, from_bit_rows, shingle_hashes, window_sums
 from orderlake.operators.skew import look_up
-from orderlake.sources.workspace import materialize
+from orderlake.sources.workspace import materialize, supersede
 
 INDEX_BYTES = 8 << 20
 
@@ -100,10 +101,27 @@ def contamination_report(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
-    """The rows without any :func:`find_leaks`, with all their columns unchanged."""
-    return drop_documents(docs, find_leaks(docs, benchmark, rules))
+    """The rows without any :func:`find_leaks`, with all their columns unchanged.
+
+    They are filtered where they are read, and stored between two parts of the benchmark.
+    """
+    stored = []
+    for number, items in enumerate(_benchmark_parts(benchmark, index_bytes)):
+        if number:
+            docs = supersede(docs, *stored)
+            stored = [docs]
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(items, rules))
+
+        def is_clean(batch: pa.RecordBatch, index=index) -> list[bool]:
+            return [not index.value.leaks(text) for text in batch["text"].to_pylist()]
+
+        docs = filter_batches(docs, [text_bytes().alias("text")], is_clean)
+    return docs
 
 
 class BenchmarkIndex:

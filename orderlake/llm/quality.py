@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import Columns, map_batches
-from orderlake.llm.corpus import KEY, KEY_SCHEMA, drop_documents
-from orderlake.llm.quality_features import CELLS, VIEWS, document_views
-from orderlake.sources.workspace import materialize
+from orderlake.llm.batches import Columns, filter_batches, map_batches
+from orderlake.llm.corpus import KEY, KEY_SCHEMA
+from orderlake.llm.quality_features import CELLS, VIEWS, document_views, view_inputs, views_of
+from orderlake.sources.workspace import materialize, materialized
 
 _UNLABELLED = -1
 _SCORES = ("content_score", "metadata_score", "score")
@@ -52,24 +52,33 @@ def score_quality(
     sample holds both labels nothing can be learnt: then scores are null and every text with words
     is kept. Null metadata is a value of its own, and no column but the metadata is read.
     """
-    known = labels.filter(F.col("quality").cast("int").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.min(F.col("quality").cast("int")).alias("label"))
-    views = document_views(docs, training.metadata).join(known, "doc_id", "left")
-    views = materialize(views.fillna({"label": _UNLABELLED}))
-
+    views = materialize(_labelled_views(docs, labels, training))
     model = co_train(views.filter("has_words"), training)
     if model is None:
         unknown = [F.lit(None).cast("double").alias(name) for name in _SCORES]
         return views.select(*KEY, *unknown, F.col("has_words").alias("kept"))
     schema = ", ".join([KEY_SCHEMA, *(f"{name} double" for name in _SCORES)])
-    scores = map_batches(views, partial(_scores, model=model), schema)
+    scores = map_batches(views, lambda b: [*b.select(KEY).columns, *_scores(b, model)], schema)
     return scores.withColumn("kept", F.col("score") >= threshold)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows that :func:`score_quality` keeps, with all their columns unchanged."""
-    rejected = score_quality(docs, labels, threshold).filter("NOT kept").select(*KEY)
-    return drop_documents(docs, materialize(rejected))
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.5, training: CoTraining = CoTraining()
+) -> DataFrame:
+    """The rows that :func:`score_quality` keeps, with all their columns unchanged.
+
+    After training, they are scored again where they are read, so that no text is shuffled.
+    """
+    with materialized(_labelled_views(docs, labels, training)) as views:
+        model = co_train(views.filter("has_words"), training)
+
+    def is_good(batch: pa.RecordBatch) -> list[bool]:
+        views = views_of(batch)
+        if model is None:
+            return views["has_words"].to_pylist()
+        return (_scores(views, model)[-1] >= threshold).tolist()
+
+    return filter_batches(docs, view_inputs(docs, training.metadata), is_good)
 
 
 @dataclass(frozen=True)
@@ -145,6 +154,13 @@ def co_train(views: DataFrame, training: CoTraining) -> QualityModel | None:
     return model
 
 
+def _labelled_views(docs: DataFrame, labels: DataFrame, training: CoTraining) -> DataFrame:
+    label = F.col("quality").cast("int")
+    known = labels.filter(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    views = document_views(docs, training.metadata).join(known, "doc_id", "left")
+    return views.fillna({"label": _UNLABELLED})
+
+
 def _cell_counts(batch: pa.RecordBatch, teacher: QualityModel | None, doubt: float) -> Columns:
     """Count each view's cells under the known labels and those that the other view is sure of."""
     counts = []
@@ -159,12 +175,11 @@ def _cell_counts(batch: pa.RecordBatch, teacher: QualityModel | None, doubt: flo
     return np.flatnonzero(counts), counts[counts > 0]
 
 
-def _scores(batch: pa.RecordBatch, model: QualityModel) -> Columns:
+def _scores(batch: pa.RecordBatch, model: QualityModel) -> list[np.ndarray]:
     content, metadata = (model.views[view].log_odds(_cells(batch, view)) for view in VIEWS)
     combined = np.column_stack([content, metadata, np.ones(batch.num_rows)]) @ model.blend
     has_words = batch["has_words"].to_numpy(zero_copy_only=False)
-    chances = [_chance(log_odds) * has_words for log_odds in (content, metadata, combined)]
-    return batch["doc_id"], batch["text_hash"], *chances
+    return [_chance(log_odds) * has_words for log_odds in (content, metadata, combined)]
 
 
 def _cells(batch: pa.RecordBatch, view: str) -> np.ndarray:

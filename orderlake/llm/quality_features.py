@@ -9,12 +9,11 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from xxhash import xxh3_64_intdigest
@@ -47,7 +46,17 @@ _KIND_OF_BYTE = np.array(
 
 
 def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
-    """Each document's key, its cells in both views, and whether it ``has_words``.
+    """Each document's key and what :func:`views_of` makes of it."""
+
+    def with_key(batch: pa.RecordBatch) -> Columns:
+        return batch["doc_id"], batch["text_hash"], *views_of(batch).columns
+
+    schema = f"{KEY_SCHEMA}, content array<int>, metadata array<int>, has_words boolean"
+    return map_batches(docs.select(*key_columns(), *view_inputs(docs, metadata)), with_key, schema)
+
+
+def view_inputs(docs: DataFrame, metadata: Sequence[str]) -> list[Column]:
+    """The columns that :func:`views_of` needs.
 
     Of the ``metadata`` columns, numbers count by their order of magnitude and all else by value.
     Null is a value like any other, and a missing column is null.
@@ -59,21 +68,19 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         if isinstance(kinds.get(name), NumericType):
             value = F.floor(F.log2(value.cast("double") + 1))
         facts.append(F.concat_ws("=", F.lit(name), value.cast("string")).cast("binary"))
-    facts = F.array(*facts).cast("array<binary>")
-    given = docs.select(*key_columns(), text_bytes().alias("text"), facts.alias("facts"))
-    schema = f"{KEY_SCHEMA}, content array<int>, metadata array<int>, has_words boolean"
-    return map_batches(given, _views, schema)
-
-
-def _views(batch: pa.RecordBatch) -> Columns:
-    texts = batch["text"].to_pylist()
-    content = partial(_content_cells, compressor=zstandard.ZstdCompressor(level=1))
-    return (
-        batch["doc_id"],
-        batch["text_hash"],
-        [list(content(text)) for text in texts],
-        [list(_metadata_cells(*page)) for page in zip(texts, batch["facts"].to_pylist())],
-        [bool(text.strip()) for text in texts],
+    return [text_bytes().alias("text"), F.array(*facts).cast("array<binary>").alias("facts")]
+
+
+def views_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each document's cells in both views, and whether it ``has_words``."""
+    texts, facts = batch["text"].to_pylist(), batch["facts"].to_pylist()
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.record_batch(
+        {
+            "content": [list(_content_cells(text, compressor)) for text in texts],
+            "metadata": [list(_metadata_cells(*page)) for page in zip(texts, facts)],
+            "has_words": [bool(text.strip()) for text in texts],
+        }
     )
 
 

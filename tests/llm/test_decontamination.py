@@ -99,6 +99,8 @@ def test_reworded_items_are_found_whatever_the_parts_of_the_benchmark(spark, ind
     assert bag(leaks, "doc_id", "item_id", "start_word", "end_word") == Counter(
         [(0, 2, 7, 19), (0, 4, 7, 19), (1, 1, 0, 80), (4, 1, 0, 78)]
     )
+    clean = drop_contaminated(docs, benchmark, index_bytes=index_bytes)
+    assert bag(clean, "doc_id") == Counter([(2,), (3,)])
 
 
 def test_odd_rows(spark, odd_docs):

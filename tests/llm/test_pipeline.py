@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.checks import physical_plan
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_bpe import library_ids
 from tests.llm.test_quality import labels_of, shouted
@@ -60,3 +61,8 @@ def test_stages_take_odd_rows_and_no_rows(spark, folder, odd_docs, no_docs, name
     dropped = {"quality_classifier": 3, "exact_dedup": 3, "simhash_near_dedup": 4}.get(name, 0)
     assert stage(spark, odd_docs, folder).count() == len(odd_rows()) - dropped
     assert stage(spark, no_docs, folder).isEmpty()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.decontaminate])
+def test_filtering_stages_neither_shuffle_nor_join_the_texts(spark, folder, odd_docs, stage):
+    assert "Exchange" not in physical_plan(stage(spark, odd_docs, folder))
