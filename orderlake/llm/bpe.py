@@ -108,7 +108,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_pieces)
+        return PieceCache(self._encode_pieces, capacity=300_000)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:

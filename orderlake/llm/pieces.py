@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 ID_TYPE = np.dtype("<u4")
 
 _LONGEST_CACHED = 48
+_PIECES_AT_ONCE = 1 << 14
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -75,11 +76,13 @@ class PieceCache:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         new = [index for index, known in enumerate(ids) if known is None]
-        texts = [distinct[index].decode(errors="replace") for index in new]
-        for index, made in zip(new, self._encode(texts), strict=True):
-            ids[index] = made
-            if len(distinct[index]) <= _LONGEST_CACHED:
-                self._known[distinct[index]] = made
+        for start in range(0, len(new), _PIECES_AT_ONCE):
+            some = new[start : start + _PIECES_AT_ONCE]
+            texts = [distinct[index].decode(errors="replace") for index in some]
+            for index, made in zip(some, self._encode(texts), strict=True):
+                ids[index] = made
+                if len(distinct[index]) <= _LONGEST_CACHED:
+                    self._known[distinct[index]] = made
         if len(self._known) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         in_order = pa.array(ids, pa.binary()).take(coded.indices)
