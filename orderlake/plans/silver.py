@@ -70,13 +70,15 @@ def silver_by_day(bronze: DataFrame, heavy: DataFrame | None, run_time: datetime
     """
     lines = snake_case_columns(bronze).drop("execution_datetime")
     compared = [name for name in lines.columns if name not in ("file_path", *DATE_PARTS)]
-    dealt = lines.withColumns({"_hash": hash64(compared), "_piece": F.lit(0)})
+    dealt, task = lines.withColumn("_hash", hash64(compared)), list(DATE_PARTS)
+    # A constant piece would be folded out of the window's keys only, and cost a second shuffle.
     if heavy is not None:
         dealt = look_up(dealt, heavy.withColumnRenamed("pieces", "_pieces"), DATE_PARTS, "left")
         dealt = dealt.withColumn("_piece", F.pmod("_hash", "_pieces"))
+        task.append("_piece")
 
-    copies = Window.partitionBy(*DATE_PARTS, "_piece", "_hash", *map(quoted, compared))
-    numbered = dealt.repartition(*DATE_PARTS, "_piece").withColumn(
+    copies = Window.partitionBy(*task, "_hash", *map(quoted, compared))
+    numbered = dealt.repartition(*task).withColumn(
         "_copy", F.row_number().over(copies.orderBy("file_path"))
     )
     distinct = require_columns(numbered.filter("_copy = 1"), lines.columns)

@@ -14,7 +14,7 @@ from orderlake.plans.bronze import to_bronze
 from orderlake.plans.golden_sales import load_golden_sales, missing_headers
 from orderlake.plans.silver import load_silver, read_quarter, to_silver
 from orderlake.schema import DATE_PARTS, ORDER_HEADER
-from orderlake.sources import writers
+from orderlake.sources import files, writers
 from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import shared_folder
 from tests.checks import bag, corrupt, final_plan, local_path, physical_plan, stored_files
@@ -91,6 +91,17 @@ def test_silver_takes_one_shuffle_and_splits_a_heavy_day(spark, settings, monkey
     assert sources == set(map(local_path, bronze.read().inputFiles()))
 
 
+@pytest.mark.parametrize("tasks_needed", [1, 3])
+def test_silver_without_heavy_days_has_one_file_a_day(spark, settings, tmp_path, tasks_needed):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    bronze, silver = (ParquetTable(spark, str(tmp_path / n), DATE_PARTS) for n in ("b", "s"))
+    rows = [line(n, order_date=f"0{1 + n % 6}/03/2024") for n in range(600)]
+    bronze.overwrite(to_bronze(extract(spark, rows + rows[:50]), RUN_TIME))
+    task_bytes = files.total_bytes(spark, bronze.path) // tasks_needed
+    assert load_silver(bronze, silver, RUN_TIME, task_bytes) == 600
+    assert len(stored_files(silver.path)) == 6
+
+
 def test_a_loop_keeps_only_its_latest_table(spark):
     def tables() -> set:
         return set(local_path(shared_folder(spark)).glob("*/intermediate-*"))
