@@ -2,9 +2,11 @@
 
 A leaf holds a pair's rank and, in its low bits, the pair's position. Every inner node holds the
 smaller of its children, so the root is the leftmost pair of the lowest rank. A merge changes three
-leaves, and a word of n bytes takes O(n log n). Words of like length take their steps together.
+leaves, and a word of n bytes takes O(n log n). Words of like length take their steps together,
+in arrays, and the last few of them one by one, in plain integers.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import numpy as np
@@ -12,6 +14,8 @@ import numpy as np
 _NO_SYMBOL = -1
 _NO_MERGE = np.iinfo(np.int64).max
 _LOW_BITS = (1 << 32) - 1
+# One step in arrays costs about as much as this many in plain integers.
+_FEW_WORDS = 8
 
 
 class MergeRules:
@@ -50,7 +54,7 @@ class MergeRules:
         trees = SegmentTrees(leaves)
 
         words = np.arange(len(starts))
-        while len(words := words[trees.roots(words) != _NO_MERGE]):
+        while len(words := words[trees.roots(words) != _NO_MERGE]) > _FEW_WORDS:
             best, first = trees.roots(words), starts[words]
             left = best & _LOW_BITS
             right = chain.merge(left, self._merged[best >> 32])
@@ -58,6 +62,21 @@ class MergeRules:
             trees.update(words, right - first, _NO_MERGE)
             trees.update(words, left - first, self._leaf(chain, left))
             trees.update(words, before - first, self._leaf(chain, before))
+        for word in words.tolist():
+            self._finish_word(chain, int(starts[word]), trees.single(word))
+
+    def _finish_word(self, chain: "_Chain", first: int, tree: "SegmentTree") -> None:
+        """The same steps for one word alone."""
+        symbols, following = memoryview(chain.symbols), memoryview(chain.following)
+        pairs, ranks = memoryview(self._pairs), memoryview(self._ranks)
+        while (best := tree.root()) != _NO_MERGE:
+            left = best & _LOW_BITS
+            tree.update(int(chain.merge(left, self._merged[best >> 32])) - first, _NO_MERGE)
+            for position in (max(int(chain.preceding[left]), first), left):
+                pair = symbols[position] << 32 | symbols[following[position]]
+                found = bisect_left(pairs, pair)
+                leaf = ranks[found] << 32 | position if pairs[found] == pair else _NO_MERGE
+                tree.update(position - first, leaf)
 
     def _leaf(self, chain: "_Chain", positions: np.ndarray) -> np.ndarray:
         pairs = chain.symbols[positions] << 32 | chain.symbols[chain.following[positions]]
@@ -92,6 +111,29 @@ class SegmentTrees:
         met[1:] = self._nodes[base + (path[:-1] ^ 1)]
         self._nodes[base + path] = np.minimum.accumulate(met)
 
+    def single(self, tree: int) -> "SegmentTree":
+        """One of the trees, on the same memory."""
+        return SegmentTree(self._nodes.reshape(-1, 2 * self._width)[tree])
+
+
+class SegmentTree:
+    """A minimum tree whose node n, counted from 1, has the children 2n and 2n + 1."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._nodes = memoryview(nodes)
+
+    def root(self) -> int:
+        """The smallest leaf."""
+        return self._nodes[1]
+
+    def update(self, leaf: int, value: int) -> None:
+        """Set a leaf, and redo the nodes above it as far as they change."""
+        nodes = self._nodes
+        node = leaf + len(nodes) // 2
+        while node and nodes[node] != value:
+            nodes[node] = value
+            value, node = min(value, nodes[node ^ 1]), node >> 1
+
 
 class _Chain:
     """Symbols as a doubly linked list, in which a merge moves nothing."""

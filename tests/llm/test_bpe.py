@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,18 @@ def test_one_very_long_word(unit):
     assert codec().encode(pa.array([text.encode()])).to_pylist() == [library_ids(text)]
 
 
+def test_long_words_that_finish_at_different_times():
+    pick = np.random.default_rng(2)
+    lengths = [*range(300, 500, 10), 200_000]
+    text = " ".join("".join(pick.choice(list("acgt"), length)) for length in lengths)
+    assert codec().encode(pa.array([text.encode()])).to_pylist() == [library_ids(text)]
+
+
+def test_many_words_of_like_length():
+    text = " ".join(map("".join, product("aeht", repeat=6)))
+    assert codec().encode(pa.array([text.encode()])).to_pylist() == [library_ids(text)]
+
+
 def test_lowest_rank_merges_first_and_leftmost_among_equals():
     rules = MergeRules([(2, 3, 10), (1, 1, 11), (1, 2, 12), (11, 1, 13)])
     ids, offsets = rules.apply(np.array([1, 2, 3, 1, 1, 1, 1, 2]), np.array([3, 3, 0, 1, 1]))
@@ -77,6 +90,16 @@ def test_segment_tree_roots_follow_point_updates():
         assert trees.roots(every).tolist() == leaves.min(axis=1).tolist()
 
 
+def test_a_single_tree_follows_point_updates():
+    pick = np.random.default_rng(1)
+    leaves = pick.integers(20, size=(3, 16))
+    tree = SegmentTrees(leaves).single(1)
+    for place, value in pick.integers((16, 20), size=(500, 2)).tolist():
+        leaves[1, place] = value
+        tree.update(place, value)
+        assert tree.root() == leaves[1].min()
+
+
 def test_digests_of_the_stored_documents(spark, corpus_dir, corpus):
     def digest(data: bytes) -> str:
         return hashlib.sha256(data).hexdigest()
