@@ -38,12 +38,13 @@ _LEAK_SCHEMA = (
 class LeakRules:
     """A window is a leak if it is within ``radius`` bits of an item and as similar as asked.
 
-    At a similarity of 0.8 fingerprints differ in about 10 bits, and rarely in more than 15.
+    At a similarity of 0.8 fingerprints differ in about 10 bits. One pair in 35 differs in more
+    than 15, but only about one in 100,000 in more than the default radius.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 23
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius <= 64:

@@ -64,6 +64,16 @@ def test_the_index_finds_exactly_the_windows_within_radius_and_similarity(radius
         assert [(leak[0], leak[-1]) for leak in index.leaks(text.encode())] == expected
 
 
+def test_the_default_radius_loses_no_item_near_the_similarity_threshold():
+    items = [words(51 + seed % 3, seed) for seed in range(600)]
+    texts = [" ".join([*item[:25], "reworded", *item[26:]]) for item in items]
+    items = list(map(" ".join, items))
+    index = BenchmarkIndex(list(enumerate(map(str.encode, items))), LeakRules())
+    expected = [similarity(shingles(a), shingles(b)) >= 0.8 for a, b in zip(texts, items)]
+    assert sum(expected) > 300
+    assert [bool(index.leaks(text.encode())) for text in texts] == expected
+
+
 def test_stored_documents_match_brute_force(spark, corpus_dir, corpus):
     items = pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist()
     items = {item["item_id"]: shingles(item["text"]) for item in items}
