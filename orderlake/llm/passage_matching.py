@@ -63,7 +63,9 @@ def join_intervals(doc_id: int, matches: np.ndarray, rules: PassageRules) -> tup
     candidates ``(source, shift, first, last)`` on which enough hashes agree, and the *familiar*
     ranges of starts, all of whose min-hashes have occurred before.
     """
-    first, last, anchor, source, source_anchor = matches
+    first, last, _, source, _ = matches
+    if len(first) < rules.min_agreeing:
+        return [], []
     cuts = np.union1d(first, last + 1)
     window, segment = expand_ranges(cuts.searchsorted(first), cuts.searchsorted(last + 1))
     is_familiar = np.bincount(segment) >= rules.hashes
@@ -73,16 +75,46 @@ def join_intervals(doc_id: int, matches: np.ndarray, rules: PassageRules) -> tup
     chosen[window[(votes[ballot] >= rules.min_agreeing) | is_familiar[segment]]] = True
     chosen &= source != doc_id
 
+    candidates = merged_candidates(
+        (source_id, source_at - at, at - rules.width + 1, at)
+        for at, source_id, source_at in zip(*matches[2:, chosen].tolist())
+    )
+    familiar = zip(cuts[:-1][is_familiar].tolist(), (cuts[1:][is_familiar] - 1).tolist())
+    return candidates, merged_ranges(familiar, gap=1)
+
+
+def merged_candidates(candidates: Iterable[Iterable[int]]) -> list[tuple]:
+    """Unite the candidates ``(source, shift, first, last)`` that continue one another."""
     diagonals = defaultdict(list)
-    for at, source_id, source_at in zip(*matches[2:, chosen].tolist()):
-        diagonals[source_id, source_at - at].append((at - rules.width + 1, at))
-    candidates = [
+    for source_id, shift, first, last in candidates:
+        diagonals[source_id, shift].append((first, last))
+    return [
         (*diagonal, *starts)
         for diagonal, ranges in diagonals.items()
         for starts in merged_ranges(ranges, gap=1)
     ]
-    familiar = zip(cuts[:-1][is_familiar].tolist(), (cuts[1:][is_familiar] - 1).tolist())
-    return candidates, merged_ranges(familiar, gap=1)
+
+
+def mixed_pairs(signature: np.ndarray, matches: np.ndarray, rules: PassageRules) -> list[tuple]:
+    """The overlapping windows whose min-hashes were first seen in different places, two by two.
+
+    ``matches`` is as in :func:`join_intervals`. A pair has a signature of its own, an anchor, and
+    whether the document has had that signature before. A window starts inside at most one window
+    of each other hash, so a text has fewer than ``rules.hashes`` pairs for each window.
+    """
+    order = np.argsort(matches[0])
+    signature, (first, last, anchor, source, source_anchor) = signature[order], matches[:, order]
+    following, shift = np.arange(len(first)) + 1, source_anchor - anchor
+    # No single text reaches this limit; it keeps many texts under one id from all pairing up.
+    limit = following + rules.hashes * rules.width
+    one, other = expand_ranges(following, np.minimum(first.searchsorted(last, "right"), limit))
+    is_mixed = (source[one] != source[other]) | (shift[one] != shift[other])
+    if not is_mixed.any():
+        return []
+    one, other = one[is_mixed], other[is_mixed]
+    anchors = anchor[np.where(signature[one] < signature[other], one, other)]
+    pairs = sorted(set(zip((signature[one] + signature[other]).tolist(), anchors.tolist())))
+    return [(*pair, pair[0] == before[0]) for before, pair in pairwise([(None,), *pairs])]
 
 
 class Excerpt:

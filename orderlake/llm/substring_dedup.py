@@ -4,8 +4,10 @@
 2. Each window is tied to the first document with the same min-hash. A passage in a million
    documents thus gives a million ties, not all their pairs.
 3. A document's windows are overlaid across the hashes. Where enough agree, it has a candidate.
-4. The blocks of words under the candidates are fetched, and the passages compared.
-5. A passage whose min-hashes all occur earlier, but in documents that don't hold it, may still be
+4. In a large corpus most phrases have occurred somewhere, so those ties often lead apart. Two
+   overlapping windows that do are tied once more, to the first document that has them together.
+5. The blocks of words under the candidates are fetched, and the passages compared.
+6. A passage whose min-hashes all occur earlier, but in documents that don't hold it, may still be
    shared with a third one. Those passages are grouped by fingerprint, so no exact repeat is lost.
 """
 
@@ -28,7 +30,9 @@ from orderlake.llm.passage_matching import (
     Excerpt,
     PassageRules,
     join_intervals,
+    merged_candidates,
     merged_ranges,
+    mixed_pairs,
     verify,
 )
 from orderlake.operators.skew import look_up
@@ -37,7 +41,8 @@ from orderlake.sources.workspace import materialize, supersede
 _WINDOW_SCHEMA = "signature long, doc_id long, anchor int, reach int, starts int, again boolean"
 _CANDIDATE_SCHEMA = (
     "doc_id long, candidates array<struct<source_id long, shift int, first int, last int>>,"
-    " familiar array<struct<first int, last int>>"
+    " familiar array<struct<first int, last int>>,"
+    " pairs array<struct<signature long, anchor int, again boolean>>"
 )
 _VERDICT_SCHEMA = (
     f"{KEY_SCHEMA}, passages array<struct<source_id long, start_word int, end_word int>>,"
@@ -55,7 +60,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     Returns the document's key, ``source_id``, ``start_word`` and an exclusive ``end_word``;
     passages may overlap. Words end at ASCII white space, and A to Z count as lower case. Every run
     of ``rules.min_words`` that occurs in an earlier document is covered. Near repeats are found
-    with the odds of min-hashing, among the first documents with each min-hash.
+    with the odds of min-hashing, among the first documents with each two overlapping min-hashes.
 
     Repeats within one document, or between rows with the same id, don't count. Rows without an id
     have no place in the order and take no part. Null, empty and short texts have no passages.
@@ -87,36 +92,64 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
 def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
     cut = partial(_windows, rules=rules)
     windows = materialize(map_batches(texts.drop("text_hash"), cut, _WINDOW_SCHEMA))
-    leaders = materialize(
-        windows.filter("NOT again")
-        .groupBy("signature")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("last_id"),
-            F.min_by("anchor", "doc_id").alias("source_anchor"),
-        )
-        .filter("source_id < last_id")
-        .drop("last_id")
-    )
+    leaders = _leaders(windows)
     first = F.col("anchor") - F.col("reach")
     match = F.array(
+        "signature",
+        F.expr("int(source_id < doc_id OR again)"),
         first,
         first + F.col("starts") - 1,
         "anchor",
         F.coalesce("source_id", "doc_id"),
         F.coalesce("source_anchor", "anchor"),
     )
-    # The set drops the matches of repeated rows, but not equal matches under different hashes.
-    distinct = F.collect_set(F.struct("signature", match.alias("match")))["match"]
-    # A document's matches are fewer than its words, however many others share them.
+    # A document's matches are fewer than its words, however many others share them. The set drops
+    # those of repeated rows.
     matches = (
         windows.join(leaders, "signature", "left")
-        .filter("source_id < doc_id OR again")
+        .filter("source_id IS NOT NULL OR again")
         .groupBy("doc_id")
-        .agg(F.flatten(distinct).alias("matches"))
+        .agg(F.flatten(F.collect_set(match)).alias("matches"))
     )
     overlaid = map_batches(matches, partial(_overlaid, rules=rules), _CANDIDATE_SCHEMA)
-    return supersede(overlaid.filter("size(candidates) + size(familiar) > 0"), windows, leaders)
+    overlaid = overlaid.filter("size(candidates) + size(familiar) + size(pairs) > 0")
+    return _with_paired_candidates(supersede(overlaid, windows, leaders), rules)
+
+
+def _leaders(windows: DataFrame) -> DataFrame:
+    """Store, for each signature that several documents have, the first one and its anchor there."""
+    return materialize(
+        windows.filter("NOT again")
+        .groupBy("signature")
+        .agg(
+            F.min("doc_id").alias("source_id"),
+            F.max("doc_id").alias("last_id"),
+            F.min_by("anchor", "doc_id").alias("source_anchor"),
+        )
+        .filter("source_id < last_id")
+        .drop("last_id")
+    )
+
+
+def _with_paired_candidates(overlaid: DataFrame, rules: PassageRules) -> DataFrame:
+    """Replace the stored table by one in which pairs that occur earlier have become candidates."""
+    pairs, anchor = overlaid.select("doc_id", F.inline("pairs")), F.col("anchor")
+    leaders = _leaders(pairs)
+    candidate = F.struct(
+        "source_id",
+        (F.col("source_anchor") - anchor).alias("shift"),
+        (anchor - rules.width + 1).alias("first"),
+        anchor.alias("last"),
+    )
+    paired = (
+        pairs.join(leaders, "signature")
+        .filter("source_id < doc_id")
+        .groupBy("doc_id")
+        .agg(F.collect_set(candidate).alias("paired"))
+    )
+    both = F.coalesce(F.concat("candidates", "paired"), "candidates").alias("candidates")
+    candidates = overlaid.join(paired, "doc_id", "left").select("doc_id", both, "familiar")
+    return supersede(candidates.filter("size(candidates) + size(familiar) > 0"), overlaid, leaders)
 
 
 def _with_blocks(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -182,11 +215,13 @@ def _windows(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
 
 
 def _overlaid(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
-    joined = [
-        join_intervals(doc_id, matches.values.to_numpy().reshape(-1, 5).T, rules)
-        for doc_id, matches in zip(batch["doc_id"].to_pylist(), batch["matches"])
-    ]
-    return batch["doc_id"], *map(list, zip(*joined))
+    rows = []
+    for doc_id, numbers in zip(batch["doc_id"].to_pylist(), batch["matches"]):
+        table = numbers.values.to_numpy().reshape(-1, 7).T
+        signature, was_seen, matches = table[0], table[1] == 1, table[2:]
+        joined = join_intervals(doc_id, matches[:, was_seen], rules)
+        rows.append((*joined, mixed_pairs(signature, matches, rules)))
+    return batch["doc_id"], *map(list, zip(*rows))
 
 
 def _blocks(doc_id: int, text_hash: int, text: bytes) -> Iterator[tuple]:
@@ -203,7 +238,8 @@ def _verdicts(
         texts[block["owner"], block["text_hash"]][block["block"]] = block["words"]
     excerpts = {key: Excerpt(fetched, rules) for key, fetched in texts.items()}
     sources = [(key[0], excerpts[key]) for key in sorted(excerpts) if key[0] != doc_id]
-    candidates, familiar = ([tuple(x.values()) for x in rows] for rows in (candidates, familiar))
+    candidates = merged_candidates(map(dict.values, candidates))
+    familiar = [tuple(starts.values()) for starts in familiar]
     for (owner, text_hash), excerpt in excerpts.items():
         if owner == doc_id:
             yield doc_id, text_hash, *verify(excerpt, sources, candidates, familiar, rules)

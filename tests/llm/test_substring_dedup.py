@@ -93,6 +93,20 @@ def test_passages_with_one_changed_word_are_nearly_always_found(spark):
     assert len(found) >= 97 and all(doc_id == 100 + source for doc_id, source in found)
 
 
+@pytest.mark.parametrize("phrase_books", [1, 50])
+def test_a_near_copy_is_found_although_all_its_phrases_occur_earlier(spark, phrase_books):
+    texts = defaultdict(str)
+    for pair in range(100):
+        passage = words(60, seed=pair)
+        for at in range(56):
+            texts[at % phrase_books] += " ".join([*passage[at : at + 5], f"{pair}.{at} "])
+        texts[100 + pair] = " ".join([*words(20, pair + 0.1), *passage])
+        passage[30] = "changed"
+        texts[200 + pair] = " ".join([*passage, *words(20, pair + 0.2)])
+    found = bag(repeated_passages(documents(spark, texts.items())), "doc_id", "source_id")
+    assert len(found) >= 97 and all(doc_id == 100 + source >= 200 for doc_id, source in found)
+
+
 def test_a_passage_in_many_documents_is_tied_to_the_first_only(spark):
     texts = [f"{prose(20, doc_id)} {prose(60, -1.5)} {doc_id}" for doc_id in range(400)]
     found = bag(repeated_passages(documents(spark, enumerate(texts))), "doc_id", "source_id")
