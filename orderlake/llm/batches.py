@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
 
@@ -50,11 +51,14 @@ def map_batches(
 
 
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each row, given as one argument per column, into any number of rows."""
+    """Turn each row, given as one argument per column, into any number of rows.
+
+    An array of structs is given as a list of tuples, which is empty if the array is null.
+    """
     width = len(StructType.fromDDL(schema))
 
     def run(batch: pa.RecordBatch) -> Columns:
-        given = zip(*(column.to_pylist() for column in batch.columns))
+        given = zip(*map(_python_values, batch.columns))
         made = [row for values in given for row in function(*values)]
         return [[row[index] for row in made] for index in range(width)]
 
@@ -75,6 +79,18 @@ def filter_batches(
     return rows.filter(is_kept(F.struct(*columns)))
 
 
+def _python_values(column: pa.Array) -> list:
+    """Arrow converts nested values one by one, which is many times slower than field by field."""
+    if not (pa.types.is_list(column.type) and pa.types.is_struct(column.type.value_type)):
+        return column.to_pylist()
+    fields = [
+        field.to_pylist() if field.null_count else field.to_numpy(zero_copy_only=False).tolist()
+        for field in column.flatten().flatten()
+    ]
+    structs = zip(*fields)
+    return [list(islice(structs, size or 0)) for size in column.value_lengths().to_pylist()]
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
         yield from _slices(batch.slice(0, batch.num_rows // 2))

@@ -217,7 +217,12 @@ def _alike(
     places = [np.arange(len(mine)), np.arange(len(theirs)) - shift]
     distinct = partial(_distinct_per_passage, starts=len(asked), width=rules.width)
     union = distinct(np.concatenate([mine, theirs]), np.concatenate(places))
-    shared = distinct(mine, places[0]) + distinct(theirs, places[1]) - union
+    # In a text that repeats no shingle, every passage has as many as it is wide.
+    sizes = (
+        rules.width if len(set(some.tolist())) == len(some) else distinct(some, at)
+        for some, at in zip((mine, theirs), places)
+    )
+    shared = sum(sizes) - union
     partner = np.arange(len(asked)) + shift
     has_partner = (partner >= 0) & (partner + rules.width <= len(theirs))
     return asked & has_partner & (shared / np.maximum(union, 1) >= rules.min_similarity)

@@ -231,23 +231,21 @@ def _blocks(doc_id: int, text_hash: int, text: bytes) -> Iterator[tuple]:
 
 
 def _verdicts(
-    doc_id: int, candidates: list[dict], familiar: list[dict], blocks: list[dict], rules
+    doc_id: int, candidates: list[tuple], familiar: list[tuple], blocks: list[tuple], rules
 ) -> Iterator[tuple]:
     texts = defaultdict(dict)
-    for block in blocks:
-        texts[block["owner"], block["text_hash"]][block["block"]] = block["words"]
+    for owner, text_hash, block, words in blocks:
+        texts[owner, text_hash][block] = words
     excerpts = {key: Excerpt(fetched, rules) for key, fetched in texts.items()}
     sources = [(key[0], excerpts[key]) for key in sorted(excerpts) if key[0] != doc_id]
-    candidates = merged_candidates(map(dict.values, candidates))
-    familiar = [tuple(starts.values()) for starts in familiar]
+    candidates = merged_candidates(candidates)
     for (owner, text_hash), excerpt in excerpts.items():
         if owner == doc_id:
             yield doc_id, text_hash, *verify(excerpt, sources, candidates, familiar, rules)
 
 
-def _cleaned(doc_id: int | None, text: bytes, found: list[dict] | None) -> Iterator[tuple]:
-    found = found or []
-    spans = merged_ranges(((each["start_word"], each["end_word"]) for each in found), gap=0)
+def _cleaned(doc_id: int | None, text: bytes, found: list[tuple]) -> Iterator[tuple]:
+    spans = merged_ranges(((start, end) for _, start, end in found), gap=0)
     if spans:
         data = np.frombuffer(b" " + text, np.uint8)
         is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
@@ -255,5 +253,5 @@ def _cleaned(doc_id: int | None, text: bytes, found: list[dict] | None) -> Itera
         borders = [0, *starts[np.ravel(spans)].tolist(), len(text)]
         text = b"".join(text[start:end] for start, end in list(pairwise(borders))[::2])
     removed = sum(end - start for start, end in spans)
-    sources = sorted({each["source_id"] for each in found})
+    sources = sorted({source_id for source_id, _, _ in found})
     yield doc_id, text.decode(errors="replace"), removed, spans, sources

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import SLICE_BYTES, map_batches
+from orderlake.llm.batches import SLICE_BYTES, map_batches, map_rows
 from orderlake.llm.hashing import expand_ranges, shingle_hashes, window_sums
 from orderlake.llm.pieces import PieceCache, binary_array, flat_bytes
 
@@ -47,3 +47,11 @@ def test_piece_cache_encodes_a_piece_once_until_it_is_full():
         encoded = cache.encode(data, np.array([0, 0, len(letters)]), np.arange(len(letters)))
         assert encoded.to_pylist() == [b"", letters.upper().encode()]
     assert asked == list("abcdee")
+
+
+def test_arrays_of_structs_arrive_as_lists_of_tuples(spark):
+    lists = [[(2**62 + 1, b"a\0"), (None, b"")], None, [], [(3, b"c")]]
+    schema = "parts array<struct<number long, bytes binary>>"
+    rows = spark.createDataFrame([(parts,) for parts in lists], schema).repartition(1)
+    shown = map_rows(rows, lambda parts: [(repr(parts),)], "shown string").collect()
+    assert sorted(row.shown for row in shown) == sorted(repr(parts or []) for parts in lists)
