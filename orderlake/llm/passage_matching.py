@@ -16,14 +16,18 @@ from orderlake.llm.hashing import expand_ranges, mixed, shingle_hashes, window_s
 
 BLOCK_WORDS = 64
 
+# Keeps a passage that is exactly as similar as asked from being rounded away.
+_ROUNDING = 1e-7
+
 
 @dataclass(frozen=True)
 class PassageRules:
     """What counts as a repeated passage, and how candidates are found.
 
-    Two runs of ``min_words`` words are alike if the Jaccard similarity of their sets of shingles
-    of ``shingle_words`` reaches ``min_similarity``. They are compared if ``min_agreeing`` of their
-    ``hashes`` min-hashes agree, which with the defaults they do in 99.8% of cases at 0.8.
+    Two runs of ``min_words`` words or more are alike if the Jaccard similarity of their sets of
+    shingles of ``shingle_words`` reaches ``min_similarity``. They are compared where, over
+    ``min_words``, ``min_agreeing`` of their ``hashes`` min-hashes agree, which with the defaults
+    they do in 99.8% of cases at 0.8.
     """
 
     min_words: int = 50
@@ -179,6 +183,21 @@ def verify(
                 found = _passages(alike, _among(mine, theirs), rules)
                 passages += [(source_id, origin + start, origin + end) for start, end in found]
 
+    is_cut = np.zeros(len(is_open) + rules.min_words, bool)
+    for _, start, end in passages:
+        is_cut[start:end] = True
+    for source_id, starts, source_starts, guide in _joined_candidates(candidates, rules):
+        origin, mine = own.between(*starts)
+        cut = is_cut[origin : origin + len(mine) + rules.shingle_words - 1]
+        for source in () if cut.all() else texts_of[source_id]:
+            source_origin, theirs = source.between(*source_starts)
+            if len(theirs) and may_repeat(mine, _among(mine, theirs), rules).any():
+                places = origin + np.arange(len(mine))
+                expected = places + np.interp(places, *guide).astype(np.int64) - source_origin
+                for start, end in _whole_passages(mine, theirs, expected, cut, rules):
+                    cut[start:end] = True
+                    passages.append((source_id, origin + start, origin + end))
+
     is_familiar = np.zeros_like(is_open)
     for first, last in familiar:
         is_familiar[first : last + 1] = True
@@ -190,6 +209,110 @@ def verify(
     return passages, [(*mark, starts) for mark, starts in unsettled.items()]
 
 
+def may_repeat(shingles: np.ndarray, is_known: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Which shingles lie in a passage that starts and ends with known ones, and has enough."""
+    inside, known = np.zeros(len(shingles), bool), np.flatnonzero(is_known)
+    if not len(known) or known[-1] - known[0] + 1 < rules.width:
+        return inside
+    unknown = np.cumsum(~is_known & (_previous(shingles) < 0))[known]
+    gain = 1 - rules.min_similarity + _ROUNDING
+    balance = gain * np.arange(len(known)) - rules.min_similarity * unknown
+    best_ahead = np.maximum.accumulate(balance[::-1] + gain)
+    furthest = known[len(known) - 1 - best_ahead.searchsorted(balance)]
+    reach = np.full(len(shingles), -1)
+    reach[known] = np.where(furthest - known + 1 >= rules.width, furthest, -1)
+    return np.maximum.accumulate(reach) >= np.arange(len(shingles))
+
+
+def _joined_candidates(candidates: list, rules: PassageRules) -> Iterator[tuple]:
+    """Unite a source's candidates whose words touch in both texts, whatever their shifts.
+
+    Gives the source, the range of starts in either text, and some places with the shift at each.
+    """
+    by_source = defaultdict(list)
+    for source_id, shift, first, last in candidates:
+        by_source[source_id].append((first, last, first + shift, last + shift))
+
+    def touching(ranges: list[tuple], side: int) -> Iterable[list[tuple]]:
+        merged = merged_ranges((both[side : side + 2] for both in ranges), rules.min_words)
+        firsts, groups = [first for first, _ in merged], defaultdict(list)
+        for both in ranges:
+            groups[bisect_right(firsts, both[side])].append(both)
+        return groups.values()
+
+    for source_id, ranges in by_source.items():
+        for group in (inner for outer in touching(ranges, 0) for inner in touching(outer, 2)):
+            firsts, lasts, source_firsts, source_lasts = zip(*group)
+            shifts = sorted(
+                (anchor, source_first - first)
+                for first, last, source_first, _ in group
+                for anchor in (first + rules.width - 1, last)
+            )
+            starts = (min(firsts), max(lasts)), (min(source_firsts), max(source_lasts))
+            yield source_id, *starts, tuple(zip(*shifts))
+
+
+def _whole_passages(
+    mine: np.ndarray, theirs: np.ndarray, expected: np.ndarray, is_cut: np.ndarray, rules
+) -> Iterator[tuple[int, int]]:
+    """The words of the longest alike passage from each shared run on, unless all are cut.
+
+    Following a run to its ends never lowers the similarity, so only those need to be tried.
+    """
+    first, after, source_first, source_after = _shared_runs(mine, theirs, expected)
+    is_shared, previous = _among(mine, theirs), _previous(mine)
+    foreign = np.append(0, np.cumsum(~_among(theirs, mine) & (_previous(theirs) < 0)))
+    outside = np.append(np.flatnonzero(~may_repeat(mine, is_shared, rules)), len(mine))
+    for run, start in enumerate(first.tolist()):
+        limit = outside[outside.searchsorted(start)]
+        if limit - start < rules.width or is_cut[start : limit + rules.shingle_words - 1].all():
+            continue
+        runs = slice(run, after.searchsorted(limit, "right"))
+        ends, is_new = after[runs], previous[start:limit] < start
+        size = np.cumsum(is_new)[ends - start - 1]
+        at_most = np.cumsum(is_new & is_shared[start:limit])[ends - start - 1]
+        # The counterpart lies between the outer runs or, if parts were moved, around all runs.
+        lows = np.stack([np.full(len(ends), source_first[run]), source_first[runs]])
+        lows = np.minimum.accumulate(lows, axis=1)
+        highs = np.stack([source_after[runs], np.maximum.accumulate(source_after[runs])])
+        union = size + np.maximum(foreign[highs] - foreign[lows], 0)
+        is_possible = np.minimum(at_most, highs - lows) / union >= rules.min_similarity
+        for last, way in np.argwhere((is_possible & (ends - start >= rules.width)).T)[::-1]:
+            end = int(ends[last]) + rules.shingle_words - 1
+            if is_cut[start:end].all():
+                break
+            one = set(mine[start : ends[last]].tolist())
+            other = set(theirs[lows[way, last] : highs[way, last]].tolist())
+            if len(one & other) / len(one | other) >= rules.min_similarity:
+                yield start, end
+                break
+
+
+def _shared_runs(mine: np.ndarray, theirs: np.ndarray, expected: np.ndarray) -> tuple:
+    """Where each run of shared shingles starts and ends, in ``mine`` and in ``theirs``.
+
+    Of several occurrences in ``theirs``, the one closest to the ``expected`` place counts.
+    """
+    order, at = np.argsort(theirs, kind="stable"), np.flatnonzero(_among(mine, theirs))
+    ordered, stride = theirs[order], 2 * len(theirs)
+    keys = ordered.searchsorted(ordered) * stride + order
+    wanted = ordered.searchsorted(mine[at]) * stride + expected[at].clip(0, len(theirs) - 1)
+    above = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
+    below = np.maximum(above - 1, 0)
+    partner = order[np.where(abs(keys[below] - wanted) < abs(keys[above] - wanted), below, above)]
+    breaks = np.flatnonzero((np.diff(at) != 1) | (np.diff(partner) != 1))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(at) - 1)
+    return at[first], at[last] + 1, partner[first], partner[last] + 1
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1."""
+    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
+    is_repeat = values[order[1:]] == values[order[:-1]]
+    previous[order[1:][is_repeat]] = order[:-1][is_repeat]
+    return previous
+
+
 def _holders(marks: np.ndarray, offers: list[np.ndarray]) -> np.ndarray:
     """For each fingerprint the number of the first offer that has it, or -1."""
     offered = np.concatenate([marks[:0], *offers])

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -24,6 +25,27 @@ def exactly_repeated(texts: dict[int, str], length: int) -> set[tuple[int, int]]
     return repeated
 
 
+def nearly_repeated(own: list[str], source: list[str]) -> set[int]:
+    """The words of all passages that are alike to one with the same first and last shingle."""
+    mine, theirs = ([tuple(t[at : at + 5]) for at in range(len(t) - 4)] for t in (own, source))
+    shared = [(at, theirs.index(shingle)) for at, shingle in enumerate(mine) if shingle in theirs]
+    repeated = set()
+    for (first, source_first), (last, source_last) in combinations(shared, 2):
+        if last + 5 - first >= 50:
+            one, other = set(mine[first : last + 1]), set(theirs[source_first : source_last + 1])
+            if len(one & other) / len(one | other) >= 0.8:
+                repeated.update(range(first, last + 5))
+    return repeated
+
+
+def cut_words(spark, texts: dict[int, list[str]]) -> dict[int, set[int]]:
+    docs = documents(spark, ((doc_id, " ".join(text)) for doc_id, text in texts.items()))
+    cut = defaultdict(set)
+    for row in repeated_passages(docs).collect():
+        cut[row.doc_id].update(range(row.start_word, row.end_word))
+    return cut
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 10_000])
 @pytest.mark.parametrize("width", [1, 7, 46])
 def test_each_passage_lies_in_one_window_that_holds_its_min_hash(distinct, width):
@@ -107,6 +129,25 @@ def test_a_near_copy_is_found_although_all_its_phrases_occur_earlier(spark, phra
     assert len(found) >= 97 and all(doc_id == 100 + source >= 200 for doc_id, source in found)
 
 
+def test_passages_with_close_edits_are_judged_as_a_whole(spark):
+    # The texts and their damage are made up for the test.
+    edits = [
+        lambda text: [*text[:49], text[50], text[49], *text[51:100]],
+        lambda text: [*text[:45], "three", "more", "words", *text[45:90]],
+        lambda text: [*text[:45], *text[49:94]],
+        lambda text: [*text[:40], text[41], text[40], *text[42:80], "a", "b", *text[81:125]],
+        lambda text: [*text[:25], "a", "b", *text[27:50], "c", "d", *text[52:75]],
+    ]
+    texts = {}
+    for pair, edit in enumerate(edits * 4):
+        passage = words(130, seed=pair)
+        texts[pair] = [*words(20, pair + 0.1), *passage]
+        texts[100 + pair] = [*words(70, pair + 0.2), *edit(passage), *words(9, pair + 0.3)]
+    expected = {100 + pair: nearly_repeated(texts[100 + pair], texts[pair]) for pair in range(20)}
+    assert [len(expected[100 + pair]) for pair in range(5)] == [100, 93, 90, 126, 0]
+    assert cut_words(spark, texts) == {doc_id: cut for doc_id, cut in expected.items() if cut}
+
+
 def test_a_passage_in_many_documents_is_tied_to_the_first_only(spark):
     texts = [f"{prose(20, doc_id)} {prose(60, -1.5)} {doc_id}" for doc_id in range(400)]
     found = bag(repeated_passages(documents(spark, enumerate(texts))), "doc_id", "source_id")
