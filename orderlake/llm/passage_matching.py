@@ -4,7 +4,7 @@ A *start* is the number of a passage's first word. Ranges of starts include both
 """
 
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,6 +18,8 @@ BLOCK_WORDS = 64
 
 # Keeps a passage that is exactly as similar as asked from being rounded away.
 _ROUNDING = 1e-7
+# A stock phrase has about this many times the uses of its passage, or more.
+_STOCK_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -121,6 +123,137 @@ def mixed_pairs(signature: np.ndarray, matches: np.ndarray, rules: PassageRules)
     return [(*pair, pair[0] == before[0]) for before, pair in pairwise([(None,), *pairs])]
 
 
+def contested_ranges(matches: np.ndarray, is_crowded: np.ndarray, rules: PassageRules) -> list:
+    """The ranges of starts in which the first holder of a min-hash may hide a better one.
+
+    ``matches`` is as in :func:`join_intervals`, and a *crowded* window's min-hash has more than two
+    holders. A range goes on as far as the text is shared, so that it holds whole passages.
+    """
+    if is_crowded.sum() < rules.min_agreeing:
+        return []
+    first, last, anchor = matches[:3]
+    cuts = np.union1d(first, last + 1)
+    window, segment = expand_ranges(cuts.searchsorted(first), cuts.searchsorted(last + 1))
+    seeds = cuts[:-1][np.bincount(segment, is_crowded[window]) >= rules.min_agreeing]
+    if not len(seeds):
+        return []
+    anchors = np.unique(anchor[window[np.bincount(segment)[segment] >= rules.min_agreeing]])
+    firsts, lasts = _chains(anchors, rules)
+    has_seed = seeds.searchsorted(firsts) < seeds.searchsorted(lasts, "right")
+    return list(zip(firsts[has_seed].tolist(), lasts[has_seed].tolist()))
+
+
+def open_probes(
+    words: list[bytes], known: list[tuple], is_cut: np.ndarray, quota: int, rules: PassageRules
+) -> tuple[list, list]:
+    """What to look up for the passages that have uncut words and may yet prove to be repeats.
+
+    ``known`` has, for each shingle with untried earlier holders, its place, its number of uses, and
+    whether the same shingle always follows it. One with more than ``quota`` uses is *common*, and
+    meets only some of its holders.
+
+    Returns the probes, and what stays known after them. A probe stands for a run of shingles that
+    only occur together. It has the first shingle, its place, the run's size, the range of starts to
+    compare, and how many shingles a source must be seen to share, or null if it can add no word.
+    """
+    shingles = shingle_hashes(words, rules.shingle_words).view(np.int64)
+    uses, is_chained = np.zeros(len(shingles), np.int64), np.zeros(len(shingles), bool)
+    places, counts, chained = map(list, zip(*known))
+    uses[places], is_chained[places] = counts, chained
+    is_common, is_tried, probes = uses > quota, np.zeros(len(shingles), bool), []
+    is_gone = window_sums(is_cut, rules.shingle_words) == rules.shingle_words
+    # However its edits are spread, an alike passage shares this much in one of its windows.
+    densest = int(rules.width * rules.min_similarity / (2 - rules.min_similarity))
+    stretches = (
+        (low + start, low + after, least)
+        for low, high in _runs(_may_repeat(shingles, uses > 0, rules))
+        if not is_gone[part := slice(low, high)].all()
+        for start, after, least in _open_stretches(
+            words[low : high + rules.shingle_words - 1], uses[part] > 0, is_gone[part], rules
+        )
+    )
+    for start, after, least in stretches:
+        # A source adds nothing if all that it shares lies in one cut; take the most widely held.
+        cuts = [range(start + low, start + high) for low, high in _runs(is_gone[start:after])]
+        settled = max(cuts, key=lambda cut: uses[cut].sum(), default=())
+        # The holders of a rare shingle are met only once, so the common ones are granted to them.
+        is_granted = is_common[start:after] | (_previous(shingles[start:after]) >= 0)
+        least_rare = max(
+            densest - int(window_sums(is_granted, rules.width).max()),
+            least - int(is_common[start:after].sum()),
+        )
+        at = start + np.flatnonzero(uses[start:after])
+        # A source shares more than the few stock phrases, so these are granted and not looked up.
+        stock = at[~is_common[at] & (uses[at] > _STOCK_FACTOR * (np.median(uses[at]) + 2))]
+        stock = stock[np.argsort(-uses[stock], kind="stable")[: max(least - 1, 0)]]
+        least, least_rare = least - len(stock), least_rare - len(stock)
+        if not all(place in settled for place in stock.tolist()):
+            settled = ()
+        granted, at = np.union1d(at[is_common[at]], stock), np.setdiff1d(at, stock)
+        chains = list(zip(*(ends.tolist() for ends in _chains(granted, rules))))
+        goes_on = (np.diff(at) == 1) & (np.diff(uses[at]) == 0) & is_chained[at[:-1]]
+        heads, tails = at[np.append(True, ~goes_on)], at[np.append(~goes_on, True)]
+        for head, tail in zip(heads.tolist(), tails.tolist()):
+            around = merged_ranges([(head - rules.width + 1, tail), *chains], rules.min_words)
+            first, last = next(starts for starts in around if starts[1] >= tail)
+            needed = None
+            if head not in settled or tail not in settled:
+                needed = least if is_common[head] else least_rare
+                is_tried[head : tail + 1] = not is_common[head]
+            probes.append((int(shingles[head]), head, tail - head + 1, first, last, needed))
+    return probes, [entry for entry in known if not is_tried[entry[0]]]
+
+
+def _open_stretches(
+    words: list[bytes], is_known: np.ndarray, is_gone: np.ndarray, rules: PassageRules
+) -> Iterator[tuple[int, int, int]]:
+    """Where an alike passage with an uncut word can lie, and the fewest shingles it must share."""
+    known, similarity = np.flatnonzero(is_known), rules.min_similarity
+    is_new = _previous(shingle_hashes(words, rules.shingle_words)) < 0
+    unshared = np.cumsum((~is_known & is_new) + _detours(words, is_known, rules))[known]
+    distinct, gain = np.append(0, np.cumsum(is_new)), 1 - similarity + _ROUNDING
+    balance = gain * np.arange(len(known)) - similarity * unshared
+    furthest = _furthest(balance, balance + gain)
+    uncut = np.append(np.flatnonzero(~is_gone), len(is_gone))
+    nearest = known.searchsorted(uncut[uncut.searchsorted(known)].clip(known + rules.width - 1))
+    reach, least = np.full(len(is_known), -1), np.full(len(is_known), len(is_known))
+    for one in np.flatnonzero(nearest <= furthest).tolist():
+        other = nearest[one] + (balance[nearest[one] :] + gain >= balance[one]).argmax()
+        size = distinct[known[other] + 1] - distinct[known[one]]
+        least[known[one]] = similarity * max(size, (unshared[other] - unshared[one]) / gain)
+        reach[known[one]] = known[furthest[one]]
+    for start, after in _runs(np.maximum.accumulate(reach) >= np.arange(len(reach))):
+        yield start, after, int(least[start:after].min())
+
+
+def _detours(words: list[bytes], is_known: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """At the start of each gap in the known shingles, how many of its own a source has at least.
+
+    A source that leaves the text takes a whole shingle to get back, less any last words that the
+    text has twice. Leaving earlier costs it a shared shingle for each word.
+    """
+    size, detours = rules.shingle_words, np.zeros(len(is_known), np.int64)
+    phrases = Counter(p for n in range(1, size) for p in zip(*(words[at:] for at in range(n))))
+    for gap, _ in _runs(~is_known):
+        detours[gap] = min(
+            early + sum(phrases[tuple(words[end - n : end])] == 1 for n in range(1, size))
+            for early, end in enumerate(range(gap + size - 1, max(gap, size) - 1, -1))
+        )
+    return detours
+
+
+def _runs(flags: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The start and the exclusive end of each run of set flags."""
+    borders = np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]))).tolist()
+    return zip(borders[::2], borders[1::2])
+
+
+def _chains(anchors: np.ndarray, rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last starts around ascending anchors, united where their words touch."""
+    is_apart = np.diff(anchors, prepend=-np.inf, append=np.inf) >= rules.width + rules.min_words
+    return anchors[is_apart[:-1]] - rules.width + 1, anchors[is_apart[1:]]
+
+
 class Excerpt:
     """Those blocks of a text that were fetched.
 
@@ -130,7 +263,7 @@ class Excerpt:
 
     def __init__(self, blocks: dict[int, bytes], rules: PassageRules):
         self._width = rules.width
-        self._origins, self._shingles = [], []
+        self._origins, self._shingles, self._blocks = [], [], blocks
         for first, last in merged_ranges(zip(blocks, blocks), gap=1):
             words = b" ".join(map(blocks.get, range(first, last + 1))).split()
             self._origins.append(first * BLOCK_WORDS)
@@ -143,6 +276,12 @@ class Excerpt:
         """Another 64 bits of each fingerprint, for comparisons across a whole corpus."""
         return np.concatenate([window_sums(mixed(some), self._width) for some in self._shingles])
 
+    def text(self, start: int, end: int) -> bytes:
+        """The words from ``start`` up to ``end``, as far as the text goes."""
+        numbers = range(start // BLOCK_WORDS, (end - 1) // BLOCK_WORDS + 1)
+        words = b" ".join(self._blocks.get(number, b"") for number in numbers).split()
+        return b" ".join(words[start % BLOCK_WORDS :][: end - start])
+
     def between(self, first: int, last: int) -> tuple[int, np.ndarray]:
         """The first start that can exist in a range, and the shingles from there on."""
         first = max(first, 0)
@@ -183,20 +322,7 @@ def verify(
                 found = _passages(alike, _among(mine, theirs), rules)
                 passages += [(source_id, origin + start, origin + end) for start, end in found]
 
-    is_cut = np.zeros(len(is_open) + rules.min_words, bool)
-    for _, start, end in passages:
-        is_cut[start:end] = True
-    for source_id, starts, source_starts, guide in _joined_candidates(candidates, rules):
-        origin, mine = own.between(*starts)
-        cut = is_cut[origin : origin + len(mine) + rules.shingle_words - 1]
-        for source in () if cut.all() else texts_of[source_id]:
-            source_origin, theirs = source.between(*source_starts)
-            if len(theirs) and may_repeat(mine, _among(mine, theirs), rules).any():
-                places = origin + np.arange(len(mine))
-                expected = places + np.interp(places, *guide).astype(np.int64) - source_origin
-                for start, end in _whole_passages(mine, theirs, expected, cut, rules):
-                    cut[start:end] = True
-                    passages.append((source_id, origin + start, origin + end))
+    passages += joined_passages(own, texts_of, candidates, [span[1:] for span in passages], rules)
 
     is_familiar = np.zeros_like(is_open)
     for first, last in familiar:
@@ -209,7 +335,28 @@ def verify(
     return passages, [(*mark, starts) for mark, starts in unsettled.items()]
 
 
-def may_repeat(shingles: np.ndarray, is_known: np.ndarray, rules: PassageRules) -> np.ndarray:
+def joined_passages(
+    own: Excerpt, texts_of: dict[int, list[Excerpt]], candidates: list, spans: list, rules
+) -> Iterator[tuple[int, int, int]]:
+    """The alike passages of any length that add words to the ``spans`` which are cut already."""
+    is_cut = np.zeros(own.starts.max(initial=0) + rules.min_words, bool)
+    for start, end in spans:
+        is_cut[start:end] = True
+    for source_id, starts, source_starts, guide in _joined_candidates(candidates, rules):
+        origin, mine = own.between(*starts)
+        cut = is_cut[origin : origin + len(mine) + rules.shingle_words - 1]
+        for source in () if cut.all() else texts_of[source_id]:
+            source_origin, theirs = source.between(*source_starts)
+            at = np.flatnonzero(_among(mine, theirs)) if len(theirs) else ()
+            is_long = len(at) and at[-1] - at[0] + 1 >= rules.width
+            if is_long and not cut[at[0] : at[-1] + rules.shingle_words].all():
+                shifts = np.interp(origin + at, *guide).astype(np.int64) + origin - source_origin
+                for start, end in _whole_passages(mine, theirs, at, at + shifts, cut, rules):
+                    cut[start:end] = True
+                    yield source_id, origin + start, origin + end
+
+
+def _may_repeat(shingles: np.ndarray, is_known: np.ndarray, rules: PassageRules) -> np.ndarray:
     """Which shingles lie in a passage that starts and ends with known ones, and has enough."""
     inside, known = np.zeros(len(shingles), bool), np.flatnonzero(is_known)
     if not len(known) or known[-1] - known[0] + 1 < rules.width:
@@ -217,8 +364,7 @@ def may_repeat(shingles: np.ndarray, is_known: np.ndarray, rules: PassageRules)
     unknown = np.cumsum(~is_known & (_previous(shingles) < 0))[known]
     gain = 1 - rules.min_similarity + _ROUNDING
     balance = gain * np.arange(len(known)) - rules.min_similarity * unknown
-    best_ahead = np.maximum.accumulate(balance[::-1] + gain)
-    furthest = known[len(known) - 1 - best_ahead.searchsorted(balance)]
+    furthest = known[_furthest(balance, balance + gain)]
     reach = np.full(len(shingles), -1)
     reach[known] = np.where(furthest - known + 1 >= rules.width, furthest, -1)
     return np.maximum.accumulate(reach) >= np.arange(len(shingles))
@@ -253,21 +399,25 @@ def _joined_candidates(candidates: list, rules: PassageRules) -> Iterator[tuple]
 
 
 def _whole_passages(
-    mine: np.ndarray, theirs: np.ndarray, expected: np.ndarray, is_cut: np.ndarray, rules
+    mine: np.ndarray, theirs: np.ndarray, shared: np.ndarray, expected: np.ndarray, is_cut, rules
 ) -> Iterator[tuple[int, int]]:
     """The words of the longest alike passage from each shared run on, unless all are cut.
 
     Following a run to its ends never lowers the similarity, so only those need to be tried.
     """
-    first, after, source_first, source_after = _shared_runs(mine, theirs, expected)
-    is_shared, previous = _among(mine, theirs), _previous(mine)
+    first, after, source_first, source_after = _shared_runs(mine, theirs, shared, expected)
+    is_shared, previous = np.zeros(len(mine), bool), _previous(mine)
+    is_shared[shared] = True
     foreign = np.append(0, np.cumsum(~_among(theirs, mine) & (_previous(theirs) < 0)))
-    outside = np.append(np.flatnonzero(~may_repeat(mine, is_shared, rules)), len(mine))
-    for run, start in enumerate(first.tolist()):
-        limit = outside[outside.searchsorted(start)]
+    # A passage can only be alike if this balance is no lower at its end than at its start.
+    unshared = np.cumsum(~is_shared & (previous < 0))[first] + foreign[source_first]
+    gains = (1 - rules.min_similarity + _ROUNDING) * (after - first)
+    balance = np.cumsum(gains) - rules.min_similarity * unshared
+    for run, furthest in enumerate(_furthest(balance - gains, balance).tolist()):
+        start, limit = int(first[run]), after[furthest]
         if limit - start < rules.width or is_cut[start : limit + rules.shingle_words - 1].all():
             continue
-        runs = slice(run, after.searchsorted(limit, "right"))
+        runs = slice(run, furthest + 1)
         ends, is_new = after[runs], previous[start:limit] < start
         size = np.cumsum(is_new)[ends - start - 1]
         at_most = np.cumsum(is_new & is_shared[start:limit])[ends - start - 1]
@@ -288,15 +438,21 @@ def _whole_passages(
                 break
 
 
-def _shared_runs(mine: np.ndarray, theirs: np.ndarray, expected: np.ndarray) -> tuple:
-    """Where each run of shared shingles starts and ends, in ``mine`` and in ``theirs``.
+def _shared_runs(mine: np.ndarray, theirs: np.ndarray, at: np.ndarray, expected) -> tuple:
+    """Where each run of the shingles shared ``at`` these places starts and ends, in both texts.
 
-    Of several occurrences in ``theirs``, the one closest to the ``expected`` place counts.
+    Of several occurrences in ``theirs``, the one counts that is most in line with the nearest
+    shingle that has only one or, failing that, with the ``expected`` place.
     """
-    order, at = np.argsort(theirs, kind="stable"), np.flatnonzero(_among(mine, theirs))
+    order = np.argsort(theirs, kind="stable")
     ordered, stride = theirs[order], 2 * len(theirs)
     keys = ordered.searchsorted(ordered) * stride + order
-    wanted = ordered.searchsorted(mine[at]) * stride + expected[at].clip(0, len(theirs) - 1)
+    ranks = ordered.searchsorted(mine[at])
+    single = np.flatnonzero(ordered.searchsorted(mine[at], "right") == ranks + 1)
+    if 0 < len(single) < len(at):
+        nearest = single[np.interp(at, at[single], np.arange(len(single))).round().astype(int)]
+        expected = at + (order[ranks] - at)[nearest]
+    wanted = ranks * stride + expected.clip(0, len(theirs) - 1)
     above = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
     below = np.maximum(above - 1, 0)
     partner = order[np.where(abs(keys[below] - wanted) < abs(keys[above] - wanted), below, above)]
@@ -305,6 +461,11 @@ def _shared_runs(mine: np.ndarray, theirs: np.ndarray, expected: np.ndarray) ->
     return at[first], at[last] + 1, partner[first], partner[last] + 1
 
 
+def _furthest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of ``starts``, the number of the last of ``ends`` that is no lower."""
+    return len(ends) - 1 - np.maximum.accumulate(ends[::-1]).searchsorted(starts)
+
+
 def _previous(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before, or -1."""
     order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
@@ -353,8 +514,7 @@ def _alike(
 
 def _passages(alike: np.ndarray, shared: np.ndarray, rules) -> Iterator[tuple[int, int]]:
     """The words under each run of alike passages, from the first shared shingle to the last."""
-    borders = np.flatnonzero(np.diff(np.concatenate([[False], alike, [False]]))).tolist()
-    for first, after in zip(borders[::2], borders[1::2]):
+    for first, after in _runs(alike):
         common = first + np.flatnonzero(shared[first : after - 1 + rules.width])
         start, end = int(common[0]), int(common[-1]) + rules.shingle_words
         if end - start >= rules.min_words:

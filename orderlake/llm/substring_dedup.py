@@ -9,11 +9,14 @@
 5. The blocks of words under the candidates are fetched, and the passages compared.
 6. A passage whose min-hashes all occur earlier, but in documents that don't hold it, may still be
    shared with a third one. Those passages are grouped by fingerprint, so no exact repeat is lost.
+7. Where min-hashes have several earlier holders, the first may be too unlike a passage and a later
+   one not. The shingles of those regions are counted, exact copies once. A passage with uncut words
+   and enough earlier shingles meets their further holders, first a few and then all of them.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -29,24 +32,39 @@ from orderlake.llm.passage_matching import (
     BLOCK_WORDS,
     Excerpt,
     PassageRules,
+    contested_ranges,
     join_intervals,
+    joined_passages,
     merged_candidates,
     merged_ranges,
     mixed_pairs,
+    open_probes,
     verify,
 )
-from orderlake.operators.skew import look_up
-from orderlake.sources.workspace import materialize, supersede
+from orderlake.operators.skew import look_up, spread
+from orderlake.sources.workspace import discard, materialize, supersede
 
+# How many holders a shingle meets in each pass: a few, which settle most passages, and then all.
+_QUOTAS = (16, 2**63 - 1)
+
+_RANGES = "size(candidates) + size(familiar) + size(contested)"
 _WINDOW_SCHEMA = "signature long, doc_id long, anchor int, reach int, starts int, again boolean"
 _CANDIDATE_SCHEMA = (
     "doc_id long, candidates array<struct<source_id long, shift int, first int, last int>>,"
-    " familiar array<struct<first int, last int>>,"
+    " familiar array<struct<first int, last int>>, contested array<struct<first int, last int>>,"
     " pairs array<struct<signature long, anchor int, again boolean>>"
 )
 _VERDICT_SCHEMA = (
     f"{KEY_SCHEMA}, passages array<struct<source_id long, start_word int, end_word int>>,"
-    " unsettled array<struct<high long, low long, starts array<int>>>"
+    " unsettled array<struct<high long, low long, starts array<int>>>,"
+    " regions array<struct<origin int, shingles array<long>, words binary>>"
+)
+_PASSAGE_SCHEMA = f"{KEY_SCHEMA}, source_id long, start_word int, end_word int"
+_OPEN_SCHEMA = (
+    f"{KEY_SCHEMA}, origin int, words binary,"
+    " known array<struct<at int, uses long, chained boolean>>,"
+    " cut array<struct<start_word int, end_word int>>,"
+    " probes array<struct<shingle long, at int, size int, first int, last int, needed int>>"
 )
 _CLEANED_SCHEMA = (
     "doc_id long, text string, removed_words long,"
@@ -60,7 +78,7 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
     Returns the document's key, ``source_id``, ``start_word`` and an exclusive ``end_word``;
     passages may overlap. Words end at ASCII white space, and A to Z count as lower case. Every run
     of ``rules.min_words`` that occurs in an earlier document is covered. Near repeats are found
-    with the odds of min-hashing, among the first documents with each two overlapping min-hashes.
+    with the odds of min-hashing, whichever earlier document holds them.
 
     Repeats within one document, or between rows with the same id, don't count. Rows without an id
     have no place in the order and take no part. Null, empty and short texts have no passages.
@@ -72,7 +90,10 @@ def repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) ->
         map_rows(evidence, partial(_verdicts, rules=rules), _VERDICT_SCHEMA), candidates
     )
     verified = verdicts.select(*KEY, F.inline("passages"))
-    return supersede(verified.unionByName(_exact_leftovers(verdicts, rules)), verdicts)
+    found = materialize(verified.unionByName(_exact_leftovers(verdicts, rules)))
+    regions = supersede(_distinct_regions(verdicts), verdicts)
+    parts = [found, *_near_leftovers(regions, found, texts, rules)]
+    return supersede(reduce(DataFrame.unionByName, parts), *parts) if parts[1:] else found
 
 
 def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
@@ -97,6 +118,7 @@ def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
     match = F.array(
         "signature",
         F.expr("int(source_id < doc_id OR again)"),
+        F.expr("int(crowded IS TRUE)"),
         first,
         first + F.col("starts") - 1,
         "anchor",
@@ -112,7 +134,7 @@ def _candidates(texts: DataFrame, rules: PassageRules) -> DataFrame:
         .agg(F.flatten(F.collect_set(match)).alias("matches"))
     )
     overlaid = map_batches(matches, partial(_overlaid, rules=rules), _CANDIDATE_SCHEMA)
-    overlaid = overlaid.filter("size(candidates) + size(familiar) + size(pairs) > 0")
+    overlaid = overlaid.filter(f"{_RANGES} + size(pairs) > 0")
     return _with_paired_candidates(supersede(overlaid, windows, leaders), rules)
 
 
@@ -125,6 +147,7 @@ def _leaders(windows: DataFrame) -> DataFrame:
             F.min("doc_id").alias("source_id"),
             F.max("doc_id").alias("last_id"),
             F.min_by("anchor", "doc_id").alias("source_anchor"),
+            (F.count("*") > 2).alias("crowded"),
         )
         .filter("source_id < last_id")
         .drop("last_id")
@@ -148,8 +171,8 @@ def _with_paired_candidates(overlaid: DataFrame, rules: PassageRules) -> DataFra
         .agg(F.collect_set(candidate).alias("paired"))
     )
     both = F.coalesce(F.concat("candidates", "paired"), "candidates").alias("candidates")
-    candidates = overlaid.join(paired, "doc_id", "left").select("doc_id", both, "familiar")
-    return supersede(candidates.filter("size(candidates) + size(familiar) > 0"), overlaid, leaders)
+    joined = overlaid.join(paired, "doc_id", "left").select("doc_id", both, "familiar", "contested")
+    return supersede(joined.filter(f"{_RANGES} > 0"), overlaid, leaders)
 
 
 def _with_blocks(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -167,7 +190,8 @@ def _with_blocks(candidates: DataFrame, texts: DataFrame, rules: PassageRules) -
         first, last = (candidate[end] + candidate["shift"] for end in ("first", "last"))
         return blocks_under(candidate["source_id"], first, last)
 
-    needs = [("candidates", own), ("familiar", own), ("candidates", foreign)]
+    needs = [("candidates", own), ("candidates", foreign)]
+    needs += [(ranges, own) for ranges in ("familiar", "contested") if ranges in candidates.columns]
     needed = F.concat(*[F.flatten(F.transform(column, blocks)) for column, blocks in needs])
     requests = candidates.select("doc_id", F.inline(needed)).distinct()
     blocks = map_rows(texts, _blocks, "owner long, text_hash long, block int, words binary")
@@ -194,6 +218,116 @@ def _exact_leftovers(verdicts: DataFrame, rules: PassageRules) -> DataFrame:
     )
 
 
+def _distinct_regions(verdicts: DataFrame) -> DataFrame:
+    """The contested regions, without those that an earlier document has word for word."""
+    marks = {"high": F.xxhash64("shingles"), "low": F.hash("shingles")}
+    regions = verdicts.select(*KEY, F.inline("regions")).withColumns(marks)
+    firsts = regions.groupBy(*marks).agg(F.min("doc_id").alias("first_id"))
+    regions = look_up(regions, firsts, list(marks), "inner").filter("doc_id <= first_id")
+    return regions.select(*KEY, "origin", "shingles", "words")
+
+
+def _near_leftovers(
+    regions: DataFrame, found: DataFrame, texts: DataFrame, rules: PassageRules
+) -> Iterator[DataFrame]:
+    """Store, pass by pass, the passages that further holders add to those ``found``.
+
+    A shingle whose holders have all been tried no longer counts as known. So a passage is closed
+    once it is cut or its remaining shingles are too few, and a common phrase keeps none open.
+    """
+    place = [*KEY, "origin"]
+    following = F.slice("shingles", 2, F.size("shingles")).alias("next")
+    steps = F.arrays_zip(F.col("shingles").alias("shingle"), following)
+    held = spread(regions, place).select(*place, F.posexplode(steps).alias("at", "step"))
+    held = held.select(*place, "at", "step.*").fillna(0, "next")
+    counts = materialize(
+        held.groupBy("shingle")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max("doc_id").alias("last_id"),
+            F.count("*").alias("uses"),
+            (F.min("next") == F.max("next")).alias("chained"),
+        )
+        .filter("first_id < last_id")
+        .drop("last_id")
+    )
+    held = supersede(held.drop("next").join(counts, "shingle"), counts)
+    known = held.filter("first_id < doc_id").groupBy(*place)
+    known = known.agg(F.collect_list(F.struct("at", "uses", "chained")).alias("known"))
+    pending = regions.join(known, place).withColumn("cut", F.array())
+    stored = regions
+    for quota in _QUOTAS:
+        spans = F.collect_set(F.struct("start_word", "end_word")).alias("spans")
+        pending = pending.join(found.groupBy(*KEY).agg(spans), list(KEY), "left")
+        cut = F.coalesce(F.concat("cut", "spans"), "cut").alias("cut")
+        pending = pending.select(*place, "words", "known", cut)
+        probe = partial(_still_open, quota=quota, rules=rules)
+        pending = stored = supersede(map_rows(pending, probe, _OPEN_SCHEMA), stored)
+        if pending.isEmpty():
+            break
+        candidates = materialize(_further_candidates(pending, held, quota))
+        owner = F.explode(F.array_append("candidates.source_id", F.col("doc_id"))).alias("doc_id")
+        involved = texts.join(candidates.select(owner).distinct(), "doc_id", "semi")
+        evidence = _with_blocks(candidates, involved, rules)
+        added = map_rows(evidence, partial(_further_passages, rules=rules), _PASSAGE_SCHEMA)
+        found = supersede(added, candidates)
+        yield found
+    discard(stored, held)
+
+
+def _further_candidates(pending: DataFrame, held: DataFrame, quota: int) -> DataFrame:
+    """Tie each probe to all holders of its shingle or, past ``quota``, to so many early ones.
+
+    A shingle that a text repeats makes one tie, whose range spans all its occurrences.
+    """
+    at, span = F.col("origin") + F.col("at"), F.max("at") - F.min("at")
+    offers = (
+        held.withColumn("at", at)
+        .groupBy("shingle", "uses", "doc_id")
+        .agg(F.min("at").alias("at"), span.alias("span"))
+        .select("shingle", "uses", F.struct("doc_id", "at", "span").alias("source"))
+    )
+    early = (
+        offers.filter(F.col("uses") > quota)
+        .groupBy("shingle", "uses", F.pmod(F.xxhash64("source.doc_id"), F.lit(quota)))
+        .agg(F.min("source").alias("source"))
+    )
+    offers = offers.filter(F.col("uses") <= quota).unionByName(early.select(*offers.columns))
+    probes = pending.select("doc_id", "origin", F.inline("probes"))
+    probes = probes.groupBy("doc_id", "origin", "shingle").agg(
+        F.min("at").alias("at"),
+        F.sum("size").alias("size"),
+        (F.min("first") - span).alias("first"),
+        F.max("last").alias("last"),
+        F.min("needed").alias("needed"),
+    )
+    diagonals = (
+        probes.join(offers, "shingle")
+        .filter("source.doc_id < doc_id")
+        .withColumns({"source_id": F.col("source.doc_id"), "shift": F.col("source.at") - at})
+        .groupBy("doc_id", "origin", "source_id", "shift")
+        .agg(
+            F.min(F.col("origin") + F.col("first")).alias("first"),
+            F.max(F.col("origin") + F.col("last") + F.col("source.span")).alias("last"),
+            F.sum("size").alias("shared"),
+            F.min("needed").alias("needed"),
+        )
+    )
+    cuts = pending.select(*KEY, F.inline("cut")).groupBy("doc_id")
+    cuts = cuts.agg(F.collect_set(F.struct("text_hash", "start_word", "end_word")).alias("cut"))
+    return (
+        diagonals.groupBy("doc_id", "origin", "source_id")
+        .agg(
+            F.collect_list(F.struct("source_id", "shift", "first", "last")).alias("candidates"),
+            (F.sum("shared") >= F.min("needed")).alias("is_possible"),
+        )
+        .filter("is_possible")
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("candidates")).alias("candidates"))
+        .join(cuts, "doc_id", "left")
+    )
+
+
 def _windows(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     """The windows of all hashes. All but one with a document's signature are marked ``again``."""
     texts = batch["text"].to_pylist()
@@ -217,10 +351,11 @@ def _windows(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
 def _overlaid(batch: pa.RecordBatch, rules: PassageRules) -> Columns:
     rows = []
     for doc_id, numbers in zip(batch["doc_id"].to_pylist(), batch["matches"]):
-        table = numbers.values.to_numpy().reshape(-1, 7).T
-        signature, was_seen, matches = table[0], table[1] == 1, table[2:]
+        table = numbers.values.to_numpy().reshape(-1, 8).T
+        signature, (was_seen, is_crowded), matches = table[0], table[1:3] == 1, table[3:]
         joined = join_intervals(doc_id, matches[:, was_seen], rules)
-        rows.append((*joined, mixed_pairs(signature, matches, rules)))
+        contested = contested_ranges(matches, is_crowded, rules)
+        rows.append((*joined, contested, mixed_pairs(signature, matches, rules)))
     return batch["doc_id"], *map(list, zip(*rows))
 
 
@@ -230,18 +365,55 @@ def _blocks(doc_id: int, text_hash: int, text: bytes) -> Iterator[tuple]:
         yield doc_id, text_hash, block, b" ".join(words[start : start + BLOCK_WORDS])
 
 
-def _verdicts(
-    doc_id: int, candidates: list[tuple], familiar: list[tuple], blocks: list[tuple], rules
-) -> Iterator[tuple]:
+def _excerpts(blocks: list[tuple], rules: PassageRules) -> dict[tuple, Excerpt]:
     texts = defaultdict(dict)
     for owner, text_hash, block, words in blocks:
         texts[owner, text_hash][block] = words
-    excerpts = {key: Excerpt(fetched, rules) for key, fetched in texts.items()}
+    return {key: Excerpt(texts[key], rules) for key in sorted(texts)}
+
+
+def _verdicts(
+    doc_id: int, candidates: list, familiar: list, contested: list, blocks: list[tuple], rules
+) -> Iterator[tuple]:
+    excerpts = _excerpts(blocks, rules)
     sources = [(key[0], excerpts[key]) for key in sorted(excerpts) if key[0] != doc_id]
-    candidates = merged_candidates(candidates)
+    candidates = sorted(merged_candidates(candidates))
     for (owner, text_hash), excerpt in excerpts.items():
         if owner == doc_id:
-            yield doc_id, text_hash, *verify(excerpt, sources, candidates, familiar, rules)
+            regions = []
+            for first, last in contested:
+                origin, shingles = excerpt.between(first, last)
+                if len(shingles) >= rules.width:
+                    words = excerpt.text(origin, last + rules.min_words)
+                    regions.append((origin, shingles.view(np.int64), words))
+            yield doc_id, text_hash, *verify(excerpt, sources, candidates, familiar, rules), regions
+
+
+def _further_passages(
+    doc_id: int, candidates: list[tuple], cut: list[tuple], blocks: list[tuple], rules
+) -> Iterator[tuple]:
+    excerpts, texts_of = _excerpts(blocks, rules), defaultdict(list)
+    for (owner, _), excerpt in excerpts.items():
+        texts_of[owner].append(excerpt)
+    for (owner, text_hash), excerpt in excerpts.items():
+        if owner == doc_id:
+            spans = [span[1:] for span in cut if span[0] == text_hash]
+            for passage in joined_passages(excerpt, texts_of, sorted(candidates), spans, rules):
+                yield doc_id, text_hash, *passage
+
+
+def _still_open(
+    doc_id: int, text_hash: int, origin: int, text: bytes, known: list, cut: list, quota, rules
+) -> Iterator[tuple]:
+    """The region with its probes, if it has any, and with what stays known after this pass."""
+    words, cut = text.split(), merged_ranges(cut, gap=0)
+    is_cut = np.zeros(len(words), bool)
+    for start, end in cut:
+        is_cut[max(start - origin, 0) : max(end - origin, 0)] = True
+    if known and not is_cut.all():
+        probes, known = open_probes(words, known, is_cut, quota, rules)
+        if probes:
+            yield doc_id, text_hash, origin, text, known, cut, probes
 
 
 def _cleaned(doc_id: int | None, text: bytes, found: list[tuple]) -> Iterator[tuple]:

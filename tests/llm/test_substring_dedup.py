@@ -148,6 +148,33 @@ def test_passages_with_close_edits_are_judged_as_a_whole(spark):
     assert cut_words(spark, texts) == {doc_id: cut for doc_id, cut in expected.items() if cut}
 
 
+@pytest.mark.parametrize("rivals", [0, 40])
+def test_a_copy_of_an_edited_copy_is_found_behind_earlier_holders(spark, rivals):
+    # The texts and their edits are made up for the test.
+    texts, chains = {}, 20 if rivals else 100
+    for chain in range(chains):
+        passage = words(60, seed=chain)
+        for rival in range(rivals + 1):
+            texts[100 * chain + rival] = [*passage[:22], f"version{rival}", *passage[23:]]
+        passage[22] = "changed"
+        texts[100 * chain + 97] = texts[100 * chain + 98] = passage
+        texts[100 * chain + 99] = [*passage[:37], "again", *passage[38:]]
+    cut = cut_words(spark, texts)
+    assert [len(cut[100 * chain + 99]) for chain in range(chains)] == [60] * chains
+
+
+def test_a_family_of_edited_copies_matches_brute_force(spark):
+    # The texts and their edits are made up for the test.
+    pick, texts = random.Random(1), {0: words(70, seed=1)}
+    for doc_id in range(1, 40):
+        texts[doc_id] = list(texts[pick.randrange(doc_id)])
+        for edit in range(pick.randint(1, 2)):
+            texts[doc_id][pick.randrange(70)] = f"edit{doc_id}.{edit}"
+    cut = cut_words(spark, texts)
+    for source_id, doc_id in combinations(texts, 2):
+        assert nearly_repeated(texts[doc_id], texts[source_id]) <= cut[doc_id]
+
+
 def test_a_passage_in_many_documents_is_tied_to_the_first_only(spark):
     texts = [f"{prose(20, doc_id)} {prose(60, -1.5)} {doc_id}" for doc_id in range(400)]
     found = bag(repeated_passages(documents(spark, enumerate(texts))), "doc_id", "source_id")
