@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from orderlake.llm.hashing import expand_ranges
 from orderlake.llm.pieces import ID_TYPE, PieceCache, flat_bytes, packed_ids
 
 _WORDS_AT_ONCE = 256
@@ -37,13 +38,14 @@ class LibraryEncoder:
         """The ids of each text, without added tokens, padding or truncation."""
         if not self._by_word:
             return [self._encode_whole(text.decode(errors="replace")) for text in texts.to_pylist()]
-        data, offsets = flat_bytes(texts)
-        lowered = data.tobytes().lower()
+        written, offsets = flat_bytes(texts)
+        lowered = written.tobytes().lower()
         data = np.frombuffer(lowered, np.uint8)
         kinds = np.frombuffer(lowered.translate(_KINDS), np.uint8)
         marks = np.flatnonzero(kinds != 0)
         after_letter = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
         cuts = marks[(kinds[marks] == _SPACE) | after_letter]
+        data = _with_telling_case(data, written, offsets, cuts)
         return self._cache.encode(data, offsets, cuts).to_pylist()
 
     @cached_property
@@ -71,3 +73,23 @@ class LibraryEncoder:
             borders = np.cumsum([0, *map(len, some)]) + np.arange(len(some) + 1)
             encoded += packed_ids(np.array(encoding.ids), starts.searchsorted(borders))
         return encoded
+
+
+def _with_telling_case(
+    lowered: np.ndarray, written: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
+    """Give their case back to the pieces that may hold a special token or a combining mark.
+
+    A tokenizer matches the former and composes the latter before it lowers the case itself.
+    """
+    is_border = np.zeros(len(written) + 1, bool)
+    is_border[cuts] = is_border[offsets] = True
+    borders = np.flatnonzero(is_border)
+    changed = borders.searchsorted(np.flatnonzero(lowered != written), "right")
+    changed = changed[np.diff(changed, prepend=0) > 0]
+    piece, at = expand_ranges(borders[changed - 1], borders[changed])
+    is_telling = np.zeros(len(changed), bool)
+    is_telling[piece[(written[at] >= 0x80) | (written[at] == ord("<"))]] = True
+    data, at = lowered.copy(), at[is_telling[piece]]
+    data[at] = written[at]
+    return data

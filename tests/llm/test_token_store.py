@@ -7,7 +7,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -61,6 +61,8 @@ def test_matrix_answers_like_the_plain_array(length, vocabulary):
 
 @search_settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(awkward_texts, min_size=1, max_size=4))
+@example(["a <|EndOfText|> b", "A<|endoftext|>B, <|STARTOFTEXT|>"])
+@example(["J\N{COMBINING CARON}", "", "The AJ\N{COMBINING CARON}. j\N{COMBINING CARON}"])
 def test_encoding_by_word_equals_encoding_whole_texts(texts):
     encoded = word_encoder().encode(pa.array([text.encode() for text in texts], pa.binary()))
     found = [[*np.frombuffer(ids, "<u4").tolist(), 1] for ids in encoded]
