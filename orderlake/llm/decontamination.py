@@ -7,10 +7,11 @@ some block differs in at most ``radius // blocks``, so probing that far finds th
 weighted Jaccard similarity of the shingles then decides.
 """
 
+import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,12 @@ INDEX_BYTES = 8 << 20
 _BLOCKS = 8
 _WINDOWS_AT_ONCE = 1024
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# Scripts without spaces: Thai to Myanmar, Khmer, kana and Han; and their punctuation.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff"
+    r"\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+    r"\u3001-\u303f\uff01-\uff0f\uff1a-\uff20\uff5b-\uff65]+"
+)
 _LEAK_SCHEMA = (
     f"{KEY_SCHEMA}, item_id long, start_word int, end_word int, distance int, similarity double"
 )
@@ -61,9 +68,10 @@ def find_leaks(
 
     Returns one row per document and item: the document's key, ``item_id``, and ``start_word``,
     ``end_word``, ``distance`` and ``similarity`` of the most similar window, the first of equals.
-    Case and ASCII punctuation don't matter. Null texts are empty, an item with fewer words than a
-    shingle matches nothing, and a document shorter than an item is one window. Repeated rows on
-    either side add nothing, null ids are carried along, and no other column is read.
+    Case and ASCII punctuation don't matter. Null texts are empty, an item without words matches
+    nothing, one with fewer words than a shingle must occur word for word, and a document shorter
+    than an item is one window. Repeated rows on either side add nothing, null ids are carried
+    along, and no other column is read. In scripts without spaces each character is a word.
 
     The benchmark is broadcast in parts of ``index_bytes`` of text plus one item. Each part takes
     one pass over the documents, which are never shuffled.
@@ -126,14 +134,31 @@ def drop_contaminated(
 
 
 class BenchmarkIndex:
-    """Items by their number of shingles and by each block of their fingerprint."""
+    """All items that have words. One that is shorter than a shingle is a single shingle."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], rules: LeakRules):
+        groups = defaultdict(list)
+        for item_id, text in items:
+            if words := _words(text):
+                groups[min(len(words), rules.shingle_words)].append((item_id, words))
+        self._indexes = [
+            _ShingleIndex(some, replace(rules, shingle_words=size)) for size, some in groups.items()
+        ]
+
+    def leaks(self, text: bytes) -> list[tuple]:
+        """Each item in the text, with the words, distance and similarity of its best window."""
+        words = _words(text)
+        return [leak for index in self._indexes for leak in index.leaks(words)]
+
+
+class _ShingleIndex:
+    """Items by their number of shingles and by each block of their fingerprint."""
+
+    def __init__(self, items: list[tuple[int | None, list[bytes]]], rules: LeakRules):
         self._rules = rules
         self._items = [
             (item_id, shingle_hashes(words, rules.shingle_words), self._weights(words))
-            for item_id, text in items
-            if len(words := _words(text)) >= rules.shingle_words
+            for item_id, words in items
         ]
         sizes = np.array([len(shingles) for _, shingles, _ in self._items], np.int64)
         self._fingerprints = np.array(
@@ -152,9 +177,8 @@ class BenchmarkIndex:
         self._sieve = np.zeros(8 << max(len(self._shingles).bit_length(), 17), bool)
         self._sieve[self._shingles.view(np.int64) & (len(self._sieve) - 1)] = True
 
-    def leaks(self, text: bytes) -> list[tuple]:
-        """Each item in the text, with the words, distance and similarity of its best window."""
-        rules, words = self._rules, _words(text)
+    def leaks(self, words: list[bytes]) -> list[tuple]:
+        rules = self._rules
         shingles = shingle_hashes(words, rules.shingle_words)
         sieved = np.flatnonzero(self._sieve[shingles.view(np.int64) & (len(self._sieve) - 1)])
         if not len(sieved):
@@ -221,7 +245,11 @@ def _benchmark_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[list[tu
 
 
 def _words(text: bytes) -> list[bytes]:
-    return text.decode(errors="replace").casefold().encode().translate(_PUNCTUATION).split()
+    """The words of a text. In a script without spaces, each character is one."""
+    folded = text.decode(errors="replace").casefold()
+    if not folded.isascii():
+        folded = _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", folded)
+    return folded.encode().translate(_PUNCTUATION).split()
 
 
 def _simhashes(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:

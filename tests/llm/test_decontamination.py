@@ -113,6 +113,23 @@ def test_reworded_items_are_found_whatever_the_parts_of_the_benchmark(spark, ind
     assert bag(clean, "doc_id") == Counter([(2,), (3,)])
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 4])
+def test_an_item_shorter_than_a_shingle_is_found_word_for_word(length):
+    item, long = prose(length, 1), prose(20, 2)
+    index = BenchmarkIndex([(1, item.encode()), (2, long.encode()), (3, b"?!")], LeakRules())
+    assert index.leaks(item.encode()) == [(1, 0, length, 0, 1.0)]
+    both = index.leaks(f"{long}: {item.upper()}!".encode())
+    assert sorted(both) == [(1, 20, 20 + length, 0, 1.0), (2, 0, 20, 0, 1.0)]
+    assert index.leaks(f"so {item}s?!".encode()) == []
+
+
+def test_an_item_in_a_script_without_spaces_is_found_inside_a_sentence():
+    item = "哪一条河流经三个国家"
+    index = BenchmarkIndex([(1, item.encode())], LeakRules())
+    assert index.leaks(f"请问{item}呢。".encode()) == [(1, 2, 12, 0, 1.0)]
+    assert index.leaks(f"请问{item[::-1]}呢。".encode()) == []
+
+
 def test_odd_rows(spark, odd_docs):
     tail = " ".join(odd_rows()[-1][1].split()[-20:])
     items = [(1, tail), (1, tail), (2, None), (3, "no id")]
@@ -121,11 +138,11 @@ def test_odd_rows(spark, odd_docs):
     report = contamination_report(odd_docs, benchmark).collect()
     assert len(report) == len(odd_rows())
     flagged = [(row.doc_id, row.item_ids, row.similarity) for row in report if row.contaminated]
-    assert sorted(flagged) == [(4, [], 1.0), (6, [1], 1.0)]
+    assert sorted(flagged, key=str) == [(4, [], 1.0), (6, [1], 1.0), (None, [3], 1.0)]
 
     kept = drop_contaminated(odd_docs, benchmark)
     assert kept.schema == odd_docs.schema
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 4, None, None, -5])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 4, 4, None, -5])
 
 
 def test_empty_tables(spark, odd_docs, no_docs):
