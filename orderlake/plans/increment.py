@@ -34,7 +34,7 @@ from orderlake.sources.workspace import materialized
 
 DELIVERIES_PER_LOAD = 10_000
 
-_LINES_PER_TASK = 5_000_000
+_LINES_PER_TASK = 500_000
 _LEDGER_COLUMNS = "file_id long, content_mark long, load_no int, run_date date"
 _COUNT_COLUMNS = (
     "customer_id string, customer_name string, segment string, country string,"
