@@ -12,6 +12,7 @@ from orderlake.operators.merge import OBSOLETE, replace_rows
 from orderlake.operators.recency import is_recent
 from orderlake.plans.layout import Lake
 from orderlake.schema import RAW_NAMES
+from orderlake.sources.sizing import sized_tasks
 from orderlake.sources.tables import ParquetTable
 from orderlake.sources.workspace import materialized
 
@@ -36,7 +37,8 @@ def erase_lapsed_customers(lake: Lake, run_date: date, retention_days: int) -> N
     if retention_days < 0:
         raise ValueError(f"retention_days must not be negative; got {retention_days}")
     lines = lake.silver.read()
-    with materialized(lapsed_customers(lines, run_date, retention_days)) as customers:
+    lapsed = lapsed_customers(lines, run_date, retention_days)
+    with sized_tasks(lines), materialized(lapsed) as customers:
         owners = _marked(lines.dropna(subset="order_id"), "customer_id", customers)
         orders = owners.groupBy("order_id").agg(F.bool_and(OBSOLETE).alias(OBSOLETE))
         with materialized(orders.filter(OBSOLETE).select("order_id")) as orders:
