@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.keys import FINGERPRINT, fingerprint
 from orderlake.functions.numbers import sum_or_zero
-from orderlake.lines import latest_lines, typed
+from orderlake.lines import latest_lines_in_place, typed
 from orderlake.operators.merge import add_once
 from orderlake.operators.recency import recency_counts
 from orderlake.schema import CUSTOMER_KEY
@@ -38,7 +38,7 @@ def customer_counts_table(spark: SparkSession, folder: str) -> LayeredTable:
 
 def latest_lines_table(spark: SparkSession, folder: str) -> LayeredTable:
     """The table that :func:`stream_latest_lines` keeps: one row per ``row_id``."""
-    return LayeredTable(spark, folder, latest_lines)
+    return LayeredTable(spark, folder, latest_lines_in_place)
 
 
 def stream_customer_counts(
@@ -71,7 +71,7 @@ def stream_daily_totals(lines: DataFrame, folder: str, run: StreamRun) -> Stream
 def stream_latest_lines(lines: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Keep the newest version of every line with a ``row_id``, in whatever order they arrive."""
     table = latest_lines_table(lines.sparkSession, folder)
-    return run.start_batches(lines, lambda batch, number: table.add(latest_lines(batch), number))
+    return run.start_batches(lines, lambda batch, number: table.add(table.resolve(batch), number))
 
 
 def _start_on_new_lines(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from orderlake.operators.columns import with_source_file
 from orderlake.schema import landed_line_schema
 from orderlake.session import preferring
+from orderlake.sources.sizing import SPLIT_SETTINGS
 from orderlake.sources.writers import MANY_FOLDER_SETTINGS
 
 Store = Callable[[DataFrame, int], None]
@@ -31,7 +32,7 @@ class StreamRun:
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.available_now:
             writer = writer.trigger(availableNow=True)
-        with preferring(spark, MANY_FOLDER_SETTINGS):
+        with preferring(spark, MANY_FOLDER_SETTINGS | SPLIT_SETTINGS):
             return writer.start()
 
     def start_batches(self, rows: DataFrame, store: Store) -> StreamingQuery:
