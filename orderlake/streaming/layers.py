@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.keys import FINGERPRINT
 from orderlake.lines import order_headers, typed_lines
 from orderlake.operators.columns import require_columns, with_run_time
-from orderlake.operators.dedup import with_fingerprint
+from orderlake.operators.dedup import where_repeated, with_fingerprint
 from orderlake.plans.bronze import to_bronze
 from orderlake.plans.golden_sales import append_headers, missing_headers
 from orderlake.schema import DATE_PARTS, RAW_NAMES
@@ -45,8 +45,12 @@ def stream_to_silver(lines: DataFrame, silver: ParquetTable, run: StreamRun) ->
     def store(batch: DataFrame, _batch_id: int) -> None:
         marked = with_fingerprint(batch, fields)
         stored = silver.read_beside(typed_lines(marked).select(*FINGERPRINT, *DATE_PARTS))
-        unseen = marked.dropDuplicates(FINGERPRINT).join(stored, list(FINGERPRINT), "anti")
-        silver.append(typed_lines(require_columns(unseen, marked.columns)))
+
+        def unseen(rows: DataFrame) -> DataFrame:
+            new = rows.dropDuplicates(FINGERPRINT).join(stored, list(FINGERPRINT), "anti")
+            return require_columns(new, marked.columns)
+
+        silver.append(typed_lines(where_repeated(marked, FINGERPRINT, unseen, known=stored)))
 
     return run.start_batches(with_run_time(lines.drop("file_id"), batch_time()), store)
 
