@@ -12,6 +12,7 @@ from orderlake.quality import dates, deliveries, inference, repairs, values
 from orderlake.schema import CUSTOMER_ATTRIBUTES, TEXT_FIELDS
 from orderlake.sources.landing import read_landing, write_landing
 from orderlake.sources.readers import read_files, read_table
+from orderlake.sources.sizing import sized_tasks
 from orderlake.sources.workspace import materialize, new_folder
 
 # The free text by which the golden tables tell their rows apart.
@@ -37,9 +38,11 @@ def csv_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
     described = []
     for name in ("order_lines", "order_lines_next"):
         lines, folder = read_table(spark, data_dir, name), new_folder(spark, "exports")
-        write_landing(lines, folder)
+        # A bare read counts every header line, so no delivery may come in parts.
+        write_landing(lines, folder, in_parts=False)
         for mode, options in modes.items():
-            columns = inference.describe_columns(read_files(spark, "csv", folder, options))
+            with sized_tasks(table := read_files(spark, "csv", folder, options)):
+                columns = materialize(inference.describe_columns(table))
             labels = (F.lit(name).alias("source_table"), F.lit(mode).alias("read_mode"))
             # Without lines there is no delivery, only the header that marks the folder as written.
             described.append(columns.select(*labels, "*").filter(F.lit(not lines.isEmpty())))
