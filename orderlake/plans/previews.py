@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.lines import distinct_lines, order_headers, typed_lines
-from orderlake.operators.dedup import drop_repeats
+from orderlake.operators.dedup import drop_repeats, where_repeated
 from orderlake.operators.delta import new_rows
 from orderlake.periods import RUN_DATE, RUN_TIME
 from orderlake.plans.bronze import to_bronze
@@ -19,7 +19,8 @@ def bronze_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct lines with typed dates and amounts, as silver would hold them."""
-    return typed_lines(drop_repeats(read_table(spark, data_dir, "order_lines")))
+    lines = read_table(spark, data_dir, "order_lines")
+    return typed_lines(where_repeated(lines, lines.columns, drop_repeats))
 
 
 def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
