@@ -7,7 +7,7 @@ from orderlake.functions.keys import FINGERPRINT, fingerprint
 from orderlake.functions.numbers import sum_or_zero
 from orderlake.lines import distinct_lines, typed
 from orderlake.operators.containment import first_supersets
-from orderlake.operators.dedup import with_fingerprint
+from orderlake.operators.dedup import where_repeated, with_fingerprint
 from orderlake.schema import FIELDS
 from orderlake.sources.workspace import materialize
 
@@ -36,12 +36,20 @@ def audit_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
 
 def merge_across_files(lines: DataFrame) -> DataFrame:
     """Each distinct line once, whichever files brought it, with its first file and its copies."""
-    per_file = lines.groupBy(*FIELDS, "file_id").count()
-    return per_file.groupBy(*FIELDS).agg(
-        F.min("file_id").alias("first_file_id"),
-        F.count("*").alias("file_count"),
-        F.sum("count").alias("copies"),
-    )
+
+    def merged(rows: DataFrame) -> DataFrame:
+        per_file = rows.groupBy(*FIELDS, "file_id").count()
+        return per_file.groupBy(*FIELDS).agg(
+            F.min("file_id").alias("first_file_id"),
+            F.count("*").alias("file_count"),
+            F.sum("count").alias("copies"),
+        )
+
+    def alone(rows: DataFrame) -> DataFrame:
+        counts = ("1L AS file_count", "1L AS copies")
+        return rows.selectExpr(*FIELDS, "file_id AS first_file_id", *counts)
+
+    return where_repeated(lines, FIELDS, merged, alone)
 
 
 def resent_files(lines: DataFrame) -> DataFrame:
