@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from orderlake.llm import substring_dedup
 from orderlake.llm.compact_windows import CartesianForest
 from orderlake.llm.hashing import mixed
 from orderlake.llm.passage_matching import Excerpt, PassageRules, verify
@@ -223,3 +224,23 @@ def test_verification_agrees_with_the_jaccard_similarity_of_sets(vocabulary):
         passages, _ = verify(mine, [(7, theirs)], [(7, 1, -11, 0)], [], rules)
         is_alike = len(set(own) & set(source)) / len(set(own) | set(source)) >= 0.8
         assert passages == [(7, 0, 12)] * is_alike
+
+
+def test_holders_take_turns_without_changing_a_passage(spark, monkeypatch):
+    chance, family = random.Random(3), [[f"w{at}" for at in range(70)]]
+    for copy in range(60):
+        family.append(list(chance.choice(family)))
+        family[-1][chance.randrange(70)] = f"edit{copy}"
+    docs = documents(spark, enumerate(map(" ".join, family)))
+    turns, tie, ties = substring_dedup._turns, substring_dedup._further_candidates, []
+
+    def counting(probes, offers, cuts):
+        ties.append(probes.join(offers, "shingle").count())
+        return tie(probes, offers, cuts)
+
+    monkeypatch.setattr(substring_dedup, "_QUOTAS", substring_dedup._QUOTAS[-1:])
+    monkeypatch.setattr(substring_dedup, "_further_candidates", counting)
+    at_once, total = bag(repeated_passages(docs)), ties.pop()
+    monkeypatch.setattr(substring_dedup, "_turns", lambda *given: turns(*given[:2], total // 3 + 1))
+    assert bag(repeated_passages(docs)) == at_once
+    assert len(ties) == 3 and sum(ties) == total and max(ties) < total / 2
