@@ -12,7 +12,7 @@ from orderlake.functions.dates import in_span, utc_timestamp
 from orderlake.functions.keys import hash64
 from orderlake.functions.names import quoted
 from orderlake.functions.text import is_blank, labels_where
-from orderlake.lines import latest_lines_in_place, typed, typed_lines
+from orderlake.lines import latest_lines, latest_lines_in_place, typed, typed_lines
 from orderlake.operators.columns import (
     require_columns,
     snake_case_columns,
@@ -29,6 +29,7 @@ from orderlake.plans.audit import write_logged
 from orderlake.plans.maintenance import file_inventory
 from orderlake.schema import DATE_PARTS, landed_line_schema
 from orderlake.sources import files
+from orderlake.sources.gathering import Step, can_gather, gathered_resolved
 from orderlake.sources.sizing import TASK_BYTES, sized_tasks
 from orderlake.sources.tables import ParquetTable, no_rows
 from orderlake.sources.workspace import discard, materialize, materialized
@@ -88,6 +89,20 @@ def _first_copies(compared: Sequence[str], heavy: DataFrame | None, lines: DataF
     return require_columns(numbered.filter("_copy = 1"), lines.columns)
 
 
+def store_extract(
+    extract: DataFrame, silver: ParquetTable, keys: Sequence[str], resolve: Step, finish: Step
+) -> None:
+    """Rebuild silver from raw lines: ``resolve`` those that share their keys, then ``finish`` each.
+
+    The other lines of a large extract go from its files to silver's without a copy in between.
+    """
+    if can_gather(extract, silver.partition_by):
+        lines = gathered_resolved(extract, silver.partition_by, keys, resolve, finish)
+        silver.overwrite(lines, cluster=False)
+    else:
+        silver.overwrite(finish(where_repeated(extract, keys, resolve)))
+
+
 def append_extract(extract: DataFrame, silver: ParquetTable, run_time: datetime) -> DataFrame:
     """Add a raw extract's lines in new files, and return silver with the columns of all its files.
 
@@ -149,11 +164,14 @@ def upsert_lines(
     without_id = extract.filter(F.col("row_id").isNull())
     unkeyed.append(new_rows(without_id, unkeyed.read_as(without_id.schema)))
 
-    incoming = with_run_time(typed_lines(latest_lines_in_place(extract)), run_time)
+    def inserted(lines: DataFrame) -> DataFrame:
+        return with_run_time(typed_lines(lines), run_time).withColumn("action", F.lit("inserted"))
+
     if not silver.exists():
-        silver.overwrite(incoming.withColumn("action", F.lit("inserted")))
+        store_extract(extract.dropna(subset="row_id"), silver, ["row_id"], latest_lines, inserted)
         return
 
+    incoming = with_run_time(typed_lines(latest_lines_in_place(extract)), run_time)
     with sized_tasks(incoming):
         incoming = materialize(incoming)
     places = silver.read_as(incoming.select("row_id", *DATE_PARTS).schema)
