@@ -2,7 +2,8 @@ import random
 import zlib
 from collections import Counter
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from orderlake.llm.library_encoder import LibraryEncoder
 from orderlake.llm.pieces import tokenizer_path
@@ -69,6 +70,34 @@ def test_encoding_by_word_equals_encoding_whole_texts(texts):
     assert found == list(map(library_ids, texts))
 
 
+def test_plain_words_are_neither_normalized_nor_split_again():
+    text = " ".join(map("".join, product("abEst", repeat=5))) + "\nIt's café 42."
+    encoder = LibraryEncoder(tokenizer_path(WORD_TOKENIZER), by_word=True)
+    watched = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    [ids] = encoder.encode(pa.array([text.encode()]))
+    assert [*np.frombuffer(ids, "<u4").tolist(), 1] == library_ids(text)
+    passed = [word for call in watched.encode.call_args_list for word in call.args[0].split()]
+    assert passed == ["it's", "café", "42."]
+
+
+@pytest.mark.parametrize("step", ["added token", "normalizer", "pre-tokenizer"])
+def test_steps_that_change_plain_words_still_apply(tmp_path, step):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)), tmp_path / "changed.json"
+    if step == "added token":
+        tokenizer.add_tokens(["graph"])
+    elif step == "normalizer":
+        steps = [tokenizer.normalizer, normalizers.Replace("ph", "f")]
+        tokenizer.normalizer = normalizers.Sequence(steps)
+    else:
+        steps = [tokenizer.pre_tokenizer, pre_tokenizers.Split("ph", "isolated")]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
+    tokenizer.save(str(path))
+    text = "Photographs of graphs"
+    [ids] = LibraryEncoder(str(path), by_word=True).encode(pa.array([text.encode()]))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == expected != library_ids(text)[:-1]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="word by word"):
         LibraryEncoder(tokenizer_path(BYTE_TOKENIZER), by_word=True)
