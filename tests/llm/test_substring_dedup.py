@@ -7,8 +7,15 @@ import pytest
 
 from orderlake.llm import substring_dedup
 from orderlake.llm.compact_windows import CartesianForest
-from orderlake.llm.hashing import mixed
-from orderlake.llm.passage_matching import Excerpt, PassageRules, verify
+from orderlake.llm.hashing import mixed, shingle_hashes
+from orderlake.llm.passage_matching import (
+    Excerpt,
+    PassageRules,
+    Screen,
+    joined_passages,
+    open_probes,
+    verify,
+)
 from orderlake.llm.queries import texts_without_repeated_passages
 from orderlake.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.checks import bag
@@ -244,3 +251,62 @@ def test_holders_take_turns_without_changing_a_passage(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "_turns", lambda *given: turns(*given[:2], total // 3 + 1))
     assert bag(repeated_passages(docs)) == at_once
     assert len(ties) == 3 and sum(ties) == total and max(ties) < total / 2
+
+
+def test_hopeless_holders_are_ruled_out_before_their_words_are_fetched(spark, monkeypatch):
+    # The stuttering texts are made up for the test. Each shares two runs with all others.
+    texts = {
+        doc_id: [word for word in ("the", f"own{doc_id}", "of") for _ in range(60)]
+        for doc_id in range(1, 61)
+    }
+    # The last text's own run occurs once more, as five words far from anything shared.
+    texts[0] = [*["the"] * 70, *["of"] * 60, *words(70, 1), *["own60"] * 5, *words(120, 2)]
+    fetch, pairs = substring_dedup._with_blocks, []
+
+    def counting(candidates, *given):
+        rows = candidates.select("doc_id", "candidates.source_id").collect()
+        pairs.append({(doc_id, source) for doc_id, sources in rows for source in sources})
+        return fetch(candidates, *given)
+
+    monkeypatch.setattr(substring_dedup, "_QUOTAS", substring_dedup._QUOTAS[-1:])
+    monkeypatch.setattr(substring_dedup, "_with_blocks", counting)
+    cut = cut_words(spark, texts)
+    assert all(cut[doc_id] == {*range(60), *range(120, 180)} for doc_id in range(2, 60))
+    assert cut[60] == set(range(180))
+    assert pairs[1:] == [{(60, 0)}]
+
+
+def test_holders_are_dealt_into_lots_without_changing_a_passage(spark, monkeypatch):
+    # The texts and their edits are made up for the test.
+    passage = words(60, seed=1)
+    family = [[*passage[:22], f"version{copy}", *passage[23:]] for copy in range(30)]
+    family += [[*text[:37], f"again{copy}", *text[38:]] for copy, text in enumerate(family)]
+    docs = documents(spark, enumerate(map(" ".join, family)))
+    monkeypatch.setattr(substring_dedup, "_QUOTAS", substring_dedup._QUOTAS[-1:])
+    at_once = bag(repeated_passages(docs))
+    monkeypatch.setattr(substring_dedup, "_TIES_PER_LOT", 50)
+    assert bag(repeated_passages(docs)) == at_once
+
+
+@pytest.mark.parametrize("vocabulary", [3, 12, 1000])
+def test_the_screen_passes_every_source_that_adds_a_word(vocabulary):
+    # The texts and their edits are made up for the test.
+    rules, pick = PassageRules(min_words=14, shingle_words=3), random.Random(vocabulary)
+    outcomes = Counter()
+    for seed in range(300):
+        own = [word.encode() for word in words(48, seed, vocabulary)]
+        turn, is_cut = pick.choice([0, pick.randrange(48)]), np.arange(48) < pick.randrange(48)
+        source = own[turn:] + own[:turn]
+        for edit in range(pick.randrange(12)):
+            at = pick.randrange(len(source))
+            source[at : at + pick.randrange(3)] = [b"edit%d" % edit] * pick.randrange(2)
+        mine, theirs = (Excerpt({0: b" ".join(text)}, rules) for text in (own, source))
+        spans = [(0, is_cut.sum())]
+        adds = any(joined_passages(mine, {7: [theirs]}, [(7, 0, 0, 63)], spans, rules))
+
+        probes, known = open_probes(own, [(at, 2, False) for at in range(46)], is_cut, 2, rules)
+        held = np.intersect1d([p[0] for p in probes], shingle_hashes(source, 3).view(np.int64))
+        screen = Screen(own, is_cut, rules, probes, known)
+        outcomes[adds, screen.passes(held, np.array([0]), np.array([len(held)])).item()] += 1
+    assert not outcomes[True, False] and outcomes[True, True]
+    assert vocabulary < 1000 or outcomes[False, False] > outcomes[False, True]
