@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from orderlake.llm import substring_dedup
+from orderlake.llm import hashing, substring_dedup
 from orderlake.llm.compact_windows import CartesianForest
 from orderlake.llm.hashing import mixed, shingle_hashes
 from orderlake.llm.passage_matching import (
@@ -310,3 +311,46 @@ def test_the_screen_passes_every_source_that_adds_a_word(vocabulary):
         outcomes[adds, screen.passes(held, np.array([0]), np.array([len(held)])).item()] += 1
     assert not outcomes[True, False] and outcomes[True, True]
     assert vocabulary < 1000 or outcomes[False, False] > outcomes[False, True]
+
+
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_texts_shingled_together_get_the_shingles_of_each_alone(size):
+    # The texts and their broken bytes are made up for the test.
+    odd = [b"", b" \t\n", b" A b\x0bC\x0cd\re  F\n", b"\xff a\x1cb \x85 \xa0 \0 c", b"x"]
+    texts = [b"sliced away", *odd, "É é\u2003e a b c".encode(), prose(80, 1).encode(), b""]
+    for length in range(1, len(texts)):
+        shingles, offsets = hashing.text_shingles(pa.array(texts).slice(1, length), size)
+        alone = [shingle_hashes(text.lower().split(), size).tolist() for text in texts[1:][:length]]
+        assert [some.tolist() for some in np.split(shingles, offsets[1:-1])] == alone
+
+
+def test_a_batch_hashes_each_distinct_word_once(monkeypatch):
+    hashed, digest = Counter(), hashing.xxh3_64_intdigest
+
+    def counting(word):
+        hashed[word] += 1
+        return digest(word)
+
+    monkeypatch.setattr(hashing, "xxh3_64_intdigest", counting)
+    texts = [prose(100, seed, 30).encode() for seed in range(20)]
+    substring_dedup._windows(pa.record_batch({"doc_id": range(20), "text": texts}), PassageRules())
+    assert hashed == Counter(set(b" ".join(texts).lower().split()))
+
+
+def test_documents_overlaid_together_do_not_touch_each_other():
+    pick, rules, rows = random.Random(1), PassageRules(hashes=3), []
+    for _ in range(60):
+        rows.append([])
+        for signature in pick.sample(range(40), pick.randrange(1, 30)):
+            first, flags = pick.randrange(200), pick.choices([0, 1], [1, 3], k=2)
+            last = first + pick.randrange(40)
+            source = pick.randrange(3), last + pick.randrange(2)
+            rows[-1] += [signature, *flags, first, last, last, *source]
+    batch = pa.record_batch({"doc_id": range(60), "matches": rows})
+
+    def overlaid(part):
+        return list(zip(*(some.to_pylist() for some in substring_dedup._overlaid(part, rules))))
+
+    together = overlaid(batch)
+    assert together == [overlaid(batch.slice(row, 1))[0] for row in range(60)]
+    assert all(map(any, zip(*together)))
