@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlake.llm import hashing, substring_dedup
+from orderlake.llm import hashing, passage_matching, substring_dedup
 from orderlake.llm.compact_windows import CartesianForest
 from orderlake.llm.hashing import mixed, shingle_hashes
 from orderlake.llm.passage_matching import (
@@ -354,3 +354,65 @@ def test_documents_overlaid_together_do_not_touch_each_other():
     together = overlaid(batch)
     assert together == [overlaid(batch.slice(row, 1))[0] for row in range(60)]
     assert all(map(any, zip(*together)))
+
+
+def test_looping_texts_with_nothing_to_lose_meet_no_further_holders(spark, monkeypatch):
+    # The stuttering texts are made up for the test. Only the last one's own run occurs earlier.
+    texts = {
+        doc_id: [word for word in ("the", f"own{doc_id}", "of") for _ in range(60)]
+        for doc_id in range(1, 41)
+    }
+    texts[0] = [*["the"] * 70, *["of"] * 60, *words(70, 1), *["own40"] * 5, *words(120, 2)]
+    tie, asking = substring_dedup._further_candidates, set()
+
+    def noting(probes, *given):
+        asking.update(row.doc_id for row in probes.collect())
+        return tie(probes, *given)
+
+    monkeypatch.setattr(substring_dedup, "_further_candidates", noting)
+    expected = {doc_id: {*range(60), *range(120, 180)} for doc_id in range(1, 40)}
+    assert cut_words(spark, texts) == expected | {40: set(range(180))}
+    assert asking == {40}
+
+
+@pytest.mark.parametrize("distinct", [4, 12, 60])
+def test_a_text_may_lose_a_word_only_where_enough_distinct_shingles_are_known(distinct):
+    rules, pick = PassageRules(min_words=10, shingle_words=3), np.random.default_rng(distinct)
+    outcomes = set()
+    for _ in range(300):
+        shingles = np.repeat(pick.integers(distinct, size=20), pick.integers(1, 4, size=20))
+        is_known = (pick.random(distinct) < 0.6)[shingles]
+        is_cut = np.roll(np.arange(len(shingles) + 2) < pick.integers(45), pick.integers(45))
+        expected = any(
+            not is_cut[first : last + 3].all()
+            and 5 * len(set(shingles[part][is_known[part]])) >= 4 * len(set(shingles[part]))
+            for first, last in combinations(np.flatnonzero(is_known), 2)
+            if len(shingles[part := slice(first, last + 1)]) >= rules.width
+        )
+        assert passage_matching.may_lose_a_word(shingles, is_known, is_cut, rules) == expected
+        outcomes.add(expected)
+    assert outcomes == {False, True}
+
+
+def test_texts_cut_into_blocks_together_keep_the_words_of_each_alone():
+    # The texts and their broken bytes are made up for the test.
+    odd = [b"", b" \t\n", b" A b\x0bC\x0cd\re  F\n", b"\xff a\x1cb \x85 \xa0 \0 c", b"x"]
+    texts = [b"sliced away", *odd, *(prose(size, 1).encode() for size in (64, 65, 200)), b""]
+    ids = range(len(texts))
+    batch = pa.record_batch({"doc_id": ids, "text_hash": ids, "text": texts})
+    for length in range(1, len(texts)):
+        columns = (column.tolist() for column in substring_dedup._blocks(batch.slice(1, length)))
+        assert [(owner, block, text.split()) for owner, _, block, text in zip(*columns)] == [
+            (owner, start // 64, texts[owner].lower().split()[start : start + 64])
+            for owner in ids[1:][:length]
+            for start in range(0, len(texts[owner].split()), 64)
+        ]
+
+
+@pytest.mark.parametrize("few", [2, 100])
+def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, settings, monkeypatch, few):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(substring_dedup, "BROADCAST_ROWS", few)
+    kept = substring_dedup._only(spark.range(50), spark.range(500).selectExpr("id % 5 AS id"), "id")
+    assert sorted(row.id for row in kept.collect()) == list(range(5))
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == (few > 5)
